@@ -1,0 +1,61 @@
+"""Every job that has reference SQL returns what that SQL returns."""
+
+from __future__ import annotations
+
+import importlib
+import inspect
+import pkgutil
+
+import pytest
+
+import termweave.plans
+from termweave.errors import MissingInputError
+from termweave.plans import index_texts
+from tests.support import assert_same_table, run_sql
+
+NEED_A_DOCUMENT = (
+    index_texts.build_index_file,
+    index_texts.rebuild_index_file,
+    index_texts.index_and_search_folder,
+)
+
+
+def jobs_with_sql() -> list:
+    cases = []
+    modules = {module.name for module in pkgutil.iter_modules(termweave.plans.__path__)}
+    for module in sorted(name for name in modules if f"{name}_sql" in modules):
+        jobs = importlib.import_module(f"termweave.plans.{module}")
+        statements = importlib.import_module(f"termweave.plans.{module}_sql")
+        for name, job in inspect.getmembers(jobs, inspect.isfunction):
+            if module != "inputs" and hasattr(statements, name.upper()):
+                cases.append(pytest.param(job, getattr(statements, name.upper()), id=name))
+    return cases
+
+
+each_job = pytest.mark.parametrize(("job", "sql"), jobs_with_sql())
+
+
+@each_job
+def test_on_odd_rows(spark, odd_dir, job, sql):
+    expected = run_sql(sql, odd_dir)
+    assert len(expected) > 0
+    assert_same_table(job(spark, odd_dir), expected)
+
+
+@each_job
+def test_on_odd_rows_with_the_plans_of_large_data(spark, odd_dir, as_if_large, job, sql):
+    assert_same_table(job(spark, odd_dir), run_sql(sql, odd_dir))
+
+
+@each_job
+def test_on_sample_data(spark, sample_dir, job, sql):
+    assert_same_table(job(spark, sample_dir), run_sql(sql, sample_dir))
+
+
+@each_job
+def test_on_empty_tables(spark, empty_dir, job, sql):
+    if job in NEED_A_DOCUMENT:
+        with pytest.raises(MissingInputError):
+            job(spark, empty_dir)
+    else:
+        assert_same_table(job(spark, empty_dir), run_sql(sql, empty_dir))
