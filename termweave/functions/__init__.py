@@ -1 +1,5 @@
-"""Column expressions, all made of Spark's built-in functions."""
+"""Column expressions, all made of Spark's built-in functions.
+
+Those with nested lambdas are written in SQL and take their arguments as column names or SQL. That
+reads better, and building them as ``Column`` objects would take thousands of calls into the JVM.
+"""

@@ -2,60 +2,46 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def bind(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once, even if ``body`` uses it inside a lambda."""
-    return F.get(F.transform(F.array(value), body), 0)
+def let(name: str, value: str, body: str) -> str:
+    """SQL for ``body`` with ``name`` bound to ``value``, which is computed only once."""
+    return f"transform(array({value}), {name} -> {body})[0]"
 
 
-def term_counts(terms: Column | str) -> Column:
+def term_counts(terms: str) -> Column:
     """``array<struct<term, tf>>``: each distinct element of ``terms`` with its count."""
-
-    def count(items: Column, start: Column, stop: Column) -> Column:
-        return F.struct(F.get(items, start).alias("term"), (stop - start).cast("long").alias("tf"))
-
-    return _map_runs(F.sort_array(terms), lambda term: term, count)
-
-
-def numbered_terms(terms: Column | str) -> Column:
-    """``array<struct<term, position>>``: the terms with their positions, counted from 1."""
-    return F.transform(
-        terms, lambda term, i: F.struct(term.alias("term"), (i + 1).alias("position"))
-    )
-
-
-def term_positions(numbered: Column | str) -> Column:
-    """``array<struct<term, positions>>``: numbered terms grouped by term, positions ascending."""
-
-    def gather(items: Column, start: Column, stop: Column) -> Column:
-        positions = F.transform(F.sequence(start, stop - 1), lambda i: F.get(items, i)["position"])
-        return F.struct(F.get(items, start)["term"].alias("term"), positions.alias("positions"))
-
-    return _map_runs(F.sort_array(numbered), lambda item: item["term"], gather)
-
-
-def _map_runs(
-    ordered: Column,
-    key: Callable[[Column], Column],
-    summarise: Callable[[Column, Column, Column], Column],
-) -> Column:
-    """``summarise(items, start, stop)`` for each run of equal keys in a sorted array."""
-
-    def over(items: Column) -> Column:
-        cuts = F.filter(
-            F.sequence(F.lit(0), F.size(items)),
-            lambda i: ~F.equal_null(key(F.get(items, i)), key(F.get(items, i - 1))),
-        )
-        return bind(
-            cuts,
-            lambda at: F.transform(
-                F.slice(at, 2, F.size(at)), lambda stop, n: summarise(items, F.get(at, n), stop)
-            ),
-        )
-
-    return bind(ordered, over)
+    counted = "struct(items[start] AS term, bigint(stop - start) AS tf)"
+    return _per_run(f"sort_array({terms})", "", counted)
+
+
+def term_positions(terms: str, term_test: str | None = None) -> Column:
+    """``array<struct<term, positions>>``: each distinct element with its positions from 1.
+
+    ``term_test`` is the SQL that follows a term in a condition, like ``IN ('a', 'b')``. Terms that
+    fail it are dropped before the others are sorted.
+    """
+    numbered = f"transform({terms}, (term, i) -> struct(term AS term, i + 1 AS position))"
+    if term_test:
+        kept = f"filter(sequence(0, size({terms})), i -> get({terms}, i) {term_test})"
+        numbered = f"transform({kept}, i -> struct({terms}[i] AS term, i + 1 AS position))"
+    positions = "transform(sequence(start, stop - 1), i -> items[i].position)"
+    gathered = f"struct(items[start].term AS term, {positions} AS positions)"
+    return _per_run(f"sort_array({numbered})", ".term", gathered)
+
+
+def word_pairs(words: str) -> Column:
+    """Every two neighbouring words, joined by a space."""
+    seconds = f"slice({words}, 2, size({words}))"
+    return F.expr(f"transform({seconds}, (second, i) -> {words}[i] || ' ' || second)")
+
+
+def _per_run(ordered: str, key: str, summary: str) -> Column:
+    """One ``summary`` of ``items[start:stop]`` for each run of an equal key in a sorted array."""
+    differs = f"NOT get(items, i){key} <=> get(items, i - 1){key}"
+    cuts = f"filter(sequence(0, size(items)), i -> {differs})"
+    starts, stops = "slice(cuts, 1, greatest(size(cuts) - 1, 0))", "slice(cuts, 2, size(cuts))"
+    runs = f"zip_with({starts}, {stops}, (start, stop) -> {summary})"
+    return F.expr(let("items", ordered, let("cuts", cuts, runs)))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from termweave.functions.text import terms, trim_white_space
+from termweave.functions.text import TOKEN_PATTERN, WHITE_SPACE, sql_string
 
 # The words of the query language. Operators count in upper case and between plain spaces only.
 AND = " AND "
@@ -14,25 +14,22 @@ QUOTES = "'\""
 EXIT = "exit"
 
 
-def query_clauses(query: Column | str) -> Column:
+def query_clauses(query: str) -> Column:
     """``array<struct<negated, terms>>``: one element per piece between ``AND``s; none for null.
 
     Quotes around a piece are dropped and mean nothing else: its words always form one phrase.
     """
+    spaces = sql_string(WHITE_SPACE)
+    pieces = f"transform(split({query}, '{AND}'), piece -> btrim(piece, {spaces}))"
+    negated = f"startswith(piece, '{NOT}')"
+    quoted = f"if({negated}, btrim(substr(piece, {len(NOT) + 1}), {spaces}), piece)"
+    clause = _clause(negated, f"btrim({quoted}, {sql_string(QUOTES)})")
+    return F.expr(f"transform(coalesce({pieces}, array()), piece -> {clause})")
 
-    def clause(piece: Column) -> Column:
-        negated = F.startswith(piece, F.lit(NOT))
-        rest = trim_white_space(F.substr(piece, F.lit(len(NOT) + 1)))
-        phrase = F.btrim(F.when(negated, rest).otherwise(piece), F.lit(QUOTES))
-        return _clause(negated, phrase)
 
-    pieces = F.transform(F.coalesce(F.split(query, AND), F.array()), trim_white_space)
-    return F.transform(pieces, clause)
-
-
-def literal_phrase(text: Column | str) -> Column:
+def literal_phrase(text: str) -> Column:
     """The clauses of a text that is searched for as it stands, operators and quotes included."""
-    return F.array(_clause(F.lit(False), text))
+    return F.expr(f"array({_clause('false', text)})")
 
 
 def positive_terms(clauses: Column | str) -> Column:
@@ -45,5 +42,6 @@ def is_exit(line: Column | str) -> Column:
     return F.equal_null(F.lower(line), F.lit(EXIT))
 
 
-def _clause(negated: Column, phrase: Column | str) -> Column:
-    return F.struct(negated.alias("negated"), terms(phrase).alias("terms"))
+def _clause(negated: str, phrase: str) -> str:
+    terms = f"regexp_extract_all(lower(coalesce({phrase}, '')), {sql_string(TOKEN_PATTERN)}, 0)"
+    return f"struct({negated} AS negated, {terms} AS terms)"

@@ -28,19 +28,15 @@ def label(doc_id: str) -> Column:
     return F.concat(F.lit("d"), F.replace(F.col(doc_id).cast("string"), F.lit(DOCUMENT_ENDING)))
 
 
-def natural_key(name: Column | str) -> Column:
+def natural_key(name: str) -> Column:
     """A string that sorts as people sort names: ``2.txt`` before ``10.txt``, ignoring case.
 
     Each run of digits becomes a marker that sorts before any text, the number's length and its
     digits, so numbers of any size compare by value. ``07.txt`` and ``7.txt`` get the same key.
     """
-
-    def encode(piece: Column) -> Column:
-        digits = F.ltrim(piece, F.lit("0"))
-        n_digits = F.length(digits).cast("string")
-        number = F.concat(F.lit("\0"), F.length(n_digits).cast("string"), n_digits, digits)
-        text = F.replace(piece, F.lit("\0"), F.lit("\0~"))
-        return F.when(F.ascii(piece).between(ord("0"), ord("9")), number).otherwise(text)
-
-    pieces = F.regexp_extract_all(F.lower(name), F.lit("[0-9]+|[^0-9]+"), 0)
-    return F.array_join(F.transform(pieces, encode), "")
+    digits = "trim(LEADING '0' FROM piece)"
+    number = f"char(0) || length(string(length({digits}))) || length({digits}) || {digits}"
+    text = "replace(piece, char(0), char(0) || '~')"
+    encoded = f"if(contains('0123456789', left(piece, 1)), {number}, {text})"
+    pieces = f"regexp_extract_all(lower({name}), '[0-9]+|[^0-9]+', 0)"
+    return F.expr(f"array_join(transform({pieces}, piece -> {encoded}), '')")

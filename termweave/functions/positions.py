@@ -1,62 +1,64 @@
-"""Tests on where terms stand in a document, given as a map from term to positions."""
+"""Tests on where terms stand in a document, given ``positions``, a map from term to positions."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from termweave.functions.arrays import bind
+from termweave.functions.arrays import let
 
 
-def phrase_starts(phrase: Column, positions: Column) -> Column:
-    """The positions at which the terms of ``phrase`` follow each other; none if it is empty."""
-    implied_starts = F.transform(
-        F.slice(phrase, 2, F.size(phrase)),
-        lambda term, i: F.transform(positions[term], lambda position: position - i - 1),
-    )
-    starts = F.aggregate(implied_starts, positions[F.get(phrase, 0)], F.array_intersect)
-    return F.coalesce(starts, F.array())
+def phrase_starts(phrase: str, positions: str = "positions") -> Column:
+    """The distinct positions from which the terms of ``phrase`` follow each other."""
+    ends = f"array_distinct({_phrase_ends(phrase, positions)})"
+    return F.expr(f"transform({ends}, at -> at - size({phrase}) + 1)")
+
+
+def has_all_phrases(clauses: str = "clauses", positions: str = "positions") -> Column:
+    """Whether every positive clause occurs as a phrase. An empty one never does."""
+    ends = _phrase_ends("clause.terms", positions)
+    return F.expr(f"forall({clauses}, clause -> clause.negated OR size({ends}) > 0)")
+
 
+def is_excluded(clauses: str = "clauses", positions: str = "positions") -> Column:
+    """Whether some negated clause occurs as a phrase."""
+    ends = _phrase_ends("clause.terms", positions)
+    return F.expr(f"exists({clauses}, clause -> clause.negated AND size({ends}) > 0)")
 
-def phrase_occurs(phrase: Column, positions: Column) -> Column:
-    """Whether the terms of ``phrase`` stand at consecutive positions somewhere."""
-    return F.size(phrase_starts(phrase, positions)) > 0
 
+def first_hit(clauses: str = "clauses", positions: str = "positions") -> Column:
+    """``struct<position, width>`` of the first occurrence of a positive clause, longest first."""
+    start = f"array_min({_phrase_ends('phrase', positions)}) - size(phrase) + 1"
+    hit = f"struct({start} AS position, -size(phrase) AS shortness, size(phrase) AS width)"
+    phrases = f"filter({clauses}, clause -> NOT clause.negated).terms"
+    return F.expr(f"array_min(transform({phrases}, phrase -> {hit}))")
 
-def shortest_stretch(words: Column, positions: Column) -> Column:
+
+def shortest_stretch(words: str, positions: str = "positions") -> Column:
     """``struct<span, first_position>`` of the earliest shortest stretch that holds all words.
 
-    One sweep over the occurrences remembers where each word was last seen; the stretch that ends
-    at an occurrence starts at the oldest of those.
+    One sweep over the occurrences remembers where each word was last seen, or -1. The stretch
+    that ends at an occurrence starts at the oldest of those.
     """
-    occurrences = F.flatten(
-        F.transform(
-            words,
-            lambda word, slot: F.transform(
-                positions[word], lambda at: F.struct(at.alias("at"), slot.alias("slot"))
-            ),
-        )
-    )
-    unseen = -1
-
-    def advance(state: Column, occurrence: Column) -> Column:
-        def keep_best(last_seen: Column) -> Column:
-            first = F.array_min(last_seen)
-            span = occurrence["at"] - first + 1
-            stretch = F.struct(span.alias("span"), first.alias("first_position"))
-            best = F.least(state["best"], F.when(first != unseen, stretch))
-            return F.struct(last_seen.alias("last_seen"), best.alias("best"))
-
-        return bind(
-            F.transform(
-                state["last_seen"],
-                lambda at, slot: F.when(slot == occurrence["slot"], occurrence["at"]).otherwise(at),
-            ),
-            keep_best,
-        )
-
-    start = F.struct(
-        F.array_repeat(F.lit(unseen), F.size(words)).alias("last_seen"),
-        F.lit(None).cast("struct<span:int,first_position:int>").alias("best"),
+    occurrences = f"""sort_array(flatten(transform({words}, (word, slot) ->
+        transform({positions}[word], at -> struct(at AS at, slot AS slot)))))"""
+    start = f"""struct(array_repeat(-1, size({words})) AS last_seen,
+                       cast(NULL AS struct<span: int, first_position: int>) AS best)"""
+    stretch = "struct(next.at - array_min(seen) + 1 AS span, array_min(seen) AS first_position)"
+    step = let(
+        "seen",
+        "transform(state.last_seen, (at, slot) -> if(slot = next.slot, next.at, at))",
+        f"""struct(seen AS last_seen,
+                   least(state.best, if(array_min(seen) >= 0, {stretch}, NULL)) AS best)""",
     )
-    return F.aggregate(F.sort_array(occurrences), start, advance, lambda state: state["best"])
+    return F.expr(f"aggregate({occurrences}, {start}, (state, next) -> {step}).best")
+
+
+def _phrase_ends(phrase: str, positions: str) -> str:
+    """SQL for where the occurrences of a phrase end: each term must follow an end so far."""
+    return f"""coalesce(
+        aggregate(
+            slice({phrase}, 2, size({phrase})),
+            {positions}[get({phrase}, 0)],
+            (ends, term) -> array_intersect({positions}[term], transform(ends, at -> at + 1))),
+        array())"""

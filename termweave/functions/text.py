@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from termweave.functions.arrays import bind
-
 # Unicode's White_Space characters and the four ASCII separators U+001C to U+001F.
 WHITE_SPACE = (
     "\t\n\v\f\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
@@ -15,12 +13,12 @@ WHITE_SPACE = (
 )
 
 # The JVM tests the named property several times faster than a class that lists its members.
-_TOKEN = r"[^\p{IsWhite_Space}\x1C-\x1F]+"
+TOKEN_PATTERN = r"[^\p{IsWhite_Space}\x1C-\x1F]+"
 
 
 def tokens(text: Column | str) -> Column:
     """The tokens of a text in order, with their case and punctuation; none for null."""
-    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_TOKEN), 0)
+    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(TOKEN_PATTERN), 0)
 
 
 def terms(text: Column | str) -> Column:
@@ -30,7 +28,7 @@ def terms(text: Column | str) -> Column:
 
 def has_token(text: Column | str) -> Column:
     """Whether a text is neither null nor blank."""
-    return F.coalesce(F.regexp_like(text, F.lit(_TOKEN)), F.lit(False))
+    return F.coalesce(F.regexp_like(text, F.lit(TOKEN_PATTERN)), F.lit(False))
 
 
 def trim_white_space(text: Column | str) -> Column:
@@ -38,12 +36,6 @@ def trim_white_space(text: Column | str) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
-def word_pairs(words: Column) -> Column:
-    """Every two neighbouring words, joined by a space."""
-    return bind(
-        words,
-        lambda all_words: F.transform(
-            F.slice(all_words, 2, F.size(all_words)),
-            lambda second, i: F.concat_ws(" ", F.get(all_words, i), second),
-        ),
-    )
+def sql_string(value: str) -> str:
+    """An SQL constant for a string. Being hexadecimal, it needs no escaping whatever it holds."""
+    return f"string(X'{value.encode().hex()}')"

@@ -39,8 +39,9 @@ def bm25_tf(tf: Column, relative_size: Column, k1: Column | float, b: Column | f
 
 
 def comparable(value: Column | str) -> Column:
-    """A score or weight, rounded for comparing."""
-    return F.round(value, COMPARED_DECIMALS)
+    """A score or weight, rounded for comparing; ``round`` would go through decimals, slowly."""
+    scale = 10.0**COMPARED_DECIMALS
+    return F.rint((F.col(value) if isinstance(value, str) else value) * scale) / scale
 
 
 def six_decimals(value: Column | str) -> Column:

@@ -97,7 +97,7 @@ def _move(judged: Sized) -> Sized:
 
 def _fill_empty(judged: Sized, n_clusters: int) -> Sized:
     """Start each empty cluster with one of the worst-fitting vectors that others can spare."""
-    kept = top_rows(judged.frame, ["cluster"], [F.desc("similarity"), "doc_id"], 1).collect()
+    kept = top_rows(judged.frame, ["cluster"], [-F.col("similarity"), "doc_id"], 1).collect()
     empty = sorted(set(range(n_clusters)) - {row.cluster for row in kept})
     spare = judged.frame.where(~F.col("doc_id").isin([row.doc_id for row in kept]))
     cluster = F.col("cluster")

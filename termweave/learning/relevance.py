@@ -31,7 +31,7 @@ def learn_to_rank(index: Index, queries: Queries, judgments: DataFrame) -> DataF
     predictions = pairs.frame.where("held_out").select(
         "saved_id", "doc_id", _fit(pairs).alias("predicted")
     )
-    order = [F.desc("predicted"), *natural_order(predictions)]
+    order = [-F.col("predicted"), *natural_order(predictions)]
     return number_rows(predictions, ["saved_id"], order, "rank")
 
 

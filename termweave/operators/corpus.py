@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termweave.functions.arrays import numbered_terms, term_counts, term_positions
+from termweave.functions.arrays import term_counts, term_positions
 from termweave.functions.index_format import breaks_index_line
 from termweave.functions.names import has_document_ending, is_document, is_hidden
 from termweave.functions.text import terms, tokens
@@ -41,30 +41,35 @@ def intake_report(files: DataFrame) -> DataFrame:
     ).select("file_name", status.alias("status"), "n_bytes", n_tokens)
 
 
+def split_into_words(corpus: DataFrame) -> DataFrame:
+    """The corpus with ``words``, the array of its terms, in place of each ``text``."""
+    return corpus.withColumn("words", terms("text")).drop("text")
+
+
 def tokenize(corpus: DataFrame) -> DataFrame:
     """One row per token, with its ``term`` and its ``position`` from 1."""
-    numbered = _expand(corpus, F.posexplode(terms("text")).alias("position", "term"))
-    return numbered.withColumn("position", F.expr("position + 1"))
+    numbered = corpus.select("*", F.posexplode(terms("text")).alias("position", "term"))
+    return numbered.drop("text").withColumn("position", F.expr("position + 1"))
 
 
 def count_terms(corpus: DataFrame) -> DataFrame:
     """One row per document and ``term``, with its count ``tf``."""
-    return _expand(corpus, F.inline(term_counts(terms("text"))))
+    return _expand(corpus, F.inline(term_counts("words")))
 
 
 def build_postings(corpus: DataFrame, term_test: str | None = None) -> DataFrame:
     """One row per document and ``term``, with its ascending ``positions`` and their count ``tf``.
 
-    ``term_test`` is the SQL that follows a term in a condition, like ``IN ('a', 'b')``. Terms that
-    fail it are dropped before the others are sorted.
+    ``term_test`` keeps only some terms; see ``term_positions``.
     """
-    numbered = _expand(corpus, numbered_terms(terms("text")).alias("_numbered"))
-    kept = f"filter(_numbered, item -> item.term {term_test})" if term_test else "_numbered"
-    return (
-        numbered.select("*", F.inline(term_positions(F.expr(kept))))
-        .drop("_numbered")
-        .withColumn("tf", F.expr("bigint(size(positions))"))
-    )
+    postings = _expand(corpus, F.inline(term_positions("words", term_test)))
+    return postings.withColumn("tf", F.expr("bigint(size(positions))"))
+
+
+def invert_documents(corpus: DataFrame, term_test: str | None = None) -> DataFrame:
+    """The rows of ``build_postings`` as ``entries``, one array of them per ``doc_id``."""
+    entries = term_positions("words", term_test).alias("entries")
+    return split_into_words(corpus).select("doc_id", entries)
 
 
 def document_frequencies(corpus: DataFrame, *by: str) -> DataFrame:
@@ -87,7 +92,7 @@ def term_tallies(corpus: DataFrame, *by: str, also: Sequence[Column] = ()) -> Da
     ``also`` are further aggregates over the corpus rows that hold the term.
     """
     return (
-        _expand(corpus, F.posexplode(term_counts(terms("text"))).alias("nth", "counted"))
+        _expand(corpus, F.posexplode(term_counts("words")).alias("nth", "counted"))
         .groupBy(*by, "counted.term")
         .agg(
             F.expr("count(1) AS df"),
@@ -101,7 +106,7 @@ def term_tallies(corpus: DataFrame, *by: str, also: Sequence[Column] = ()) -> Da
 def deciding_changes(changes: DataFrame) -> DataFrame:
     """Each file's last ``put`` or ``delete``, by ``changed_at`` and then ``change_id``."""
     effective = changes.where("action IN ('put', 'delete')")
-    newest_first = [F.desc("changed_at"), F.desc("change_id")]
+    newest_first = [-F.unix_micros("changed_at"), F.bitwise_not("change_id")]
     return top_rows(effective, ["file_name"], newest_first, 1, "_age").drop("_age")
 
 
@@ -113,5 +118,5 @@ def changed_files(files: DataFrame, changes: DataFrame) -> DataFrame:
     return untouched.unionByName(deciding.where("action = 'put'").select("file_name", "content"))
 
 
-def _expand(corpus: DataFrame, from_text: Column) -> DataFrame:
-    return corpus.select(*(name for name in corpus.columns if name != "text"), from_text)
+def _expand(corpus: DataFrame, from_words: Column) -> DataFrame:
+    return split_into_words(corpus).select("*", from_words).drop("words")

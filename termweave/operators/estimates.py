@@ -8,9 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termweave.functions.arrays import bind, term_counts
-from termweave.functions.text import terms, word_pairs
-from termweave.operators.corpus import document_frequencies
+from termweave.functions.arrays import term_counts, word_pairs
+from termweave.operators.corpus import document_frequencies, split_into_words
 from termweave.operators.index import Index
 from termweave.operators.matching import Matcher
 from termweave.operators.phrases import PAIR_TERMS
@@ -34,7 +33,7 @@ def vocabulary_size(corpus: DataFrame, collection: str) -> DataFrame:
 
     One row per collection and one in total. Only sketches are shuffled, never terms.
     """
-    words = corpus.select(collection, terms("text").alias("words")).selectExpr(
+    words = split_into_words(corpus).selectExpr(
         collection, "inline(arrays_zip(words, slice(words, 2, size(words)))) AS (term, next)"
     )
     pair = "if(next IS NULL, NULL, xxhash64(term, next))"
@@ -70,7 +69,8 @@ def heavy_pairs(corpus: DataFrame, min_share: float, max_error: float) -> DataFr
         F.expr("sum(n_pairs) AS n_pairs"),
     ]
     return (
-        corpus.select(F.explode(word_pairs(terms("text"))).alias("pair"))
+        split_into_words(corpus)
+        .select(F.explode(word_pairs("words")).alias("pair"))
         .withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
         .groupBy("merge_group")
         .agg(
@@ -95,11 +95,10 @@ def index_quantiles(corpus: DataFrame, permilles: Sequence[int]) -> DataFrame:
     The values are counts that sum to at most the corpus's T tokens, so fewer than sqrt(2T) of
     them differ. Their histogram merges like a sketch, and its quantiles have no error at all.
     """
-    per_document = bind(
-        terms("text"), lambda words: F.concat(F.array(F.size(words)), term_counts(words)["tf"])
-    )
+    per_document = F.concat(F.array(F.size("words")), term_counts("words")["tf"])
     values = (
-        corpus.select(F.posexplode(per_document).alias("nth", "value"))
+        split_into_words(corpus)
+        .select(F.posexplode(per_document).alias("nth", "value"))
         .selectExpr("if(nth = 0, 'tokens', 'tf') AS measure", "value")
         .where("value > 0")
         .union(document_frequencies(corpus).selectExpr("'df'", "df"))

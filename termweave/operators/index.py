@@ -2,23 +2,25 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termweave.functions import weights as W
-from termweave.functions.text import terms as terms_of_text
-from termweave.functions.text import tokens
-from termweave.operators.corpus import build_postings, count_terms, document_frequencies
+from termweave.functions.text import sql_string, tokens
+from termweave.operators.corpus import (
+    build_postings,
+    count_terms,
+    document_frequencies,
+    invert_documents,
+)
 from termweave.scaling import Sized, join_by_frequency, sized
 
 # Up to this many terms become a literal list in the plan, which a Parquet scan can skip pages by.
 MAX_LISTED_TERMS = 1000
 
 
-@dataclass(frozen=True)
 class TermFilter:
     """Drops most rows of unwanted terms without a shuffle.
 
@@ -26,28 +28,25 @@ class TermFilter:
     it saves work ahead of a join on ``term`` but never replaces that join.
     """
 
-    sql_test: str | None = None
-    table: Sized | None = None
-
-    @classmethod
-    def of(cls, wanted: DataFrame) -> TermFilter:
-        """The filter for the values in the ``term`` column of ``wanted``."""
-        distinct = wanted.select("term").where("term IS NOT NULL").distinct()
-        few = distinct.take(MAX_LISTED_TERMS + 1)
-        if len(few) > MAX_LISTED_TERMS:
-            return cls(table=sized(distinct))
-        # Hexadecimal literals need no escaping, whatever the term holds.
-        literals = ", ".join(f"string(X'{row.term.encode().hex()}')" for row in few)
-        return cls(sql_test=f"IN ({literals or 'NULL'})")
+    def __init__(self, wanted: DataFrame):
+        """``wanted`` has the terms in its column ``term``, and should be cheap to read."""
+        self._wanted = wanted.select("term").where("term IS NOT NULL").distinct()
+        few = self._wanted.take(MAX_LISTED_TERMS + 1)
+        literals = ", ".join(sql_string(row.term) for row in few)
+        self.sql_test = f"IN ({literals or 'NULL'})" if len(few) <= MAX_LISTED_TERMS else None
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """At least the rows whose ``term`` is wanted."""
         if self.sql_test:
             return rows.where(f"term {self.sql_test}")
-        if self.table.is_small:
-            return rows.join(F.broadcast(self.table.frame), "term", "left_semi")
+        if self._table.is_small:
+            return rows.join(F.broadcast(self._table.frame), "term", "left_semi")
         return rows
 
+    @cached_property
+    def _table(self) -> Sized:
+        return sized(self._wanted)
+
 
 class Index:
     """An index over a table of postings.
@@ -106,6 +105,11 @@ class Index:
         """At least the postings of the wanted terms."""
         return wanted.apply(self.postings)
 
+    def entries_for(self, wanted: TermFilter) -> DataFrame:
+        """The same postings as ``entries``, one ``array<struct<term, positions>>`` per document."""
+        entries = F.expr("collect_list(struct(term, positions)) AS entries")
+        return self.postings_for(wanted).groupBy("doc_id").agg(entries)
+
     def terms_for(self, wanted: TermFilter) -> Sized:
         """At least the rows of ``terms`` for the wanted terms."""
         kept = wanted.apply(self.terms.frame)
@@ -175,8 +179,11 @@ class TextIndex(Index):
             return build_postings(self.corpus, wanted.sql_test)
         return wanted.apply(self.postings)
 
+    def entries_for(self, wanted: TermFilter) -> DataFrame:
+        return invert_documents(self.corpus, wanted.sql_test)
+
     def documents_for(self, rows: Sized) -> Sized:
-        if not rows.is_small or rows.n_rows >= self.n_documents:
+        if not rows.is_small:
             return self.documents
         return self._measure(count_terms(_only_documents(self.corpus, rows)))
 

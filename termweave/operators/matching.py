@@ -1,29 +1,38 @@
 """Which documents match which queries.
 
-All queries are matched in one plan. A query starts from the documents of its rarest term, fetches
-the positions of its other terms in just those, and is then decided inside one row per document.
-The work is keyed by document, so neither a common term nor a broad query lands in one task.
+All queries are matched in one pass over the documents. Each document is one row that lists its
+terms with their positions. It meets only the queries whose rarest term it holds, and each meeting is
+decided within that row. The work lies where the documents lie, so neither a common term nor a broad
+query lands in one task, and nothing is shuffled as long as the queries can be broadcast.
 """
 
 from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termweave.functions.positions import phrase_occurs, phrase_starts, shortest_stretch
+from termweave.functions.positions import (
+    has_all_phrases,
+    is_excluded,
+    phrase_starts,
+    shortest_stretch,
+)
 from termweave.operators.index import Index
 from termweave.operators.queries import Queries, clause_rows, weigh_queries
-from termweave.scaling import Sized, join_by_frequency, lookup, sized
+from termweave.scaling import Sized, checkpoint, salted_join, sized
+
+# Queries with up to this many distinct terms look each of them up; see ``_wanted_entries``.
+_SHORT_QUERY = 8
 
 
 class Matcher:
     """Matches a table of queries against an index.
 
     Its tables have one row per ``query_key`` and ``doc_id``. They carry the query's ``clauses``
-    and ``vector`` (see ``weigh_queries``) and ``positions``, a map from each of the query's terms
-    that the document holds to where it stands.
+    and ``vector`` (see ``weigh_queries``) and ``positions``, which maps the query's terms to where
+    they stand in the document, or to null.
     """
 
     def __init__(self, index: Index, queries: Queries):
@@ -34,38 +43,39 @@ class Matcher:
     def weighed(self) -> Sized:
         """The weighed queries, with ``n_candidates``, the document count of the rarest term."""
         vectors = weigh_queries(self.index, self.queries)
-        return sized(vectors.selectExpr("*", "coalesce(get(vector, 0).df, 0) AS n_candidates"))
-
-    @cached_property
-    def _postings(self) -> Sized:
-        postings = self.index.postings_for(self.queries.term_filter)
-        return sized(postings.select("doc_id", "term", "positions"))
+        return sized(
+            vectors.selectExpr("*", "coalesce(get(vector, 0).df, 0) AS n_candidates"),
+            n_candidates="coalesce(sum(n_candidates), 0)",
+        )
 
     def candidates(self, condition: str = "true") -> DataFrame:
         """The weighed queries that meet ``condition``, with the documents of their rarest term."""
-        rarest = self.weighed.frame.where(f"n_candidates > 0 AND ({condition})").selectExpr(
-            "query_key",
-            "get(vector, 0).term AS term",
-            "array_distinct(flatten(clauses.terms)) AS wanted",
+        queries = self.weighed.frame.where(f"n_candidates > 0 AND ({condition})").selectExpr(
+            "*", "get(vector, 0).term AS rarest", "array_distinct(flatten(clauses.terms)) AS wanted"
         )
-        holders = self._postings.frame.select("doc_id", "term")
-        return lookup(holders, self.weighed.narrowed(rarest), ["term"]).drop("term")
+        documents = self.index.entries_for(self.queries.term_filter).selectExpr(
+            "*", "transform(entries, entry -> xxhash64(entry.term)) AS hashes"
+        )
+        held = "explode(entries.term) AS rarest"
+        if self.weighed.is_small:
+            return documents.selectExpr("*", held).join(F.broadcast(queries), "rarest")
+        documents = checkpoint(documents)
+        meetings = salted_join(documents.selectExpr("doc_id", held), queries, ["rarest"])
+        return meetings.join(documents.hint("merge"), "doc_id")
 
     def with_all_terms(self, candidates: DataFrame | None = None) -> DataFrame:
-        """The documents that hold every term of a query's positive clauses, anywhere."""
-        candidates = self.candidates() if candidates is None else candidates
-        located = (
-            candidates.selectExpr("query_key", "doc_id", "explode(wanted) AS term")
-            .join(self._postings.join_side(), ["doc_id", "term"])
-            .groupBy("query_key", "doc_id")
-            .agg(F.expr("map_from_entries(collect_list(struct(term, positions))) AS positions"))
-        )
-        return join_by_frequency(located, self.weighed, ["query_key"], "n_candidates").where(
-            "forall(vector, t -> positions[t.term] IS NOT NULL)"
+        """The candidates that hold every term of the query's positive clauses, anywhere."""
+        by_term = "map_from_entries(array_compact(entries))"
+        # Both steps are generators, which later filters can neither overtake nor repeat.
+        return (
+            (self.candidates() if candidates is None else candidates)
+            .selectExpr("* EXCEPT (entries, hashes, wanted)", f"{_wanted_entries()} AS entries")
+            .selectExpr("* EXCEPT (entries)", f"explode(array({by_term})) AS positions")
+            .where("forall(vector, t -> positions[t.term] IS NOT NULL)")
         )
 
     def matches(self, candidates: DataFrame | None = None) -> DataFrame:
-        """The documents in which every positive clause occurs as a phrase, and no negated one."""
+        """The candidates in which every positive clause occurs as a phrase, and no negated one."""
         return self.with_all_terms(candidates).where(has_all_phrases() & ~is_excluded())
 
     def match_counts(self) -> DataFrame:
@@ -73,18 +83,6 @@ class Matcher:
         return self.matches().groupBy("query_key").agg(F.expr("count(1) AS n_matches"))
 
 
-def has_all_phrases() -> Column:
-    """On a row of a ``Matcher``: whether every positive clause occurs in the document."""
-    positions = F.col("positions")
-    return F.forall("clauses", lambda c: c["negated"] | phrase_occurs(c["terms"], positions))
-
-
-def is_excluded() -> Column:
-    """On a row of a ``Matcher``: whether a negated clause occurs in the document."""
-    positions = F.col("positions")
-    return F.exists("clauses", lambda c: c["negated"] & phrase_occurs(c["terms"], positions))
-
-
 def match_all_terms(index: Index, requests: DataFrame) -> DataFrame:
     """Each clause of the requests with the documents that hold all its words, in any order."""
     clauses = _clauses_as_queries(requests)
@@ -95,11 +93,10 @@ def match_all_terms(index: Index, requests: DataFrame) -> DataFrame:
 def match_phrases(index: Index, requests: DataFrame) -> DataFrame:
     """Each clause with the documents it occurs in, ``n_occurrences`` and ``first_position``."""
     clauses = _clauses_as_queries(requests)
-    starts = F.array_distinct(phrase_starts(F.expr("clauses[0].terms"), F.col("positions")))
     found = (
         Matcher(index, clauses)
         .with_all_terms()
-        .withColumn("starts", starts)
+        .withColumn("starts", phrase_starts("clauses[0].terms"))
         .selectExpr(
             "query_key",
             "doc_id",
@@ -122,7 +119,7 @@ def match_nearby(index: Index, queries: Queries, max_span: int) -> DataFrame:
 
     ``span`` and ``first_position`` describe the shortest such stretch. Negations still apply.
     """
-    stretch = shortest_stretch(F.col("vector.term"), F.col("positions"))
+    stretch = shortest_stretch("vector.term")
     close_enough = F.filter(F.array(stretch), lambda found: found["span"] <= max_span)
     found = (
         Matcher(index, queries)
@@ -134,5 +131,24 @@ def match_nearby(index: Index, queries: Queries, max_span: int) -> DataFrame:
     return queries.for_requests(found)
 
 
+def _wanted_entries() -> str:
+    """SQL for the part of a document's entries that a query asks about.
+
+    Lambdas run outside Spark's generated code, and rows are copied on the way there. So plain
+    lookups cut the entries down first, scanning hashes because that is many times faster than
+    scanning terms. A long query keeps all entries, but only if its rarest few terms are there.
+    """
+
+    def slot(term: str) -> str:
+        return f"int(array_position(hashes, if({term} IS NULL, NULL, xxhash64({term})))) - 1"
+
+    looked_up = ", ".join(f"get(entries, {slot(f'get(wanted, {n})')})" for n in range(_SHORT_QUERY))
+    lacks_one = " OR ".join(f"{slot(f'get(vector, {n}).term')} < 0" for n in (1, 2, 3))
+    return f"""explode(
+        CASE WHEN size(wanted) <= {_SHORT_QUERY} THEN array(array({looked_up}))
+             WHEN {lacks_one} THEN NULL
+             ELSE array(entries) END)"""
+
+
 def _clauses_as_queries(requests: DataFrame) -> Queries:
     return Queries(clause_rows(requests), F.expr("array(struct(false AS negated, terms))"))

@@ -9,8 +9,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termweave.functions.arrays import term_counts
-from termweave.functions.text import has_token, terms, word_pairs
+from termweave.functions.arrays import term_counts, word_pairs
+from termweave.functions.text import has_token
+from termweave.operators.corpus import split_into_words
 from termweave.scaling import checkpoint, lookup, sized
 
 PAIR_TERMS = (
@@ -25,7 +26,9 @@ def two_word_phrases(corpus: DataFrame, min_documents: int) -> DataFrame:
     ``lift`` is how many times more often a pair occurs than if its words paired up at random.
     """
     pairs = sized(
-        corpus.select(F.inline(term_counts(word_pairs(terms("text")))).alias("pair", "tf"))
+        split_into_words(corpus)
+        .select(word_pairs("words").alias("pairs"))
+        .select(F.inline(term_counts("pairs")).alias("pair", "tf"))
         .groupBy("pair")
         .agg(F.expr("count(1) AS df"), F.expr("sum(tf) AS n_occurrences"))
         .selectExpr(*PAIR_TERMS, "df", "n_occurrences"),
@@ -52,10 +55,10 @@ def frequent_phrases(corpus: DataFrame, min_documents: int, min_share: float) ->
     n_documents = corpus.where(has_token("text")).count()
     enough = max(min_documents, math.ceil(Fraction(str(min_share)) * n_documents))
     pairs = F.transform(
-        word_pairs(terms("text")),
+        word_pairs("words"),
         lambda pair, i: F.struct(i.alias("at"), pair.alias("phrase"), F.lit(2).alias("n_terms")),
     )
-    holders = corpus.select("doc_id", F.lit(1).alias("n_copies"), pairs.alias("found"))
+    holders = split_into_words(corpus).withColumns({"n_copies": F.lit(1), "found": pairs})
     length, levels = 2, []
     while True:
         frequent = sized(

@@ -11,10 +11,11 @@ from termweave.functions import weights as W
 from termweave.functions.arrays import term_counts
 from termweave.functions.clauses import is_exit, literal_phrase, positive_terms, query_clauses
 from termweave.operators.index import Index, TermFilter
-from termweave.scaling import Sized, lookup, sized
+from termweave.scaling import Sized, lookup, side_by_side, sized
 
 # With no more requests than this, copying results to equal requests cannot overload a task.
 _FEW_REQUESTS = 1000
+_VECTOR_FIELDS = ("df", "term", "tf", "log_tf", "idf", "tf_idf")
 
 
 class Queries:
@@ -27,7 +28,7 @@ class Queries:
     def __init__(self, requests: DataFrame, clauses: Column):
         """``clauses`` computes ``array<struct<negated, terms>>`` from a row of ``requests``."""
         key = F.expr("unhex(left(sha2(to_json(clauses), 256), 32))")
-        self._keyed = sized(requests.withColumn("clauses", clauses).withColumn("query_key", key))
+        self._parsed = requests.withColumn("clauses", clauses).withColumn("query_key", key)
 
     @classmethod
     def parse(cls, requests: DataFrame, column: str = "query") -> Queries:
@@ -57,16 +58,25 @@ class Queries:
     @cached_property
     def term_filter(self) -> TermFilter:
         """A filter for the terms of all clauses, negated ones included."""
-        return TermFilter.of(self._keyed.frame.selectExpr("explode(flatten(clauses.terms)) AS term"))
+        return TermFilter(self._keyed.frame.selectExpr("explode(flatten(clauses.terms)) AS term"))
 
     def for_requests(self, results: DataFrame, keep_unanswered: bool = False) -> DataFrame:
         """Join results per ``query_key`` to every request with that key."""
-        few = self._keyed.is_small and self._keyed.n_rows <= _FEW_REQUESTS
-        if few and not keep_unanswered:
+        if _are_few(self._keyed) and not keep_unanswered:
             return results.join(F.broadcast(self.requests), "query_key").drop("query_key")
         how = "left" if keep_unanswered else "inner"
         return lookup(self.requests, sized(results), ["query_key"], how).drop("query_key")
 
+    @cached_property
+    def _keyed(self) -> Sized:
+        keyed = sized(self._parsed)
+        # In a single partition, grouping the queries or their terms takes no shuffle.
+        return keyed.narrowed(keyed.frame.coalesce(1)) if _are_few(keyed) else keyed
+
+
+def _are_few(requests: Sized) -> bool:
+    return requests.is_small and requests.n_rows <= _FEW_REQUESTS
+
 
 def logged_queries(log: DataFrame) -> DataFrame:
     """The lines of a prompt log that are searches, each once; the log may be a stream."""
@@ -89,28 +99,28 @@ def weigh_queries(index: Index, queries: Queries) -> DataFrame:
     The vector is an ``array<struct<df, term, tf, log_tf, idf, tf_idf, weight>>`` over the distinct
     terms of the positive clauses, rarest first. Unknown terms have ``df`` and ``idf`` 0.
     """
-    counted = F.posexplode_outer(term_counts(positive_terms("clauses"))).alias("nth", "counted")
+    _, wanted = side_by_side(index.spark, lambda: index.terms, lambda: queries.term_filter)
+    pooled = queries.distinct.withColumn("pooled", positive_terms("clauses"))
+    counted = F.posexplode_outer(term_counts("pooled")).alias("nth", "counted")
     # Only a query's first row carries the clauses, or a long query would be copied per term.
-    query_terms = queries.distinct.select("*", counted).selectExpr(
+    query_terms = pooled.select("*", counted).selectExpr(
         "query_key", "if(coalesce(nth, 0) = 0, clauses, NULL) AS clauses", "counted.*"
     )
-    known = lookup(query_terms, index.terms_for(queries.term_filter), ["term"], "left")
-    log_tf, idf = W.log_tf("tf"), F.expr("coalesce(idf, 0)")
-    entry = "struct(coalesce(df, 0) AS df, term, tf, log_tf, idf, tf_idf)"
+    known = lookup(query_terms, index.terms_for(wanted), ["term"], "left")
+    log_tf = W.log_tf("tf")
+    entry = f"struct({', '.join(_VECTOR_FIELDS)})"
+    fields = ", ".join(f"t.{name} AS {name}" for name in _VECTOR_FIELDS)
+    weight = "coalesce(try_divide(t.tf_idf, query_length), 0) AS weight"
     return (
-        known.withColumns({"idf": idf, "log_tf": log_tf, "tf_idf": log_tf * idf})
+        known.fillna(0, ["df", "idf"])
+        .withColumns({"log_tf": log_tf, "tf_idf": log_tf * F.col("idf")})
         .groupBy("query_key")
         .agg(
             F.expr("any_value(clauses, true) AS clauses"),
             F.expr("sqrt(coalesce(sum(tf_idf * tf_idf), 0)) AS query_length"),
             F.expr(f"sort_array(collect_list(if(term IS NULL, NULL, {entry}))) AS vector"),
         )
-        .withColumn(
-            "vector",
-            F.transform(
-                "vector", lambda t: t.withField("weight", W.ratio(t["tf_idf"], "query_length"))
-            ),
-        )
+        .withColumn("vector", F.expr(f"transform(vector, t -> struct({fields}, {weight}))"))
     )
 
 

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termweave.functions.clauses import is_exit
+from termweave.functions.positions import has_all_phrases, is_excluded
 from termweave.operators.index import Index
-from termweave.operators.matching import Matcher, has_all_phrases, is_excluded
+from termweave.operators.matching import Matcher
 from termweave.operators.queries import Queries, logged_queries
 from termweave.operators.ranking import best_document, cosine_scores, rank_documents
 from termweave.scaling import checkpoint, lookup, number_rows, sized

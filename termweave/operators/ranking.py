@@ -14,7 +14,16 @@ from termweave.operators.corpus import document_frequencies
 from termweave.operators.index import Index, TextIndex
 from termweave.operators.matching import Matcher
 from termweave.operators.queries import Queries
-from termweave.scaling import checkpoint, join_by_frequency, lookup, number_rows, sized, top_rows
+from termweave.scaling import (
+    Sized,
+    checkpoint,
+    join_by_frequency,
+    lookup,
+    number_rows,
+    side_by_side,
+    sized,
+    top_rows,
+)
 
 
 def search(index: Index, queries: Queries, limit: int | None = None) -> DataFrame:
@@ -89,10 +98,17 @@ def cosine_scores(matcher: Matcher, *details: Column) -> DataFrame:
     product = _sum_over_vector(
         lambda t: t["weight"] * t["idf"] * W.log_tf(F.size(F.col("positions")[t["term"]]))
     )
-    matches = sized(
-        matcher.matches().select("query_key", "doc_id", product.alias("score"), *details)
-    )
-    documents = matcher.index.documents_for(matches)
+    index = matcher.index
+
+    def find_matches() -> Sized:
+        found = matcher.matches()
+        return sized(found.select("query_key", "doc_id", product.alias("score"), *details))
+
+    if matcher.weighed.totals["n_candidates"] < index.n_documents:
+        matches = find_matches()
+        documents = index.documents_for(matches)
+    else:
+        matches, documents = side_by_side(index.spark, find_matches, lambda: index.documents)
     lengths = documents.narrowed(documents.frame.select("doc_id", "doc_length"))
     measured = lookup(matches.frame, lengths, ["doc_id"])
     return measured.withColumn("score", W.ratio("score", "doc_length"))
@@ -127,7 +143,7 @@ def rank_documents(
     doc_id: str = "doc_id",
 ) -> DataFrame:
     """Add ``rank``, from 1 in each group by descending score and then natural order."""
-    order = [W.comparable(by).desc(), *natural_order(scores, doc_id)]
+    order = [-W.comparable(by), *natural_order(scores, doc_id)]
     if limit is None:
         return number_rows(scores, group, order, "rank")
     return top_rows(scores, group, order, limit)

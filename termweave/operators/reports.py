@@ -9,6 +9,7 @@ from termweave.functions.names import label
 from termweave.functions.weights import six_decimals, whole_or_six_decimals
 from termweave.operators.index import Index
 from termweave.operators.ranking import natural_order
+from termweave.scaling import sort_rows
 
 
 def statistics_report(index: Index) -> dict[str, DataFrame]:
@@ -20,12 +21,10 @@ def statistics_report(index: Index) -> dict[str, DataFrame]:
     labelled = ["doc_id", label("doc_id").alias("label")]
     shown = {n: six_decimals(n).alias(n) for n in ("idf", "tf_idf", "doc_length", "weight")}
     log_tf = whole_or_six_decimals(F.col("log_tf")).alias("log_tf")
+    weights = index.weights.select("term", *labelled, "tf", "df", log_tf, *shown.values())
+    documents = index.documents.frame.select(*labelled, shown["doc_length"])
     return {
-        "weights": index.weights.select(
-            "term", *labelled, "tf", "df", log_tf, *shown.values()
-        ).orderBy("term", *by_document),
+        "weights": sort_rows(weights, ["term", *by_document]),
         "terms": index.terms.frame.select("term", "df", shown["idf"]).orderBy("term"),
-        "documents": index.documents.frame.select(*labelled, shown["doc_length"]).orderBy(
-            *by_document
-        ),
+        "documents": sort_rows(documents, by_document),
     }

@@ -1,7 +1,8 @@
 """Joins, numbering and checkpoints that stay balanced when one key holds much of the data."""
 
+from termweave.scaling.concurrency import side_by_side
 from termweave.scaling.joins import join_by_frequency, lookup, salted_join
-from termweave.scaling.ordering import number_rows, number_runs, top_rows
+from termweave.scaling.ordering import number_rows, number_runs, sort_rows, top_rows
 from termweave.scaling.scratch import checkpoint, scratch_folder
 from termweave.scaling.sizing import Sized, sized
 
@@ -14,6 +15,8 @@ __all__ = [
     "number_runs",
     "salted_join",
     "scratch_folder",
+    "side_by_side",
     "sized",
+    "sort_rows",
     "top_rows",
 ]

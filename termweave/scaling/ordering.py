@@ -1,4 +1,7 @@
-"""Row numbers within groups that may be too large for one task."""
+"""Row numbers within groups that may be too large for one task.
+
+An order is a list of ascending keys; to sort a number downwards, negate it.
+"""
 
 from __future__ import annotations
 
@@ -13,16 +16,24 @@ from termweave.scaling.sizing import sized
 Order = Sequence[Column | str]
 
 
+def sort_rows(rows: DataFrame, order: Order) -> DataFrame:
+    """Like ``orderBy``, for keys that are costly to compute."""
+    keys = _named_keys(order)
+    return rows.withColumns(keys).orderBy(*keys).drop(*keys)
+
+
 def number_rows(rows: DataFrame, group: Sequence[str], order: Order, name: str) -> DataFrame:
     """Number the rows of each group from 1, like ``row_number``, however large a group is.
 
     The rows are sorted across range partitions, so a large group spans many tasks. Choosing the
     ranges reads the last stage of ``rows`` once more. Group columns must not be null.
     """
-    keys = [*group, *order]
+    keys = _named_keys(order)
     ranges = (
-        rows.repartitionByRange(*keys)
-        .sortWithinPartitions(*keys)
+        rows.withColumns(keys)
+        .repartitionByRange(*group, *keys)
+        .sortWithinPartitions(*group, *keys)
+        .drop(*keys)
         .selectExpr("*", "spark_partition_id() AS _run", "monotonically_increasing_id() AS _step")
     )
     return number_runs(ranges, group, "_run", "_step", name)
@@ -67,3 +78,8 @@ def top_rows(
         .where(f"{name} <= {limit}")
         .withColumn(name, F.expr(f"bigint({name})"))
     )
+
+
+def _named_keys(order: Order) -> dict[str, Column]:
+    """The keys as columns to add, since a sort computes an expression anew in every comparison."""
+    return {f"_key_{n}": F.col(key) if isinstance(key, str) else key for n, key in enumerate(order)}

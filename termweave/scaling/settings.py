@@ -10,7 +10,7 @@ ROWS_PER_TASK = "spark.termweave.rowsPerTask"
 
 def broadcast_bytes(spark: SparkSession) -> int:
     """The largest measured size of a table that is sent to every executor."""
-    return int(spark.conf.get(BROADCAST_BYTES, str(32 * 2**20)))
+    return int(spark.conf.get(BROADCAST_BYTES, str(128 * 2**20)))
 
 
 def rows_per_task(spark: SparkSession) -> int:

@@ -17,6 +17,9 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringTy
 from termweave.scaling.scratch import checkpoint
 from termweave.scaling.settings import broadcast_bytes
 
+# Where no key is hot a shuffle is cheap, and beats a broadcast well before the limit.
+_EVEN_KEYS_SHARE = 0.25
+
 
 @dataclass(frozen=True)
 class Sized:
@@ -46,10 +49,10 @@ class Sized:
         Meant for evenly spread keys; ``lookup`` is for keys that may be hot.
         """
         spark = self.frame.sparkSession
-        if self.is_small:
+        if self.n_bytes <= broadcast_bytes(spark) * _EVEN_KEYS_SHARE:
             return F.broadcast(self.frame)
         bytes_per_task = self.n_bytes / int(spark.conf.get("spark.sql.shuffle.partitions"))
-        fits_a_task = bytes_per_task <= broadcast_bytes(spark)
+        fits_a_task = bytes_per_task <= broadcast_bytes(spark) * _EVEN_KEYS_SHARE
         return self.frame.hint("shuffle_hash" if fits_a_task else "merge")
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 from termweave.scaling.settings import BROADCAST_BYTES, ROWS_PER_TASK
 from termweave.session import build_session
 from tests import made_up_tables
+from tests.brute_force import DenseIndex
 from tests.support import settings
 
 
@@ -60,3 +61,13 @@ def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     """All tables without a row."""
     return made_up_tables.write(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(scope="session", params=["odd_dir", "sample_dir"])
+def data_dir(request: pytest.FixtureRequest) -> str:
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session")
+def dense(data_dir: str) -> DenseIndex:
+    return DenseIndex.of_folder(data_dir)
