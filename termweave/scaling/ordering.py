@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from termweave.scaling.joins import join_by_frequency
 from termweave.scaling.scratch import checkpoint
 from termweave.scaling.sizing import sized
 
@@ -53,12 +54,12 @@ def number_runs(rows: DataFrame, group: Sequence[str], run: str, step: str, name
     shifts = sized(
         rows.groupBy(*group, run)
         .agg(F.expr("count(1) AS _n_rows"), F.expr(f"min({step}) AS _first"))
-        .selectExpr(*group, run, f"{rows_before} - _first + 1 AS _shift")
+        .selectExpr(*group, run, "_n_rows", f"{rows_before} - _first + 1 AS _shift")
     )
     return (
-        rows.join(shifts.join_side(), [*group, run])
+        join_by_frequency(rows, shifts, [*group, run], "_n_rows")
         .withColumn(name, F.expr(f"{step} + _shift"))
-        .drop(run, step, "_shift")
+        .drop(run, step, "_n_rows", "_shift")
     )
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import re
 from collections import Counter
 from collections.abc import Mapping, Sequence
 
@@ -15,6 +16,13 @@ def read_rows(data_dir: str, table: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
 
 
+def natural(name: str) -> tuple:
+    """The sort key of natural name order."""
+    pieces = re.split("([0-9]+)", name.lower())
+    pieces[1::2] = map(int, pieces[1::2])
+    return pieces, name
+
+
 class DenseIndex:
     """The unit-length tf-idf vectors of some texts, as one matrix."""
 

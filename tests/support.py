@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from termweave import Queries
+from termweave.sources.store import Store
 
 
 def corpus_of(spark: SparkSession, texts: Mapping[str | int, str | None]) -> DataFrame:
@@ -32,6 +35,19 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(tuple(row) for row in rows.select(*(columns or rows.columns)).collect())
 
 
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+def stored_rows(store: Store, table: str) -> list[dict]:
+    """The rows of a table of one segment, in the order of its files."""
+    (segment,) = store.tables[table].segments
+    parts = sorted(Path(str(store.root).removeprefix("file:"), segment.rows).glob("part-*"))
+    return [row for part in parts for row in pq.read_table(part).to_pylist()]
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     before = {key: spark.conf.get(key, None) for key in values}

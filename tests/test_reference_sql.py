@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-import importlib
-import inspect
-import pkgutil
+from importlib import import_module
+from importlib.util import find_spec
 
 import pytest
 
-import termweave.plans
 from termweave.errors import MissingInputError
 from termweave.plans import index_texts
+from termweave.plans.catalog import all_jobs
 from tests.support import assert_same_table, run_sql
 
 NEED_A_DOCUMENT = (
@@ -22,13 +21,10 @@ NEED_A_DOCUMENT = (
 
 def jobs_with_sql() -> list:
     cases = []
-    modules = {module.name for module in pkgutil.iter_modules(termweave.plans.__path__)}
-    for module in sorted(name for name in modules if f"{name}_sql" in modules):
-        jobs = importlib.import_module(f"termweave.plans.{module}")
-        statements = importlib.import_module(f"termweave.plans.{module}_sql")
-        for name, job in inspect.getmembers(jobs, inspect.isfunction):
-            if module != "inputs" and hasattr(statements, name.upper()):
-                cases.append(pytest.param(job, getattr(statements, name.upper()), id=name))
+    for name, job in all_jobs().items():
+        beside = f"{job.__module__}_sql"
+        if find_spec(beside) and (sql := getattr(import_module(beside), name.upper(), None)):
+            cases.append(pytest.param(job, sql, id=name))
     return cases
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import random
-import re
 from collections import defaultdict
 
 import numpy as np
@@ -15,16 +14,10 @@ from termweave.operators.similarity import similar_pairs
 from termweave.operators.vector_search import search_any_term, search_any_term_pruned
 from termweave.plans import discovery, inputs, log_analysis
 from termweave.plans.log_analysis_sql import PARSE_QUERIES
-from tests.brute_force import DenseIndex
+from tests.brute_force import DenseIndex, natural
 from tests.support import assert_same_table, corpus_of, run_sql
 
 
-def natural(name: str) -> tuple:
-    pieces = re.split("([0-9]+)", name.lower())
-    pieces[1::2] = map(int, pieces[1::2])
-    return pieces, name
-
-
 def assert_all_pairs(rows: list, dense: DenseIndex, threshold: float) -> None:
     close = np.argwhere(np.triu(dense.cosines.round(9) >= threshold, 1))
     expected = {(dense.names[a], dense.names[b]): dense.cosines[a, b] for a, b in close}
