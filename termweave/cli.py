@@ -99,7 +99,8 @@ def _search(spark: SparkSession, arguments: Namespace) -> None:
 def _batch(spark: SparkSession, arguments: Namespace) -> None:
     """Answer a table of queries as a numbered run, optionally indexing a folder first."""
     requests = spark.read.parquet(arguments.queries)
-    print(f"run {jobs.index_and_search(arguments.folder, arguments.index, requests, arguments.runs)}")
+    run_no = jobs.index_and_search(arguments.folder, arguments.index, requests, arguments.runs)
+    print(f"run {run_no}")
 
 
 def _report(spark: SparkSession, arguments: Namespace) -> None:
@@ -109,12 +110,14 @@ def _report(spark: SparkSession, arguments: Namespace) -> None:
 
 def _merge(spark: SparkSession, arguments: Namespace) -> None:
     """Write many index files, or a stored index, as one clean index text."""
-    print(publish_index_text(jobs.open_any_index(spark, arguments.index).postings, arguments.output))
+    index = jobs.open_any_index(spark, arguments.index)
+    print(publish_index_text(index.postings, arguments.output))
 
 
 def _rejects(spark: SparkSession, arguments: Namespace) -> None:
     """Publish the lines and entries of an index text that loading drops."""
-    _print_tables(jobs.quarantine_rejects(read_index_lines(spark, arguments.index), arguments.output))
+    lines = read_index_lines(spark, arguments.index)
+    _print_tables(jobs.quarantine_rejects(lines, arguments.output))
 
 
 def _restore(spark: SparkSession, arguments: Namespace) -> None:

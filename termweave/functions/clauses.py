@@ -32,6 +32,12 @@ def literal_phrase(text: str) -> Column:
     return F.expr(f"array({_clause('false', text)})")
 
 
+def query_text(clauses: str) -> Column:
+    """Clauses written out as a query, without quotes."""
+    written = f"if(clause.negated, '{NOT}', '') || array_join(clause.terms, ' ')"
+    return F.expr(f"array_join(transform({clauses}, clause -> {written}), '{AND}')")
+
+
 def positive_terms(clauses: Column | str) -> Column:
     """The terms of all clauses that are not negated, repeats included."""
     return F.flatten(F.filter(clauses, lambda clause: ~clause["negated"])["terms"])

@@ -36,6 +36,11 @@ def trim_white_space(text: Column | str) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def as_term(word: Column | str) -> Column:
+    """A typed word as the index would hold it: trimmed and in lower case."""
+    return F.lower(trim_white_space(word))
+
+
 def sql_string(value: str) -> str:
     """An SQL constant for a string. Being hexadecimal, it needs no escaping whatever it holds."""
     return f"string(X'{value.encode().hex()}')"

@@ -22,7 +22,9 @@ def classify_documents(weights: DataFrame, labels: DataFrame) -> DataFrame:
     """
     matrix = checkpoint(weights.select("doc_id", "term", "weight"))
     documents = checkpoint(
-        matrix.select("doc_id").distinct().join(labels.select("doc_id", "subject"), "doc_id", "left")
+        matrix.select("doc_id")
+        .distinct()
+        .join(labels.select("doc_id", "subject"), "doc_id", "left")
     )
     labelled = documents.where("subject IS NOT NULL")
     subjects = sized(number_rows(labelled.select("subject").distinct(), [], ["subject"], "number"))
@@ -31,7 +33,7 @@ def classify_documents(weights: DataFrame, labels: DataFrame) -> DataFrame:
         return unlabelled
     training = sized(lookup(labelled, subjects, ["subject"]).drop("subject"))
     passes = [
-        _nearest_subject(matrix, training, first, min(_SUBJECTS_PER_PASS, subjects.n_rows - first + 1))
+        _nearest_subject(matrix, training, first, subjects.n_rows)
         for first in range(1, subjects.n_rows + 1, _SUBJECTS_PER_PASS)
     ]
     nearest = reduce(DataFrame.union, passes).groupBy("doc_id").agg(F.expr("min(best) AS best"))
@@ -41,8 +43,9 @@ def classify_documents(weights: DataFrame, labels: DataFrame) -> DataFrame:
     return lookup(numbered, subjects, ["number"]).select("doc_id", "subject")
 
 
-def _nearest_subject(matrix: DataFrame, training: Sized, first: int, width: int) -> DataFrame:
-    """Each document's ``best`` of the ``width`` subjects numbered from ``first``."""
+def _nearest_subject(matrix: DataFrame, training: Sized, first: int, n_subjects: int) -> DataFrame:
+    """Each document's ``best`` of the subjects in the pass that starts at number ``first``."""
+    width = min(_SUBJECTS_PER_PASS, n_subjects - first + 1)
     examples = training.where(f"number BETWEEN {first} AND {first + width - 1}")
     centroids = to_terms(matrix, examples, width, one_hot(f"number - {first}", width))
     lengths = F.lit(column_lengths(centroids))
@@ -53,4 +56,5 @@ def _nearest_subject(matrix: DataFrame, training: Sized, first: int, width: int)
             (i + first).cast("long").alias("number"),
         ),
     )
-    return to_documents(matrix, centroids, width).select("doc_id", F.array_min(options).alias("best"))
+    best = F.array_min(options).alias("best")
+    return to_documents(matrix, centroids, width).select("doc_id", best)

@@ -49,9 +49,8 @@ def cluster_documents(
             break
     else:
         logger.warning("clustering has not settled after %d passes", max_passes)
-    return lookup(documents, judged.narrowed(judged.frame.drop("doc_id")), ["fingerprint"]).selectExpr(
-        "doc_id", "cluster + 1 AS cluster_no", "similarity"
-    )
+    outcome = judged.frame.selectExpr("fingerprint", "cluster + 1 AS cluster_no", "similarity")
+    return lookup(documents, judged.narrowed(outcome), ["fingerprint"]).drop("fingerprint")
 
 
 def _judge(matrix: DataFrame, assigned: Sized, n_clusters: int, exploring: bool) -> Sized:

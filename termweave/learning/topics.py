@@ -50,7 +50,7 @@ def topic_mixes(
     return (
         model.transform(counted)
         .select("doc_id", vector_to_array(F.col("topicDistribution")).alias("mix"))
-        .selectExpr("doc_id", "array_max(mix) > 0 AS modelled", "posexplode_outer(mix) AS (nth, share)")
+        .selectExpr("*", "array_max(mix) > 0 AS modelled", "posexplode_outer(mix) AS (nth, share)")
         .select(
             "doc_id",
             F.expr("nth + 1 AS topic_no"),

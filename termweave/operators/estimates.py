@@ -131,9 +131,9 @@ def hit_counts(index: Index, queries: Queries, sample_size: int = HIT_COUNT_SAMP
     known = matcher.weighed.where(one_word)
     rate = min(1.0, sample_size / max(index.n_documents, 1))
     draw = F.pmod(F.xxhash64("query_key", "doc_id"), F.lit(2**52)) / 2**52
-    sampled = matcher.candidates(f"NOT ({one_word})").where(draw < rate)
+    candidates = matcher.candidates(f"NOT ({one_word})")
     estimated = (
-        matcher.matches(sampled)
+        matcher.matches(candidates if rate == 1 else candidates.where(draw < rate))
         .groupBy("query_key")
         .agg(F.round(F.count("*") / rate).cast("long").alias("n_matches"))
     )

@@ -97,7 +97,7 @@ class Index:
         return self.weigh(self.counts)
 
     def weigh(self, postings: DataFrame) -> DataFrame:
-        """Add ``df``, ``idf``, ``log_tf``, ``tf_idf``, ``doc_length`` and ``weight`` to postings."""
+        """Add ``df``, ``idf``, ``log_tf``, ``tf_idf``, ``doc_length`` and ``weight``."""
         measured = join_by_frequency(self._tf_idf(postings), self.documents, ["doc_id"], "n_terms")
         return measured.withColumn("weight", W.ratio("tf_idf", "doc_length"))
 

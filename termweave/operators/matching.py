@@ -1,9 +1,9 @@
 """Which documents match which queries.
 
 All queries are matched in one pass over the documents. Each document is one row that lists its
-terms with their positions. It meets only the queries whose rarest term it holds, and each meeting is
-decided within that row. The work lies where the documents lie, so neither a common term nor a broad
-query lands in one task, and nothing is shuffled as long as the queries can be broadcast.
+terms with their positions. It meets only the queries whose rarest term it holds, and each meeting
+is decided within that row. The work lies where the documents lie, so neither a common term nor a
+broad query lands in one task, and nothing is shuffled as long as the queries can be broadcast.
 """
 
 from __future__ import annotations
@@ -111,7 +111,8 @@ def match_phrases(index: Index, requests: DataFrame) -> DataFrame:
 def match_boolean(index: Index, queries: Queries) -> DataFrame:
     """The documents with all of a query's phrases; ``excluded`` marks those its negations drop."""
     found = Matcher(index, queries).with_all_terms().where(has_all_phrases())
-    return queries.for_requests(found.select("query_key", "doc_id", is_excluded().alias("excluded")))
+    marked = found.select("query_key", "doc_id", is_excluded().alias("excluded"))
+    return queries.for_requests(marked)
 
 
 def match_nearby(index: Index, queries: Queries, max_span: int) -> DataFrame:

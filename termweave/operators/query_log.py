@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termweave.functions.clauses import is_exit
+from termweave.functions.clauses import is_exit, query_text
 from termweave.functions.positions import has_all_phrases, is_excluded
+from termweave.operators.dictionary import correct_queries
 from termweave.operators.index import Index
 from termweave.operators.matching import Matcher
 from termweave.operators.queries import Queries, logged_queries
@@ -49,6 +50,13 @@ def with_match_counts(index: Index, queries: Queries) -> DataFrame:
     return queries.for_requests(counts, keep_unanswered=True).fillna({"n_matches": 0})
 
 
+def did_you_mean(index: Index, requests: DataFrame) -> DataFrame:
+    """The requests with a misspelt word, with a ``corrected_query`` and its ``n_matches``."""
+    corrected = correct_queries(index, checkpoint(requests))
+    shown = corrected.withColumn("corrected_query", query_text("clauses"))
+    return with_match_counts(index, Queries(shown, F.col("clauses")))
+
+
 def replay_sessions(index: Index, log: DataFrame) -> DataFrame:
     """Each line up to its session's first ``exit``, with its ``turn`` and what it finds.
 

@@ -1,4 +1,4 @@
-"""Reference SQL for the jobs in ``termweave.plans.index_texts``."""
+"""DuckDB SQL for the jobs in ``termweave.plans.index_texts``."""
 
 from termweave.plans.inputs_sql import (
     CHANGED_FILES,
@@ -86,7 +86,8 @@ SELECT file_no, line_no, entry_no, reason, raw FROM entries WHERE reason NOT NUL
 
 AUDIT_INDEX_POSITIONS = f"""
 WITH {_ARCHIVE},
-    pools AS (SELECT file_name, list_sort(flatten(list(positions))) AS pool FROM postings GROUP BY 1)
+    pools AS (
+        SELECT file_name, list_sort(flatten(list(positions))) AS pool FROM postings GROUP BY 1)
 SELECT file_name, len(pool) AS n_listed, pool[-1] AS last_position,
        pool[-1] - len(list_distinct(list_filter(pool, lambda p: p > 0))) AS n_missing,
        len(list_distinct(list_filter(pool, lambda p, i: p = pool[i + 1]))) AS n_clashing,

@@ -1,4 +1,4 @@
-"""Reference SQL for the jobs in ``termweave.plans.indexing``."""
+"""DuckDB SQL for the jobs in ``termweave.plans.indexing``."""
 
 from termweave.plans.inputs_sql import (
     CHANGED_INDEX,
@@ -105,7 +105,8 @@ WITH {DOCUMENTS},
     months AS (
         SELECT month_start, count(DISTINCT file_name) AS n_documents, count(*) AS n_tokens,
                count(DISTINCT term) FILTER (month_start = born) AS n_new_terms
-        FROM dated JOIN (SELECT term, min(month_start) AS born FROM dated GROUP BY term) USING (term)
+        FROM dated
+        JOIN (SELECT term, min(month_start) AS born FROM dated GROUP BY term) USING (term)
         GROUP BY month_start)
 SELECT *, (sum(n_tokens) OVER (ORDER BY month_start))::BIGINT AS tokens_so_far,
        (sum(n_new_terms) OVER (ORDER BY month_start))::BIGINT AS terms_so_far
@@ -114,7 +115,8 @@ FROM months"""
 VOCABULARY_CHANGES = f"""
 SELECT term, coalesce(b.df, 0) AS df_before, coalesce(a.df, 0) AS df_after,
        b.idf AS idf_before, a.idf AS idf_after
-FROM (WITH {INDEX} FROM vocabulary) b FULL JOIN (WITH {CHANGED_INDEX} FROM vocabulary) a USING (term)
+FROM (WITH {INDEX} FROM vocabulary) b
+FULL JOIN (WITH {CHANGED_INDEX} FROM vocabulary) a USING (term)
 WHERE a.df IS DISTINCT FROM b.df"""
 
 SAVE_AND_REOPEN_INDEX = f"""

@@ -1,4 +1,4 @@
-"""DuckDB common table expressions that the reference SQL of the jobs is put together from.
+"""DuckDB common table expressions that the SQL of the jobs is put together from.
 
 They favour being obvious over being fast. Phrases, for one, are found by substring search in a
 document's terms rather than from positions.
@@ -120,7 +120,8 @@ HITS_IN_TEXTS = f"""
         SELECT terms, file_name
         FROM (SELECT DISTINCT terms, {spaced("terms")} AS phrase FROM clauses WHERE len(terms) > 0)
         JOIN (SELECT file_name, {spaced("words")} AS body FROM docs) ON contains(body, phrase)),
-    hits AS (SELECT query, clause_no, negated, file_name FROM clauses JOIN phrase_hits USING (terms))"""
+    hits AS (
+        SELECT query, clause_no, negated, file_name FROM clauses JOIN phrase_hits USING (terms))"""
 
 HITS_IN_POSTINGS = """
     occurrences AS (
@@ -145,7 +146,8 @@ SCORES = """
 
 RANKED = f"""
     ranked AS (
-        SELECT *, row_number() OVER (PARTITION BY query ORDER BY {BEST_FIRST}) AS rank FROM scores)"""
+        SELECT *, row_number() OVER (PARTITION BY query ORDER BY {BEST_FIRST}) AS rank
+        FROM scores)"""
 
 
 def search_of(requests: str, index: str = INDEX, hits: str = HITS_IN_TEXTS) -> str:

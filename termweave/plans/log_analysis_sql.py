@@ -1,9 +1,10 @@
-"""Reference SQL for the jobs in ``termweave.plans.log_analysis``."""
+"""DuckDB SQL for the jobs in ``termweave.plans.log_analysis``."""
 
 from termweave.plans.inputs_sql import LOG_SEARCH
 
 PARSE_QUERIES = f"""
-WITH {LOG_SEARCH} SELECT query_id, clause_no, negated, terms FROM logged JOIN clauses USING (query)"""
+WITH {LOG_SEARCH}
+SELECT query_id, clause_no, negated, terms FROM logged JOIN clauses USING (query)"""
 
 QUERY_VECTORS = f"""
 WITH {LOG_SEARCH}

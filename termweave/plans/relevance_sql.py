@@ -1,4 +1,4 @@
-"""Reference SQL for the jobs in ``termweave.plans.relevance``."""
+"""DuckDB SQL for the jobs in ``termweave.plans.relevance``."""
 
 from itertools import product
 
@@ -97,3 +97,9 @@ BLIND_FEEDBACK_SEARCH = f"""
 WITH {SAVED_SEARCH}, best_0 AS (FROM ranked WHERE rank <= 10),
     {_feedback_pass(1)}, {_feedback_pass(2)}, {_feedback_pass(3)}
 SELECT saved_id, rank, file_name, score FROM best_3 JOIN saved_queries USING (query)"""
+
+JUDGMENT_POOL = f"""
+SELECT saved_id, rank, file_name, score
+FROM ({SEARCH_SAVED_QUERIES})
+ANTI JOIN (FROM judgments WHERE grade IS NOT NULL) USING (saved_id, file_name)
+WHERE rank <= 10"""

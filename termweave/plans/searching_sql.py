@@ -1,4 +1,4 @@
-"""Reference SQL for the jobs in ``termweave.plans.searching``."""
+"""DuckDB SQL for the jobs in ``termweave.plans.searching``."""
 
 from termweave.plans.inputs_sql import (
     BEST_FIRST,
@@ -70,7 +70,8 @@ FROM stretches ANTI JOIN (FROM hits WHERE negated) USING (query, file_name)
 JOIN saved_queries USING (query)
 QUALIFY row_number() OVER (PARTITION BY saved_id, file_name ORDER BY span, first_position) = 1"""
 
-_SAVED_RANKING = "SELECT saved_id, file_name, score, rank FROM ranked JOIN saved_queries USING (query)"
+_SAVED_RANKING = """
+SELECT saved_id, file_name, score, rank FROM ranked JOIN saved_queries USING (query)"""
 
 SEARCH_SAVED_QUERIES = f"WITH {SAVED_SEARCH} {_SAVED_RANKING}"
 
@@ -130,7 +131,8 @@ WITH {SAVED_SEARCH},
                    sqrt(sum(pow(q.log_tf * d.idf, 2))) * max(doc_length), 0), 0) AS score
         FROM matches JOIN vectors q USING (query) JOIN feed_weights d USING (term, file_name)
         GROUP BY ALL)
-SELECT feed, saved_id, row_number() OVER (PARTITION BY feed, saved_id ORDER BY {BEST_FIRST}) AS rank,
+SELECT feed, saved_id,
+       row_number() OVER (PARTITION BY feed, saved_id ORDER BY {BEST_FIRST}) AS rank,
        file_name, score
 FROM feed_scores JOIN saved_queries USING (query) QUALIFY rank <= 10"""
 

@@ -1,4 +1,4 @@
-"""Reference SQL for the jobs in ``termweave.plans.streams``: what they hold in the end."""
+"""DuckDB SQL for the jobs in ``termweave.plans.streams``: what they hold in the end."""
 
 from termweave.plans.inputs_sql import (
     CHANGED_INDEX,

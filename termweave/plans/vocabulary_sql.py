@@ -1,6 +1,16 @@
-"""Reference SQL for the jobs in ``termweave.plans.vocabulary``."""
+"""DuckDB SQL for the jobs in ``termweave.plans.vocabulary``."""
 
-from termweave.plans.inputs_sql import DOCUMENTS, INDEX, LOG_SEARCH, trimmed
+from termweave.plans.inputs_sql import (
+    DOCUMENTS,
+    HITS_IN_TEXTS,
+    INDEX,
+    LOG_SEARCH,
+    SCORES,
+    VECTORS,
+    tokens,
+    trimmed,
+)
+from termweave.plans.log_analysis_sql import PARSE_QUERIES
 
 LOOKUP_TERMS = f"""
 WITH {DOCUMENTS}
@@ -11,7 +21,8 @@ WILDCARD_LOOKUP = rf"""
 WITH {INDEX},
     patterns AS (
         SELECT watch_id, replace(
-                   regexp_replace(lower({trimmed("word")}), '[%_!]', '!\0', 'g'), '*', '%') AS pattern
+                   regexp_replace(lower({trimmed("word")}), '[%_!]', '!\0', 'g'),
+                   '*', '%') AS pattern
         FROM watch_terms)
 SELECT watch_id, term, df FROM patterns JOIN vocabulary ON term LIKE pattern ESCAPE '!'"""
 
@@ -67,3 +78,38 @@ WITH RECURSIVE {DOCUMENTS},
         QUALIFY count(DISTINCT t.file_name) OVER (PARTITION BY phrase, term)
                 >= (SELECT greatest(5, count(*) / 100) FROM docs))
 SELECT phrase, n_terms, count(DISTINCT file_name) AS df FROM grown WHERE n_terms > 1 GROUP BY ALL"""
+
+KEYWORD_IN_CONTEXT = f"""
+WITH {DOCUMENTS},
+    spelled AS (
+        SELECT file_name, unnest(parts) AS hit, generate_subscripts(parts, 1)::INT AS position
+        FROM (SELECT file_name, {tokens("content")} AS parts FROM docs)),
+    shown AS (
+        SELECT file_name, position,
+               coalesce(string_agg(hit, ' ') OVER (
+                   reading ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING), '') AS lead_in,
+               hit,
+               coalesce(string_agg(hit, ' ') OVER (
+                   reading ROWS BETWEEN 1 FOLLOWING AND 5 FOLLOWING), '') AS lead_out
+        FROM spelled WINDOW reading AS (PARTITION BY file_name ORDER BY position))
+SELECT watch_id, shown.* FROM watch_terms JOIN shown ON lower(hit) = lower({trimmed("word")})"""
+
+CORRECTED_QUERIES = f"""
+WITH {INDEX},
+    typed_clauses AS ({PARSE_QUERIES}),
+    mended AS (
+        SELECT query_id, clause_no, list(coalesce(suggestion, term) ORDER BY nth) AS better
+        FROM (SELECT *, unnest(terms) AS term, generate_subscripts(terms, 1) AS nth
+              FROM typed_clauses WHERE NOT negated)
+        LEFT JOIN ({SPELLING_SUGGESTIONS}) USING (term)
+        GROUP BY ALL HAVING count(suggestion) > 0),
+    clauses AS (
+        SELECT query_id AS query, clause_no, negated, coalesce(better, terms) AS terms
+        FROM typed_clauses LEFT JOIN mended USING (query_id, clause_no)
+        WHERE query_id IN (SELECT query_id FROM mended)),
+    {VECTORS}, {HITS_IN_TEXTS}, {SCORES}
+SELECT query AS query_id,
+       string_agg(if(negated, 'NOT ', '') || coalesce(array_to_string(terms, ' '), ''),
+                  ' AND ' ORDER BY clause_no) AS corrected_query,
+       (SELECT count(*) FROM matches WHERE matches.query = clauses.query) AS n_matches
+FROM clauses GROUP BY query"""

@@ -62,5 +62,5 @@ class SharedPath:
             stream.close()
 
     def rename_to(self, target: SharedPath) -> bool:
-        """Move this file or folder to ``target`` unless that is taken, and tell whether it moved."""
+        """Move this file or folder to ``target`` unless that is taken; tell whether it moved."""
         return not target.exists() and self._fs.rename(self._path, target._path)

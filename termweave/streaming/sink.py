@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from typing import Any
@@ -9,12 +10,14 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from termweave.errors import ConcurrentWriteError
 from termweave.scaling import checkpoint
 from termweave.sources.store import Store
 
 Trigger = Mapping[str, Any] | None
 """Arguments of ``DataStreamWriter.trigger``, such as ``{"processingTime": "1 minute"}``."""
 
+_PROGRESS = "_progress"
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -40,6 +43,9 @@ def stream_into_store(
         # Spark commits a batch's state as it is computed, so even a repeat is computed, and once.
         rows = checkpoint(batch)
         store = Store(spark, path)
+        stream_id = json.loads((store.root / f"{_PROGRESS}/metadata").read_text())["id"]
+        if store.properties.setdefault("stream_id", stream_id) != stream_id:
+            raise ConcurrentWriteError(f"{path} was written by a stream whose progress is gone")
         if batch_no > store.properties.get("batch_no", -1):
             apply_batch(store, rows)
             store.properties["batch_no"] = batch_no
@@ -49,7 +55,7 @@ def stream_into_store(
         return (
             stream.writeStream.outputMode("update")
             .foreachBatch(commit_batch)
-            .option("checkpointLocation", f"{path}/_progress")
+            .option("checkpointLocation", f"{path}/{_PROGRESS}")
             .trigger(**(trigger or {"availableNow": True}))
             .start()
         )

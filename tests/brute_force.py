@@ -39,7 +39,7 @@ class DenseIndex:
     @classmethod
     def of_folder(cls, data_dir: str) -> DenseIndex:
         texts = {row["file_name"]: row["content"] for row in read_rows(data_dir, "corpus_files")}
-        return cls({n: text for n, text in texts.items() if n.endswith(".txt") and n[0] not in "._"})
+        return cls({n: t for n, t in texts.items() if n.endswith(".txt") and n[0] not in "._"})
 
     def vector(self, words: Sequence[str]) -> np.ndarray:
         vector = np.zeros(len(self.df))
@@ -66,7 +66,7 @@ class DenseIndex:
 
 
 def texts_on_subjects(n_subjects: int, n_texts: int, seed: int = 3) -> dict[str, str]:
-    """Made-up texts ``<n>.txt``, on subject ``n % n_subjects``, whose words are ``s<subject>w<k>``."""
+    """Made-up texts ``<n>.txt`` on subject ``n % n_subjects``, of words ``s<subject>w<k>``."""
     dice = random.Random(seed)
 
     def word(subject: int) -> str:

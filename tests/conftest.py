@@ -23,6 +23,8 @@ def spark() -> SparkSession:
             "spark.master": "local[4]",
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "4",
+            # On small inputs the optimising compiler costs more time than it saves.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.ui.showConsoleProgress": "false",
             # Half an hour off UTC, which shows any hour or month that is cut in local time.
             "spark.sql.session.timeZone": "Asia/Kolkata",

@@ -19,11 +19,14 @@ RARER = [f"{a}{b}{c}" for a in "bdm" for b in ("ar", "ol", "un") for c in ("", "
 AWKWARD = [":", ";", "<a>", "ol,", "'ka'", "not", "and", "50%", "a_b", "a*b", "[2", "\\", "Ärk"]
 AWKWARD += ["Ёж", "🙂x", "ｂａｒ", f"ol{ZERO_WIDTH}ve", "x" * 300, "exit"]
 COPIED = "Bar dol OF the munk in ol ve ka darst\nbune mol dun ve ol mare bolk ###"
+PASSAGES = [COPIED.upper(), "ol AND ve", "'ka'", "of\nthe", "", None, "zz"]
+GRADES = [None, -1, 0, 1, 2, 3]
 
 QUERIES = [
     *("ol", "OL", "ol ve", "'ol ve' AND 'ka' AND NOT 'ol ol'", "ol ol ol", "ve ol ve", "###"),
     *("### AND NOT ol", "bar AND bar AND 'bar dol'", "NOT ka AND ve", "NOT ol", "ka AND NOT"),
-    *("ka AND ", "ka AND ve AND ''", " AND ", "", "  ", None, "'ol AND ve'", "\"'ka ol", "ve and ol"),
+    *("ka AND ", "ka AND ve AND ''", " AND ", "", "  ", None),
+    *("'ol AND ve'", "\"'ka ol", "ve and ol"),
     *("ka AND NOT ''", "ka AND NOT NOT ol", "'NOT ol'", "ka AND NOT zzz", "ka AND zzz", ":", "ÄRK"),
     *(f"\tol{NO_BREAK}ve ", "munk AND NOT munk", "ka AND NOT \t'ka ve'", "bar dol of the munk in"),
     *("darst AND mole", "mol bune", "ol,", "🙂x", "lo", "barr", "dl", "munq", "🙂y", "x" * 299),
@@ -40,7 +43,8 @@ BROKEN_LINES = [
     *("", "no brackets", "<", "<>", "<nosep>", "<cut : 1.txt: 1", "<gone : 1.txt: 70>"),
     *("<b : broken ; 2.txt: 71 ; a: b: 3>", f" {NO_BREAK}<: : 1.txt: 72>\t\r", "<gone : broken>"),
     *("<d : 1.txt: x ; 2.txt: 1234567890 ; 3.txt: 1,2 ; 4.txt: -1 ; 5.txt: >", "<e : >"),
-    *("<f : 2.txt: 9, 007, 9 ; 3.txt: 0 ; 2.txt: 75, 73, 73>", "<Up Per : 1.txt: 1>", "< : 8.txt: 90>"),
+    *("<f : 2.txt: 9, 007, 9 ; 3.txt: 0 ; 2.txt: 75, 73, 73>", "<Up Per : 1.txt: 1>"),
+    "< : 8.txt: 90>",
     *("<g : 1.txt: 76 ; 1.txt: y>", "<h : : 1>", "<ol : 60.txt: 3, 1>", "<ve : 60.txt: 4, 4>"),
     "<ka : 60.txt: 2>",
 ]
@@ -81,14 +85,14 @@ def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
         "saved_queries": [(n, query, n % 3 == 0) for n, query in enumerate(QUERIES)],
         "watch_terms": list(enumerate(PATTERNS)),
         "judgments": [
-            (n, dice.randrange(-1, 22), dice.choice(names), dice.choice([None, -1, 0, 1, 2, 3]), START)
+            (n, dice.randrange(-1, 22), dice.choice(names), dice.choice(GRADES), START)
             for n in range(500)
         ],
         "file_labels": [
             (name, dice.choice(["Sea", "sea", "land", None]), dice.random() < 0.3) for name in names
         ],
         "documents": [(n * 3 - 5, row[3]) for n, row in enumerate(files)],
-        "benchmark": list(enumerate([COPIED.upper(), "ol AND ve", "'ka'", "of\nthe", "", None, "zz"])),
+        "benchmark": list(enumerate(PASSAGES)),
     }
 
 
@@ -104,13 +108,12 @@ def _files(dice: random.Random) -> list[tuple]:
     texts |= {f"copy{n}.txt": COPIED for n in range(20)}
     texts |= {f"edit{n}.txt": f"{COPIED} {word}" for n, word in enumerate(RARER[:5] + ["q1", "q2"])}
     texts |= {"2.txt": None, "4.txt": "", "6.txt": f" \n{NO_BREAK}", "8.txt": "###"}
-    texts |= {"40.txt": "solo ###", "41.txt": f"{BYTE_ORDER_MARK}ol ve ###", "42.txt": "ol " * 10 + "###"}
+    texts |= {"40.txt": "solo ###", "41.txt": f"{BYTE_ORDER_MARK}ol ve ###"}
+    texts |= {"42.txt": "ol " * 10 + "###"}
     feeds = ["big", "big", "big", "Big", "small", "", None]
     new_year = datetime(2025, 1, 1, tzinfo=timezone.utc)
-    return [
-        (name, dice.choice(feeds), new_year + timedelta(hours=dice.choice([-2000, -1, 0, 900])), text)
-        for name, text in texts.items()
-    ]
+    times = [new_year + timedelta(hours=hours) for hours in (-2000, -1, 0, 900)]
+    return [(name, dice.choice(feeds), dice.choice(times), text) for name, text in texts.items()]
 
 
 def _changes(dice: random.Random, names: list[str]) -> list[tuple]:
@@ -153,5 +156,6 @@ def _log(dice: random.Random) -> list[tuple]:
         typed_at = START + timedelta(minutes=10 * dice.randrange(150), seconds=dice.randrange(2))
         endings = ["exit", "EXIT", " exit"] if session_id else []
         query = dice.choice(["ol ve", *dice.choices(QUERIES + endings, k=2)])
-        rows.append((query_id, session_id, dice.choice([1, 1, 2, 3, None]), typed_at, typed_at, query))
+        user_id = dice.choice([1, 1, 2, 3, None])
+        rows.append((query_id, session_id, user_id, typed_at, typed_at, query))
     return rows + dice.sample(rows, 30)

@@ -1,4 +1,4 @@
-"""Every job that has reference SQL returns what that SQL returns."""
+"""Every job that is also stated in SQL returns what that SQL returns."""
 
 from __future__ import annotations
 

@@ -57,7 +57,8 @@ def test_index_quantiles(spark, data_dir, dense):
 
 
 def test_hit_counts_are_exact_on_a_small_corpus(spark, data_dir):
-    exact = [(r["saved_id"], r["n_matches"]) for r in run_sql(RANKED_LABEL_LISTS, data_dir).to_pylist()]
+    lists = run_sql(RANKED_LABEL_LISTS, data_dir).to_pylist()
+    exact = [(row["saved_id"], row["n_matches"]) for row in lists]
     assert tuples(estimates.approx_hit_counts(spark, data_dir)) == sorted(exact)
 
 

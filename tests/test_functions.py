@@ -107,5 +107,6 @@ def test_phrases_and_stretches(spark, cases):
     for words, phrase, starts, stretch in rows.collect():
         places = range(len(words))
         assert starts == [i + 1 for i in places if phrase and words[i : i + len(phrase)] == phrase]
-        whole = [(j - i + 1, i + 1) for i in places for j in places if {*words[i : j + 1]} == {*words}]
+        stretches = [(j - i + 1, i + 1) for i in places for j in places[i:]]
+        whole = [(n, at) for n, at in stretches if set(words[at - 1 :][:n]) == set(words)]
         assert stretch == min(whole, default=None)

@@ -42,7 +42,8 @@ def test_clusters_are_settled_and_better_than_dealing_in_turn(spark, data_dir, d
         assert clusters[dense.names[a]] == clusters[dense.names[b]]
     dealt = {name: n % 12 for n, name in enumerate(with_vector)}
     by_chance = dense.cosines_to_centres(dealt)[1]
-    assert own.mean() >= 1.05 * np.mean([by_chance[dense.row[name], n] for name, n in dealt.items()])
+    baseline = np.mean([by_chance[dense.row[name], n] for name, n in dealt.items()])
+    assert own.mean() >= 1.05 * baseline
 
 
 @pytest.mark.parametrize("n_distinct", [3, 12, 13])
@@ -154,7 +155,8 @@ def test_term_centrality_is_page_rank_per_document(spark, data_dir, dense):
             links[b] |= {a} - {b}
         ranks = dict.fromkeys(links, 1.0)
         for _ in range(20):
-            ranks = {w: 0.15 + 0.85 * sum(ranks[o] / len(links[o]) for o in links[w]) for w in links}
+            shares = {w: ranks[w] / len(links[w]) for w in links if links[w]}
+            ranks = {w: 0.15 + 0.85 * sum(shares[o] for o in links[w]) for w in links}
         expected = [(len(links[word]), ranks[word]) for word in links]
         assert np.allclose([found[name, word] for word in links], expected, rtol=1e-10)
 

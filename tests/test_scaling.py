@@ -18,7 +18,8 @@ from tests.support import assert_same_table, physical_plan, settings
 @pytest.fixture
 def skewed(spark) -> DataFrame:
     """Rows of which key 0 holds two thirds."""
-    return spark.range(3000).selectExpr("if(id % 3 = 0, id % 500, 0) AS key", "id", "id % 7 AS value")
+    key = "if(id % 3 = 0, id % 500, 0) AS key"
+    return spark.range(3000).selectExpr(key, "id", "id % 7 AS value")
 
 
 def largest_share(rows: DataFrame) -> float:
@@ -55,7 +56,8 @@ def test_join_by_frequency(spark, as_if_large, skewed, budget):
 def test_number_rows(as_if_large, skewed, group):
     numbered = number_rows(skewed, group, [-F.col("value"), "id"], "n")
     window = f"{'PARTITION BY key' if group else ''} ORDER BY value DESC, id"
-    assert_same_table(numbered, skewed.selectExpr("*", f"bigint(row_number() OVER ({window})) AS n"))
+    expected = skewed.selectExpr("*", f"bigint(row_number() OVER ({window})) AS n")
+    assert_same_table(numbered, expected)
 
 
 def test_numbering_spreads_a_hot_group(as_if_large, skewed):
@@ -72,7 +74,8 @@ def test_top_rows(skewed, limit):
 def test_sizes_count_nested_values(spark):
     text = "repeat('é', 1000)"
     rows = spark.range(10).selectExpr(
-        f"array(struct({text} AS a, sequence(1L, 100L) AS b)) AS nested", f"map(1, {text}) AS mapped"
+        f"array(struct({text} AS a, sequence(1L, 100L) AS b)) AS nested",
+        f"map(1, {text}) AS mapped",
     )
     measured = sized(rows, widest="max(size(nested))")
     assert (measured.n_rows, measured.totals) == (10, {"widest": 1})
@@ -84,6 +87,7 @@ def test_scratch_folders_lie_in_the_shared_folder():
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
         return SimpleNamespace(conf=conf, sparkContext=context)
 
-    assert scratch_folder(on_cluster({CHECKPOINT_DIR: "hdfs:///ck/"}), "x").startswith("hdfs:///ck/x-")
+    folder = scratch_folder(on_cluster({CHECKPOINT_DIR: "hdfs:///ck/"}), "x")
+    assert folder.startswith("hdfs:///ck/x-")
     with pytest.raises(ConfigurationError):
         scratch_folder(on_cluster({}), "x")

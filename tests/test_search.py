@@ -91,7 +91,9 @@ def test_weights_of_a_document(plays):
 
 def test_product_table(spark, plays):
     table = explain_scores(plays, queries_of(spark, ["fools fear in"])).where("doc_id = '10.txt'")
-    rounded = table.selectExpr("term", "column_no", "round(query_weight, 6) w", "round(product, 6) p")
+    rounded = table.selectExpr(
+        "term", "column_no", "round(query_weight, 6) AS weight", "round(product, 6) AS product"
+    )
     assert tuples(rounded) == [
         ("", 3, None, 0.694479),
         ("fear", 3, 0.680664, 0.321755),

@@ -51,7 +51,7 @@ def test_similar_pairs_are_complete(spark, data_dir, dense):
 
 
 @pytest.mark.parametrize("threshold", [0.3, 1.0])
-def test_similar_pairs_at_other_thresholds_with_salted_joins(spark, odd_dir, as_if_large, threshold):
+def test_similar_pairs_with_salted_joins(spark, odd_dir, as_if_large, threshold):
     pairs = similar_pairs(inputs.index(spark, odd_dir).weights, threshold)
     assert_all_pairs(pairs.collect(), DenseIndex.of_folder(odd_dir), threshold)
 
@@ -74,6 +74,18 @@ def test_a_crowd_of_near_copies_is_searched_exactly(spark, as_if_large):
     assert recall_of_neighbours(rows, DenseIndex(texts)) == 1
 
 
+def test_weak_neighbours_survive_the_splitting_of_buckets(spark):
+    # Made up: pairs of texts share just over half their words, from a small stock of words.
+    dice = random.Random(2)
+    stock, texts = [f"w{n}" for n in range(150)], {}
+    for n in range(400):
+        words = dice.sample(stock, 29)
+        texts |= {f"{n}a.txt": " ".join(words[:20]), f"{n}b.txt": " ".join(words[9:])}
+    related = related_documents(TextIndex(corpus_of(spark, texts)).weights, 5, 0.5, small_bucket=3)
+    rows = related.select("doc_id", "neighbour", "rank", "cosine").collect()
+    assert recall_of_neighbours(rows, DenseIndex(texts)) >= 0.9
+
+
 def test_pruned_search_at_full_fidelity_is_exact(spark, data_dir):
     index, queries = inputs.index_and_logged_queries(spark, data_dir)
     columns = ["query_id", "rank", "doc_id", "score"]

@@ -93,7 +93,8 @@ def test_an_oversized_line_is_dealt_to_several_files_and_loads_whole(spark, tmp_
     postings = build_postings(corpus_of(spark, {f"{n}.txt": f"all w{n}" for n in range(200)}))
     lines = text_in(publish_index_text(postings, str(tmp_path), max_line_bytes=500)).splitlines()
     assert sum(line.startswith("<all ") for line in lines) > 4 and max(map(len, lines)) < 800
-    assert_same_table(load_index_text(spark, str(tmp_path)).postings.select(postings.columns), postings)
+    loaded = load_index_text(spark, str(tmp_path))
+    assert_same_table(loaded.postings.select(postings.columns), postings)
 
 
 def test_merging_a_merged_text_changes_nothing(spark, odd_dir, tmp_path):
@@ -156,7 +157,8 @@ def test_saving_again_replaces_the_whole_index(spark, odd_dir, tmp_path):
     texts = TextIndex(corpus_of(spark, {1: "new text", 2: "text"}))
     save_index(texts.postings, path)
     assert set(Store(spark, path).tables) == {"postings", "terms", "documents"}
-    assert_same_table(open_index(spark, path).weights.select(WEIGHTS), texts.weights.select(WEIGHTS))
+    reopened = open_index(spark, path)
+    assert_same_table(reopened.weights.select(WEIGHTS), texts.weights.select(WEIGHTS))
 
 
 @pytest.mark.parametrize("table", ["postings", "terms", "documents"])
@@ -228,5 +230,6 @@ def test_the_report_is_written_by_term_and_natural_order(spark, odd_dir, as_if_l
 
 def test_sessions_are_written_in_turn_order(spark, odd_dir, as_if_large, tmp_path):
     log_analysis.replay_search_sessions(spark, odd_dir, str(tmp_path))
-    turns = [(r["session_id"], r["turn"]) for r in stored_rows(Store(spark, str(tmp_path)), "answers")]
+    rows = stored_rows(Store(spark, str(tmp_path)), "answers")
+    turns = [(row["session_id"], row["turn"]) for row in rows]
     assert turns and turns == sorted(turns)
