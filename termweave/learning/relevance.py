@@ -48,7 +48,7 @@ def relevance_features(index: Index, queries: Queries, judgments: DataFrame) ->
     counts = sized(index.postings_for(queries.term_filter).select("doc_id", "term", "tf"))
     tf, weight = F.col("tf"), F.col("weight")
     share = weight * weight
-    relative_size = F.col("n_tokens") / index.sizes.totals["mean_tokens"]
+    relative_size = F.col("n_tokens") / index.documents.totals["mean_tokens"]
     return (
         lookup(lookup(graded, index.documents, ["doc_id"]), vectors, ["query_key"], "left")
         .join(counts.join_side(), ["doc_id", "term"], "left")

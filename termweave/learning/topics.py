@@ -35,6 +35,7 @@ def topic_mixes(
     vocabulary = _model_vocabulary(index, vocabulary_size)
     words = index.corpus.where(has_token("text")).select("doc_id", terms("text").alias("words"))
     if not vocabulary:
+        # Then no document has a token, and this only gives the empty result its columns.
         return words.selectExpr("doc_id", "1 AS topic_no", "1D AS share", "words AS main_terms")
     counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
     counted = checkpoint(counter.transform(words).drop("words"))

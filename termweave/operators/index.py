@@ -8,17 +8,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termweave.functions import weights as W
-from termweave.functions.text import sql_string, tokens
+from termweave.functions.text import has_token, sql_string, tokens
 from termweave.operators.corpus import (
     build_postings,
     count_terms,
     document_frequencies,
     invert_documents,
 )
-from termweave.scaling import Sized, join_by_frequency, sized
+from termweave.scaling import Sized, join_by_frequency, side_by_side, sized
 
 # Up to this many terms become a literal list in the plan, which a Parquet scan can skip pages by.
 MAX_LISTED_TERMS = 1000
+_MEAN_TOKENS = "coalesce(avg(n_tokens), 1)"
 
 
 class TermFilter:
@@ -73,14 +74,23 @@ class Index:
     @cached_property
     def terms(self) -> Sized:
         """``term``, its number of documents ``df`` and its ``idf``."""
-        frequencies = sized(self.postings.groupBy("term").agg(F.expr("count(1) AS df")))
-        return _with_idf(frequencies, self.postings.select("doc_id").distinct().count())
+        frequencies, n_documents = side_by_side(
+            self.spark,
+            lambda: sized(self.postings.groupBy("term").agg(F.expr("count(1) AS df"))),
+            lambda: self.doc_ids.n_rows,
+        )
+        return _with_idf(frequencies, n_documents)
 
     @property
     def n_documents(self) -> int:
         """The number of documents that have a token."""
         return self.terms.totals["n_documents"]
 
+    @cached_property
+    def doc_ids(self) -> Sized:
+        """The ``doc_id`` of each document that has a token."""
+        return sized(self.postings.select("doc_id").distinct())
+
     @cached_property
     def documents(self) -> Sized:
         """``doc_id``, ``n_tokens``, ``n_terms`` and the length of its vector, ``doc_length``."""
@@ -88,8 +98,8 @@ class Index:
 
     @cached_property
     def sizes(self) -> Sized:
-        """``doc_id`` and ``n_tokens``, with the total ``mean_tokens``."""
-        return sized(self._count_tokens(), mean_tokens="coalesce(avg(n_tokens), 1)")
+        """The cheap part of ``documents``: ``n_tokens``. Both have the total ``mean_tokens``."""
+        return sized(self._count_tokens(), mean_tokens=_MEAN_TOKENS)
 
     @cached_property
     def weights(self) -> DataFrame:
@@ -138,7 +148,8 @@ class Index:
                 F.expr("sum(tf) AS n_tokens"),
                 F.expr("count(1) AS n_terms"),
                 F.expr("sqrt(sum(tf_idf * tf_idf)) AS doc_length"),
-            )
+            ),
+            mean_tokens=_MEAN_TOKENS,
         )
 
 
@@ -149,9 +160,11 @@ class TextIndex(Index):
     derives just the part it needs from the texts. Further corpus columns are carried along.
     """
 
-    def __init__(self, corpus: DataFrame):
+    def __init__(self, corpus: DataFrame, frequencies: DataFrame | None = None):
+        """``frequencies`` are the corpus's ``document_frequencies``, if the caller has them."""
         self.spark = corpus.sparkSession
         self.corpus = corpus
+        self._frequencies = document_frequencies(corpus) if frequencies is None else frequencies
 
     @cached_property
     def postings(self) -> DataFrame:
@@ -164,9 +177,13 @@ class TextIndex(Index):
 
     @cached_property
     def terms(self) -> Sized:
-        counted = sized(document_frequencies(self.corpus), n_documents="sum(n_opened)")
+        counted = sized(self._frequencies, n_documents="sum(n_opened)")
         return _with_idf(counted, counted.totals["n_documents"] or 0)
 
+    @cached_property
+    def doc_ids(self) -> Sized:
+        return sized(self.corpus.where(has_token("text")).select("doc_id"))
+
     @cached_property
     def weights(self) -> DataFrame:
         # The rows of a document come from one corpus row, which bounds this window.

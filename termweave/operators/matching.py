@@ -53,8 +53,10 @@ class Matcher:
         queries = self.weighed.frame.where(f"n_candidates > 0 AND ({condition})").selectExpr(
             "*", "get(vector, 0).term AS rarest", "array_distinct(flatten(clauses.terms)) AS wanted"
         )
-        documents = self.index.entries_for(self.queries.term_filter).selectExpr(
-            "*", "transform(entries, entry -> xxhash64(entry.term)) AS hashes"
+        documents = (
+            self.index.entries_for(self.queries.term_filter)
+            .selectExpr("*", "transform(entries, entry -> xxhash64(entry.term)) AS hashes")
+            .selectExpr("*", "size(array_distinct(hashes)) = size(hashes) AS hashes_differ")
         )
         held = "explode(entries.term) AS rarest"
         if self.weighed.is_small:
@@ -65,12 +67,13 @@ class Matcher:
 
     def with_all_terms(self, candidates: DataFrame | None = None) -> DataFrame:
         """The candidates that hold every term of the query's positive clauses, anywhere."""
+        kept = ["query_key", "doc_id", "clauses", "vector"]
         by_term = "map_from_entries(array_compact(entries))"
         # Both steps are generators, which later filters can neither overtake nor repeat.
         return (
             (self.candidates() if candidates is None else candidates)
-            .selectExpr("* EXCEPT (entries, hashes, wanted)", f"{_wanted_entries()} AS entries")
-            .selectExpr("* EXCEPT (entries)", f"explode(array({by_term})) AS positions")
+            .selectExpr(*kept, f"{_wanted_entries()} AS entries")
+            .selectExpr(*kept, f"explode(array({by_term})) AS positions")
             .where("forall(vector, t -> positions[t.term] IS NOT NULL)")
         )
 
@@ -137,7 +140,8 @@ def _wanted_entries() -> str:
 
     Lambdas run outside Spark's generated code, and rows are copied on the way there. So plain
     lookups cut the entries down first, scanning hashes because that is many times faster than
-    scanning terms. A long query keeps all entries, but only if its rarest few terms are there.
+    scanning terms. A long query, or a document in which two hashes collide, keeps all entries, but
+    only if the query's rarest few terms are there.
     """
 
     def slot(term: str) -> str:
@@ -146,7 +150,7 @@ def _wanted_entries() -> str:
     looked_up = ", ".join(f"get(entries, {slot(f'get(wanted, {n})')})" for n in range(_SHORT_QUERY))
     lacks_one = " OR ".join(f"{slot(f'get(vector, {n}).term')} < 0" for n in (1, 2, 3))
     return f"""explode(
-        CASE WHEN size(wanted) <= {_SHORT_QUERY} THEN array(array({looked_up}))
+        CASE WHEN size(wanted) <= {_SHORT_QUERY} AND hashes_differ THEN array(array({looked_up}))
              WHEN {lacks_one} THEN NULL
              ELSE array(entries) END)"""
 

@@ -117,5 +117,5 @@ def document_exposure(index: Index, queries: Queries, page_size: int) -> DataFra
             F.expr("min(rank) AS best_rank"),
         )
     )
-    indexed = index.sizes.frame.select("doc_id")
+    indexed = index.doc_ids.frame
     return indexed.join(shown.hint("merge"), "doc_id", "left").fillna(0, ["n_shown", "n_first"])

@@ -10,20 +10,10 @@ from pyspark.sql.types import StringType
 
 from termweave.functions import weights as W
 from termweave.functions.names import natural_key
-from termweave.operators.corpus import document_frequencies
-from termweave.operators.index import Index, TextIndex
+from termweave.operators.index import Index
 from termweave.operators.matching import Matcher
 from termweave.operators.queries import Queries
-from termweave.scaling import (
-    Sized,
-    checkpoint,
-    join_by_frequency,
-    lookup,
-    number_rows,
-    side_by_side,
-    sized,
-    top_rows,
-)
+from termweave.scaling import Sized, checkpoint, lookup, number_rows, side_by_side, sized, top_rows
 
 
 def search(index: Index, queries: Queries, limit: int | None = None) -> DataFrame:
@@ -50,46 +40,6 @@ def search_bm25(
     return queries.for_requests(rank_documents(scores, limit=limit))
 
 
-def search_collections(
-    corpus: DataFrame, collection: str, queries: Queries, limit: int | None = None
-) -> DataFrame:
-    """Like ``search``, with each value of the non-null column ``collection`` a corpus of its own.
-
-    Whether a document matches does not depend on its collection, so matching runs once. Only the
-    statistics, and with them scores and ranks, are per collection.
-    """
-    index = TextIndex(corpus)
-    scoped_term = [collection, "term"]
-    frequencies = checkpoint(document_frequencies(corpus, collection))
-    sizes = sized(frequencies.groupBy(collection).agg(F.expr("sum(n_opened) AS n_documents")))
-    terms = sized(
-        lookup(frequencies, sizes, [collection]).select(
-            *scoped_term, "df", W.idf("df", F.col("n_documents")).alias("idf")
-        )
-    )
-    in_document = W.log_tf("tf") * F.col("idf")
-    in_query = F.col("query_log_tf") * F.col("idf")
-    lengths = sized(
-        join_by_frequency(index.counts, terms, scoped_term, "df")
-        .groupBy(collection, "doc_id")
-        .agg(F.sqrt(F.sum(in_document * in_document)).alias("doc_length"))
-    )
-    shared = "struct(t.term, t.log_tf AS query_log_tf, size(positions[t.term]) AS tf)"
-    matches = checkpoint(
-        Matcher(index, queries)
-        .matches()
-        .selectExpr("query_key", "doc_id", f"inline(transform(vector, t -> {shared}))")
-    )
-    both_lengths = F.sqrt(F.sum(in_query * in_query)) * F.col("doc_length")
-    scores = (
-        join_by_frequency(lookup(matches, lengths, ["doc_id"]), terms, scoped_term, "df")
-        .groupBy(collection, "query_key", "doc_id", "doc_length")
-        .agg(W.ratio(F.sum(in_query * in_document), both_lengths).alias("score"))
-        .drop("doc_length")
-    )
-    return queries.for_requests(rank_documents(scores, [collection, "query_key"], limit))
-
-
 def cosine_scores(matcher: Matcher, *details: Column) -> DataFrame:
     """``query_key``, ``doc_id``, ``doc_length`` and cosine ``score`` of every match.
 
@@ -104,6 +54,7 @@ def cosine_scores(matcher: Matcher, *details: Column) -> DataFrame:
         found = matcher.matches()
         return sized(found.select("query_key", "doc_id", product.alias("score"), *details))
 
+    # Narrow queries need the lengths of their matches only; broad ones need them all anyway.
     if matcher.weighed.totals["n_candidates"] < index.n_documents:
         matches = find_matches()
         documents = index.documents_for(matches)
@@ -124,9 +75,10 @@ def bm25_inputs(matcher: Matcher) -> DataFrame:
             F.size(F.col("positions")[t["term"]]).alias("tf"),
         ),
     )
-    matches = checkpoint(matcher.matches().select("query_key", "doc_id", vector.alias("vector")))
-    relative_size = F.col("n_tokens") / index.sizes.totals["mean_tokens"]
-    return lookup(matches, index.sizes, ["doc_id"]).withColumn("relative_size", relative_size)
+    found = matcher.matches().select("query_key", "doc_id", vector.alias("vector"))
+    matches, sizes = side_by_side(index.spark, lambda: checkpoint(found), lambda: index.sizes)
+    relative_size = F.col("n_tokens") / sizes.totals["mean_tokens"]
+    return lookup(matches, sizes, ["doc_id"]).withColumn("relative_size", relative_size)
 
 
 def bm25_score(k1: Column | float, b: Column | float) -> Column:

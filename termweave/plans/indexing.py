@@ -48,7 +48,7 @@ def posting_blocks(
 
 def document_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the indexed documents in natural name order, with their labels and their number."""
-    catalog = statistics.document_catalog(inputs.corpus(spark, data_dir))
+    catalog = statistics.document_catalog(inputs.index(spark, data_dir))
     return by_file(catalog, "file_name", "label", "place", "n_documents")
 
 

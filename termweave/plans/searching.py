@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from termweave import jobs
 from termweave.operators import matching, presentation, ranking
 from termweave.operators.index import TextIndex
+from termweave.operators.per_collection import search_collections
 from termweave.operators.queries import Queries
 from termweave.operators.vector_search import search_any_term
 from termweave.plans import inputs
@@ -77,7 +78,7 @@ def any_term_search(spark: SparkSession, data_dir: str, limit: int = 10) -> Data
 def search_per_feed(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
     """Search every feed as a collection with its own statistics, all in one run."""
     corpus, queries = inputs.corpus(spark, data_dir), inputs.saved_queries(spark, data_dir)
-    found = ranking.search_collections(corpus, "feed", queries, limit)
+    found = search_collections(corpus, "feed", queries, limit)
     return by_file(found, "feed", "saved_id", "rank", "file_name", "score")
 
 

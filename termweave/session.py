@@ -10,10 +10,12 @@ DEFAULTS = {
     "spark.ui.enabled": "false",
     # Lets Spark remove a checkpoint once no DataFrame refers to it any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every column triples the time to build a plan.
+    # Recording the Python call site of every column slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A search compiles more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    # Rows of text take much work for their size, so small shuffles should still use every core.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
 }
 
 

@@ -32,10 +32,14 @@ class SharedPath:
         return bool(self._fs.globStatus(self._path))
 
     def names(self) -> list[str]:
-        """The names in this folder; none if it does not exist. Meant for small folders."""
+        """The names in this folder; none if it does not exist."""
         if not self.is_folder():
             return []
-        return [status.getPath().getName() for status in self._fs.listStatus(self._path)]
+        # Joined in the JVM, since fetching them one by one takes several calls per name.
+        hadoop, arrays = self._spark._jvm.org.apache.hadoop, self._spark._jvm.java.util.Arrays
+        paths = hadoop.fs.FileUtil.stat2Paths(self._fs.listStatus(self._path))
+        joined = hadoop.util.StringUtils.join("\n", arrays.asList(paths))
+        return [path.rpartition("/")[2] for path in joined.split("\n") if path]
 
     def n_bytes(self) -> int:
         """The size of this file, or of all files below this folder."""
