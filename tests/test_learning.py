@@ -180,3 +180,18 @@ def test_empty_tables_give_no_rows(spark, empty_dir, odd_dir, job):
     nothing = job(spark, empty_dir)
     assert nothing.count() == 0
     assert nothing.dtypes == job(spark, odd_dir).dtypes
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        discovery.cluster_documents,
+        discovery.classify_documents,
+        relevance.learn_to_rank,
+        log_analysis.approx_any_term_search,
+    ],
+)
+def test_the_plans_of_large_data_give_the_same_rows(spark, odd_dir, request, job):
+    usual = job(spark, odd_dir).toArrow()
+    request.getfixturevalue("as_if_large")
+    assert_same_table(job(spark, odd_dir), usual)
