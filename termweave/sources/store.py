@@ -58,12 +58,7 @@ class Store:
         self.properties: dict[str, Any] = {}
         published = [name for name in (self.root / _VERSIONS).names() if name.endswith(".json")]
         self.version = max((int(name.removesuffix(".json")) for name in published), default=0)
-        if self.version:
-            manifest = json.loads(self._manifest(self.version).read_text())
-            self.properties = manifest["properties"]
-            for name, table in manifest["tables"].items():
-                segments = [Segment(**segment) for segment in table["segments"]]
-                self.tables[name] = Table(table["schema"], segments, table["key"])
+        self.reload()
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> Store:
@@ -73,6 +68,18 @@ class Store:
             raise MissingInputError(f"nothing has been published at {path}")
         return store
 
+    def reload(self) -> None:
+        """Move on to the latest version without listing them all; unpublished changes go."""
+        while self._manifest(self.version + 1).exists():
+            self.version += 1
+        self.tables, self.properties = {}, {}
+        if self.version:
+            manifest = json.loads(self._manifest(self.version).read_text())
+            self.properties = manifest["properties"]
+            for name, table in manifest["tables"].items():
+                segments = [Segment(**segment) for segment in table["segments"]]
+                self.tables[name] = Table(table["schema"], segments, table["key"])
+
     def read(self, name: str) -> DataFrame:
         """The current rows of a table; raises ``DamagedIndexError`` if files of it are gone."""
         if name not in self.tables:

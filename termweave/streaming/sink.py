@@ -38,11 +38,12 @@ def stream_into_store(
     stopped before noting it as done, and that number is how the repeat is recognised.
     """
     spark = stream.sparkSession
+    store = Store(spark, path)
 
     def commit_batch(batch: DataFrame, batch_no: int) -> None:
         # Spark commits a batch's state as it is computed, so even a repeat is computed, and once.
         rows = checkpoint(batch)
-        store = Store(spark, path)
+        store.reload()
         stream_id = json.loads((store.root / f"{_PROGRESS}/metadata").read_text())["id"]
         if store.properties.setdefault("stream_id", stream_id) != stream_id:
             raise ConcurrentWriteError(f"{path} was written by a stream whose progress is gone")
