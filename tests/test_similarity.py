@@ -14,7 +14,7 @@ from termweave.operators.similarity import similar_pairs
 from termweave.operators.vector_search import search_any_term, search_any_term_pruned
 from termweave.plans import discovery, inputs, log_analysis
 from termweave.plans.log_analysis_sql import PARSE_QUERIES
-from tests.brute_force import DenseIndex, natural
+from tests.brute_force import DenseIndex, natural, read_rows
 from tests.support import assert_same_table, corpus_of, run_sql
 
 
@@ -95,18 +95,25 @@ def test_pruned_search_at_full_fidelity_is_exact(spark, data_dir):
     )
 
 
-def test_pruned_search_keeps_its_fidelity_for_every_query(spark, data_dir, dense):
+@pytest.mark.parametrize("relaxed_share", [0, 0.04])
+def test_pruned_search_keeps_its_fidelity(spark, data_dir, dense, relaxed_share):
+    texts = {row["query_id"]: row["query"] for row in read_rows(data_dir, "query_log")}
     asked = defaultdict(list)
     for clause in run_sql(PARSE_QUERIES, data_dir).to_pylist():
         asked[clause["query_id"]] += [] if clause["negated"] else clause["terms"]
     answers = defaultdict(list)
-    for row in sorted(log_analysis.approx_any_term_search(spark, data_dir).collect()):
+    found = log_analysis.approx_any_term_search(spark, data_dir, relaxed_share=relaxed_share)
+    for row in sorted(found.collect()):
         answers[row.query_id].append(row)
     assert set(answers) <= set(asked)
+    falling_short = set()
     for query_id, words in asked.items():
         scores, rows = dense.scores(words), answers[query_id]
         assert [row.rank for row in rows] == list(range(1, min(10, (scores > 0).sum()) + 1))
         assert rows == sorted(rows, key=lambda row: (-round(row.score, 9), natural(row.file_name)))
         returned = [row.score for row in rows]
         assert np.allclose(returned, [scores[dense.row[row.file_name]] for row in rows], atol=1e-12)
-        assert sum(returned) >= 0.9 * np.sort(scores)[-10:].sum() - 1e-9
+        if sum(returned) < 0.9 * np.sort(scores)[-10:].sum() - 1e-9:
+            falling_short.add(texts[query_id])
+    answered = {texts[query_id] for query_id, rows in answers.items() if rows}
+    assert len(falling_short) <= relaxed_share * len(answered)
