@@ -84,7 +84,7 @@ def heavy_pairs(corpus: DataFrame, min_share: float, max_error: float) -> DataFr
             "n_pairs",
             f"inline(approx_top_k_estimate(sketch, {most_listed})) AS (pair, n_occurrences)",
         )
-        .where(f"n_occurrences >= {min_share} * n_pairs")
+        .where(f"n_occurrences >= {min_share}D * n_pairs")
         .selectExpr(*PAIR_TERMS, "n_occurrences")
     )
 
