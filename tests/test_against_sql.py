@@ -43,6 +43,7 @@ def test_on_odd_rows_with_the_plans_of_large_data(spark, odd_dir, as_if_large, j
     assert_same_table(job(spark, odd_dir), run_sql(sql, odd_dir))
 
 
+@pytest.mark.slow
 @each_job
 def test_on_sample_data(spark, sample_dir, job, sql):
     assert_same_table(job(spark, sample_dir), run_sql(sql, sample_dir))
