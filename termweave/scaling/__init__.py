@@ -3,7 +3,7 @@
 from termweave.scaling.concurrency import side_by_side
 from termweave.scaling.joins import join_by_frequency, lookup, salted_join
 from termweave.scaling.ordering import number_rows, number_runs, sort_rows, top_rows
-from termweave.scaling.scratch import checkpoint, scratch_folder
+from termweave.scaling.scratch import checkpoint, scratch_folder, scratch_table
 from termweave.scaling.sizing import Sized, sized
 
 __all__ = [
@@ -15,6 +15,7 @@ __all__ = [
     "number_runs",
     "salted_join",
     "scratch_folder",
+    "scratch_table",
     "side_by_side",
     "sized",
     "sort_rows",

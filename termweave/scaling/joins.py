@@ -12,30 +12,37 @@ from termweave.scaling.settings import broadcast_bytes, rows_per_task, task_coun
 from termweave.scaling.sizing import Sized, row_bytes, sized
 
 
-def lookup(rows: DataFrame, table: Sized, on: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: Sized, on: Sequence[str], how: str = "inner", strategy: str = "merge"
+) -> DataFrame:
     """Join ``rows`` to ``table``: by broadcast if it is small, else with hot keys salted.
 
     The salted join reads ``rows`` twice, so they should be cheap to compute again.
     """
     if table.is_small:
         return rows.join(F.broadcast(table.frame), list(on), how)
-    return salted_join(rows, table.frame, on, how)
+    return salted_join(rows, table.frame, on, how, strategy)
 
 
 def salted_join(
-    left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    strategy: str = "merge",
 ) -> DataFrame:
     """A shuffle join that cuts each hot key into a grid of task-sized cells.
 
     A left row falls into one row of its key's grid and a right row into one column, so every pair
     meets in exactly one cell. A key is hot by the rows it would produce. That also catches
     many-to-many keys, which adaptive execution misses because their input is small.
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``, and ``strategy`` is ``merge``
+    or ``shuffle_hash``.
     """
     on = list(on)
     grids = sized(_hot_key_grids(left, right, on, split_right=how == "inner"))
     if not grids.n_rows:
-        return left.join(right.hint("merge"), on, how)
+        return left.join(right.hint(strategy), on, how)
 
     def into_cells(side: DataFrame, own: str, other: str) -> DataFrame:
         identity = ", ".join(
@@ -54,7 +61,7 @@ def salted_join(
     cell = [*on, "_grid_row", "_grid_column"]
     left_cells = into_cells(left, "_grid_row", "_grid_column")
     right_cells = into_cells(right, "_grid_column", "_grid_row")
-    return left_cells.join(right_cells.hint("merge"), cell, how).drop("_grid_row", "_grid_column")
+    return left_cells.join(right_cells.hint(strategy), cell, how).drop("_grid_row", "_grid_column")
 
 
 def _hot_key_grids(

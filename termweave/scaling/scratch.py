@@ -5,6 +5,8 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,3 +38,20 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
     return frame.checkpoint()
+
+
+@contextmanager
+def scratch_table(frame: DataFrame, *partition_by: str) -> Iterator[DataFrame]:
+    """``frame`` as a compressed Parquet table that lasts for the ``with`` block.
+
+    Unlike a checkpoint, it can be read by column and by partition. Its folder is made here and
+    removed afterwards, so whatever is derived from it must be stored within the block.
+    """
+    spark = frame.sparkSession
+    folder = scratch_folder(spark, "table")
+    try:
+        frame.write.partitionBy(*partition_by).option("compression", "zstd").parquet(folder)
+        yield spark.read.schema(frame.schema).parquet(folder)
+    finally:
+        made = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        made.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made, True)

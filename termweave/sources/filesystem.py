@@ -41,26 +41,38 @@ class SharedPath:
         """The size of this file, or of all files below this folder."""
         return self._fs.getContentSummary(self._path).getLength()
 
+    def n_files(self) -> int:
+        """The number of files here and below."""
+        return self._fs.getContentSummary(self._path).getFileCount()
+
     def make_folder(self) -> None:
         """Create this folder and its parents, where they are missing."""
         self._fs.mkdirs(self._path)
 
-    def read_text(self) -> str:
-        """The content of a small UTF-8 file."""
+    def read_bytes(self) -> bytes:
+        """The content of a small file."""
         stream = self._fs.open(self._path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
-    def write_text(self, text: str) -> None:
-        """Write a small UTF-8 file; it is an error if one is there."""
+    def write_bytes(self, content: bytes) -> None:
+        """Write a small file; it is an error if one is there."""
         stream = self._fs.create(self._path, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
 
+    def read_text(self) -> str:
+        """The content of a small UTF-8 file."""
+        return self.read_bytes().decode()
+
+    def write_text(self, text: str) -> None:
+        """Write a small UTF-8 file; it is an error if one is there."""
+        self.write_bytes(text.encode())
+
     def rename_to(self, target: SharedPath) -> bool:
         """Move this file or folder to ``target`` unless that is taken; tell whether it moved."""
         return not target.exists() and self._fs.rename(self._path, target._path)
