@@ -28,14 +28,15 @@ class Segments:
         """Cut before each byte marked in ``cuts``, and around the bytes marked as ``dropped``."""
         first = np.append(cuts, True)
         first[texts.offsets] = True
-        data, bounds = texts.values, texts.offsets
         if dropped is not None:
-            first[1:] |= dropped
-            first, data = first[np.append(~dropped, True)], data[~dropped]
-            bounds = bounds - np.searchsorted(np.flatnonzero(dropped), bounds)
-        starts = np.flatnonzero(first)
-        encoded = Ragged(data, starts).to_binary().dictionary_encode()
-        codes = Ragged(encoded.indices.to_numpy(), np.searchsorted(starts, bounds))
+            first[1:-1] |= dropped[1:] != dropped[:-1]
+        bounds = np.flatnonzero(first)
+        parts, starts = Ragged(texts.values, bounds).to_binary(), bounds[:-1]
+        if dropped is not None:
+            kept = np.flatnonzero(~dropped[starts])
+            parts, starts = parts.take(kept), starts[kept]
+        encoded = parts.dictionary_encode()
+        codes = Ragged(encoded.indices.to_numpy(), np.searchsorted(starts, texts.offsets))
         return cls(encoded.dictionary, codes)
 
 

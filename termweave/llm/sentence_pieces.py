@@ -115,15 +115,12 @@ class PieceCodec:
         """The text of some ids. Each byte that is part of no character becomes U+FFFD."""
         controls = np.flatnonzero(self._is_control[ids])
         parts = np.split(ids, controls) if len(controls) else [ids]
-        text = "".join(
-            b"".join(self._surfaces[part].tolist()).decode(errors=_EACH_BAD_BYTE) for part in parts
-        )
+        runs = (self._surfaces.take(part).buffers()[2] for part in parts)
+        text = "".join(str(run, "utf-8", _EACH_BAD_BYTE) for run in runs)
         n_added_spaces = 0
-        for piece in np.delete(ids, controls):
+        for piece in (piece for piece in ids if not self._is_control[piece]):
             n_added_spaces += int(self._opens_with_space[piece])
-            if not (self._trims_spaces and self._opens_with_space[piece]):
-                break
-            if self._surfaces[piece] != b" ":
+            if not (self._trims_spaces and piece == self._id_of.get(_SPACE)):
                 break
         return text[n_added_spaces:]
 
@@ -154,10 +151,11 @@ class PieceCodec:
     def _build_decoder(self, names: list[str]) -> None:
         reader = self._model
         self._is_control = np.array([reader.is_control(n) for n in range(len(names))])
-        self._surfaces = np.array([name.replace(_SPACE, " ").encode() for name in names], object)
-        self._surfaces[self._byte_ids] = np.array([bytes([byte]) for byte in range(256)], object)
-        self._surfaces[self._is_control] = b""
-        self._surfaces[reader.unk_id()] = reader.decode([reader.unk_id()]).encode()
+        surfaces = np.array([name.replace(_SPACE, " ").encode() for name in names], object)
+        surfaces[self._byte_ids] = np.array([bytes([byte]) for byte in range(256)], object)
+        surfaces[self._is_control] = b""
+        surfaces[reader.unk_id()] = reader.decode([reader.unk_id()]).encode()
+        self._surfaces = pa.array(surfaces, pa.large_binary())
         self._trims_spaces = reader.normalize(" a") == reader.normalize("a")
         adds_space = self._trims_spaces or reader.normalize("a").startswith(_SPACE)
         self._opens_with_space = np.array([adds_space and name[0] == _SPACE for name in names])

@@ -41,7 +41,7 @@ class SubwordEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.dtype = narrowest_type(self._tokenizer.get_vocab_size())
-        self._cache = SegmentCache(self._library_ids, self.dtype)
+        self._cache = SegmentCache(self._word_ids, self.dtype)
         by_words = self._cache.ids(_words(pa.array([_PROBE]))).values.tolist()
         self.goes_by_words = [by_words] == self._library_ids([_PROBE])
 
@@ -55,6 +55,16 @@ class SubwordEncoder:
             ids = Ragged.of_lengths(flat, [len(tokens) for tokens in lists])
         return Ragged.of_lengths(np.insert(ids.values, ids.offsets[1:], end_id), ids.lengths + 1)
 
+    def _word_ids(self, words: list[str]) -> list[list[int]]:
+        """Words of plain small letters need no preparing, so they go straight to the model."""
+        split = self._tokenizer.model.tokenize
+        plain = [word.isascii() and word.isalpha() and word.islower() for word in words]
+        others = iter(self._library_ids([word for word, easy in zip(words, plain) if not easy]))
+        return [
+            [token.id for token in split(word)] if easy else next(others)
+            for word, easy in zip(words, plain)
+        ]
+
     def _library_ids(self, texts: list[str]) -> list[list[int]]:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [encoding.ids for encoding in encodings]

@@ -6,7 +6,8 @@ import io
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import cached_property
+from copy import copy
+from functools import cached_property, partial
 from pathlib import Path
 from typing import Any, Generic, TypeVar
 
@@ -107,6 +108,11 @@ def per_worker(spark: SparkSession, build: Callable[[], T]) -> Callable[[], T]:
     return lambda: shared.value.result
 
 
+def shared(spark: SparkSession, value: T) -> Callable[[], T]:
+    """Gives tasks a value of bounded size, sent once to each executor."""
+    return per_worker(spark, partial(copy, value))
+
+
 def without(names: Iterable[str], taken: Iterable[str]) -> list[str]:
     """The column names that Spark, which ignores case, does not confuse with any in ``taken``."""
     taken = {name.lower() for name in taken}

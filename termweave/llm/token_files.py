@@ -31,7 +31,7 @@ from termweave.llm import stream_vbyte
 from termweave.llm.ragged import Ragged, counting
 from termweave.llm.stream_vbyte import GROUP
 from termweave.llm.subwords import ID_TYPE, Subwords
-from termweave.llm.tasks import Columns, chunks, map_batches, per_worker, slices
+from termweave.llm.tasks import Columns, chunks, map_batches, shared, slices
 from termweave.scaling import scratch_table
 from termweave.scaling.settings import task_count
 from termweave.sources.filesystem import SharedPath
@@ -72,7 +72,7 @@ def write_token_files(
         counts = subwords.count_ids(table)
         ranking = np.argsort(-counts, kind="stable")
         cuts = _shard_cuts(table, shard_tokens)
-        shared_cuts = per_worker(spark, partial(list, cuts))
+        shared_cuts = shared(spark, cuts)
         records = map_batches(
             table,
             partial(_records, subwords.dtype, np.argsort(ranking).astype(ID_TYPE), shared_cuts),
