@@ -8,17 +8,22 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from termweave.errors import ConfigurationError
 from termweave.llm.embedding_dedup import embedding_groups
+from termweave.llm.language_model import train_and_score
 from termweave.llm.packing import pack_documents
 from termweave.llm.passage_dedup import repeated_passages
+from termweave.llm.row_keys import ROW_KEY, keyed_rows
 from termweave.llm.sentence_pieces import encode_pieces
 from termweave.llm.simhash import simhash_groups
 from termweave.llm.tables import read_documents, read_table
 from termweave.llm.token_files import read_token_files, write_token_files
 from termweave.llm.top_k import top_k_search
+from termweave.llm.toxicity import score_toxicity, train_toxicity
+from termweave.llm.unigram import count_words, unigram_scores
 from termweave.llm.url_filter import judge_urls, url_rules
 from termweave.scaling import scratch_folder
 
@@ -26,6 +31,7 @@ SUBWORD_FILE = "word_bpe_49k.json"
 SENTENCEPIECE_FILE = "piece_bpe_32k.model"
 END_ID = 1
 SEQUENCE_TOKENS = 2048
+TOXIC_FROM = 0.3
 
 # The standing URL rules: verdict, host, path.
 URL_RULES = (
@@ -37,6 +43,45 @@ URL_RULES = (
 )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that has not seen the labels of a quarter of them."""
+    docs = read_documents(spark, data_dir)
+    held_out = _in_fold(2, of=4)
+    model = train_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return score_toxicity(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
+    )
+
+
+def language_model_scores(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Each document's log10 probability by word frequencies and by the attention model.
+
+    A tenth of the documents is held out of both models' training.
+    """
+    docs = keyed_rows(read_documents(spark, data_dir)).withColumn("held_out", _in_fold(0, of=10))
+    tokenizer = tokenizer_file(SUBWORD_FILE, tokenizer_dir)
+    _, scores = train_and_score(docs, tokenizer, ~F.col("held_out"), keep=ROW_KEY)
+    counts = count_words(docs.where("NOT held_out"))
+    return (
+        unigram_scores(docs, counts, keep=[*ROW_KEY, "doc_id", "held_out"])
+        .join(scores.groupBy(*ROW_KEY).agg(F.expr("max(score) AS score")), list(ROW_KEY))
+        .selectExpr(
+            "doc_id",
+            "held_out",
+            "n_tokens",
+            "n_known",
+            f"{counts.totals['n_tokens']}L AS train_tokens",
+            "base_score",
+            "score",
+        )
+    )
+
+
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint in hex, and its group of near copies within two bits."""
     groups = simhash_groups(read_documents(spark, data_dir), shingle_words=3, max_distance=2)
@@ -112,3 +157,8 @@ def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
     if not folder:
         raise ConfigurationError("pass tokenizer_dir, or set TOKENIZER_DIR")
     return os.path.join(folder, name)
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    """Whether a row's id falls into this fold; a null id is in none."""
+    return F.expr(f"crc32(string(doc_id)) % {of} <=> {fold}")
