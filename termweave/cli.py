@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
@@ -11,7 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from termweave import jobs
-from termweave.errors import TermweaveError
+from termweave.errors import ConfigurationError, TermweaveError
 from termweave.operators.corpus import build_postings
 from termweave.operators.postings import reconstruct_texts
 from termweave.plans.catalog import all_jobs
@@ -59,7 +60,7 @@ def _parser() -> argparse.ArgumentParser:
     search.add_argument("--strict", action="store_true", help="stop at bad positions in the index")
     search.add_argument("--show", type=int, default=20, help="how many matches to print")
 
-    batch = command(_batch, index="an index text", queries="Parquet with a column 'query'")
+    batch = command(_batch, index=_INDEX, queries="Parquet with a column 'query'")
     batch.add_argument("runs", help="where runs are kept")
     batch.add_argument("--folder", help="index this folder of .txt files first")
 
@@ -75,6 +76,15 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("name", choices=all_jobs(), metavar="name", help="one of: %(choices)s")
     job.add_argument("data", help="the folder of input tables")
     job.add_argument("output", help="a new folder for the result, as Parquet")
+    job.add_argument("--path", help="where the job keeps its files; a stream resumes from there")
+    job.add_argument(
+        "--set",
+        action="append",
+        default=[],
+        type=_parameter,
+        metavar="NAME=VALUE",
+        help="a further parameter of the job, as JSON or plain text",
+    )
     return parser
 
 
@@ -145,7 +155,20 @@ def _unused(spark: SparkSession, arguments: Namespace) -> None:
 
 def _job(spark: SparkSession, arguments: Namespace) -> None:
     """Run a ready-made job on a folder of input tables."""
-    all_jobs()[arguments.name](spark, arguments.data).write.parquet(arguments.output)
+    job = all_jobs()[arguments.name]
+    parameters = dict(arguments.set, **({"path": arguments.path} if arguments.path else {}))
+    _, _, *known = inspect.signature(job).parameters
+    if unknown := parameters.keys() - set(known):
+        raise ConfigurationError(f"{arguments.name} takes {known}, not {sorted(unknown)}")
+    job(spark, arguments.data, **parameters).write.parquet(arguments.output)
+
+
+def _parameter(assignment: str) -> tuple[str, object]:
+    name, value = assignment.split("=", 1)
+    try:
+        return name, json.loads(value)
+    except json.JSONDecodeError:
+        return name, value
 
 
 def _print_tables(store: Store) -> None:

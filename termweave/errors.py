@@ -19,3 +19,11 @@ class ConcurrentWriteError(TermweaveError):
 
 class ConfigurationError(TermweaveError):
     """The Spark session lacks a setting that the job needs."""
+
+
+class NotSettledError(TermweaveError):
+    """An iterative job has used all its passes without reaching its tolerance."""
+
+
+class RowTooLargeError(TermweaveError):
+    """A list that must be returned as one row does not fit into one."""

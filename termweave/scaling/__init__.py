@@ -2,6 +2,7 @@
 
 from termweave.scaling.concurrency import side_by_side
 from termweave.scaling.joins import join_by_frequency, lookup, salted_join
+from termweave.scaling.large_rows import row_limit_errors, within_row_limit
 from termweave.scaling.ordering import number_rows, number_runs, sort_rows, top_rows
 from termweave.scaling.scratch import checkpoint, scratch_folder, scratch_table
 from termweave.scaling.sizing import Sized, sized
@@ -13,6 +14,7 @@ __all__ = [
     "lookup",
     "number_rows",
     "number_runs",
+    "row_limit_errors",
     "salted_join",
     "scratch_folder",
     "scratch_table",
@@ -20,4 +22,5 @@ __all__ = [
     "sized",
     "sort_rows",
     "top_rows",
+    "within_row_limit",
 ]

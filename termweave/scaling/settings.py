@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.termweave.broadcastBytes"
 ROWS_PER_TASK = "spark.termweave.rowsPerTask"
+MAX_ROW_BYTES = "spark.termweave.maxRowBytes"
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
@@ -13,6 +14,11 @@ def broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES, str(128 * 2**20)))
 
 
+def max_row_bytes(spark: SparkSession) -> int:
+    """The size beyond which a job refuses to build a row; by default just short of Spark's limit."""
+    return int(spark.conf.get(MAX_ROW_BYTES, str(2000 * 2**20)))
+
+
 def rows_per_task(spark: SparkSession) -> int:
     """The number of joined rows above which one key is split over several tasks."""
     return int(spark.conf.get(ROWS_PER_TASK, "500000"))

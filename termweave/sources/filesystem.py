@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -37,6 +41,13 @@ class SharedPath:
             return []
         return [status.getPath().getName() for status in self._fs.listStatus(self._path)]
 
+    def file_names(self) -> Iterator[str]:
+        """The names of the files in this folder, listed only as far as they are asked for."""
+        statuses = self._fs.listStatusIterator(self._path)
+        while statuses.hasNext():
+            if (status := statuses.next()).isFile():
+                yield status.getPath().getName()
+
     def n_bytes(self) -> int:
         """The size of this file, or of all files below this folder."""
         return self._fs.getContentSummary(self._path).getLength()
@@ -74,5 +85,36 @@ class SharedPath:
         self.write_bytes(text.encode())
 
     def rename_to(self, target: SharedPath) -> bool:
-        """Move this file or folder to ``target`` unless that is taken; tell whether it moved."""
+        """Move this file or folder to ``target`` unless that is taken; tell whether it moved.
+
+        Jobs that may race for one target should hold its ``claim``.
+        """
         return not target.exists() and self._fs.rename(self._path, target._path)
+
+    @contextmanager
+    def claim(self) -> Iterator[bool]:
+        """Tells whether this job alone may create this path during the ``with`` block.
+
+        The claim is a hidden file beside the path, which only one job can create.
+        """
+        # Spark would take a name with '=' for a partition, hidden or not.
+        name = self._path.getName().replace("=", "-")
+        marker = SharedPath(self._spark, f"{self._path.getParent()}/_claim-{name}")
+        won = marker._create_once()
+        try:
+            yield won and not self.exists()
+        finally:
+            if won:
+                self._fs.delete(marker._path, False)
+
+    def _create_once(self) -> bool:
+        if self._fs.getUri().getScheme() == "file":
+            # Hadoop's local file system looks first and creates afterwards, which two jobs can do.
+            return self._fs.pathToFile(self._path).createNewFile()
+        try:
+            self.write_bytes(b"")
+        except Py4JJavaError as error:
+            if "Already" not in error.java_exception.toString():
+                raise
+            return False
+        return True

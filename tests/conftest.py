@@ -8,20 +8,21 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from termweave.scaling.settings import BROADCAST_BYTES, ROWS_PER_TASK
 from termweave.session import build_session
 from tests import made_up_tables
 from tests.brute_force import DenseIndex
-from tests.support import settings
+from tests.support import AS_IF_LARGE, settings
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     session = build_session(
         "termweave-tests",
         {
-            "spark.master": "local[4]",
+            "spark.master": "local[8]",
+            "spark.default.parallelism": "4",
             "spark.driver.memory": "6g",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.shuffle.partitions": "4",
             # On small inputs the optimising compiler costs more time than it saves.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
@@ -37,20 +38,15 @@ def spark() -> SparkSession:
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
     """Make small inputs take the paths of large ones: few broadcasts, salting, many ranges."""
-    tight = {
-        BROADCAST_BYTES: "1500",
-        ROWS_PER_TASK: "20",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with settings(spark, tight):
+    with settings(spark, AS_IF_LARGE):
         yield
 
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A thousand documents with all tables that go with them."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    folder = os.environ.get("TEST_DATA_DIR") or pytest.skip("TEST_DATA_DIR is not set")
+    return os.path.join(folder, "sf0.01")
 
 
 @pytest.fixture(scope="session")

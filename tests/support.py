@@ -14,8 +14,16 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from termweave import Queries
+from termweave.scaling.settings import BROADCAST_BYTES, ROWS_PER_TASK
 from termweave.sources.store import Store
 
+AS_IF_LARGE = {
+    BROADCAST_BYTES: "1500",
+    ROWS_PER_TASK: "20",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def corpus_of(spark: SparkSession, texts: Mapping[str | int, str | None]) -> DataFrame:
     id_type = "bigint" if all(isinstance(doc_id, int) for doc_id in texts) else "string"
@@ -71,10 +79,9 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def assert_same_table(actual: DataFrame, expected: pa.Table | DataFrame) -> None:
+def assert_same_table(actual: pa.Table | DataFrame, expected: pa.Table | DataFrame) -> None:
     """Same columns, same plain types and same rows in any order, up to rounding noise."""
-    got = actual.toArrow()
-    wanted = expected.toArrow() if isinstance(expected, DataFrame) else expected
+    got, wanted = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))
     assert _shape(got) == _shape(wanted)
     got_rows, wanted_rows = _sorted_rows(got), _sorted_rows(wanted)
     for got_row, wanted_row in zip(got_rows, wanted_rows):

@@ -53,6 +53,13 @@ def test_a_batch_can_search_again_without_indexing(run, folder, tmp_path):
     assert pq.read_table(tmp_path / "runs/run_no=1/ranking")["doc_id"].to_pylist() == ["6.txt"]
 
 
+def test_a_batch_on_a_stored_index(run, folder, tmp_path):
+    write_rows(tmp_path / "q.parquet", "saved_queries", [(1, "mercy AND NOT worser", False)])
+    run("index", "--tables", folder, tmp_path / "index")
+    assert run("batch", *(tmp_path / name for name in ("index", "q.parquet", "runs"))) == ["run 0"]
+    assert pq.read_table(tmp_path / "runs/run_no=0/ranking")["doc_id"].to_pylist() == ["6.txt"]
+
+
 def test_a_stored_index_is_updated_compacted_and_restored(run, folder, tmp_path):
     index, changes, restored = (tmp_path / name for name in ("index", "c.parquet", "restored"))
     write_rows(changes, "file_changes", [(1, "3.txt", "put", None, START, START, "New  Words")])
@@ -82,6 +89,23 @@ def test_a_job_by_name(run, odd_dir, tmp_path):
     assert len(pq.read_table(tmp_path / "out")) == 4
 
 
+def test_a_job_takes_its_own_parameters_only(run, capsys, odd_dir, tmp_path):
+    run("job", "prefix_completions", odd_dir, tmp_path / "out", "--set", "limit=1")
+    assert set(pq.read_table(tmp_path / "out")["rank"].to_pylist()) == {1}
+    assert main(["job", "prefix_completions", odd_dir, str(tmp_path), "--set", "depth=1"]) == 1
+    assert "not ['depth']" in capsys.readouterr().err
+
+
+def test_a_stream_resumes_from_its_path(run, tmp_path):
+    log, state = tmp_path / "data/query_log.parquet", tmp_path / "state"
+    for n in (1, 2):
+        write_rows(log / f"{n}.parquet", "query_log", [(n, 1, 1, START, START, "word")])
+        run("job", "stream_hourly_query_terms", log.parent, tmp_path / f"out{n}", "--path", state)
+        assert pq.read_table(tmp_path / f"out{n}")["n_queries"].to_pylist() == [n]
+        # A run that started afresh would now miss this row.
+        write_rows(log / f"{n}.parquet", "query_log", [])
+
+
 def test_missing_input_is_an_error_message(capsys, tmp_path):
     assert main(["search", str(tmp_path / "absent"), "word"]) == 1
     assert "there is no index text" in capsys.readouterr().err
