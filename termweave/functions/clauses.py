@@ -33,9 +33,21 @@ def literal_phrase(text: str) -> Column:
 
 
 def query_text(clauses: str) -> Column:
-    """Clauses written out as a query, without quotes."""
-    written = f"if(clause.negated, '{NOT}', '') || array_join(clause.terms, ' ')"
-    return F.expr(f"array_join(transform({clauses}, clause -> {written}), '{AND}')")
+    """Clauses written out as a query that ``query_clauses`` turns into the same clauses again.
+
+    A phrase is quoted only if it is empty, or would otherwise lose a quote of its own at an end.
+    """
+
+    def written(clause: Column) -> Column:
+        phrase = F.array_join(clause["terms"], " ")
+        safe = (
+            F.when(phrase == "", "''")
+            .when(F.btrim(phrase, F.lit(QUOTES)) != phrase, F.format_string("' %s '", phrase))
+            .otherwise(phrase)
+        )
+        return F.concat(F.when(clause["negated"], NOT).otherwise(""), safe)
+
+    return F.array_join(F.transform(clauses, written), AND)
 
 
 def positive_terms(clauses: Column | str) -> Column:

@@ -23,9 +23,6 @@ _HLL_BITS = 14
 _MERGE_GROUPS = 256
 # A frequent-items sketch that tracks k items is off by at most this many k-ths of the stream.
 _SKETCH_ERROR_FACTOR = 3.5
-# Checking this many documents' worth of candidates keeps a hit count within a tenth of itself
-# plus a thousandth of the corpus, at six standard deviations.
-HIT_COUNT_SAMPLE = 90_000
 
 
 def vocabulary_size(corpus: DataFrame, collection: str) -> DataFrame:
@@ -119,23 +116,14 @@ def index_quantiles(corpus: DataFrame, permilles: Sequence[int]) -> DataFrame:
     )
 
 
-def hit_counts(index: Index, queries: Queries, sample_size: int = HIT_COUNT_SAMPLE) -> DataFrame:
-    """Every request with an estimate of ``n_matches`` over the whole corpus.
+def hit_counts(index: Index, queries: Queries) -> DataFrame:
+    """Every request with its exact ``n_matches``, without scoring or storing a match.
 
-    A one-word query is answered by the word's ``df``. Of the other queries' candidates a random
-    share is checked, as if the corpus had ``sample_size`` documents, and the count is scaled up.
-    Smaller corpora are counted exactly, and a query without a match always gets 0.
+    A one-word query is answered by the word's ``df``. The others are counted where the documents
+    of their rarest term lie.
     """
     matcher = Matcher(index, queries)
     one_word = "size(clauses) = 1 AND size(get(clauses, 0).terms) = 1"
-    known = matcher.weighed.where(one_word)
-    rate = min(1.0, sample_size / max(index.n_documents, 1))
-    draw = F.pmod(F.xxhash64("query_key", "doc_id"), F.lit(2**52)) / 2**52
-    candidates = matcher.candidates(f"NOT ({one_word})")
-    estimated = (
-        matcher.matches(candidates if rate == 1 else candidates.where(draw < rate))
-        .groupBy("query_key")
-        .agg(F.round(F.count("*") / rate).cast("long").alias("n_matches"))
-    )
-    counts = estimated.union(known.frame.select("query_key", "n_candidates"))
+    known = matcher.weighed.frame.where(one_word).select("query_key", "n_candidates")
+    counts = matcher.match_counts(matcher.candidates(f"NOT ({one_word})")).union(known)
     return queries.for_requests(counts, keep_unanswered=True).fillna({"n_matches": 0})

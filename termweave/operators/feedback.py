@@ -10,7 +10,7 @@ from termweave.operators.evaluation import graded_pairs
 from termweave.operators.index import Index
 from termweave.operators.matching import Matcher
 from termweave.operators.queries import Queries, query_vectors
-from termweave.operators.ranking import cosine_scores, rank_documents
+from termweave.operators.ranking import rank_documents, ranked_matches
 from termweave.operators.statistics import heaviest_terms
 from termweave.operators.vector_search import dot_products
 from termweave.scaling import checkpoint, lookup, sized
@@ -53,7 +53,7 @@ def blind_feedback_search(
     ``n_terms`` heaviest terms and ranks all documents by cosine, without phrases or negation.
     """
     matcher = Matcher(index, queries)
-    best = rank_documents(cosine_scores(matcher), limit=n_documents)
+    best = ranked_matches(matcher, n_documents)
     original = matcher.weighed.frame.selectExpr("query_key", "inline(vector)")
     weights = checkpoint(index.weights.where("weight > 0").select("doc_id", "term", "weight"))
     # Both windows see at most n_documents or n_terms rows per query.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -115,10 +116,19 @@ class Index:
         """At least the postings of the wanted terms."""
         return wanted.apply(self.postings)
 
-    def entries_for(self, wanted: TermFilter) -> DataFrame:
-        """The same postings as ``entries``, one ``array<struct<term, positions>>`` per document."""
-        entries = F.expr("collect_list(struct(term, positions)) AS entries")
-        return self.postings_for(wanted).groupBy("doc_id").agg(entries)
+    def counts_for(self, wanted: TermFilter) -> DataFrame:
+        """The same without their positions."""
+        listed = self.postings_for(wanted) if wanted.sql_test else wanted.apply(self.counts)
+        return listed.drop("positions")
+
+    def entries_for(self, wanted: TermFilter, candidates: Callable[[], Sized]) -> DataFrame:
+        """The same postings as ``entries``, one ``array<struct<term, positions>>`` per document.
+
+        Only the documents whose ``doc_id`` is in ``candidates()`` are needed. The postings of all
+        others are dropped before the shuffle, so a common word beside a rare one costs little.
+        """
+        needed = self.postings_for(wanted).join(candidates().join_side(), "doc_id", "left_semi")
+        return needed.groupBy("doc_id").agg(F.expr("collect_list(struct(term, positions)) entries"))
 
     def terms_for(self, wanted: TermFilter) -> Sized:
         """At least the rows of ``terms`` for the wanted terms."""
@@ -196,7 +206,8 @@ class TextIndex(Index):
             return build_postings(self.corpus, wanted.sql_test)
         return wanted.apply(self.postings)
 
-    def entries_for(self, wanted: TermFilter) -> DataFrame:
+    def entries_for(self, wanted: TermFilter, candidates: Callable[[], Sized]) -> DataFrame:
+        # Nothing is shuffled here, and finding the candidates would itself read every text.
         return invert_documents(self.corpus, wanted.sql_test)
 
     def documents_for(self, rows: Sized) -> Sized:

@@ -8,7 +8,7 @@ broad query lands in one task, and nothing is shuffled as long as the queries ca
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cache, cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,12 +19,13 @@ from termweave.functions.positions import (
     phrase_starts,
     shortest_stretch,
 )
-from termweave.operators.index import Index
+from termweave.operators.index import Index, TermFilter
 from termweave.operators.queries import Queries, clause_rows, weigh_queries
-from termweave.scaling import Sized, checkpoint, salted_join, sized
+from termweave.scaling import Sized, salted_join, sized
 
 # Queries with up to this many distinct terms look each of them up; see ``_wanted_entries``.
 _SHORT_QUERY = 8
+_CARRIED = ("query_key", "doc_id", "doc_length", "clauses", "vector")
 
 
 class Matcher:
@@ -48,31 +49,38 @@ class Matcher:
             n_candidates="coalesce(sum(n_candidates), 0)",
         )
 
-    def candidates(self, condition: str = "true") -> DataFrame:
-        """The weighed queries that meet ``condition``, with the documents of their rarest term."""
+    def candidates(self, condition: str = "true", with_lengths: bool = False) -> DataFrame:
+        """The weighed queries that meet ``condition``, with the documents of their rarest term.
+
+        ``with_lengths`` joins ``doc_length`` to each document, before it meets its many queries.
+        """
         queries = self.weighed.frame.where(f"n_candidates > 0 AND ({condition})").selectExpr(
             "*", "get(vector, 0).term AS rarest", "array_distinct(flatten(clauses.terms)) AS wanted"
         )
-        documents = (
-            self.index.entries_for(self.queries.term_filter)
-            .selectExpr("*", "transform(entries, entry -> xxhash64(entry.term)) AS hashes")
-            .selectExpr("*", "size(array_distinct(hashes)) = size(hashes) AS hashes_differ")
-        )
-        held = "explode(entries.term) AS rarest"
+        holders = cache(lambda: self._holders(queries))
+        doc_ids = cache(lambda: holders().narrowed(holders().frame.select("doc_id")))
+        documents = self.index.entries_for(self.queries.term_filter, doc_ids)
+        if with_lengths:
+            measured = self.index.documents
+            lengths = measured.narrowed(measured.frame.select("doc_id", "doc_length"))
+            documents = documents.join(lengths.join_side(), "doc_id")
+        documents = documents.selectExpr(
+            "*", "transform(entries, entry -> xxhash64(entry.term)) AS hashes"
+        ).selectExpr("*", "size(array_distinct(hashes)) = size(hashes) AS hashes_differ")
         if self.weighed.is_small:
-            return documents.selectExpr("*", held).join(F.broadcast(queries), "rarest")
-        documents = checkpoint(documents)
-        meetings = salted_join(documents.selectExpr("doc_id", held), queries, ["rarest"])
+            held = documents.selectExpr("*", "explode(entries.term) AS rarest")
+            return held.join(F.broadcast(queries), "rarest")
+        meetings = salted_join(holders().frame, queries, ["rarest"])
         return meetings.join(documents.hint("merge"), "doc_id")
 
     def with_all_terms(self, candidates: DataFrame | None = None) -> DataFrame:
         """The candidates that hold every term of the query's positive clauses, anywhere."""
-        kept = ["query_key", "doc_id", "clauses", "vector"]
+        candidates = self.candidates() if candidates is None else candidates
+        kept = [name for name in _CARRIED if name in candidates.columns]
         by_term = "map_from_entries(array_compact(entries))"
         # Both steps are generators, which later filters can neither overtake nor repeat.
         return (
-            (self.candidates() if candidates is None else candidates)
-            .selectExpr(*kept, f"{_wanted_entries()} AS entries")
+            candidates.selectExpr(*kept, f"{_wanted_entries()} AS entries")
             .selectExpr(*kept, f"explode(array({by_term})) AS positions")
             .where("forall(vector, t -> positions[t.term] IS NOT NULL)")
         )
@@ -81,9 +89,14 @@ class Matcher:
         """The candidates in which every positive clause occurs as a phrase, and no negated one."""
         return self.with_all_terms(candidates).where(has_all_phrases() & ~is_excluded())
 
-    def match_counts(self) -> DataFrame:
+    def match_counts(self, candidates: DataFrame | None = None) -> DataFrame:
         """``n_matches`` for each ``query_key`` that has a match."""
-        return self.matches().groupBy("query_key").agg(F.expr("count(1) AS n_matches"))
+        return self.matches(candidates).groupBy("query_key").agg(F.expr("count(1) AS n_matches"))
+
+    def _holders(self, queries: DataFrame) -> Sized:
+        """Each ``rarest`` term of the queries with the ``doc_id`` of every document that holds it."""
+        rarest = TermFilter(queries.selectExpr("rarest AS term"))
+        return sized(self.index.postings_for(rarest).selectExpr("term AS rarest", "doc_id"))
 
 
 def match_all_terms(index: Index, requests: DataFrame) -> DataFrame:

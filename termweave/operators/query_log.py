@@ -15,7 +15,7 @@ from termweave.operators.dictionary import correct_queries
 from termweave.operators.index import Index
 from termweave.operators.matching import Matcher
 from termweave.operators.queries import Queries, logged_queries
-from termweave.operators.ranking import best_document, cosine_scores, rank_documents
+from termweave.operators.ranking import best_document, cosine_scores, ranked_matches
 from termweave.scaling import checkpoint, lookup, number_rows, sized
 
 _TYPING_ORDER = ["typed_at", "query_id"]
@@ -54,7 +54,7 @@ def did_you_mean(index: Index, requests: DataFrame) -> DataFrame:
     """The requests with a misspelt word, with a ``corrected_query`` and its ``n_matches``."""
     corrected = correct_queries(index, checkpoint(requests))
     shown = corrected.withColumn("corrected_query", query_text("clauses"))
-    return with_match_counts(index, Queries(shown, F.col("clauses")))
+    return with_match_counts(index, Queries.parse(shown, "corrected_query"))
 
 
 def replay_sessions(index: Index, log: DataFrame) -> DataFrame:
@@ -71,7 +71,7 @@ def replay_sessions(index: Index, log: DataFrame) -> DataFrame:
         F.isnull("exit") | (moment < F.col("exit"))
     )
     queries = Queries.parse(number_rows(live.drop("exit"), ["session_id"], _TYPING_ORDER, "turn"))
-    scores = cosine_scores(Matcher(index, queries))
+    scores = cosine_scores(Matcher(index, queries), read_once=True)
     answers = scores.groupBy("query_key").agg(
         F.expr("count(1) AS n_matches"), best_document(scores).alias("best")
     )
@@ -106,7 +106,7 @@ def query_reformulations(index: Index, log: DataFrame) -> DataFrame:
 
 def document_exposure(index: Index, queries: Queries, page_size: int) -> DataFrame:
     """Every indexed document with how many requests show it on their first page, and how high."""
-    first_pages = rank_documents(cosine_scores(Matcher(index, queries)), limit=page_size)
+    first_pages = ranked_matches(Matcher(index, queries), page_size)
     popularity = sized(queries.requests.groupBy("query_key").agg(F.expr("count(1) AS n_requests")))
     shown = (
         first_pages.join(popularity.join_side(), "query_key")

@@ -13,7 +13,7 @@ from termweave.functions.names import natural_key
 from termweave.operators.index import Index
 from termweave.operators.matching import Matcher
 from termweave.operators.queries import Queries
-from termweave.scaling import Sized, checkpoint, lookup, number_rows, side_by_side, sized, top_rows
+from termweave.scaling import checkpoint, lookup, number_rows, side_by_side, sized, top_rows
 
 
 def search(index: Index, queries: Queries, limit: int | None = None) -> DataFrame:
@@ -21,8 +21,7 @@ def search(index: Index, queries: Queries, limit: int | None = None) -> DataFram
 
     ``limit`` keeps only that many best matches per request.
     """
-    scores = cosine_scores(Matcher(index, queries)).select("query_key", "doc_id", "score")
-    return queries.for_requests(rank_documents(scores, limit=limit))
+    return queries.for_requests(ranked_matches(Matcher(index, queries), limit))
 
 
 def search_one(index: Index, query: str, limit: int | None = None) -> DataFrame:
@@ -40,28 +39,34 @@ def search_bm25(
     return queries.for_requests(rank_documents(scores, limit=limit))
 
 
-def cosine_scores(matcher: Matcher, *details: Column) -> DataFrame:
+def ranked_matches(matcher: Matcher, limit: int | None = None, *details: Column) -> DataFrame:
+    """The ``cosine_scores`` with their ``rank``. With a ``limit``, each task keeps only its best."""
+    scores = cosine_scores(matcher, *details, read_once=limit is not None)
+    return rank_documents(scores.drop("doc_length"), limit=limit)
+
+
+def cosine_scores(matcher: Matcher, *details: Column, read_once: bool = False) -> DataFrame:
     """``query_key``, ``doc_id``, ``doc_length`` and cosine ``score`` of every match.
 
-    ``details`` are further columns to compute from the matcher's rows.
+    ``details`` are further columns to compute from the matcher's rows. Matches grow with queries
+    times documents. For a caller that will ``read_once`` and reduce them, they are stored only if
+    they cannot outnumber the documents.
     """
     product = _sum_over_vector(
         lambda t: t["weight"] * t["idf"] * W.log_tf(F.size(F.col("positions")[t["term"]]))
-    )
+    ).alias("score")
     index = matcher.index
-
-    def find_matches() -> Sized:
-        found = matcher.matches()
-        return sized(found.select("query_key", "doc_id", product.alias("score"), *details))
-
     # Narrow queries need the lengths of their matches only; broad ones need them all anyway.
     if matcher.weighed.totals["n_candidates"] < index.n_documents:
-        matches = find_matches()
+        matches = sized(matcher.matches().select("query_key", "doc_id", product, *details))
         documents = index.documents_for(matches)
+        lengths = documents.narrowed(documents.frame.select("doc_id", "doc_length"))
+        measured = lookup(matches.frame, lengths, ["doc_id"])
+        measured = measured.select(*matches.frame.columns, "doc_length")
     else:
-        matches, documents = side_by_side(index.spark, find_matches, lambda: index.documents)
-    lengths = documents.narrowed(documents.frame.select("doc_id", "doc_length"))
-    measured = lookup(matches.frame, lengths, ["doc_id"])
+        found = matcher.matches(matcher.candidates(with_lengths=True))
+        measured = found.select("query_key", "doc_id", product, *details, "doc_length")
+        measured = measured if read_once else checkpoint(measured)
     return measured.withColumn("score", W.ratio("score", "doc_length"))
 
 

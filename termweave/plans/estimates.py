@@ -30,6 +30,6 @@ def approx_index_quantiles(
 
 
 def approx_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many documents each saved query finds, for an "about n results" line."""
+    """Count how many documents each saved query finds, for an "about n results" line."""
     counts = estimates.hit_counts(*inputs.index_and_saved_queries(spark, data_dir))
     return counts.select("saved_id", "n_matches")

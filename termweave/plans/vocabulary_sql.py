@@ -109,7 +109,11 @@ WITH {INDEX},
         WHERE query_id IN (SELECT query_id FROM mended)),
     {VECTORS}, {HITS_IN_TEXTS}, {SCORES}
 SELECT query AS query_id,
-       string_agg(if(negated, 'NOT ', '') || coalesce(array_to_string(terms, ' '), ''),
+       string_agg(if(negated, 'NOT ', '') || CASE
+                      WHEN phrase = '' THEN chr(39) || chr(39)
+                      WHEN trim(phrase, chr(39) || '"') = phrase THEN phrase
+                      ELSE concat_ws(' ', chr(39), phrase, chr(39)) END,
                   ' AND ' ORDER BY clause_no) AS corrected_query,
        (SELECT count(*) FROM matches WHERE matches.query = clauses.query) AS n_matches
-FROM clauses GROUP BY query"""
+FROM (SELECT *, coalesce(array_to_string(terms, ' '), '') AS phrase FROM clauses) AS clauses
+GROUP BY query"""

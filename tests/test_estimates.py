@@ -62,16 +62,13 @@ def test_hit_counts_are_exact_on_a_small_corpus(spark, data_dir):
     assert tuples(estimates.approx_hit_counts(spark, data_dir)) == sorted(exact)
 
 
-def test_hit_counts_from_a_share_of_the_candidates(spark):
+def test_hit_counts_are_exact_on_a_large_corpus(spark):
     n_documents = 300_000
     text = "if(id % 2 = 0, 'a b', 'b a') || if(id % 100 = 0, ' c', '') || if(id = 7, ' d', '')"
     corpus = spark.range(n_documents).selectExpr("id AS doc_id", f"{text} AS text")
     exact = {"a b": 150_000, "b c": 3000, "a AND NOT c": 297_000, "c a": 0, "d": 1, "NOT a": 0}
     counts = hit_counts(TextIndex(corpus), queries_of(spark, exact))
-    found = dict(tuples(counts, "query", "n_matches"))
-    for query, n_matches in exact.items():
-        assert abs(found[query] - n_matches) <= 0.1 * n_matches + 0.001 * n_documents
-    assert (found["c a"], found["NOT a"], found["d"]) == (0, 0, 1)
+    assert dict(tuples(counts, "query", "n_matches")) == exact
 
 
 def test_estimates_of_nothing(spark, empty_dir):

@@ -15,7 +15,8 @@ from termweave import (
     search_one,
 )
 from termweave.operators.presentation import explain_scores
-from tests.support import corpus_of, queries_of, tuples
+from termweave.scaling.settings import BROADCAST_BYTES
+from tests.support import corpus_of, queries_of, settings, tuples
 
 PLAYS = {
     "1.txt": "antony brutus caeser cleopatra mercy worser",
@@ -29,6 +30,24 @@ PLAYS = {
     "9.txt": "angels fools in rush to tread where",
     "10.txt": "fools fear in rush to tread where",
 }
+# The index text of these ten documents.
+PLAY_INDEX = """\
+<angels : 7.txt: 1 ; 8.txt: 1 ; 9.txt: 1>
+<antony : 1.txt: 1 ; 2.txt: 1 ; 6.txt: 1>
+<brutus : 1.txt: 2 ; 2.txt: 2 ; 4.txt: 1>
+<caeser : 1.txt: 3 ; 2.txt: 3 ; 4.txt: 2 ; 5.txt: 1 ; 6.txt: 2>
+<calpurnia : 2.txt: 4>
+<cleopatra : 1.txt: 4>
+<fear : 10.txt: 2 ; 7.txt: 3 ; 8.txt: 3>
+<fools : 10.txt: 1 ; 7.txt: 2 ; 8.txt: 2 ; 9.txt: 2>
+<in : 10.txt: 3 ; 7.txt: 4 ; 8.txt: 4 ; 9.txt: 3>
+<mercy : 1.txt: 5 ; 3.txt: 1 ; 4.txt: 3 ; 5.txt: 2 ; 6.txt: 3>
+<rush : 10.txt: 4 ; 7.txt: 5 ; 8.txt: 5 ; 9.txt: 4>
+<to : 10.txt: 5 ; 7.txt: 6 ; 8.txt: 6 ; 9.txt: 5>
+<tread : 10.txt: 6 ; 7.txt: 7 ; 8.txt: 7 ; 9.txt: 6>
+<where : 10.txt: 7 ; 7.txt: 8 ; 8.txt: 8 ; 9.txt: 7>
+<worser : 1.txt: 6 ; 3.txt: 2 ; 4.txt: 4 ; 5.txt: 3>
+"""
 PLAY_RANKINGS = {
     "fools fear in": [(10, 0.694479), (7, 0.627864), (8, 0.627864)],
     "'antony' AND 'brutus'": [(2, 0.577877), (1, 0.538393)],
@@ -77,10 +96,48 @@ def rankings(index: Index, queries: list[str]) -> dict[str, list[tuple[int, floa
     return found
 
 
+def record_results(monkeypatch, owner: type, name: str) -> list:
+    """A list that collects what a method returns from now on."""
+    method, results = getattr(owner, name), []
+
+    def recording(*arguments: object) -> object:
+        results.append(result := method(*arguments))
+        return result
+
+    monkeypatch.setattr(owner, name, recording)
+    return results
+
+
 def test_rankings(plays):
     assert rankings(plays, list(PLAY_RANKINGS)) == PLAY_RANKINGS
 
 
+def test_index_text(spark, plays, tmp_path):
+    publish_index_text(plays.postings, str(tmp_path))
+    assert "".join(part.read_text() for part in sorted(tmp_path.rglob("part-*"))) == PLAY_INDEX
+
+
+def test_only_the_postings_of_candidates_are_grouped(spark, monkeypatch):
+    texts = {n: "common often" + " rare" * (n in (5, 50)) for n in range(200)}
+    index = Index(TextIndex(corpus_of(spark, texts)).postings)
+    grouped = record_results(monkeypatch, Index, "entries_for")
+    assert tuples(search_one(index, "common AND rare AND often"), "doc_id") == [(5,), (50,)]
+    assert tuples(grouped[0], "doc_id") == [(5,), (50,)]
+    plan = grouped[0]._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("collect_list") < plan.index("LeftSemi")
+
+
+@pytest.mark.parametrize("options", [{}, {BROADCAST_BYTES: "1500"}], ids=["small log", "large log"])
+def test_a_limited_search_never_stores_all_matches(spark, monkeypatch, options):
+    words = " ".join(f"w{n}" for n in range(30))
+    corpus = corpus_of(spark, {n: f"{words} other{n % 7}" for n in range(100)})
+    queries = queries_of(spark, [f"w0 AND {word}" for word in words.split()])
+    stored = record_results(monkeypatch, type(corpus), "checkpoint")
+    with settings(spark, options):
+        assert search(TextIndex(corpus), queries, limit=2).count() == 60
+    assert max(table.count() for table in stored) <= 100
+
+
 def test_weights_of_a_document(plays):
     rows = plays.weights.where("doc_id = '1.txt'").orderBy("term").collect()
     assert plays.n_documents == 10

@@ -19,10 +19,19 @@ from termweave import (
     save_index,
     update_index,
 )
-from termweave.errors import ConcurrentWriteError, DamagedIndexError, MissingInputError
-from termweave.operators.index_text import load_postings
-from termweave.operators.postings import posting_blocks, reconstruct_texts
+from termweave.errors import (
+    ConcurrentWriteError,
+    DamagedIndexError,
+    MissingInputError,
+    RowTooLargeError,
+)
+from termweave.operators.index_text import find_rejects, format_index, load_postings
+from termweave.operators.postings import nested_index, posting_blocks, reconstruct_texts
+from termweave.operators.presentation import ranked_label_lists
 from termweave.plans import index_texts, inputs, log_analysis
+from termweave.scaling import row_limit_errors, side_by_side
+from termweave.scaling.settings import MAX_ROW_BYTES
+from termweave.sources.filesystem import SharedPath
 from termweave.sources.index_files import read_index_lines, read_whole_text
 from termweave.sources.runs import read_runs, write_run
 from termweave.sources.store import MAX_SEGMENTS, Store
@@ -30,7 +39,15 @@ from termweave.sources.stored_index import compact_index
 from termweave.sources.tables import read_table
 from termweave.sources.text_folder import write_files
 from tests.brute_force import natural
-from tests.support import assert_same_table, corpus_of, frame, stored_rows, tuples
+from tests.support import (
+    assert_same_table,
+    corpus_of,
+    frame,
+    queries_of,
+    settings,
+    stored_rows,
+    tuples,
+)
 
 WEIGHTS = ["term", "doc_id", "tf", "df", "doc_length", "weight"]
 
@@ -89,12 +106,38 @@ def test_the_parts_of_an_index_text_are_in_term_order(spark, as_if_large, tmp_pa
     )
 
 
-def test_an_oversized_line_is_dealt_to_several_files_and_loads_whole(spark, tmp_path):
-    postings = build_postings(corpus_of(spark, {f"{n}.txt": f"all w{n}" for n in range(200)}))
-    lines = text_in(publish_index_text(postings, str(tmp_path), max_line_bytes=500)).splitlines()
-    assert sum(line.startswith("<all ") for line in lines) > 4 and max(map(len, lines)) < 800
-    loaded = load_index_text(spark, str(tmp_path))
-    assert_same_table(loaded.postings.select(postings.columns), postings)
+def test_a_term_that_spans_many_pieces_has_one_ordered_line(spark, as_if_large):
+    names = sorted(f"{n}.txt" for n in range(300))
+    postings = build_postings(corpus_of(spark, {name: f"all w{name}" for name in names}))
+    lines = [row.line for row in format_index(postings, names_per_piece=4).collect()]
+    assert lines[0] == "<all : " + " ; ".join(f"{name}: 1" for name in names) + ">"
+    assert lines[1:] == [f"<w{name} : {name}: 2>" for name in names]
+
+
+def test_a_line_beyond_the_row_limit_publishes_nothing(spark, tmp_path):
+    corpus = corpus_of(spark, {f"{n}.txt": f"all w{n}" for n in range(200)})
+    with settings(spark, {MAX_ROW_BYTES: "500"}):
+        with pytest.raises(RowTooLargeError, match="the index line of 'all'"):
+            publish_index_text(build_postings(corpus), str(tmp_path))
+        with pytest.raises(RowTooLargeError, match="the postings of 'all'"), row_limit_errors():
+            nested_index(corpus).collect()
+        with pytest.raises(RowTooLargeError, match="labels"), row_limit_errors():
+            ranked_label_lists(TextIndex(corpus), queries_of(spark, ["all"]))
+    with pytest.raises(MissingInputError):
+        load_index_text(spark, str(tmp_path))
+
+
+def test_a_line_after_a_byte_order_mark_is_skipped(spark, tmp_path):
+    # Made up, with a mark at the start of two files. One of them is read in several parts.
+    lines = [f"<w{n} : 1.txt: {n}>" for n in range(40)]
+    (tmp_path / "1.txt").write_text("\ufeff" + "\n".join(lines) + "\n", encoding="utf-8")
+    (tmp_path / "2.txt").write_text("\ufeff<a : 2.txt: 1>\n<b : 2.txt: 2>", encoding="utf-8")
+    (tmp_path / "3.txt").write_text("<c : 3.txt: 1>")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
+        terms = {row.term for row in load_index_text(spark, str(tmp_path)).postings.collect()}
+        rejects = tuples(find_rejects(read_index_lines(spark, str(tmp_path))), "line_no", "raw")
+    assert terms == {"b", "c", *(f"w{n}" for n in range(1, 40))}
+    assert rejects == [(1, "\ufeff<a : 2.txt: 1>"), (1, "\ufeff" + lines[0])]
 
 
 def test_merging_a_merged_text_changes_nothing(spark, odd_dir, tmp_path):
@@ -219,6 +262,21 @@ def test_runs_take_the_lowest_free_number(spark, tmp_path):
     assert tuples(read_runs(spark, folder, "t"), "run_no", "id") == [(0, 0), (3, 0), (3, 1)]
 
 
+def test_runs_that_finish_together_get_their_own_numbers(spark, tmp_path):
+    folder = str(tmp_path)
+    with SharedPath(spark, f"{folder}/run_no=0").claim() as is_ours:
+        assert is_ours and write_run(spark, folder, {"t": spark.range(1)}) == 1
+    numbers = side_by_side(spark, *[lambda: write_run(spark, folder, {"t": spark.range(1)})] * 5)
+    assert sorted(numbers) == [0, 2, 3, 4, 5]
+    assert tuples(read_runs(spark, folder, "t"), "run_no") == [(n,) for n in range(6)]
+
+
+def test_the_files_of_a_stored_index_cover_ranges_of_terms(spark, odd_dir, as_if_large, tmp_path):
+    save_index(inputs.index(spark, odd_dir).postings, str(tmp_path), with_statistics=False)
+    terms = [row["term"] for row in stored_rows(Store(spark, str(tmp_path)), "postings")]
+    assert len(list(tmp_path.glob("postings-*/part-*"))) > 1 and terms == sorted(terms)
+
+
 def test_the_report_is_written_by_term_and_natural_order(spark, odd_dir, as_if_large, tmp_path):
     index_texts.index_statistics_report(spark, odd_dir, str(tmp_path))
     report = Store(spark, str(tmp_path))
