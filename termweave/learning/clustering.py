@@ -2,18 +2,15 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from termweave.errors import NotSettledError
 from termweave.functions.weights import ratio
 from termweave.learning.matrix import column_lengths, one_hot, stored_matrix, to_documents, to_terms
 from termweave.operators.similarity import fingerprint
 from termweave.scaling import Sized, checkpoint, lookup, sized, top_rows
 
-logger = logging.getLogger(__name__)
-
 # Exploring ends after this many passes, or once fewer than this share of the vectors move.
 _EXPLORING_PASSES = 6
 _EXPLORED = 0.15
@@ -24,7 +21,8 @@ def cluster_documents(
 ) -> DataFrame:
     """``cluster_no`` from 1 and ``similarity`` to its centre, for each document with a vector.
 
-    It stops once at most the share ``tolerance`` of the documents is closer to another centre.
+    It stops once at most the share ``tolerance`` of the documents is closer to another centre, and
+    raises ``NotSettledError`` if that takes over ``max_passes``.
     Equal vectors are clustered as one, and no cluster stays empty while vectors can be spared.
     """
     matrix = stored_matrix(weights)
@@ -48,7 +46,7 @@ def cluster_documents(
         else:
             break
     else:
-        logger.warning("clustering has not settled after %d passes", max_passes)
+        raise NotSettledError(f"clustering has not settled after {max_passes} passes")
     outcome = judged.frame.selectExpr("fingerprint", "cluster + 1 AS cluster_no", "similarity")
     return lookup(documents, judged.narrowed(outcome), ["fingerprint"]).drop("fingerprint")
 

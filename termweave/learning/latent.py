@@ -7,7 +7,6 @@ only the small square matrices of their inner products are gathered in one place
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,11 +14,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termweave.errors import NotSettledError
 from termweave.learning.matrix import random_projection, to_documents, to_terms
 from termweave.scaling import Sized, checkpoint, sized
 
-logger = logging.getLogger(__name__)
-
 _SPARE_DIRECTIONS = 6
 # Directions whose squared length is this small next to the longest are rounding noise.
 _NOISE = 1e-10
@@ -31,7 +29,8 @@ def latent_coordinates(
     """Each document's ``coordinate`` in each ``dimension`` from 1, at most the matrix's rank.
 
     A dimension's coordinates are a left singular vector times its singular value. It stops once
-    every wanted eigenvector of G has a relative residual of at most ``tolerance``.
+    every wanted eigenvector of G has a relative residual of at most ``tolerance``, and raises
+    ``NotSettledError`` if that takes over ``max_passes``.
     """
     matrix = checkpoint(weights.select("doc_id", "term", "weight"))
     block = n_fresh = n_dimensions + _SPARE_DIRECTIONS
@@ -52,7 +51,7 @@ def latent_coordinates(
         n_fresh = fresh.shape[1]
         rows = sized(_combine(extended, basis=basis, image=image, fresh=fresh))
     else:
-        logger.warning("the latent dimensions have not settled after %d passes", max_passes)
+        raise NotSettledError(f"the latent dimensions have not settled after {max_passes} passes")
     scaled = (basis * np.sqrt(values))[:, :n_dimensions]
     return (
         _combine(extended, coordinates=scaled)

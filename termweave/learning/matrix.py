@@ -17,18 +17,22 @@ def stored_matrix(weights: DataFrame) -> DataFrame:
     return checkpoint(weights.where("weight > 0").select("doc_id", "term", "weight"))
 
 
-def to_terms(matrix: DataFrame, documents: Sized, width: int, factor: Column) -> Sized:
+def term_sums(matrix: DataFrame, documents: Sized, width: int, factor: Column) -> DataFrame:
     """The transposed matrix times ``factor``, an array computed from a row of ``documents``."""
-    lengths = ", ".join(f"sqrt(coalesce(sum(v[{i}] * v[{i}]), 0))" for i in range(width))
-    return sized(
+    return (
         matrix.join(documents.join_side(), "doc_id")
         .withColumn("v", factor)
         .groupBy("term")
-        .agg(_weighted_sums(width), F.expr("count(1) AS n_entries")),
-        lengths=f"concat_ws(' ', {lengths})",
+        .agg(_weighted_sums(width), F.expr("count(1) AS n_entries"))
     )
 
 
+def to_terms(matrix: DataFrame, documents: Sized, width: int, factor: Column) -> Sized:
+    """The ``term_sums``, stored and with the lengths of their columns."""
+    lengths = ", ".join(f"sqrt(coalesce(sum(v[{i}] * v[{i}]), 0))" for i in range(width))
+    return sized(term_sums(matrix, documents, width, factor), lengths=f"concat_ws(' ', {lengths})")
+
+
 def column_lengths(per_term: Sized) -> list[float]:
     """The Euclidean length of each column of a result of ``to_terms``."""
     return [float(length) for length in per_term.totals["lengths"].split()]

@@ -1,69 +1,91 @@
-"""Topics by latent Dirichlet allocation on the index's term counts."""
+"""Topics by non-negative factorisation of the weight matrix, A = W H.
+
+W has a row per document and H a column per term. Both stay distributed, and every pass uses all
+documents and all terms. With one factor fixed, each row of the other is a small least-squares
+problem that needs only its product with A and the fixed factor's square matrix of inner products.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
+from collections.abc import Iterator
+from itertools import combinations_with_replacement
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termweave.functions.text import has_token, terms
-from termweave.operators.index import TextIndex
-from termweave.scaling import checkpoint
+from termweave.learning.matrix import term_sums, to_documents
+from termweave.scaling import Sized, checkpoint, sized, top_rows
 
-# Words in more than this share of the documents belong to every topic, and so tell none apart.
-_MAX_DOCUMENT_SHARE = 0.3
-# Online LDA learns from a fresh random batch of about this many documents in each iteration.
-_BATCH_DOCUMENTS = 2000
-_MIN_BATCH_SHARE = 0.05
+_SWEEPS = 15
 
 
 def topic_mixes(
-    index: TextIndex,
-    n_topics: int,
-    n_main_terms: int = 10,
-    vocabulary_size: int = 5000,
-    n_iterations: int = 20,
-    seed: int = 1,
+    weights: DataFrame, n_topics: int, n_main_terms: int = 10, n_passes: int = 8, seed: int = 1
 ) -> DataFrame:
     """One row per indexed document and ``topic_no``: its ``share``, and the topic's ``main_terms``.
 
-    A document's shares sum to 1; without a word of the model they are all equal. The model is a
-    matrix of ``n_topics`` by ``vocabulary_size``, whatever the size of the corpus.
+    A document's shares sum to 1. If no topic has any of its weighted terms, they are all equal.
     """
-    vocabulary = _model_vocabulary(index, vocabulary_size)
-    words = index.corpus.where(has_token("text")).select("doc_id", terms("text").alias("words"))
-    if not vocabulary:
-        # Then no document has a token, and this only gives the empty result its columns.
-        return words.selectExpr("doc_id", "1 AS topic_no", "1D AS share", "words AS main_terms")
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-    counted = checkpoint(counter.transform(words).drop("words"))
-    model = LDA(
-        k=n_topics,
-        maxIter=n_iterations,
-        subsamplingRate=min(1.0, max(_MIN_BATCH_SHARE, _BATCH_DOCUMENTS / index.n_documents)),
-        learningOffset=1.0,
-        seed=seed,
-    ).fit(counted)
-    described = model.describeTopics(n_main_terms).orderBy("topic").collect()
-    main_terms = F.lit([[vocabulary[i] for i in topic.termIndices] for topic in described])
+    if n_passes < 1:
+        raise ValueError("n_passes must be positive")
+    matrix = checkpoint(weights.select("doc_id", "term", "weight"))
+    # High powers of random numbers start each document off in mainly one topic.
+    start = ", ".join(f"pow(xxhash64(doc_id, {seed}, {k}) / {2**63}D, 16)" for k in range(n_topics))
+    doc_ids = matrix.select("doc_id").distinct()
+    documents = _with_gram(doc_ids.selectExpr("doc_id", f"array({start}) AS v"), n_topics)
+    for _ in range(n_passes):
+        products = term_sums(matrix, documents, n_topics, F.col("v"))
+        terms = _with_gram(_solve(products, _gram(documents, n_topics)), n_topics)
+        products = to_documents(matrix, terms, n_topics)
+        documents = _with_gram(_solve(products, _gram(terms, n_topics)), n_topics)
+    topic_lengths = F.lit(np.sqrt(np.diag(_gram(terms, n_topics))).tolist())
+    main_terms = F.lit(_main_terms(terms.frame, n_topics, n_main_terms))
     return (
-        model.transform(counted)
-        .select("doc_id", vector_to_array(F.col("topicDistribution")).alias("mix"))
-        .selectExpr("*", "array_max(mix) > 0 AS modelled", "posexplode_outer(mix) AS (nth, share)")
+        documents.frame.withColumn("v", F.zip_with("v", topic_lengths, lambda a, b: a * b))
+        .selectExpr("doc_id", "v", "aggregate(v, 0D, (total, part) -> total + part) AS total")
+        .selectExpr("doc_id", "total", "posexplode(v) AS (nth, part)")
         .select(
             "doc_id",
             F.expr("nth + 1 AS topic_no"),
-            F.expr(f"if(modelled, share, 1 / {n_topics}) AS share"),
-            F.get(main_terms, "nth").alias("main_terms"),
+            F.expr(f"coalesce(try_divide(part, total), 1 / {n_topics}) AS share"),
+            F.get(main_terms.cast("array<array<string>>"), "nth").alias("main_terms"),
         )
     )
 
 
-def _model_vocabulary(index: TextIndex, size: int) -> list[str]:
-    """The most widespread terms short of the ubiquitous ones, or those if there are no others."""
-    widespread_first = [F.desc("df"), "term"]
-    telling = index.terms.frame.where(f"df <= {_MAX_DOCUMENT_SHARE * index.n_documents}")
-    chosen = telling.orderBy(*widespread_first).take(size)
-    return [row.term for row in chosen or index.terms.frame.orderBy(*widespread_first).take(size)]
+def _with_gram(factor: DataFrame, width: int) -> Sized:
+    """Store a factor, and sum the inner products of its columns in the same job."""
+    pairs = combinations_with_replacement(range(width), 2)
+    products = ", ".join(f"coalesce(sum(v[{i}] * v[{j}]), 0)" for i, j in pairs)
+    return sized(factor, gram=f"concat_ws(' ', {products})")
+
+
+def _gram(factor: Sized, width: int) -> np.ndarray:
+    upper = np.zeros((width, width))
+    upper[np.triu_indices(width)] = list(map(float, factor.totals["gram"].split()))
+    return upper + np.triu(upper, 1).T
+
+
+def _solve(products: DataFrame, gram: np.ndarray) -> DataFrame:
+    """Replace each ``v`` by the x >= 0 that minimises x G x - 2 x v, by coordinate descent."""
+
+    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            targets = batch["v"].flatten().to_numpy().reshape(len(batch), -1).T.copy()
+            rows = np.zeros_like(targets)
+            for k in np.tile(np.flatnonzero(np.diag(gram)), _SWEEPS):
+                rows[k] = np.maximum(rows[k] + (targets[k] - gram[k] @ rows) / gram[k, k], 0)
+            offsets = np.arange(len(batch) + 1, dtype=np.int32) * len(gram)
+            solved = pa.ListArray.from_arrays(offsets, rows.T.ravel())
+            yield batch.set_column(batch.schema.get_field_index("v"), "v", solved)
+
+    return products.mapInArrow(solve, products.schema)
+
+
+def _main_terms(terms: DataFrame, n_topics: int, limit: int) -> list[list[str]]:
+    parts = terms.selectExpr("term", "posexplode(v) AS (topic, part)").where("part > 0")
+    main = top_rows(parts, ["topic"], [-F.col("part"), "term"], limit).collect()
+    main.sort(key=lambda row: row.rank)
+    return [[row.term for row in main if row.topic == topic] for topic in range(n_topics)]

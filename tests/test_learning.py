@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from termweave import TextIndex
+from termweave.errors import NotSettledError
 from termweave.learning.classification import classify_documents
 from termweave.learning.clustering import cluster_documents
 from termweave.learning.latent import latent_coordinates
@@ -96,9 +97,10 @@ def test_there_are_no_more_dimensions_than_the_rank(spark, texts, rank):
 
 
 def test_topics_recover_planted_subjects(spark):
-    texts = {**texts_on_subjects(4, 200), "common.txt": "a b", "blank.txt": " ", "null.txt": None}
+    texts = {name: f"{text} end" for name, text in texts_on_subjects(4, 200).items()}
+    texts |= {"common.txt": "end", "blank.txt": " ", "null.txt": None}
     mixes = defaultdict(list)
-    for row in topic_mixes(TextIndex(corpus_of(spark, texts)), n_topics=6).collect():
+    for row in topic_mixes(TextIndex(corpus_of(spark, texts)).weights, n_topics=6).collect():
         mixes[row.doc_id].append(row)
     assert [row.share for row in mixes.pop("common.txt")] == pytest.approx([1 / 6] * 6)
     assert len(mixes) == 200
@@ -110,6 +112,45 @@ def test_topics_recover_planted_subjects(spark):
     assert n_on_subject >= 0.9 * 200 * 10
 
 
+def test_a_topic_of_words_that_thousands_of_others_outnumber(spark):
+    # Made up: 6,000 words are in 20 texts each, and the planted ones in only 12.
+    texts = {n: " ".join(f"w{k}" for k in range(n % 3, 6000, 3)) for n in range(60)}
+    texts |= {100 + n: " ".join(f"planted{k}" for k in range(10)) for n in range(12)}
+    mixes = topic_mixes(TextIndex(corpus_of(spark, texts)).weights, n_topics=6)
+    main = mixes.where("doc_id = 100").orderBy("share", ascending=False).first()
+    assert main.share > 0.9 and sorted(main.main_terms) == texts[100].split()
+
+
+def test_unsettled_results_are_errors(spark):
+    weights = TextIndex(corpus_of(spark, texts_on_subjects(4, 60))).weights
+    with pytest.raises(NotSettledError):
+        cluster_documents(weights, 12, tolerance=-1, max_passes=1)
+    with pytest.raises(NotSettledError):
+        latent_coordinates(weights, 10, max_passes=1)
+
+
+def test_related_terms_are_the_best_by_all_their_contexts(spark):
+    texts = texts_on_subjects(3, 150)
+    texts |= {f"hub{n}": f"hub leaf{n // 2} fork{n // 8}" for n in range(120)}
+    column = {w: n for n, w in enumerate(sorted({w for t in texts.values() for w in t.split()}))}
+    together = np.zeros((len(column), len(column)))
+    for words in map(str.split, texts.values()):
+        for a, b in [*zip(words, words[1:]), *zip(words, words[2:])]:
+            together[[column[a], column[b]], [column[b], column[a]]] += a != b
+    lifts = together * together.sum() / np.outer(together.sum(axis=1), together.sum(axis=0))
+    vectors = (1 + np.log10(together.clip(1))) * np.log(lifts.clip(1)) * (together > 1) * (lifts > 2)
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True).clip(1e-9)
+    cosines = vectors @ vectors.T * (1 - np.eye(len(column)))
+    assert np.count_nonzero(vectors[column["hub"]]) > 60
+
+    found = defaultdict(list)
+    for term, _, related, similarity in tuples(related_terms(corpus_of(spark, texts), 3, min_lift=2)):
+        assert similarity == pytest.approx(cosines[column[term], column[related]])
+        found[term].append(similarity)
+    for term, row in zip(column, cosines):
+        assert found[term] == pytest.approx(sorted(row[row > 0], reverse=True)[:3])
+
+
 def test_related_terms_share_their_planted_subject(spark):
     texts = {**texts_on_subjects(12, 600), "one.txt": "alone", "blank.txt": " ", "null.txt": None}
     rows = related_terms(corpus_of(spark, texts), limit=3).collect()

@@ -8,14 +8,14 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from termweave import TextIndex
+from termweave import Queries, TextIndex
 from termweave.operators.neighbours import related_documents
 from termweave.operators.similarity import similar_pairs
 from termweave.operators.vector_search import search_any_term, search_any_term_pruned
 from termweave.plans import discovery, inputs, log_analysis
 from termweave.plans.log_analysis_sql import PARSE_QUERIES
-from tests.brute_force import DenseIndex, natural, read_rows
-from tests.support import assert_same_table, corpus_of, run_sql
+from tests.brute_force import DenseIndex, natural
+from tests.support import assert_same_table, corpus_of, run_sql, tuples
 
 
 def assert_all_pairs(rows: list, dense: DenseIndex, threshold: float) -> None:
@@ -95,25 +95,30 @@ def test_pruned_search_at_full_fidelity_is_exact(spark, data_dir):
     )
 
 
-@pytest.mark.parametrize("relaxed_share", [0, 0.04])
-def test_pruned_search_keeps_its_fidelity(spark, data_dir, dense, relaxed_share):
-    texts = {row["query_id"]: row["query"] for row in read_rows(data_dir, "query_log")}
+def test_pruned_search_keeps_its_fidelity(spark, data_dir, dense):
     asked = defaultdict(list)
     for clause in run_sql(PARSE_QUERIES, data_dir).to_pylist():
         asked[clause["query_id"]] += [] if clause["negated"] else clause["terms"]
     answers = defaultdict(list)
-    found = log_analysis.approx_any_term_search(spark, data_dir, relaxed_share=relaxed_share)
+    found = log_analysis.approx_any_term_search(spark, data_dir)
     for row in sorted(found.collect()):
         answers[row.query_id].append(row)
     assert set(answers) <= set(asked)
-    falling_short = set()
     for query_id, words in asked.items():
         scores, rows = dense.scores(words), answers[query_id]
         assert [row.rank for row in rows] == list(range(1, min(10, (scores > 0).sum()) + 1))
         assert rows == sorted(rows, key=lambda row: (-round(row.score, 9), natural(row.file_name)))
         returned = [row.score for row in rows]
         assert np.allclose(returned, [scores[dense.row[row.file_name]] for row in rows], atol=1e-12)
-        if sum(returned) < 0.9 * np.sort(scores)[-10:].sum() - 1e-9:
-            falling_short.add(texts[query_id])
-    answered = {texts[query_id] for query_id, rows in answers.items() if rows}
-    assert len(falling_short) <= relaxed_share * len(answered)
+        assert sum(returned) >= 0.9 * np.sort(scores)[-10:].sum() - 1e-9
+
+
+def test_the_costliest_query_gets_the_same_answer_alone_as_in_a_log(spark, sample_dir):
+    index, logged = inputs.index_and_logged_queries(spark, sample_dir)
+    longest = max(logged.requests.collect(), key=lambda row: len(row.query))
+    in_log, alone = (
+        search_any_term_pruned(index, queries, 10, fidelity=0.5)
+        for queries in (logged, Queries.single(spark, longest.query))
+    )
+    in_log = in_log.where(f"query_id = {longest.query_id}")
+    assert tuples(alone, "rank", "doc_id") == tuples(in_log, "rank", "doc_id") != []
