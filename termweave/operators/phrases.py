@@ -54,16 +54,15 @@ def frequent_phrases(corpus: DataFrame, min_documents: int, min_share: float) ->
     """
     n_documents = corpus.where(has_token("text")).count()
     enough = max(min_documents, math.ceil(Fraction(str(min_share)) * n_documents))
-    pairs = F.transform(
-        word_pairs("words"),
-        lambda pair, i: F.struct(i.alias("at"), pair.alias("phrase"), F.lit(2).alias("n_terms")),
+    pairs = split_into_words(corpus).select(
+        "doc_id", F.lit(1).alias("n_copies"), word_pairs("words").alias("pairs")
     )
-    holders = split_into_words(corpus).withColumns({"n_copies": F.lit(1), "found": pairs})
+    held = pairs.selectExpr("n_copies", "explode(array_distinct(pairs)) AS phrase")
+    longest = pairs.selectExpr("doc_id", "n_copies", "posexplode_outer(pairs) AS (at, phrase)")
     length, levels = 2, []
     while True:
         frequent = sized(
-            holders.selectExpr("n_copies", "explode(array_distinct(found.phrase)) AS phrase")
-            .groupBy("phrase")
+            held.groupBy("phrase")
             .agg(F.expr("sum(n_copies) AS df"))
             .where(f"df >= {enough}")
             .selectExpr("phrase", "size(split(phrase, ' ')) AS n_terms", "df"),
@@ -72,10 +71,9 @@ def frequent_phrases(corpus: DataFrame, min_documents: int, min_share: float) ->
         levels.append(frequent.frame)
         if frequent.totals["longest"] != length:
             return reduce(DataFrame.union, levels)
-        places = holders.selectExpr("doc_id", "n_copies", "inline_outer(found)")
-        longest = places.where(f"n_terms = {length}")
         starts = _per_document(lookup(longest, frequent, ["phrase"], "left_semi"))
-        holders = starts.selectExpr("doc_id", "n_copies", f"{_overlaps(length)} AS found")
+        held = _overlaps(starts, 1, length).select("phrase", "doc_id", "n_copies").distinct()
+        longest = _overlaps(starts, length, length)
         length *= 2
 
 
@@ -89,13 +87,15 @@ def _per_document(places: DataFrame) -> DataFrame:
     )
 
 
-def _overlaps(length: int) -> str:
-    """SQL for the phrases that unbroken runs of ``starts``, each ``length`` long, spell out."""
-    return f"""
-        flatten(transform(starts, (head, i) -> transform(
-            filter(sequence(1, {length}), extra -> get(starts, i + extra).at = head.at + extra),
-            extra -> struct(
-                head.at AS at,
-                head.phrase || ' ' || substring_index(starts[i + extra].phrase, ' ', -extra)
-                    AS phrase,
-                {length} + extra AS n_terms))))"""
+def _overlaps(starts: DataFrame, least: int, most: int) -> DataFrame:
+    """One row per ``phrase`` that an unbroken run of starts extends by ``least`` to ``most`` terms.
+
+    The rows are made before the strings, so no row holds more than one long phrase.
+    """
+    added = "substring_index(starts[i + extra].phrase, ' ', -extra)"
+    return (
+        starts.selectExpr("*", "posexplode(starts) AS (i, head)")
+        .selectExpr("*", f"explode(sequence({least}, {most})) AS extra")
+        .where("get(starts, i + extra).at = head.at + extra")
+        .selectExpr("doc_id", "n_copies", "head.at", f"head.phrase || ' ' || {added} AS phrase")
+    )
