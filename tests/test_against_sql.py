@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
+import pyarrow as pa
 import pytest
 
 from termweave.errors import MissingInputError
 from termweave.plans import index_texts
-from termweave.plans.catalog import all_jobs
-from tests.support import assert_same_table, run_sql
+from termweave.plans.catalog import Job, all_jobs
+from tests.support import AS_IF_LARGE, assert_same_table, run_sql, settings
 
 NEED_A_DOCUMENT = (
     index_texts.build_index_file,
@@ -31,28 +34,53 @@ def jobs_with_sql() -> list:
 each_job = pytest.mark.parametrize(("job", "sql"), jobs_with_sql())
 
 
+@pytest.fixture(scope="module")
+def result_of(spark) -> Iterator[Callable[..., pa.Table]]:
+    """Gives the result of a test's job.
+
+    Small jobs mostly wait for their own scheduling. So the first case of a test starts the jobs of
+    all its selected cases, which then run side by side, each in a session of its own.
+    """
+    results: dict[pytest.Item, Future] = {}
+
+    def run(job: Job, data_dir: str, options: dict[str, str]) -> pa.Table:
+        session = spark.newSession()
+        with settings(session, options):
+            return job(session, data_dir).toArrow()
+
+    def result(request: pytest.FixtureRequest, data_dir: str, **options: str) -> pa.Table:
+        for case in request.session.items:
+            if case.function is request.function and case not in results:
+                results[case] = pool.submit(run, case.callspec.params["job"], data_dir, options)
+        return results[request.node].result()
+
+    pool = ThreadPoolExecutor(6)
+    yield result
+    pool.shutdown(cancel_futures=True)
+
+
 @each_job
-def test_on_odd_rows(spark, odd_dir, job, sql):
+def test_on_odd_rows(request, result_of, odd_dir, job, sql):
     expected = run_sql(sql, odd_dir)
     assert len(expected) > 0
-    assert_same_table(job(spark, odd_dir), expected)
+    assert_same_table(result_of(request, odd_dir), expected)
 
 
 @each_job
-def test_on_odd_rows_with_the_plans_of_large_data(spark, odd_dir, as_if_large, job, sql):
-    assert_same_table(job(spark, odd_dir), run_sql(sql, odd_dir))
+def test_on_odd_rows_with_the_plans_of_large_data(request, result_of, odd_dir, job, sql):
+    assert_same_table(result_of(request, odd_dir, **AS_IF_LARGE), run_sql(sql, odd_dir))
 
 
 @pytest.mark.slow
 @each_job
-def test_on_sample_data(spark, sample_dir, job, sql):
-    assert_same_table(job(spark, sample_dir), run_sql(sql, sample_dir))
+def test_on_sample_data(request, result_of, sample_dir, job, sql):
+    assert_same_table(result_of(request, sample_dir), run_sql(sql, sample_dir))
 
 
 @each_job
-def test_on_empty_tables(spark, empty_dir, job, sql):
+def test_on_empty_tables(request, result_of, empty_dir, job, sql):
     if job in NEED_A_DOCUMENT:
         with pytest.raises(MissingInputError):
-            job(spark, empty_dir)
+            result_of(request, empty_dir)
     else:
-        assert_same_table(job(spark, empty_dir), run_sql(sql, empty_dir))
+        assert_same_table(result_of(request, empty_dir), run_sql(sql, empty_dir))
