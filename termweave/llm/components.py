@@ -67,7 +67,7 @@ def find_roots(links: DataFrame) -> Sized:
 
 
 def unite(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
-    """Link ``a[i]`` with ``b[i]``, where ``roots`` holds the smallest index that each one reaches."""
+    """Link ``a[i]`` with ``b[i]``; ``roots`` holds the smallest index that each one reaches."""
     while (apart := roots[a] != roots[b]).any():
         a, b = roots[a[apart]], roots[b[apart]]
         np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))

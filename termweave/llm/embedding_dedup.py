@@ -92,7 +92,7 @@ def quantise(matrix: np.ndarray) -> Block:
 def possible_pairs(
     left: Block, right: Block, threshold: float
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Row numbers of the pairs whose bound reaches ``threshold``, some rows of ``left`` at a time."""
+    """Row numbers of the pairs whose bound reaches ``threshold``, some left rows at a time."""
     # Sums of code products are integers, which floats hold exactly and multiply much faster.
     exact = np.float32 if left["codes"].shape[1] * _LARGEST_CODE**2 < 2**24 else np.float64
     columns, scales = right["codes"].astype(exact).T, right["scales"].astype(exact)

@@ -51,7 +51,10 @@ def repeated_passages(
     repeat each other. Other columns are ignored, and an empty table gives an empty one.
     """
     return _with_spans(docs.select("doc_id", "text"), min_bytes, anchor_bytes).selectExpr(
-        "row.doc_id", "bigint(length(bytes)) AS n_bytes", "spans", f"binary({_outside('spans')}) kept"
+        "row.doc_id",
+        "bigint(length(bytes)) AS n_bytes",
+        "spans",
+        f"binary({_outside('spans')}) AS kept",
     )
 
 
@@ -126,7 +129,8 @@ def _suspect_stretches(texts: DataFrame, window: int) -> DataFrame:
     passages = (
         lookup(texts, suspects, ROW_KEY)
         .selectExpr(*ROW_KEY, "binary(text) AS text", "inline(spans)")
-        .selectExpr(*ROW_KEY, "start", f"substring(text, start + 1, end - start + {window - 1}) bytes")
+        .selectExpr("*", f"substring(text, start + 1, end - start + {window - 1}) AS bytes")
+        .select(*ROW_KEY, "start", "bytes")
     )
     return _stretches_of(passages, window, gram)
 

@@ -1,4 +1,4 @@
-"""Rows of different lengths as one flat numpy array, the form in which tasks handle texts and ids."""
+"""Rows of different lengths as one flat numpy array, the form in which tasks hold texts and ids."""
 
 from __future__ import annotations
 

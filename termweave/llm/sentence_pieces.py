@@ -98,7 +98,7 @@ class PieceCodec:
         self._build_encoder()
         self._build_decoder(names)
         if self.encode([_PROBE]).values.tolist() != reader.encode(_PROBE):
-            raise ValueError("only SentencePiece models of type BPE with byte fallback are supported")
+            raise ValueError("only models of type BPE with byte fallback are supported")
 
     def encode(self, texts: list[str]) -> Ragged:
         """The ids of each text.
@@ -106,7 +106,7 @@ class PieceCodec:
         No merge crosses two bytes that stand side by side in no piece. Texts are cut at such
         places, and each distinct segment is encoded once.
         """
-        normalised = Ragged.of_binary(pa.array(map(self._model.normalize, texts), pa.large_string()))
+        normalised = Ragged.of_binary(pa.array(map(self._model.normalize, texts), pa.large_utf8()))
         data = normalised.values
         cuts = self._may_cut.take(np.roll(data, 1).astype(np.uint16) << 8 | data)
         return self._cache.ids(Segments.cut(normalised, cuts))

@@ -77,7 +77,7 @@ class SubwordClassifier:
         return self._softmax(Bags.of(texts, self.bucket_bits).restricted(self.buckets))
 
     def _softmax(self, bags: Bags) -> np.ndarray:
-        # Averaging is linear, so the vectors can go through the output layer first, which is cheaper.
+        # Averaging is linear, so it may come after the output layer, where it is cheaper.
         logits = bags.average(self.embeddings @ self.output) + self.bias
         odds = np.exp(logits - logits.max(axis=1, keepdims=True))
         return odds / odds.sum(axis=1, keepdims=True)
@@ -149,7 +149,8 @@ class Bags:
         words = self.words.restricted(buckets)
         kept = np.flatnonzero(words.members.lengths)
         members = Ragged.of_lengths(words.members.values, words.members.lengths[kept])
-        return Bags(self.texts.restricted(kept), Averages(members, words.divisors[kept], len(buckets)))
+        words = Averages(members, words.divisors[kept], len(buckets))
+        return Bags(self.texts.restricted(kept), words)
 
     def average(self, by_bucket: np.ndarray) -> np.ndarray:
         """Each text's average of a vector per bucket."""
@@ -193,7 +194,7 @@ def _words(texts: pa.Array) -> Segments:
 
 
 def _subwords(words: pa.Array, bucket_bits: int) -> Ragged:
-    """The buckets of each word as a whole, and of the character n-grams of it between two spaces."""
+    """The buckets of each word as a whole, and of its character n-grams between two spaces."""
     buckets, lengths = [np.empty(0, np.int32)], [np.empty(0, np.int64)]
     for first, last in slices(pc.binary_length(words).to_numpy(), _BYTES_PER_STEP):
         marked = b" " + b"  ".join(words[first:last].to_pylist()) + b" "
@@ -203,13 +204,15 @@ def _subwords(words: pa.Array, bucket_bits: int) -> Ragged:
         room = np.repeat(places.lengths, places.lengths) - places.values
         points = points.astype(np.uint64)
         hashes = np.zeros((len(points), 1 + len(_GRAM_LENGTHS)), np.uint64)
-        hashes[starts, 0] = places.with_values(_mixed(points << 32 | places.values.view("u8"))).sums()
+        placed = _mixed(points << 32 | places.values.view(np.uint64))
+        hashes[starts, 0] = places.with_values(placed).sums()
         gram = points
         for length in range(2, max(_GRAM_LENGTHS) + 1):
             gram = gram * _SPREAD + np.roll(points, 1 - length)
             if length in _GRAM_LENGTHS:
                 hashes[:, 1 + _GRAM_LENGTHS.index(length)] = gram
-        wanted = np.flatnonzero(np.stack([places.values == 0, *(room >= n for n in _GRAM_LENGTHS)], 1))
+        exist = np.stack([places.values == 0, *(room >= n for n in _GRAM_LENGTHS)], axis=1)
+        wanted = np.flatnonzero(exist)
         buckets.append((_mixed(hashes.take(wanted)) >> 64 - bucket_bits).astype(np.int32))
         lengths.append(np.diff(np.searchsorted(wanted, places.offsets * hashes.shape[1])))
     return Ragged.of_lengths(np.concatenate(buckets), np.concatenate(lengths))

@@ -27,7 +27,7 @@ def train_toxicity(
     """Learn ``labels.toxic`` (0 or 1) from the whole texts of ``docs`` with the same ``doc_id``.
 
     Of each class, a random sample of at most half of ``max_rows`` ids and half of ``max_bytes`` of
-    text is used, and the prior is corrected for that. Nothing but the text is an input of the model.
+    text is used, and the prior is corrected for that. Only the text is an input of the model.
 
     Labels that are null, not 0 or 1, or without a document are ignored, and an id labelled both
     ways is toxic. All texts of a repeated id take its label. A text longer than a class's bytes is

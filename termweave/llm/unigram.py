@@ -41,9 +41,9 @@ def unigram_scores(
     """Per row: the ``keep`` columns, ``n_tokens``, ``n_known`` and ``base_score``.
 
     With N tokens of V kinds in ``counts``, a token counted c times scores
-    log10((c + pseudo_count) / (N + pseudo_count * (V + 1))), and is known if c > 0. The most frequent
-    words that fit ``frequent_bytes`` are looked up where the texts lie. Only the other words are
-    shuffled, to an exact join with the counts, so no common word meets in one task.
+    log10((c + pseudo_count) / (N + pseudo_count * (V + 1))), and is known if c > 0. The most
+    frequent words that fit ``frequent_bytes`` are looked up where the texts lie. Only the others
+    are shuffled, to an exact join with the counts, so no common word meets in one task.
 
     A null or empty text is its end alone. Rows are independent, so null ids and repeats pass
     through. Other columns are ignored, and an empty table gives an empty one.
@@ -98,7 +98,7 @@ def _merged(words: list[pa.Array], counts: list[Sequence[int]]) -> Columns:
 
 
 def _least_frequent_count(counts: DataFrame, n_bytes: int) -> int:
-    """The least power of two such that the words at least that frequent take at most ``n_bytes``."""
+    """The least power of two such that the words at least that frequent fit into ``n_bytes``."""
     levels = counts.groupBy(F.expr("length(bin(n))")).agg(F.expr("sum(length(word) + 12L)"))
     for n_bits, size in sorted(levels.collect(), reverse=True):
         n_bytes -= size

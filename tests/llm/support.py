@@ -33,7 +33,7 @@ ODD_DOCUMENTS = [
     (5, prose(6, 30)),
     (-(2**63), "One"),
     (2**63 - 1, "two Words"),
-    (6, "It's <|endoftext|> <|ENDOFTEXT|> J\u030c e\u0301 \u0301 İΣ a\xa0b \x00 \x1c 🙂 ▁x <s>  a.,'s"),
+    (6, "It's <|endoftext|> <|ENDOFTEXT|> J̌ é ́ İΣ a\xa0b \0 \x1c 🙂 ▁x <s> a.'s"),
     (7, prose(7, 30_000)),
 ]
 

@@ -32,12 +32,13 @@ def test_each_stage_takes_effect(spark, tokenizer, tmp_path):
     pieces = corpus_pipeline.run(spark, folder, f"{folder}/out").collect()
 
     final = [*clean, (400, "firstone"), (401, "secondtwo")]
-    for (name, _), rows in zip(corpus_pipeline.STAGES, [clean + copies + sharing, clean + sharing, final]):
+    by_stage = [clean + copies + sharing, clean + sharing, final]
+    for (name, _), rows in zip(corpus_pipeline.STAGES, by_stage):
         kept = spark.read.parquet(f"{folder}/out/{name}")
         assert kept.schema == spark.read.parquet(f"{folder}/documents.parquet").schema
         assert counted(kept, "doc_id", "text") == Counter(rows)
         assert kept.where("n_chars != length(text)").isEmpty()
-    assert Counter((piece.doc_id, piece.doc_tokens) for piece in pieces if not piece.start) == Counter(
+    assert Counter((row.doc_id, row.doc_tokens) for row in pieces if not row.start) == Counter(
         (doc_id, len(tokenizer.encode(text or "")) + 1) for doc_id, text in final
     )
 

@@ -54,7 +54,7 @@ def test_odd_rows_copies_and_pairs_at_the_threshold(spark, as_if_large):
         if len(units[a]) == len(units[b]) and units[a] @ units[b] >= 0.9
     ]
     degrees = Counter(row for link in links for row in link)
-    table = frame(spark, rows, SCHEMA).withColumns({n: F.lit(0) for n in ("vector", "kept", "node")})
+    table = frame(spark, rows, SCHEMA).withColumns(dict.fromkeys(["vector", "kept"], F.lit(0)))
     assert counted(embedding_groups(table, block_bytes=8000)) == Counter(
         (ids[row], degrees[row], smallest, ids[row] == smallest)
         for row, smallest in enumerate(smallest_reachable(ids, links))

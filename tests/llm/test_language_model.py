@@ -74,7 +74,7 @@ def test_held_out_order_scores_above_disorder(spark, tokenizer_path):
     shuffled = " ".join(random.Random(0).sample(verse, len(verse)))
     rows = [*((100 + n, " ".join(verse[n % 50 :])) for n in range(500)), *ODD_DOCUMENTS[:-1]]
     docs = documents(spark, [*rows, (98, " ".join(verse)), (99, shuffled)], "phase", "score")
-    model, scores = train_and_score(docs, tokenizer_path, F.col("doc_id") >= 100, ["doc_id", "phase"])
+    model, scores = train_and_score(docs, tokenizer_path, docs.doc_id >= 100, ["doc_id", "phase"])
     found = scores.collect()
     by_id = {row.doc_id: row.score for row in found}
     assert len(found) == len(rows) + 2
@@ -104,7 +104,8 @@ def test_word_frequency_scores(spark, frequent_bytes):
     for row in found:
         own = [seen[token] for token in tokens(row.text)]
         assert (row.n_tokens, row.n_known) == (len(own), np.count_nonzero(own))
-        assert row.base_score == pytest.approx(sum(math.log10((n + 0.1) / total) for n in own), 1e-12)
+        expected = sum(math.log10((n + 0.1) / total) for n in own)
+        assert row.base_score == pytest.approx(expected, 1e-12)
 
 
 @pytest.mark.parametrize("rows", [[], [(1, "two words")]])

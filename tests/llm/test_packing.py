@@ -44,7 +44,8 @@ def test_odd_rows_in_several_groups(spark, tokenizer, tokenizer_path):
 
     groups = defaultdict(list)
     for piece in pieces:
-        groups[piece.sequence_id >> 32].append((piece.length, piece.sequence_id % 2**32, piece.offset))
+        group, number = divmod(piece.sequence_id, 2**32)
+        groups[group].append((piece.length, number, piece.offset))
     for placed in groups.values():
         placed.sort(key=lambda piece: (-piece[0], *piece[1:]))
         assert [piece[1:] for piece in placed] == plain_first_fit([p[0] for p in placed], 256)
@@ -54,7 +55,8 @@ def test_odd_rows_in_several_groups(spark, tokenizer, tokenizer_path):
 def test_little_padding_whatever_the_partitioning(spark, tokenizer_path):
     docs = documents(spark, [(n, prose(n, n % 97)) for n in range(600)])
     pieces, again = (
-        sorted(pack_documents(docs.repartition(n), tokenizer_path, 1, 256).collect()) for n in (1, 4)
+        sorted(pack_documents(docs.repartition(n_parts), tokenizer_path, 1, 256).collect())
+        for n_parts in (1, 4)
     )
     assert pieces == again
     n_sequences = len({piece.sequence_id for piece in pieces})

@@ -71,7 +71,9 @@ def test_stretches_hold_each_window_once_and_equal_ones_under_one_anchor(texts,
             anchors[w].add(found.anchor[n])
     assert all(len(of_window) == 1 for of_window in anchors.values())
     assert held == [
-        (row, i, t[i : i + window]) for row, t in enumerate(texts) for i in range(len(t) - window + 1)
+        (row, start, text[start : start + window])
+        for row, text in enumerate(texts)
+        for start in range(len(text) - window + 1)
     ]
 
 
@@ -80,7 +82,8 @@ def test_odd_rows_and_repeats_at_the_limit(spark, as_if_large):
     just, short, halves = digits[:400], digits[400:799], digits[800:1300]
     rows = [
         *ODD_DOCUMENTS,
-        *enumerate([f"a{just}b{short}c", f"d{short}e{just}", halves[:250], halves[250:], halves], 10),
+        *enumerate([f"a{just}b{short}c", f"d{short}e{just}"], 10),
+        *enumerate([halves[:250], halves[250:], halves], 12),
         *enumerate(["x" * 400, "y" * 401, "so on " * 30_000, prose(7, 30_000)[90_000:91_000]], 20),
     ]
     assert by_spark(spark, rows, 400) == by_counting(rows, 400)
@@ -88,7 +91,10 @@ def test_odd_rows_and_repeats_at_the_limit(spark, as_if_large):
 
 def test_crowded_anchors_are_split_without_loss(spark):
     line, passage = prose(1000, 8), prose(1001, 30)
-    texts = [f"{prose(n, 25)} {passage} {prose(-n, 25)} {line} {prose(n % 50, 9)}" for n in range(70)]
+    texts = [
+        f"{prose(n, 25)} {passage} {prose(100 + n, 25)} {line} {prose(n % 50, 9)}"
+        for n in range(70)
+    ]
     rows = list(enumerate([*texts, *[prose(1002, 60)] * 50]))
     with support.settings(spark, {ROWS_PER_TASK: "20"}):
         assert by_spark(spark, rows, 128, anchor_bytes=1000) == by_counting(rows, 128)

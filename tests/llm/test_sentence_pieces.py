@@ -35,7 +35,8 @@ def test_encoding_any_texts(codec, library, texts):
 
 
 def test_runs_whose_merges_tie(codec, library):
-    texts = [unit * n + tail for unit in (" ", "-", "a", "ha") for n in range(70) for tail in ("", "x")]
+    runs = [unit * n for unit in (" ", "-", "a", "ha") for n in range(70)]
+    texts = [*runs, *(f"{run}x" for run in runs)]
     assert [ids.tolist() for ids in codec.encode(texts)] == library.encode(texts, num_threads=1)
 
 
@@ -63,7 +64,8 @@ def test_odd_rows(spark, library, piece_model_path):
 
 def test_decoding_odd_rows(spark, library, piece_model_path):
     lists = [library.encode(" so it goes"), None, [], [None, -1, 32_000]]
-    decoded = decode_pieces(frame(spark, enumerate(lists), "doc_id long, ids array<int>"), piece_model_path)
+    rows = frame(spark, enumerate(lists), "doc_id long, ids array<int>")
+    decoded = decode_pieces(rows, piece_model_path)
     assert tuples(decoded) == list(enumerate([" so it goes", "", "", library.decode([0, 0, 0])]))
 
 

@@ -68,7 +68,8 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     rows = [(3, a), (2, shouted), (None, a), (5, b), (5, b), (None, c), (None, c), (2, d)]
     kept = drop_near_duplicates(documents(spark, [*rows, (8, None), (9, "")], "row", "root", "a.b"))
     assert kept.columns == ["doc_id", "text", "row", "root", "a.b"]
-    assert counted(kept, "doc_id", "text") == Counter([rows[1], (5, b), (None, c), (2, d), (8, None)])
+    expected = [(2, shouted), (5, b), (None, c), (2, d), (8, None)]
+    assert counted(kept, "doc_id", "text") == Counter(expected)
 
 
 def test_an_empty_table(spark):

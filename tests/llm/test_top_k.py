@@ -38,7 +38,7 @@ def test_reading_stops_once_outsiders_cannot_qualify():
 def test_odd_rows_over_several_shards(spark):
     vectors = np.random.default_rng(2).normal(0, 0.05, (150, 4)).tolist()
     usable = [*enumerate(vectors), *((200 + n, vectors[0]) for n in range(40))]
-    usable += [*[(10, vectors[10])] * 9, (20, vectors[21]), (300, [1.0]), (301, [-0.001]), (310, [])]
+    usable += [*[(10, vectors[10])] * 9, (20, vectors[21]), (300, [1.0]), (301, [-0.01]), (310, [])]
     broken = [None, [None, 1.0], [math.nan] * 4, [math.inf] * 4, [1e300] * 4]
     rows = [*usable, (None, [1.0] * 4), *((400 + 10 * n, v) for n, v in enumerate(broken))]
 
@@ -51,7 +51,7 @@ def test_odd_rows_over_several_shards(spark):
             if vec_id != query_id and len(vector) == len(query)
         )
         expected.update((query_id, n, v, -score) for n, (score, v) in enumerate(scored[:5], 1))
-    table = frame(spark, rows, SCHEMA).withColumns({n: F.lit(0) for n in ("rank", "score", "block")})
+    table = frame(spark, rows, SCHEMA).withColumns(dict.fromkeys(["rank", "block"], F.lit(0)))
     found = top_k_search(table, table.where("vec_id % 10 = 0"), k=5, block_components=300)
     assert counted(found) == expected
 

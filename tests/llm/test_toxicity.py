@@ -53,7 +53,7 @@ def test_odd_rows_are_scored_and_kept(spark, model):
     assert counted(kept, "doc_id", "text") == Counter(ODD_DOCUMENTS)
 
 
-@pytest.mark.parametrize(("bound", "most_rows"), [({"max_rows": 20}, 20), ({"max_bytes": 4000}, 12)])
+@pytest.mark.parametrize("bound, most_rows", [({"max_rows": 20}, 20), ({"max_bytes": 4000}, 12)])
 def test_the_sample_keeps_its_bounds(spark, monkeypatch, bound, most_rows):
     monkeypatch.setattr(SubwordClassifier, "fit", lambda *sample, seed: sample)
     texts, classes, population = train_toxicity(

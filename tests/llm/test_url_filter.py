@@ -24,7 +24,8 @@ CASES = [
     ("http://a.com/de", "a.com", "/de", None, "allow"),
     ("http://a.com:80/de/", "a.com:80", "/de/", None, "allow"),
     ("x?y://É.com/fr/\nhttp://b.org/#z", "É.com", "/fr/\nhttp://b.org/", "com/fr/", "allow"),
-    (f"://{'a.' * 50_000}org/{'b' * 9999}", f"{'a.' * 50_000}org", f"/{'b' * 9999}", "org/", "allow"),
+    (f"://{'a.' * 50_000}org/b", f"{'a.' * 50_000}org", "/b", "org/", "allow"),
+    (f"://org/{'b' * 99_999}", "org", f"/{'b' * 99_999}", "org/", "allow"),
     ("file:///de/", "", "/de/", None, "allow"),
     ("example.org/es/", "", "", None, "allow"),
     ("", "", "", None, "allow"),
@@ -52,7 +53,8 @@ def test_odd_rules_and_ties(spark):
         ("allow", "ne", "t/"),
     ]
     pages = frame(spark, enumerate(["s://a.net/x", "s://b.net/y", "s://c.net/z"]), SCHEMA)
-    judged = judge_urls(pages, frame(spark, rules, "verdict string, host string, path string"), "block")
+    listed = frame(spark, rules, "verdict string, host string, path string")
+    judged = judge_urls(pages, listed, default="block")
     assert set(counted(judged, "page_id", "rule", "verdict")) == {
         (0, "a.net/x", "block"),
         (1, "b.net", "allow"),
