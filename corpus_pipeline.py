@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
 Toxic documents go, then all but one of each group of near copies, then the passages that still
-repeat, and what is left is packed. Each stage takes the session, the documents that the stage before
-it kept, and the data folder.
+repeat, and what is left is packed. Each stage takes the session, the documents that the stage
+before it kept, and the data folder.
 """
 
 from __future__ import annotations
