@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import numpy.typing as npt
@@ -13,7 +14,8 @@ import pyarrow.compute as pc
 from termweave.llm.ragged import Ragged
 
 _CACHE_BYTES = 32 * 2**20
-_SEGMENTS_PER_CALL = 4096
+# Few enough that their lists are gone before the garbage collector looks at them.
+_SEGMENTS_PER_CALL = 512
 
 
 @dataclass(frozen=True)
@@ -87,11 +89,10 @@ class SegmentCache:
     def _learn(self, new: pa.Array) -> None:
         parts = [self._known_ids]
         for start in range(0, len(new), _SEGMENTS_PER_CALL):
-            some = new.slice(start, _SEGMENTS_PER_CALL).to_pylist()
-            encoded = self._encode([segment.decode(errors="replace") for segment in some])
-            lists = pa.array(encoded, pa.list_(pa.uint32()))
-            ids = Ragged(lists.values.to_numpy(), lists.offsets.to_numpy())
-            parts.append(ids.astype(self._dtype).to_binary())
+            some = new.slice(start, _SEGMENTS_PER_CALL).to_numpy(zero_copy_only=False)
+            encoded = self._encode([segment.decode("utf-8", "replace") for segment in some])
+            ids = np.fromiter(chain.from_iterable(encoded), self._dtype)
+            parts.append(Ragged.of_lengths(ids, np.fromiter(map(len, encoded), int)).to_binary())
         self._known = pa.concat_arrays([self._known, new])
         self._known_ids = pa.concat_arrays(parts)
 

@@ -7,6 +7,7 @@ Wherever this package returns a column ``ids`` of type binary, it holds little-e
 from __future__ import annotations
 
 import os
+import unicodedata
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -24,7 +25,7 @@ from termweave.llm.tasks import Columns, chunks, map_batches, map_column, per_wo
 ID_TYPE = np.dtype("<u4")
 
 # A made-up text with everything that cutting into words changes.
-_PROBE = " The Cat's hat, it's\tnew.\nA b.c,d  USA.,'s\r\n\x0b\x0cend. 12 34 - - Über x\n"
+_PROBE = " The Cat's hat, it's\tnew.\nA b.c,d  USA.,'s\r\n\x0b\x0cend. 12 x34 - - Über größe é. x\n"
 
 
 class SubwordEncoder:
@@ -41,9 +42,12 @@ class SubwordEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.dtype = narrowest_type(self._tokenizer.get_vocab_size())
+        self._letters = _prepared_letters(self._tokenizer)
+        self._is_plain = frozenset(map(chr, self._letters)).issuperset
         self._cache = SegmentCache(self._word_ids, self.dtype)
-        by_words = self._cache.ids(_words(pa.array([_PROBE]))).values.tolist()
-        self.goes_by_words = [by_words] == self._library_ids([_PROBE])
+        probe = _PROBE + " ".join(map(str, self._tokenizer.get_added_tokens_decoder().values()))
+        by_words = self._cache.ids(_words(pa.array([probe]))).values.tolist()
+        self.goes_by_words = [by_words] == self._library_ids([probe])
 
     def encode(self, texts: pa.Array, end_id: int) -> Ragged:
         """The ids of each text, null counting as empty, followed by ``end_id``."""
@@ -56,12 +60,12 @@ class SubwordEncoder:
         return Ragged.of_lengths(np.insert(ids.values, ids.offsets[1:], end_id), ids.lengths + 1)
 
     def _word_ids(self, words: list[str]) -> list[list[int]]:
-        """Words of plain small letters need no preparing, so they go straight to the model."""
-        split = self._tokenizer.model.tokenize
-        plain = [word.isascii() and word.isalpha() and word.islower() for word in words]
+        """Words of common letters are prepared letter by letter, and go straight to the model."""
+        split, letters = self._tokenizer.model.tokenize, self._letters
+        plain = list(map(self._is_plain, words))
         others = iter(self._library_ids([word for word, easy in zip(words, plain) if not easy]))
         return [
-            [token.id for token in split(word)] if easy else next(others)
+            [token.id for token in split(word.translate(letters))] if easy else next(others)
             for word, easy in zip(words, plain)
         ]
 
@@ -119,12 +123,28 @@ def narrowest_type(n_ids: int) -> np.dtype:
     return np.dtype("<u2") if n_ids < 2**16 else ID_TYPE
 
 
+def _prepared_letters(tokenizer: Tokenizer) -> dict[int, str]:
+    """What the tokenizer makes of each Latin, Greek or Cyrillic letter inside a word."""
+    if tokenizer.normalizer is None or tokenizer.pre_tokenizer is None:
+        return {}
+    letters = {}
+    for point in range(0x530):
+        if unicodedata.category(chr(point)) in ("Ll", "Lu"):
+            normalised = tokenizer.normalizer.normalize_str(f"a{chr(point)}a")
+            parts = [part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normalised)]
+            if len(parts) == 1 and parts[0][0] == parts[0][-1] == "a":
+                letters[point] = parts[0][1:-1]
+    return letters
+
+
 def _words(texts: pa.Array) -> Segments:
-    """Words without their opening capital, apart from a full stop or comma that follows."""
+    """Words without their opening capital, apart from the punctuation or digits that follow."""
     raw = Ragged.of_binary(texts)
     data = raw.values
     before, after = np.roll(data, 1), np.roll(data, -1)
-    stops = ((data == ord(".")) | (data == ord(","))) & is_between(before, "a", "z")
+    # In UTF-8, the letters from ß to ö are C3 9F to C3 B6.
+    accented = (np.roll(data, 2) == 0xC3) & is_between(before, "\x9f", "\xb6")
+    stops = is_between(data, "!", "?") & (is_between(before, "a", "z") | accented)
     # Before a combining mark the case decides whether the two compose, so there it stays.
     capitals = is_between(data, "A", "Z") & is_blank(before) & (after < 0x80)
     return Segments.cut(raw.with_values(lower_where(data, capitals)), stops, is_blank(data))

@@ -14,7 +14,7 @@ from termweave.llm import segments
 from termweave.llm.subwords import SubwordEncoder
 from tests.llm.support import ODD_DOCUMENTS
 
-PARTS = [*"aJtT.,' \n\t\x0b\x1c\xa01é\u030c\u0301Σİ漢", "'s", "<|endoftext|>", "The"]
+PARTS = [*"aJtT.,' \n\t\x0b\x1c\xa01éÉßö÷ǅΐ\u030c\u0301Σİ漢", "'s", "<|endoftext|>", "The"]
 texts = st.lists(st.none() | st.text() | st.lists(st.sampled_from(PARTS)).map("".join), max_size=6)
 
 
