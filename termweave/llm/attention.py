@@ -3,14 +3,19 @@
 One attention head with a learned bias per distance, and one feed-forward layer, both residual,
 predict the class of the next token. The key and output projections of a single head can be folded
 into those of its queries and values, so they are not kept apart.
+
+Activations have one row per feature and one column per token of the batch, since numpy is many
+times faster along a long axis than along a short one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from termweave.llm.ragged import Ragged, counting
 
@@ -34,7 +39,11 @@ class Windows:
 
 
 def windows(
-    tokens: Ragged, length: int, overlap: int, batch: int, shuffle: np.random.Generator | None = None
+    tokens: Ragged,
+    length: int,
+    overlap: int,
+    batch: int,
+    shuffle: np.random.Generator | None = None,
 ) -> Iterator[Windows]:
     """Windows that score every token exactly once, each sharing ``overlap`` with the one before.
 
@@ -42,15 +51,18 @@ def windows(
     """
     stride = length - overlap
     numbers = counting(np.maximum(1, -(-(tokens.lengths - overlap) // stride)))
-    rows, steps = numbers.owners(), np.arange(length + 1)
-    order = shuffle.permutation(len(rows)) if shuffle else np.arange(len(rows))
+    order = shuffle.permutation(len(numbers.values)) if shuffle else slice(None)
+    rows, starts = numbers.owners()[order], numbers.values[order] * stride
+    places = tokens.offsets[rows] + starts
+    runs = sliding_window_view(np.pad(tokens.values, (1, length), "wrap"), length)
+    # By a window's number of context tokens and of real tokens, which of its places are scored.
+    steps, counts = np.arange(length), np.arange(length + 1)[:, None]
+    masks = np.concatenate([steps < counts, (steps < counts) & (steps >= overlap)])
+    kinds = np.minimum(tokens.lengths[rows] - starts, length) + (starts > 0) * (length + 1)
     for first in range(0, len(rows), batch):
-        some = order[first : first + batch]
-        row, start = rows[some], numbers.values[some, None] * stride
-        run = tokens.values.take(tokens.offsets[row, None] + start - 1 + steps, mode="wrap")
-        inside = tokens.offsets[row, None] + start + steps[:-1] < tokens.offsets[row + 1, None]
-        fresh = (steps[:-1] >= overlap) | (start == 0)
-        yield Windows(row, run[:, :-1], run[:, 1:], inside & fresh)
+        some = slice(first, first + batch)
+        inputs, targets = runs[places[some]], runs[places[some] + 1]
+        yield Windows(rows[some], inputs, targets, masks.take(kinds[some], axis=0))
 
 
 def initial_weights(
@@ -63,9 +75,9 @@ def initial_weights(
         "distance_bias": -0.5 * np.log1p(np.arange(window)) ** 2,
         "query": normal(0, 0.3 / width, (width, width)),
         "value": normal(0, width**-0.5, (width, width)),
-        "expand": normal(0, width**-0.5, (width, 2 * width)),
-        "contract": normal(0, 0.5 * width**-0.5, (2 * width, width)),
-        "output": normal(0, 0.1 * width**-0.5, (width, len(class_shares))),
+        "expand": normal(0, width**-0.5, (2 * width, width)),
+        "contract": normal(0, 0.5 * width**-0.5, (width, 2 * width)),
+        "output": normal(0, 0.1 * width**-0.5, (len(class_shares), width)),
         "output_bias": np.log(class_shares),
     }
     return {name: array.astype(np.float32) for name, array in weights.items()}
@@ -75,109 +87,135 @@ class Forward:
     """One pass over a batch of windows, which keeps what its gradients need."""
 
     def __init__(self, weights: Weights, inputs: np.ndarray):
-        self._weights, self._inputs = weights, inputs
-        steps = np.arange(inputs.shape[1])
-        self._distances = steps[:, None] - steps
-        self._x = x = weights["embedding"].take(inputs, axis=0)
-        self._queries = _project(x, weights["query"])
-        self._attention = attention = _exp(self._queries @ _transposed(x))
-        attention *= np.exp(weights["distance_bias"])[self._distances] * (self._distances >= 0)
-        attention *= 1 / _row_sums(attention)
-        self._context = attention @ x
-        self._attended = x + _project(self._context, weights["value"])
-        self._hidden = _project(self._attended, weights["expand"]).clip(0, np.inf)
-        self._final = self._attended + _project(self._hidden, weights["contract"])
-        logits = _project(self._final, weights["output"])
-        logits += weights["output_bias"]
+        self._weights, self._length = weights, inputs.shape[1]
+        self._inputs = inputs.ravel().astype(np.intp)
+        self._x = x = np.ascontiguousarray(weights["embedding"].take(self._inputs, axis=0).T)
+        self._queries = weights["query"] @ x
+        # One row per place in the window that a token may attend to; not yet divided by the total.
+        self._attention = _exp(self._compare(x, self._queries))
+        by_distance = np.append(np.exp(weights["distance_bias"]), x.dtype.type(0))
+        by_window = self._attention.reshape(self._length, -1, self._length)
+        by_window *= by_distance.take(_distances(self._length))[:, None]
+        self._attention_scale = 1 / self._attention.sum(axis=0)
+        self._context = self._mix(x, self._stacked(self._attention))
+        self._context *= self._attention_scale
+        self._attended = weights["value"] @ self._context + x
+        self._hidden = (weights["expand"] @ self._attended).clip(0, np.inf)
+        self._final = weights["contract"] @ self._hidden + self._attended
+        logits = weights["output"] @ self._final
+        logits += weights["output_bias"][:, None]
         self._odds = _exp(logits)
-        self._total_odds = _row_sums(self._odds)
+        self._total_odds = self._odds.sum(axis=0)
 
     def probabilities(self, classes: np.ndarray) -> np.ndarray:
         """The probability of the given class at each place."""
-        return self._odds.take(self._places_of(classes)) / self._total_odds[..., 0]
+        return (self._odds.take(_places_of(classes)) / self._total_odds).reshape(classes.shape)
 
     def gradients(self, classes: np.ndarray, scored: np.ndarray) -> tuple[Weights, np.ndarray]:
         """The gradients of the mean log loss, and the tokens whose rows ``embedding`` holds."""
-        w, x, attention = self._weights, self._x, self._attention
-        shares = (scored / scored.sum()).astype(x.dtype)
-        d_logits = self._odds * (shares[..., None] / self._total_odds)
-        d_logits.reshape(-1)[self._places_of(classes)] -= shares
-        d_final = _project(d_logits, w["output"].T)
-        d_hidden = _project(d_final, w["contract"].T)
+        w, x = self._weights, self._x
+        shares = scored.ravel() * x.dtype.type(1 / np.count_nonzero(scored))
+        d_logits = self._odds * (shares / self._total_odds)
+        d_logits.reshape(-1)[_places_of(classes)] -= shares
+        d_final = w["output"].T @ d_logits
+        d_hidden = w["contract"].T @ d_final
         d_hidden *= self._hidden > 0
-        d_attended = d_final + _project(d_hidden, w["expand"].T)
-        d_context = _project(d_attended, w["value"].T)
-        d_scores = d_context @ _transposed(x)
-        d_scores -= _row_sums(d_context * self._context)
-        d_scores *= attention
-        d_queries = d_scores @ x
-        d_x = d_attended + _project(d_queries, w["query"].T)
-        d_x += attention.swapaxes(1, 2) @ d_context
-        d_x += d_scores.swapaxes(1, 2) @ self._queries
-        tokens, d_embedding = _sums_by_token(self._inputs, d_x)
-        by_distance = np.bincount(self._distances.clip(0).ravel(), d_scores.sum(axis=0).ravel())
+        d_attended = w["expand"].T @ d_hidden + d_final
+        d_mixed = w["value"].T @ d_attended * self._attention_scale
+        d_scores = self._compare(x, d_mixed)
+        d_scores -= (d_mixed * self._context).sum(axis=0)
+        d_scores *= self._attention
+        d_queries = self._mix(x, self._stacked(d_scores))
+        d_x = w["query"].T @ d_queries + d_attended
+        d_x += self._mix(d_mixed, self._stacked(self._attention).swapaxes(1, 2))
+        d_x += self._mix(self._queries, self._stacked(d_scores).swapaxes(1, 2))
+        tokens, d_embedding = _sums_by_token(self._inputs, d_x, len(w["embedding"]))
+        by_places = np.ones(len(classes), x.dtype) @ d_scores.reshape(self._length, *classes.shape)
+        by_distance = np.bincount(_distances(self._length).ravel(), by_places.ravel())
         gradients = {
             "embedding": d_embedding,
-            "distance_bias": by_distance.astype(x.dtype),
-            "query": _outer(x, d_queries),
-            "value": _outer(self._context, d_attended),
-            "expand": _outer(self._attended, d_hidden),
-            "contract": _outer(self._hidden, d_final),
-            "output": _outer(self._final, d_logits),
-            "output_bias": _outer(np.ones_like(self._total_odds), d_logits)[0],
+            "distance_bias": by_distance[: self._length].astype(x.dtype),
+            "query": d_queries @ x.T,
+            "value": d_attended @ self._context.T,
+            "expand": d_hidden @ self._attended.T,
+            "contract": d_final @ self._hidden.T,
+            "output": d_logits @ self._final.T,
+            "output_bias": d_logits @ np.ones_like(shares),
         }
         return gradients, tokens
 
-    def _places_of(self, classes: np.ndarray) -> np.ndarray:
-        return np.arange(classes.size).reshape(classes.shape) * self._odds.shape[-1] + classes
+    def _stacked(self, rows: np.ndarray) -> np.ndarray:
+        """A view with one matrix per window."""
+        return rows.reshape(len(rows), -1, self._length).swapaxes(0, 1)
+
+    def _compare(self, keys: np.ndarray, queries: np.ndarray) -> np.ndarray:
+        """For each query, its inner product with the key at each place of its window."""
+        products = np.empty((self._length, keys.shape[1]), keys.dtype)
+        transposed = self._stacked(keys).swapaxes(1, 2)
+        np.matmul(transposed, self._stacked(queries), out=self._stacked(products))
+        return products
+
+    def _mix(self, values: np.ndarray, by_window: np.ndarray) -> np.ndarray:
+        """Each window's values times its own square matrix."""
+        mixed = np.empty_like(values)
+        np.matmul(self._stacked(values), by_window, out=self._stacked(mixed))
+        return mixed
 
 
 class Adam:
     """Adam (Kingma and Ba, 2015) that touches only the embeddings of a batch's own tokens."""
 
     def __init__(self, weights: Weights):
-        self.weights = {name: array.copy() for name, array in weights.items()}
-        self._means = {name: np.zeros_like(array) for name, array in weights.items()}
-        self._squares = {name: np.zeros_like(array) for name, array in weights.items()}
+        self.flat = flattened(weights)
+        self.weights = shaped_like(self.flat, weights)
+        self._means, self._squares = np.zeros_like(self.flat), np.zeros_like(self.flat)
+        places = shaped_like(np.arange(len(self.flat)), weights)
+        self._token_places, self._other_places = places.pop("embedding"), flattened(places)
         self._n_steps = 0
 
     def step(self, gradients: Weights, tokens: np.ndarray, rate: float) -> None:
         self._n_steps += 1
         # The mean is not corrected for its start at zero, which makes the first steps gentle.
         rate *= (1 - 0.99**self._n_steps) ** 0.5
-        for name, gradient in gradients.items():
-            rows = tokens if name == "embedding" else slice(None)
-            mean = self._means[name][rows] = 0.9 * self._means[name][rows] + 0.1 * gradient
-            square = 0.99 * self._squares[name][rows] + 0.01 * gradient**2
-            self._squares[name][rows] = square
-            self.weights[name][rows] -= rate * mean / (np.sqrt(square) + 1e-8)
+        places = np.append(self._token_places.take(tokens, axis=0), self._other_places)
+        gradient = flattened(gradients)
+        mean = self._means[places] = 0.9 * self._means[places] + 0.1 * gradient
+        square = self._squares[places] = 0.99 * self._squares[places] + 0.01 * gradient**2
+        self.flat[places] -= rate * mean / (np.sqrt(square) + 1e-8)
 
 
-def _project(rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
-    """``rows @ matrix`` as one product, where numpy would make one per window."""
-    return (rows.reshape(-1, len(matrix)) @ matrix).reshape(*rows.shape[:-1], -1)
+def flattened(weights: Weights) -> np.ndarray:
+    """All weights in one new array."""
+    return np.concatenate([array.ravel() for array in weights.values()])
 
 
-def _outer(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    return a.reshape(-1, a.shape[-1]).T @ b.reshape(-1, b.shape[-1])
+def shaped_like(flat: np.ndarray, weights: Weights) -> Weights:
+    """Views that undo ``flattened``."""
+    parts = Ragged.of_lengths(flat, [array.size for array in weights.values()])
+    return {name: part.reshape(weights[name].shape) for name, part in zip(weights, parts)}
 
 
-def _transposed(stack: np.ndarray) -> np.ndarray:
-    return np.ascontiguousarray(stack.swapaxes(1, 2))
+@cache
+def _distances(length: int) -> np.ndarray:
+    """By the places of key and query, how far back the key is; ``length`` if it lies ahead."""
+    distances = np.arange(length) - np.arange(length)[:, None]
+    return np.where(distances >= 0, distances, length)
 
 
-def _row_sums(rows: np.ndarray) -> np.ndarray:
-    """Sums along a short last axis, for which a product is several times faster than ``sum``."""
-    return _project(rows, np.ones(rows.shape[-1], rows.dtype))
+def _places_of(classes: np.ndarray) -> np.ndarray:
+    return classes.ravel() * classes.size + np.arange(classes.size)
 
 
 def _exp(logits: np.ndarray) -> np.ndarray:
     return np.exp(logits.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT, out=logits), out=logits)
 
 
-def _sums_by_token(inputs: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    width = vectors.shape[-1]
-    tokens, rows = np.unique(inputs.ravel(), return_inverse=True)
-    sums = np.zeros(len(tokens) * width, vectors.dtype)
-    np.add.at(sums, (rows[:, None] * width + np.arange(width)).ravel(), vectors.ravel())
-    return tokens, sums.reshape(-1, width)
+def _sums_by_token(
+    inputs: np.ndarray, features: np.ndarray, n_tokens: int
+) -> tuple[np.ndarray, np.ndarray]:
+    present, numbers = np.zeros(n_tokens, bool), np.empty(n_tokens, np.intp)
+    present[inputs] = True
+    tokens = np.flatnonzero(present)
+    numbers[tokens] = np.arange(len(tokens))
+    rows = numbers[inputs]
+    return tokens, np.array([np.bincount(rows, feature) for feature in features], features.dtype).T

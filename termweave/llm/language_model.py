@@ -8,7 +8,7 @@ their own, so little is lost, and a token costs some tens of exponentials and no
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -17,7 +17,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termweave.llm.attention import Adam, Forward, Weights, initial_weights, windows
+from termweave.llm.attention import (
+    Adam,
+    Forward,
+    Weights,
+    Windows,
+    flattened,
+    initial_weights,
+    shaped_like,
+    windows,
+)
 from termweave.llm.ragged import Ragged
 from termweave.llm.subwords import Subwords
 from termweave.llm.tasks import Columns, chunks, map_batches, map_column, quoted, shared, without
@@ -59,7 +68,8 @@ class LanguageModel:
         """Per row of ids, end included, the sum over its tokens."""
         totals = tokens.with_values(np.log10(self.share_of_class).take(tokens.values)).sums()
         for batch in self._windows(tokens, self.shape.overlap):
-            chances = Forward(self.weights, batch.inputs).probabilities(self._classes(batch.targets))
+            forward = Forward(self.weights, batch.inputs)
+            chances = forward.probabilities(self._classes(batch.targets))
             np.add.at(totals, batch.row, (np.log10(chances) * batch.scored).sum(1, dtype=float))
         return totals
 
@@ -72,8 +82,11 @@ class LanguageModel:
     def _classes(self, tokens: np.ndarray) -> np.ndarray:
         return self.token_class.take(tokens)
 
-    def _windows(self, tokens: Ragged, overlap: int, shuffle: np.random.Generator | None = None):
-        n_windows = max(1, _TOKENS_PER_BATCH // self.shape.window)
+    def _windows(
+        self, tokens: Ragged, overlap: int, shuffle: np.random.Generator | None = None
+    ) -> Iterator[Windows]:
+        # An odd number, or all rows of an activation would compete for the same cache lines.
+        n_windows = _TOKENS_PER_BATCH // self.shape.window | 1
         return windows(tokens, self.shape.window, overlap, n_windows, shuffle)
 
 
@@ -85,7 +98,7 @@ def train_and_score(
     shape: Shape = Shape(),
     seed: int = 0,
 ) -> tuple[LanguageModel, DataFrame]:
-    """Train on every token of the rows where ``is_training`` holds, and ``score_texts`` of all rows.
+    """Train on every token of the rows where ``is_training`` holds, then ``score_texts`` of all.
 
     Texts are tokenized once for both. In each phase every task trains on its own texts from the
     common weights, and their changes are averaged. Without training rows, all tokens are about
@@ -135,10 +148,9 @@ def _scores(
     return map_column(rows, source, scores, "score double", keep)
 
 
-@contextmanager
 def _token_table(
     docs: DataFrame, subwords: Subwords, is_training: Column, keep: Sequence[str]
-) -> Iterator[DataFrame]:
+) -> AbstractContextManager[DataFrame]:
     """The ids of all texts, stored by the ``phase`` that trains on them; -1 for none."""
     part = f"pmod(xxhash64(text), {4 ** (len(_RATES) - 1)})"
     phase = F.expr(f"int(length(bin(2 * {part})) div 2)")
@@ -147,12 +159,11 @@ def _token_table(
         F.when(is_training, phase).otherwise(-1).alias("phase"),
         "text",
     )
-    with scratch_table(subwords.tokenize(rows, subwords.n_ids, ["kept", "phase"]), "phase") as table:
-        yield table
+    return scratch_table(subwords.tokenize(rows, subwords.n_ids, ["kept", "phase"]), "phase")
 
 
 def _untrained(counts: np.ndarray, shape: Shape, seed: int) -> LanguageModel:
-    """Classes take tokens in order of frequency, each an equal part of what the earlier ones left."""
+    """Classes take tokens by frequency, each an equal part of what the earlier ones left."""
     shares = (counts + _PSEUDO_COUNT) / (counts + _PSEUDO_COUNT).sum()
     by_frequency = np.argsort(-shares, kind="stable")
     covered = np.concatenate([[0], np.cumsum(shares[by_frequency])])
@@ -179,18 +190,12 @@ def _train_phase(
             tokens = Ragged.of_binary(chunk["tokens"], dtype)
             start.learn(tokens, optimiser, rate, seed + n_seen)
             n_seen += len(tokens.values)
-        change = (_flat(optimiser.weights) - _flat(start.weights)) * (n_seen / n_tokens)
+        change = (optimiser.flat - flattened(start.weights)) * (n_seen / n_tokens)
         yield np.flatnonzero(change), change[change != 0]
 
     tasks = texts.coalesce(max(1, n_tokens // _LEAST_TOKENS_PER_TASK))
     by_task = map_batches(tasks, changes, "place long, change double")
     summed = by_task.groupBy("place").agg(F.expr("sum(change) AS change")).toArrow()
-    flat = _flat(model.weights)
+    flat = flattened(model.weights)
     flat[summed["place"].to_numpy()] += summed["change"].to_numpy()
-    parts = Ragged.of_lengths(flat, [array.size for array in model.weights.values()])
-    shaped = {name: part.reshape(old.shape) for (name, old), part in zip(model.weights.items(), parts)}
-    return replace(model, weights=shaped)
-
-
-def _flat(weights: Weights) -> np.ndarray:
-    return np.concatenate([array.ravel() for array in weights.values()])
+    return replace(model, weights=shaped_like(flat, model.weights))
