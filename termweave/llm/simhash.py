@@ -21,6 +21,7 @@ from termweave.llm.components import label_components
 from termweave.llm.row_keys import ROW_KEY, keyed_rows
 from termweave.llm.tasks import Columns, map_column
 from termweave.scaling import checkpoint, lookup, sized, top_rows
+from termweave.scaling.settings import task_count
 
 _HASH_SEED = 42
 # As many shingles as a 16-bit counter can take.
@@ -96,6 +97,8 @@ def close_pairs(nodes: DataFrame, max_distance: int, segment_bits: int) -> DataF
         for shift in range(0, 64, segment_bits)
     )
     points = nodes.selectExpr("node", f"{' | '.join(counts)} AS cell")
+    # Each point becomes dozens of cells, so the points are spread more thinly than their size asks.
+    points = points.repartition(task_count(nodes.sparkSession), "node")
     left = _cells_within(points, (max_distance + 1) // 2, segment_bits)
     right = _cells_within(points, max_distance // 2, segment_bits)
     return (
