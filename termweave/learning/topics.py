@@ -3,11 +3,14 @@
 W has a row per document and H a column per term. Both stay distributed, and every pass uses all
 documents and all terms. With one factor fixed, each row of the other is a small least-squares
 problem that needs only its product with A and the fixed factor's square matrix of inner products.
+
+From a random start, two subjects often end in one topic. So the first passes allow any sign, which
+finds the leading subspace, and the topics start from the documents that best span it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -15,14 +18,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termweave.learning.matrix import term_sums, to_documents
+from termweave.learning.matrix import random_projection, term_sums, to_documents
 from termweave.scaling import Sized, checkpoint, sized, top_rows
 
+RowMap = Callable[[np.ndarray], np.ndarray]
+
+_FREE_PASSES = 2
 _SWEEPS = 15
+# Directions whose squared length is this small next to the longest are rounding noise.
+_NOISE = 1e-10
 
 
 def topic_mixes(
-    weights: DataFrame, n_topics: int, n_main_terms: int = 10, n_passes: int = 8, seed: int = 1
+    weights: DataFrame, n_topics: int, n_main_terms: int = 10, n_passes: int = 4
 ) -> DataFrame:
     """One row per indexed document and ``topic_no``: its ``share``, and the topic's ``main_terms``.
 
@@ -31,15 +39,19 @@ def topic_mixes(
     if n_passes < 1:
         raise ValueError("n_passes must be positive")
     matrix = checkpoint(weights.select("doc_id", "term", "weight"))
-    # High powers of random numbers start each document off in mainly one topic.
-    start = ", ".join(f"pow(xxhash64(doc_id, {seed}, {k}) / {2**63}D, 16)" for k in range(n_topics))
-    doc_ids = matrix.select("doc_id").distinct()
-    documents = _with_gram(doc_ids.selectExpr("doc_id", f"array({start}) AS v"), n_topics)
-    for _ in range(n_passes):
+
+    def alternate(documents: Sized, solver: Callable[[np.ndarray], RowMap]) -> tuple[Sized, Sized]:
         products = term_sums(matrix, documents, n_topics, F.col("v"))
-        terms = _with_gram(_solve(products, _gram(documents, n_topics)), n_topics)
+        terms = _with_gram(_map_rows(products, solver(_gram(documents, n_topics))), n_topics)
         products = to_documents(matrix, terms, n_topics)
-        documents = _with_gram(_solve(products, _gram(terms, n_topics)), n_topics)
+        return terms, _with_gram(_map_rows(products, solver(_gram(terms, n_topics))), n_topics)
+
+    documents = _with_gram(random_projection(matrix, n_topics), n_topics)
+    for _ in range(_FREE_PASSES):
+        _, documents = alternate(documents, _free_solver)
+    documents = _in_terms_of_anchors(documents, n_topics)
+    for _ in range(n_passes):
+        terms, documents = alternate(documents, _non_negative_solver)
     topic_lengths = F.lit(np.sqrt(np.diag(_gram(terms, n_topics))).tolist())
     main_terms = F.lit(_main_terms(terms.frame, n_topics, n_main_terms))
     return (
@@ -68,20 +80,57 @@ def _gram(factor: Sized, width: int) -> np.ndarray:
     return upper + np.triu(upper, 1).T
 
 
-def _solve(products: DataFrame, gram: np.ndarray) -> DataFrame:
-    """Replace each ``v`` by the x >= 0 that minimises x G x - 2 x v, by coordinate descent."""
+def _in_terms_of_anchors(documents: Sized, width: int) -> Sized:
+    """Each document as a mix of extreme and unlike ones, chosen by successive projection."""
+    values, vectors = np.linalg.eigh(_gram(documents, width))
+    whiten = vectors / np.sqrt(np.where(values > _NOISE * values.max(), values, np.inf))
+    white = _map_rows(documents.frame, lambda rows: rows @ whiten)
+    by_axis = white.selectExpr("doc_id", "v", "posexplode(v) AS (axis, x)")
+    by_end = by_axis.selectExpr("*", "x > 0 AS up")
+    extremes = top_rows(by_end, ["axis", "up"], [-F.abs("x"), "doc_id"], 1).select("v").collect()
+    candidates = np.array(sorted(row.v for row in extremes)).reshape(-1, width)
+    anchors, rest = np.zeros((width, width)), candidates.copy()
+    for topic in range(width):
+        squares = (rest**2).sum(axis=1)
+        if squares.max(initial=0) <= _NOISE * (candidates**2).sum():
+            break
+        best = squares.argmax()
+        anchors[topic] = candidates[best]
+        rest -= np.outer(rest @ rest[best], rest[best]) / squares[best]
+    to_mix = np.linalg.pinv(anchors)
+    return _with_gram(_map_rows(white, lambda rows: (rows @ to_mix).clip(0)), width)
+
+
+def _free_solver(gram: np.ndarray) -> RowMap:
+    inverse = np.linalg.pinv(gram, _NOISE, hermitian=True)
+    return lambda products: products @ inverse
 
-    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _non_negative_solver(gram: np.ndarray) -> RowMap:
+    """For each row v, the x >= 0 that minimises x G x - 2 x v, by coordinate descent."""
+    sweeps = np.tile(np.flatnonzero(np.diag(gram) > _NOISE * gram.max()), _SWEEPS)
+
+    def solve(products: np.ndarray) -> np.ndarray:
+        targets = products.T.copy()
+        rows = np.zeros_like(targets)
+        for k in sweeps:
+            rows[k] = np.maximum(rows[k] + (targets[k] - gram[k] @ rows) / gram[k, k], 0)
+        return rows.T
+
+    return solve
+
+
+def _map_rows(factor: DataFrame, compute: RowMap) -> DataFrame:
+    """Replace the arrays ``v`` by as long ones, a matrix of them at a time."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            targets = batch["v"].flatten().to_numpy().reshape(len(batch), -1).T.copy()
-            rows = np.zeros_like(targets)
-            for k in np.tile(np.flatnonzero(np.diag(gram)), _SWEEPS):
-                rows[k] = np.maximum(rows[k] + (targets[k] - gram[k] @ rows) / gram[k, k], 0)
-            offsets = np.arange(len(batch) + 1, dtype=np.int32) * len(gram)
-            solved = pa.ListArray.from_arrays(offsets, rows.T.ravel())
-            yield batch.set_column(batch.schema.get_field_index("v"), "v", solved)
-
-    return products.mapInArrow(solve, products.schema)
+            rows = compute(batch["v"].flatten().to_numpy().reshape(len(batch), -1))
+            offsets = np.arange(len(batch) + 1, dtype=np.int32) * rows.shape[1]
+            arrays = pa.ListArray.from_arrays(offsets, rows.ravel())
+            yield batch.set_column(batch.schema.get_field_index("v"), "v", arrays)
+
+    return factor.mapInArrow(run, factor.schema)
 
 
 def _main_terms(terms: DataFrame, n_topics: int, limit: int) -> list[list[str]]:

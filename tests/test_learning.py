@@ -116,7 +116,7 @@ def test_a_topic_of_words_that_thousands_of_others_outnumber(spark):
     # Made up: 6,000 words are in 20 texts each, and the planted ones in only 12.
     texts = {n: " ".join(f"w{k}" for k in range(n % 3, 6000, 3)) for n in range(60)}
     texts |= {100 + n: " ".join(f"planted{k}" for k in range(10)) for n in range(12)}
-    mixes = topic_mixes(TextIndex(corpus_of(spark, texts)).weights, n_topics=6)
+    mixes = topic_mixes(TextIndex(corpus_of(spark, texts)).weights, n_topics=4)
     main = mixes.where("doc_id = 100").orderBy("share", ascending=False).first()
     assert main.share > 0.9 and sorted(main.main_terms) == texts[100].split()
 
@@ -129,7 +129,7 @@ def test_unsettled_results_are_errors(spark):
         latent_coordinates(weights, 10, max_passes=1)
 
 
-def test_related_terms_are_the_best_by_all_their_contexts(spark):
+def test_related_terms_are_the_best_by_all_their_contexts(spark, as_if_large):
     texts = texts_on_subjects(3, 150)
     texts |= {f"hub{n}": f"hub leaf{n // 2} fork{n // 8}" for n in range(120)}
     column = {w: n for n, w in enumerate(sorted({w for t in texts.values() for w in t.split()}))}
@@ -138,13 +138,15 @@ def test_related_terms_are_the_best_by_all_their_contexts(spark):
         for a, b in [*zip(words, words[1:]), *zip(words, words[2:])]:
             together[[column[a], column[b]], [column[b], column[a]]] += a != b
     lifts = together * together.sum() / np.outer(together.sum(axis=1), together.sum(axis=0))
-    vectors = (1 + np.log10(together.clip(1))) * np.log(lifts.clip(1)) * (together > 1) * (lifts > 2)
+    are_contexts = (together > 1) & (lifts > 2)
+    vectors = (1 + np.log10(together.clip(1))) * np.log(lifts.clip(1)) * are_contexts
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True).clip(1e-9)
     cosines = vectors @ vectors.T * (1 - np.eye(len(column)))
     assert np.count_nonzero(vectors[column["hub"]]) > 60
 
     found = defaultdict(list)
-    for term, _, related, similarity in tuples(related_terms(corpus_of(spark, texts), 3, min_lift=2)):
+    rows = tuples(related_terms(corpus_of(spark, texts), 3, min_lift=2))
+    for term, _, related, similarity in rows:
         assert similarity == pytest.approx(cosines[column[term], column[related]])
         found[term].append(similarity)
     for term, row in zip(column, cosines):
