@@ -25,6 +25,7 @@ from termweave.sources.text_folder import read_corpus, write_files
 
 _INDEX = "an index text or a stored index"
 _STORED_INDEX = "an index that was built with --tables"
+_QUERIES = "Parquet with a column 'query'"
 _OUTPUT = "where to publish the result"
 
 
@@ -60,10 +61,11 @@ def _parser() -> argparse.ArgumentParser:
     search.add_argument("--strict", action="store_true", help="stop at bad positions in the index")
     search.add_argument("--show", type=int, default=20, help="how many matches to print")
 
-    batch = command(_batch, index=_INDEX, queries="Parquet with a column 'query'")
+    batch = command(_batch, index=_INDEX, queries=_QUERIES)
     batch.add_argument("runs", help="where runs are kept")
     batch.add_argument("--folder", help="index this folder of .txt files first")
 
+    command(_answer, index=_STORED_INDEX, queries=_QUERIES, responses="where responses are kept")
     command(_report, index=_INDEX, output=_OUTPUT)
     command(_merge, index=_INDEX, output=_OUTPUT)
     command(_rejects, index="an index text", output=_OUTPUT)
@@ -113,6 +115,13 @@ def _batch(spark: SparkSession, arguments: Namespace) -> None:
     print(f"run {run_no}")
 
 
+def _answer(spark: SparkSession, arguments: Namespace) -> None:
+    """Answer a table of queries from a stored index, with a row even where nothing is found."""
+    requests = spark.read.parquet(arguments.queries)
+    run_no = jobs.answer_from_stored_index(arguments.index, requests, arguments.responses)
+    print(f"response {run_no}")
+
+
 def _report(spark: SparkSession, arguments: Namespace) -> None:
     """Publish an index's weights, term statistics and document lengths."""
     _print_tables(jobs.write_report(jobs.open_any_index(spark, arguments.index), arguments.output))

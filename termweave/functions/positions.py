@@ -26,6 +26,13 @@ def is_excluded(clauses: str = "clauses", positions: str = "positions") -> Colum
     return F.expr(f"exists({clauses}, clause -> clause.negated AND size({ends}) > 0)")
 
 
+def clauses_passed(clauses: str = "clauses", positions: str = "positions") -> Column:
+    """How many clauses hold from the first on: a positive one occurs, a negated one does not."""
+    ends = _phrase_ends("clause.terms", positions)
+    holds = f"transform({clauses}, clause -> clause.negated != (size({ends}) > 0))"
+    return F.expr(f"array_position(array_append({holds}, false), false) - 1")
+
+
 def first_hit(clauses: str = "clauses", positions: str = "positions") -> Column:
     """``struct<position, width>`` of the first occurrence of a positive clause, longest first."""
     start = f"array_min({_phrase_ends('phrase', positions)}) - size(phrase) + 1"

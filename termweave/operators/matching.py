@@ -94,7 +94,7 @@ class Matcher:
         return self.matches(candidates).groupBy("query_key").agg(F.expr("count(1) AS n_matches"))
 
     def _holders(self, queries: DataFrame) -> Sized:
-        """Each ``rarest`` term of the queries with the ``doc_id`` of every document that holds it."""
+        """Each ``rarest`` term of the queries with the ``doc_id`` of every document holding it."""
         rarest = TermFilter(queries.selectExpr("rarest AS term"))
         return sized(self.index.postings_for(rarest).selectExpr("term AS rarest", "doc_id"))
 

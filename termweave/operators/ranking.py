@@ -40,7 +40,7 @@ def search_bm25(
 
 
 def ranked_matches(matcher: Matcher, limit: int | None = None, *details: Column) -> DataFrame:
-    """The ``cosine_scores`` with their ``rank``. With a ``limit``, each task keeps only its best."""
+    """The ``cosine_scores`` with their ``rank``. Under a ``limit``, tasks keep only their best."""
     scores = cosine_scores(matcher, *details, read_once=limit is not None)
     return rank_documents(scores.drop("doc_length"), limit=limit)
 

@@ -123,3 +123,10 @@ def upsert_index_changes(
     jobs.catch_up_index(read_table(spark, data_dir, "file_changes"), path, n_batches)
     index = open_index(spark, path)
     return by_file(index.weigh(index.postings), "term", "file_name", "positions", "df", "weight")
+
+
+def index_history(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Publish at ``path`` every posting with the period in which it held, to read past states."""
+    path = path or scratch_folder(spark, "history")
+    store = jobs.write_history(inputs.files(spark, data_dir), inputs.changes(spark, data_dir), path)
+    return by_file(store.read("history"), "*")

@@ -5,6 +5,7 @@ from termweave.plans.inputs_sql import (
     DOCUMENTS,
     INDEX,
     LABEL,
+    VERSIONS,
     natural_order,
     tokens,
 )
@@ -124,3 +125,20 @@ WITH {INDEX} SELECT term, file_name, positions, df, idf, doc_length FROM weights
 
 UPSERT_INDEX_CHANGES = f"""
 WITH {CHANGED_INDEX} SELECT term, file_name, positions, df, weight FROM weights"""
+
+INDEX_HISTORY = f"""
+WITH {VERSIONS},
+    held AS (
+        SELECT * EXCLUDE (position), list_sort(list(position)) AS positions
+        FROM (SELECT * EXCLUDE (words), unnest(words) AS term,
+                     generate_subscripts(words, 1)::INT AS position FROM versions)
+        GROUP BY ALL),
+    runs AS (
+        SELECT *, state - row_number() OVER (
+                      PARTITION BY term, file_name, positions ORDER BY state) AS run
+        FROM held)
+SELECT term, file_name,
+       row_number() OVER (PARTITION BY term, file_name ORDER BY min(state)) AS version_no,
+       positions, first(valid_from ORDER BY state) AS valid_from,
+       last(valid_to ORDER BY state) AS valid_to
+FROM runs GROUP BY term, file_name, positions, run"""

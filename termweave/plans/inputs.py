@@ -15,10 +15,14 @@ def files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "corpus_files", "file_name")
 
 
+def changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All later changes to the files, repeated rows included."""
+    return read_table(spark, data_dir, "file_changes", "change_id")
+
+
 def files_after_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files once each one's last ``put`` or ``delete`` has been made."""
-    changes = read_table(spark, data_dir, "file_changes", "file_name")
-    return changed_files(files(spark, data_dir), changes)
+    return changed_files(files(spark, data_dir), changes(spark, data_dir))
 
 
 def corpus(spark: SparkSession, data_dir: str) -> DataFrame:

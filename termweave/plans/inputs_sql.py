@@ -157,3 +157,16 @@ def search_of(requests: str, index: str = INDEX, hits: str = HITS_IN_TEXTS) -> s
 
 SAVED_SEARCH = search_of("saved_queries")
 LOG_SEARCH = f"{LOGGED}, {search_of('logged')}"
+
+VERSIONS = f"""
+    versions AS (
+        SELECT file_name, {terms("content")} AS words, valid_from,
+               lead(valid_from) OVER in_time AS valid_to, row_number() OVER in_time AS state
+        FROM (SELECT file_name, content, NULL AS valid_from FROM corpus_files
+              UNION ALL
+              (SELECT file_name, if(action = 'put', content, NULL), changed_at
+               FROM file_changes WHERE action IN ('put', 'delete')
+               QUALIFY row_number() OVER (
+                   PARTITION BY file_name, changed_at ORDER BY change_id DESC) = 1))
+        WHERE {IS_DOCUMENT}
+        WINDOW in_time AS (PARTITION BY file_name ORDER BY valid_from NULLS FIRST))"""

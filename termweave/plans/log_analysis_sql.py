@@ -1,6 +1,6 @@
 """DuckDB SQL for the jobs in ``termweave.plans.log_analysis``."""
 
-from termweave.plans.inputs_sql import LOG_SEARCH
+from termweave.plans.inputs_sql import LOG_SEARCH, VERSIONS, spaced
 
 PARSE_QUERIES = f"""
 WITH {LOG_SEARCH}
@@ -65,3 +65,63 @@ FROM docs
 LEFT JOIN (SELECT file_name, rank FROM logged JOIN ranked USING (query) WHERE rank <= 10)
     USING (file_name)
 GROUP BY file_name"""
+
+CLAUSE_FUNNEL = f"""
+WITH {LOG_SEARCH},
+    steps AS (
+        SELECT query, clause_no, negated, coalesce(df, 0) AS first_term_df,
+               (row_number() OVER (PARTITION BY query ORDER BY
+                    negated, if(negated, 0, first_term_df), clause_no))::INT AS step_no
+        FROM clauses LEFT JOIN vocabulary ON term = terms[1]),
+    starters AS (
+        SELECT query, file_name FROM steps JOIN hits USING (query, clause_no, negated)
+        WHERE step_no = 1 AND NOT negated),
+    survivals AS (
+        SELECT query, step_no, bool_and(steps.negated = (hits.negated IS NULL))
+                   OVER (PARTITION BY query, file_name ORDER BY step_no) AS remains
+        FROM starters JOIN steps USING (query) LEFT JOIN hits USING (query, clause_no, file_name))
+SELECT query_id, clause_no, negated, first_term_df, step_no, coalesce(n, 0) AS n_remaining
+FROM logged JOIN steps USING (query)
+LEFT JOIN (SELECT query, step_no, count(*) AS n FROM survivals WHERE remains GROUP BY ALL)
+    USING (query, step_no)"""
+
+RELAX_FAILED_PHRASES = f"""
+WITH {LOG_SEARCH},
+    phrases AS (
+        SELECT terms, count(DISTINCT query_id) AS n_queries, row_number() OVER (ORDER BY terms) id
+        FROM logged JOIN clauses USING (query) WHERE NOT negated AND len(terms) > 1 GROUP BY terms),
+    runs AS (
+        SELECT id, file_name, min(nth)::INT AS start_no, count(*)::INT AS width
+        FROM (SELECT id, file_name, nth, position - nth AS shift, nth - row_number() OVER (
+                         PARTITION BY id, file_name, position - nth ORDER BY nth) AS run
+              FROM (SELECT id, unnest(terms) term, generate_subscripts(terms, 1) nth FROM phrases)
+              JOIN tokens USING (term))
+        GROUP BY id, file_name, shift, run),
+    best AS (
+        SELECT id, start_no, width, count(DISTINCT file_name) AS n FROM runs
+        GROUP BY id, start_no, width
+        QUALIFY row_number() OVER (PARTITION BY id ORDER BY width DESC, start_no) = 1)
+SELECT array_to_string(terms, ' ') AS phrase, n_queries,
+       array_to_string(terms[start_no : start_no + width - 1], ' ') AS found_phrase,
+       start_no, coalesce(width, 0) AS n_terms, coalesce(n, 0) AS df
+FROM phrases LEFT JOIN best USING (id) WHERE n_terms < len(terms)"""
+
+SEARCH_AS_OF = f"""
+WITH {LOG_SEARCH}, {VERSIONS},
+    matching AS (
+        SELECT query, file_name, valid_from, valid_to
+        FROM (SELECT *, {spaced("terms")} AS phrase,
+                     count(*) FILTER (NOT negated) OVER (PARTITION BY query) AS n_positive
+              FROM clauses)
+        JOIN (SELECT *, {spaced("words")} AS body FROM versions)
+            ON len(terms) > 0 AND contains(body, phrase)
+        GROUP BY query, file_name, valid_from, valid_to, n_positive
+        HAVING NOT bool_or(negated) AND count(*) = n_positive),
+    live AS (
+        SELECT query_id, file_name, true AS is_live FROM logged JOIN matching USING (query)
+        WHERE coalesce(valid_from <= typed_at, true) AND coalesce(typed_at < valid_to, true)),
+    old AS (SELECT query_id, file_name, true AS is_old FROM logged JOIN matches USING (query))
+SELECT query_id, count(is_live) AS n_matches, count(is_live) FILTER (is_old IS NULL) AS n_missed,
+       count(is_old) FILTER (is_live IS NULL) AS n_stale
+FROM logged LEFT JOIN (FROM live FULL JOIN old USING (query_id, file_name)) USING (query_id)
+GROUP BY query_id"""

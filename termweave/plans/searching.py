@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from termweave import jobs
 from termweave.operators import matching, presentation, ranking
+from termweave.operators.diversity import diversify
 from termweave.operators.index import TextIndex
 from termweave.operators.per_collection import search_collections
 from termweave.operators.queries import Queries
@@ -13,7 +14,8 @@ from termweave.operators.vector_search import search_any_term
 from termweave.plans import inputs
 from termweave.plans.inputs import by_file, index_and_saved_queries
 from termweave.scaling import scratch_folder
-from termweave.sources.runs import read_runs
+from termweave.sources.runs import read_run, read_runs
+from termweave.sources.stored_index import save_index
 from termweave.sources.tables import read_table
 
 EXAMPLE_QUERY = "'of the' AND 'in' AND NOT 'the the'"
@@ -121,3 +123,26 @@ def write_numbered_runs(spark: SparkSession, data_dir: str, path: str | None = N
     jobs.search_to_run(inputs.index_after_changes(spark, data_dir), queries, path)
     runs = read_runs(spark, path, "ranking")
     return by_file(runs, "run_no", "saved_id", "file_name", "score", "rank")
+
+
+def search_stored_index(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Store the index under ``path``, then answer all saved queries from it as one response."""
+    path = path or scratch_folder(spark, "stored-search")
+    save_index(inputs.index(spark, data_dir).postings, f"{path}/index")
+    requests = read_table(spark, data_dir, "saved_queries")
+    run_no = jobs.answer_from_stored_index(f"{path}/index", requests, f"{path}/responses")
+    answers = read_run(spark, f"{path}/responses", run_no, "answers")
+    return by_file(answers, "saved_id", "rank", "file_name", "score", "query_length")
+
+
+def diversify_results(
+    spark: SparkSession,
+    data_dir: str,
+    n_picks: int = 10,
+    score_weight: float = 0.7,
+    redundancy_weight: float = 0.3,
+) -> DataFrame:
+    """Choose each query's first page so that it scores well and copies do not crowd it."""
+    index, queries = index_and_saved_queries(spark, data_dir)
+    pages = diversify(index, queries, n_picks, score_weight, redundancy_weight)
+    return by_file(pages, "saved_id", "place", "file_name", "rank", "score", "redundancy")

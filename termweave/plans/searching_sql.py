@@ -182,3 +182,10 @@ SELECT saved_id, rank, file_name, position,
            AS lead_out
 FROM first_hits JOIN saved_queries USING (query)
 JOIN (SELECT file_name, {tokens("content")} AS spelled FROM docs) USING (file_name)"""
+
+SEARCH_STORED_INDEX = f"""
+WITH {SAVED_SEARCH}
+SELECT saved_id, coalesce(rank, 0) AS rank, file_name, score, query_length
+FROM saved_queries
+LEFT JOIN (FROM ranked JOIN (SELECT DISTINCT query, query_length FROM vectors) USING (query))
+    USING (query)"""

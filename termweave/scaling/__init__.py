@@ -3,7 +3,7 @@
 from termweave.scaling.concurrency import side_by_side
 from termweave.scaling.joins import join_by_frequency, lookup, salted_join
 from termweave.scaling.large_rows import row_limit_errors, within_row_limit
-from termweave.scaling.ordering import number_rows, number_runs, sort_rows, top_rows
+from termweave.scaling.ordering import number_rows, number_runs, running_sums, sort_rows, top_rows
 from termweave.scaling.scratch import checkpoint, scratch_folder, scratch_table
 from termweave.scaling.sizing import Sized, sized
 
@@ -15,6 +15,7 @@ __all__ = [
     "number_rows",
     "number_runs",
     "row_limit_errors",
+    "running_sums",
     "salted_join",
     "scratch_folder",
     "scratch_table",

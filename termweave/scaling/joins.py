@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType
+from pyspark.sql.types import AtomicType, DataType, StructType
 
 from termweave.scaling.settings import broadcast_bytes, rows_per_task, task_count
 from termweave.scaling.sizing import Sized, row_bytes, sized
@@ -45,9 +45,7 @@ def salted_join(
         return left.join(right.hint(strategy), on, how)
 
     def into_cells(side: DataFrame, own: str, other: str) -> DataFrame:
-        identity = ", ".join(
-            f"`{f.name}`" for f in side.schema if isinstance(f.dataType, AtomicType)
-        )
+        identity = ", ".join(f"`{f.name}`" for f in side.schema if _is_flat(f.dataType))
         return (
             side.join(grids.join_side(), on, "left")
             .selectExpr(
@@ -64,6 +62,13 @@ def salted_join(
     return left_cells.join(right_cells.hint(strategy), cell, how).drop("_grid_row", "_grid_column")
 
 
+def _is_flat(data_type: DataType) -> bool:
+    """Whether values of a type hold no list, and so are cheap to hash."""
+    if isinstance(data_type, StructType):
+        return all(_is_flat(field.dataType) for field in data_type)
+    return isinstance(data_type, AtomicType)
+
+
 def _hot_key_grids(
     left: DataFrame, right: DataFrame, on: list[str], split_right: bool
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Row numbers within groups that may be too large for one task.
+"""Row numbers and running sums within groups that may be too large for one task.
 
 An order is a list of ascending keys; to sort a number downwards, negate it.
 """
@@ -63,6 +63,31 @@ def number_runs(rows: DataFrame, group: Sequence[str], run: str, step: str, name
     )
 
 
+def running_sums(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], values: Sequence[str]
+) -> DataFrame:
+    """Replace each of ``values`` by its sum up to that row, however large a group is.
+
+    Nulls count as 0, and rows that tie in ``order`` get the same sums. The rows are cut into ranges
+    and summed within them, and only one total per range goes through a window of the whole group.
+    Group columns must not be null.
+    """
+    ranges = checkpoint(
+        rows.fillna(0, list(values))
+        .repartitionByRange(*group, *order)
+        .withColumn("_run", F.spark_partition_id())
+    )
+    of_group = Window.partitionBy(*group).orderBy("_run")
+    before = [(F.sum(F.sum(v)).over(of_group) - F.sum(v)).alias(f"_before_{v}") for v in values]
+    totals = sized(ranges.groupBy(*group, "_run").agg(F.expr("count(1) AS _n_rows"), *before))
+    in_run = Window.partitionBy(*group, "_run").orderBy(*order)
+    return (
+        join_by_frequency(ranges, totals, [*group, "_run"], "_n_rows")
+        .withColumns({v: F.sum(v).over(in_run) + F.col(f"_before_{v}") for v in values})
+        .select(*rows.columns)
+    )
+
+
 def top_rows(
     rows: DataFrame, group: Sequence[str], order: Order, limit: int, name: str = "rank"
 ) -> DataFrame:

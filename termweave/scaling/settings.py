@@ -15,7 +15,7 @@ def broadcast_bytes(spark: SparkSession) -> int:
 
 
 def max_row_bytes(spark: SparkSession) -> int:
-    """The size beyond which a job refuses to build a row; by default just short of Spark's limit."""
+    """The size beyond which a job refuses to build a row; by default close to Spark's limit."""
     return int(spark.conf.get(MAX_ROW_BYTES, str(2000 * 2**20)))
 
 

@@ -60,6 +60,16 @@ def test_a_batch_on_a_stored_index(run, folder, tmp_path):
     assert pq.read_table(tmp_path / "runs/run_no=0/ranking")["doc_id"].to_pylist() == ["6.txt"]
 
 
+def test_answers_are_numbered_and_need_a_stored_index(run, folder, tmp_path):
+    write_rows(tmp_path / "q.parquet", "saved_queries", [(1, "cleopatra", False), (2, None, False)])
+    paths = [tmp_path / name for name in ("index", "q.parquet", "responses")]
+    assert main(["answer", *map(str, paths)]) == 1 and not paths[2].exists()
+    run("index", "--tables", folder, paths[0])
+    assert run("answer", *paths) + run("answer", *paths) == ["response 0", "response 1"]
+    answers = pq.read_table(paths[2] / "run_no=1/answers").sort_by("saved_id").to_pydict()
+    assert (answers["doc_id"], answers["rank"]) == (["1.txt", None], [1, 0])
+
+
 def test_a_stored_index_is_updated_compacted_and_restored(run, folder, tmp_path):
     index, changes, restored = (tmp_path / name for name in ("index", "c.parquet", "restored"))
     write_rows(changes, "file_changes", [(1, "3.txt", "put", None, START, START, "New  Words")])

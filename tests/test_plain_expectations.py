@@ -9,6 +9,7 @@ from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from termweave.operators.phrases import frequent_phrases
 from termweave.plans import index_texts, indexing, log_analysis, relevance, searching, vocabulary
@@ -32,10 +33,11 @@ SAVED = {
     2: ("sits AND NOT barn AND sits", ["sits", "sits"], ["3.txt", "10.txt"]),
     3: ("wolf", ["wolf"], []),
 }
-JUDGMENTS = [(1, "2.txt", 1), (1, "2.txt", 3), (1, "1.txt", -1), (1, "3.txt", 2), (1, "11.txt", None)]
-JUDGMENTS += [(1, "gone.txt", 3), (2, "10.txt", 1)]
+JUDGMENTS = [(1, "2.txt", 1), (1, "2.txt", 3), (1, "1.txt", -1), (1, "3.txt", 2)]
+JUDGMENTS += [(1, "11.txt", None), (1, "gone.txt", 3), (2, "10.txt", 1)]
 TYPED = ["NOT red", "red AND ", "rde fox", "red fox", "runs AND hen", "hen red", "hen AND NOT red"]
-TYPED += ["barnn AND NOT ''", "tis", "sits"]
+TYPED += ["barnn AND NOT ''", "tis", "sits", "NOT barn AND red AND hen"]
+TYPED += ["a hen sits by the old fox"]
 
 
 @pytest.fixture(scope="module")
@@ -43,6 +45,12 @@ def rows_of(spark, tmp_path_factory):
     times = [START + timedelta(seconds=n) for n in range(len(TYPED))]
     tables = {
         "corpus_files": [(name, FEEDS[name] or None, START, text) for name, text in TEXTS.items()],
+        "file_changes": [
+            (1, "1.txt", "put", None, times[1], START, "blue fox"),
+            (2, "new.txt", "put", None, times[3], START, "red fox"),
+            (3, "1.txt", "delete", None, times[5], START, None),
+            (4, "1.txt", "put", None, times[5], START, "red fox"),
+        ],
         "saved_queries": [(n, query, n == 2) for n, (query, _, _) in SAVED.items()],
         "judgments": [(n, *judgment, START) for n, judgment in enumerate(JUDGMENTS)],
         "query_log": [(n, 1, 1, times[n], START, query) for n, query in enumerate(TYPED)] * 2,
@@ -70,7 +78,8 @@ def cosines(saved_id: int, dense: DenseIndex = DENSE) -> dict[str, float]:
 
 def bm25(saved_id: int, k1: float = 1.2, b: float = 0.75) -> dict[str, float]:
     def part(term: str, words: list[str]) -> float:
-        tf, idf = words.count(term), math.log(1 + (5 - DENSE.df[term] + 0.5) / (DENSE.df[term] + 0.5))
+        tf, df = words.count(term), DENSE.df[term]
+        idf = math.log(1 + (5 - df + 0.5) / (df + 0.5))
         return idf * tf * (k1 + 1) / (tf + k1 * (1 - b + b * len(words) / 4.8))
 
     _, terms, matches = SAVED[saved_id]
@@ -97,7 +106,10 @@ def test_bm25(rows_of):
 def test_ranking_measures(rows_of):
     # The first query finds its document of grade 3 at rank 3, and misses the one of grade 2.
     assert rows_of(relevance.evaluate_ranking) == close_to(
-        [(1, 2, 0.1, 0.5, 1 / 3, 1 / 6, 1.5 / (3 + 2 / math.log2(3))), (2, 1, 0.1, 1, 0.5, 0.5, 0.6309298)]
+        [
+            (1, 2, 0.1, 0.5, 1 / 3, 1 / 6, 1.5 / (3 + 2 / math.log2(3))),
+            (2, 1, 0.1, 1, 0.5, 0.5, 1 / math.log2(3)),
+        ]
     )
 
 
@@ -216,7 +228,7 @@ def test_concordance(rows_of):
 
 def test_recurring_phrases(rows_of):
     # Of 19 pairs, 6 start with "red" and 4 end with "fox".
-    assert rows_of(vocabulary.two_word_phrases) == close_to([("red", "fox", 3, 4, 4 * 19 / (6 * 4))])
+    assert rows_of(vocabulary.two_word_phrases) == close_to([("red", "fox", 3, 4, 4 * 19 / 6 / 4)])
     assert rows_of(vocabulary.frequent_phrases, min_documents=2) == [
         ("hen sits", 2, 2),
         ("red fox", 2, 3),
@@ -245,3 +257,32 @@ def test_matrix_cells(rows_of):
 def test_position_audit(rows_of):
     expected = [("1.txt", 2, 2, 0, 0, True), ("2.txt", 3, 4, 2, 1, False)]
     assert rows_of(index_texts.audit_index_positions) == expected
+
+
+def test_the_funnel_of_one_query(rows_of):
+    steps = [row[1:] for row in rows_of(log_analysis.clause_funnel) if row[0] == 10]
+    assert steps == [(1, True, 1, 3, 1), (2, False, 4, 2, 2), (3, False, 2, 1, 2)]
+
+
+def test_the_longest_parts_of_failed_phrases(rows_of):
+    assert rows_of(log_analysis.relax_failed_phrases) == [
+        ("a hen sits by the old fox", 1, "hen sits by the old", 2, 5, 1),
+        ("hen red", 1, "hen", 1, 1, 2),
+        ("rde fox", 1, "fox", 2, 1, 4),
+    ]
+
+
+def test_a_search_sees_the_changes_up_to_its_own_instant(rows_of):
+    assert rows_of(log_analysis.search_as_of)[3] == (3, 3, 1, 1)
+
+
+def test_the_history_of_one_file(rows_of):
+    seconds = [F.unix_seconds(end) - START.timestamp() for end in ("valid_from", "valid_to")]
+    rows = rows_of(indexing.index_history, "file_name", "term", "version_no", *seconds)
+    assert [row[1:] for row in rows if row[0] == "1.txt"] == [
+        ("blue", 1, 1, 5),
+        ("fox", 1, None, None),
+        ("red", 1, None, 1),
+        ("red", 2, 5, None),
+        ("runs", 1, None, 1),
+    ]

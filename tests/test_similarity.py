@@ -12,8 +12,9 @@ from termweave import Queries, TextIndex
 from termweave.operators.neighbours import related_documents
 from termweave.operators.similarity import similar_pairs
 from termweave.operators.vector_search import search_any_term, search_any_term_pruned
-from termweave.plans import discovery, inputs, log_analysis
+from termweave.plans import discovery, inputs, log_analysis, searching
 from termweave.plans.log_analysis_sql import PARSE_QUERIES
+from termweave.plans.searching_sql import SEARCH_SAVED_QUERIES
 from tests.brute_force import DenseIndex, natural
 from tests.support import assert_same_table, corpus_of, run_sql, tuples
 
@@ -122,3 +123,17 @@ def test_the_costliest_query_gets_the_same_answer_alone_as_in_a_log(spark, sampl
     )
     in_log = in_log.where(f"query_id = {longest.query_id}")
     assert tuples(alone, "rank", "doc_id") == tuples(in_log, "rank", "doc_id") != []
+
+
+def test_diverse_pages_are_picked_from_all_matches(spark, odd_dir):
+    dense, expected = DenseIndex.of_folder(odd_dir), []
+    for saved_id, matches in run_sql(SEARCH_SAVED_QUERIES, odd_dir).to_pandas().groupby("saved_id"):
+        left = matches.sort_values("rank").assign(redundancy=0.0)
+        for place in range(1, min(10, len(left)) + 1):
+            pick = left.loc[(0.7 * left.score - 0.3 * left.redundancy).round(9).idxmax()]
+            expected.append((saved_id, place, *pick[["file_name", "rank", "score", "redundancy"]]))
+            left = left.drop(pick.name)
+            cosines = [dense.cosine(pick.file_name, name) for name in left.file_name]
+            left["redundancy"] = np.maximum(left.redundancy, cosines)
+    found = tuples(searching.diversify_results(spark, odd_dir))
+    assert found == [pytest.approx(row) for row in expected]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -17,6 +18,7 @@ from termweave import (
     publish_index_text,
     read_corpus,
     save_index,
+    select_documents,
     update_index,
 )
 from termweave.errors import (
@@ -25,6 +27,7 @@ from termweave.errors import (
     MissingInputError,
     RowTooLargeError,
 )
+from termweave.operators.corpus import changed_files
 from termweave.operators.index_text import find_rejects, format_index, load_postings
 from termweave.operators.postings import nested_index, posting_blocks, reconstruct_texts
 from termweave.operators.presentation import ranked_label_lists
@@ -39,6 +42,7 @@ from termweave.sources.stored_index import compact_index
 from termweave.sources.tables import read_table
 from termweave.sources.text_folder import write_files
 from tests.brute_force import natural
+from tests.made_up_tables import START
 from tests.support import (
     assert_same_table,
     corpus_of,
@@ -291,3 +295,12 @@ def test_sessions_are_written_in_turn_order(spark, odd_dir, as_if_large, tmp_pat
     rows = stored_rows(Store(spark, str(tmp_path)), "answers")
     turns = [(row["session_id"], row["turn"]) for row in rows]
     assert turns and turns == sorted(turns)
+
+
+def test_the_history_gives_the_index_of_any_instant(spark, odd_dir, tmp_path):
+    files, changes = inputs.files(spark, odd_dir), inputs.changes(spark, odd_dir)
+    jobs.write_history(files, changes, str(tmp_path))
+    for instant in (START + timedelta(minutes=minutes) for minutes in (-1, 5, 99)):
+        then = changed_files(files, changes.where(changes.changed_at <= instant))
+        postings = jobs.open_index_at(spark, str(tmp_path), instant).postings
+        assert_same_table(postings, build_postings(select_documents(then)).select(postings.columns))
