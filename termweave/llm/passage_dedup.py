@@ -28,12 +28,13 @@ from termweave.llm.stretches import Stretches
 from termweave.llm.suffix_sort import SuffixArray
 from termweave.llm.tasks import Columns, chunks, map_batches
 from termweave.scaling import Sized, checkpoint, lookup, scratch_table, sized
-from termweave.scaling.settings import rows_per_task
 
 _WINDOWS = "id_hash long, text_hash long, start int, n_windows int"
 _WINDOW_COLUMNS = (*ROW_KEY, "start", "n_windows")
 # Suffix arrays of about this many bytes stay in the processor's cache.
 _SHARD_BYTES = 2**17
+# Each thinning of a crowded anchor leaves one in this many identical stretches.
+_STRETCHES_PER_PART = 1024
 
 
 def repeated_passages(
@@ -149,7 +150,7 @@ def _repeated_windows(stretches: DataFrame, window: int, anchor_bytes: int) -> D
             stretches.groupBy("anchor")
             .agg(F.expr("count(1) AS n"), F.expr("sum(length(bytes)) AS n_bytes"))
             .where(f"n_bytes > {anchor_bytes} AND n > 1")
-            .select("anchor", "n")
+            .selectExpr("anchor", f"ceil(n / {_STRETCHES_PER_PART}) AS n_parts")
         )
         if not crowded.n_rows:
             break
@@ -163,14 +164,13 @@ def _repeated_windows(stretches: DataFrame, window: int, anchor_bytes: int) -> D
 
 
 def _mark_twins(stretches: DataFrame) -> DataFrame:
-    """Find identical stretches within salted parts of their anchor's ``n``.
+    """Find identical stretches within each of their anchor's salted ``n_parts``.
 
     They repeat as a whole, and only the first of them needs to meet the other stretches.
     """
-    n_parts = f"ceil(n / {rows_per_task(stretches.sparkSession)})"
     twins = "(PARTITION BY anchor, part, bytes ORDER BY id_hash, text_hash, start)"
     return checkpoint(
-        stretches.selectExpr("*", f"pmod(xxhash64(id_hash, text_hash, start), {n_parts}) AS part")
+        stretches.selectExpr("*", "pmod(xxhash64(id_hash, text_hash, start), n_parts) AS part")
         .selectExpr("*", f"row_number() OVER {twins} = 1 is_first", f"lead(1) OVER {twins} AS next")
         .selectExpr(
             *_WINDOW_COLUMNS,

@@ -11,13 +11,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from termweave.llm import suffix_sort
+from termweave.llm import passage_dedup, suffix_sort
 from termweave.llm.passage_dedup import remove_repeated_passages, repeated_passages
 from termweave.llm.ragged import Ragged
 from termweave.llm.stretches import Stretches
 from termweave.llm.suffix_sort import SuffixArray
-from termweave.scaling.settings import ROWS_PER_TASK
-from tests import support
 from tests.llm.support import ODD_DOCUMENTS, counted, documents, prose
 
 PARTS = [b"\0", b"a", b"ab", b"\xff", b"abcabcabd", b"a" * 20]
@@ -89,15 +87,15 @@ def test_odd_rows_and_repeats_at_the_limit(spark, as_if_large):
     assert by_spark(spark, rows, 400) == by_counting(rows, 400)
 
 
-def test_crowded_anchors_are_split_without_loss(spark):
+def test_crowded_anchors_are_split_without_loss(spark, monkeypatch):
     line, passage = prose(1000, 8), prose(1001, 30)
     texts = [
         f"{prose(n, 25)} {passage} {prose(100 + n, 25)} {line} {prose(n % 50, 9)}"
         for n in range(70)
     ]
     rows = list(enumerate([*texts, *[prose(1002, 60)] * 50]))
-    with support.settings(spark, {ROWS_PER_TASK: "20"}):
-        assert by_spark(spark, rows, 128, anchor_bytes=1000) == by_counting(rows, 128)
+    monkeypatch.setattr(passage_dedup, "_STRETCHES_PER_PART", 20)
+    assert by_spark(spark, rows, 128, anchor_bytes=1000) == by_counting(rows, 128)
 
 
 def test_removal_keeps_whole_characters_and_all_columns(spark):
