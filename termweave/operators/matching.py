@@ -96,7 +96,9 @@ class Matcher:
     def _holders(self, queries: DataFrame) -> Sized:
         """Each ``rarest`` term of the queries with the ``doc_id`` of every document holding it."""
         rarest = TermFilter(queries.selectExpr("rarest AS term"))
-        return sized(self.index.postings_for(rarest).selectExpr("term AS rarest", "doc_id"))
+        # Both columns are named anew, or Spark cannot tell them from the index's own in a join.
+        held = self.index.counts_for(rarest).selectExpr("term AS rarest", "doc_id AS doc_id")
+        return sized(held)
 
 
 def match_all_terms(index: Index, requests: DataFrame) -> DataFrame:
