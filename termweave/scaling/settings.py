@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import lru_cache
+
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.termweave.broadcastBytes"
@@ -10,8 +13,12 @@ MAX_ROW_BYTES = "spark.termweave.maxRowBytes"
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
-    """The largest measured size of a table that is sent to every executor."""
-    return int(spark.conf.get(BROADCAST_BYTES, str(128 * 2**20)))
+    """The largest measured size of a table that is sent to every executor.
+
+    Its hash table is built in the submitting JVM, and takes several times as much of that heap.
+    """
+    named = spark.conf.get(BROADCAST_BYTES, None)
+    return int(named) if named else min(128 * 2**20, _heap_bytes(spark.sparkContext) // 16)
 
 
 def max_row_bytes(spark: SparkSession) -> int:
@@ -28,3 +35,8 @@ def task_count(spark: SparkSession) -> int:
     """How many tasks to use for a step whose work is out of proportion to its input bytes."""
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(partitions, spark.sparkContext.defaultParallelism)
+
+
+@lru_cache(maxsize=1)
+def _heap_bytes(context: SparkContext) -> int:
+    return context._jvm.java.lang.Runtime.getRuntime().maxMemory()
