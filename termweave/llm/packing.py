@@ -33,7 +33,7 @@ def pack_documents(
     A document is its ids and ``end_id``. It is cut only if it is longer than a sequence: into full
     pieces and a rest. Pieces are dealt by a seeded hash to one group per ``group_docs`` documents,
     and each group is packed on its own, longest piece first, each into the first sequence with
-    room. The result does not depend on how ``docs`` is partitioned.
+    room. Unless rows are repeated, the result does not depend on how ``docs`` is partitioned.
 
     Columns: ``doc_id``, ``start`` (ids of the document before the piece), ``length``,
     ``doc_tokens``, ``sequence_id`` (unique but not dense), ``offset`` in that sequence, and the

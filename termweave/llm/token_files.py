@@ -49,11 +49,18 @@ _IDS_PER_DECODING = 2**19
 
 
 def write_token_files(
-    docs: DataFrame, path: str, tokenizer_path: str, end_id: int, shard_tokens: int = 2**22
+    docs: DataFrame,
+    path: str,
+    tokenizer_path: str,
+    end_id: int,
+    shard_tokens: int = 2**22,
+    max_shards: int = 250_000,
 ) -> None:
     """Write each document's ids and ``end_id`` to a new folder, about ``shard_tokens`` to a file.
 
     Texts are tokenized once, and only their coded form is shuffled. A document is never split.
+    Files grow beyond ``shard_tokens`` where there would be more than ``max_shards`` of them.
+
     A null or empty text is the end id alone. Rows with a null id come first, and rows that share
     an id are all written, in the order of a checksum of their ids. Other columns are ignored. An
     empty table gives a folder without shards.
@@ -71,7 +78,7 @@ def write_token_files(
     with scratch_table(tokenized) as table:
         counts = subwords.count_ids(table)
         ranking = np.argsort(-counts, kind="stable")
-        cuts = _shard_cuts(table, shard_tokens)
+        cuts = _shard_cuts(table, max(shard_tokens, int(counts.sum()) // max_shards))
         shared_cuts = shared(spark, cuts)
         records = map_batches(
             table,
