@@ -5,12 +5,13 @@ predict the class of the next token. The key and output projections of a single
 into those of its queries and values, so they are not kept apart.
 
 Activations have one row per feature and one column per token of the batch, since numpy is many
-times faster along a long axis than along a short one.
+times faster along a long axis than along a short one. Logits are to base 2, which is faster too.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cache
 
@@ -19,10 +20,12 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from termweave.llm.ragged import Ragged, counting
 
+# Arrays by name, with ``embedding`` first.
 Weights = dict[str, np.ndarray]
 
-# Logits are held within this, so that their exponentials need no shift by the maximum.
-_LARGEST_LOGIT = 30
+# Exponentials whose total lies within this factor of 1 need no shift by their maximum.
+_SAFE_TOTAL = 1e15
+_LN_2 = math.log(2)
 
 
 @dataclass(frozen=True)
@@ -72,13 +75,14 @@ def initial_weights(
     normal = np.random.default_rng(seed).normal
     weights = {
         "embedding": normal(0, 0.3, (n_tokens, width)),
-        "distance_bias": -0.5 * np.log1p(np.arange(window)) ** 2,
+        "distance_bias": -0.5 * np.log1p(np.arange(window)) ** 2 / _LN_2,
         "query": normal(0, 0.3 / width, (width, width)),
         "value": normal(0, width**-0.5, (width, width)),
         "expand": normal(0, width**-0.5, (2 * width, width)),
         "contract": normal(0, 0.5 * width**-0.5, (width, 2 * width)),
-        "output": normal(0, 0.1 * width**-0.5, (len(class_shares), width)),
-        "output_bias": np.log(class_shares),
+        "output": np.column_stack(
+            [normal(0, 0.1 * width**-0.5, (len(class_shares), width)), np.log2(class_shares)]
+        ),
     }
     return {name: array.astype(np.float32) for name, array in weights.items()}
 
@@ -91,21 +95,24 @@ class Forward:
         self._inputs = inputs.ravel().astype(np.intp)
         self._x = x = np.ascontiguousarray(weights["embedding"].take(self._inputs, axis=0).T)
         self._queries = weights["query"] @ x
+        bias = weights["distance_bias"]
+        by_distance = np.concatenate([np.exp2(bias - bias[0]), np.zeros(1, x.dtype)])
         # One row per place in the window that a token may attend to; not yet divided by the total.
-        self._attention = _exp(self._compare(x, self._queries))
-        by_distance = np.append(np.exp(weights["distance_bias"]), x.dtype.type(0))
-        by_window = self._attention.reshape(self._length, -1, self._length)
-        by_window *= by_distance.take(_distances(self._length))[:, None]
-        self._attention_scale = 1 / self._attention.sum(axis=0)
-        self._context = self._mix(x, self._stacked(self._attention))
+        self._attention, totals = _odds_and_totals(
+            lambda: self._compare(x, self._queries), by_distance.take(_distances(self._length))
+        )
+        self._attention_scale = 1 / totals
+        self._context = self._mix(x, self._attention)
         self._context *= self._attention_scale
-        self._attended = weights["value"] @ self._context + x
-        self._hidden = (weights["expand"] @ self._attended).clip(0, np.inf)
-        self._final = weights["contract"] @ self._hidden + self._attended
-        logits = weights["output"] @ self._final
-        logits += weights["output_bias"][:, None]
-        self._odds = _exp(logits)
-        self._total_odds = self._odds.sum(axis=0)
+        self._attended = weights["value"] @ self._context
+        self._attended += x
+        self._hidden = weights["expand"] @ self._attended
+        np.maximum(self._hidden, np.zeros(len(totals), x.dtype), out=self._hidden)
+        # A last row of ones lets the output bias ride along in the product.
+        self._final = np.empty((len(x) + 1, len(totals)), x.dtype)
+        self._final[-1] = 1
+        np.add(weights["contract"] @ self._hidden, self._attended, out=self._final[:-1])
+        self._odds, self._total_odds = _odds_and_totals(lambda: weights["output"] @ self._final)
 
     def probabilities(self, classes: np.ndarray) -> np.ndarray:
         """The probability of the given class at each place."""
@@ -114,36 +121,48 @@ class Forward:
     def gradients(self, classes: np.ndarray, scored: np.ndarray) -> tuple[Weights, np.ndarray]:
         """The gradients of the mean log loss, and the tokens whose rows ``embedding`` holds."""
         w, x = self._weights, self._x
-        shares = scored.ravel() * x.dtype.type(1 / np.count_nonzero(scored))
-        d_logits = self._odds * (shares / self._total_odds)
-        d_logits.reshape(-1)[_places_of(classes)] -= shares
-        d_final = w["output"].T @ d_logits
+        d_final, d_output = self._output_gradients(classes, scored)
         d_hidden = w["contract"].T @ d_final
         d_hidden *= self._hidden > 0
-        d_attended = w["expand"].T @ d_hidden + d_final
-        d_mixed = w["value"].T @ d_attended * self._attention_scale
+        d_attended = w["expand"].T @ d_hidden
+        d_attended += d_final
+        d_mixed = w["value"].T @ d_attended
+        d_mixed *= self._attention_scale
+        # These two leave out the factor ln 2, which is cheaper to apply to what follows from them.
         d_scores = self._compare(x, d_mixed)
-        d_scores -= (d_mixed * self._context).sum(axis=0)
+        d_scores -= np.einsum("ij,ij->j", d_mixed, self._context)
         d_scores *= self._attention
-        d_queries = self._mix(x, self._stacked(d_scores))
-        d_x = w["query"].T @ d_queries + d_attended
-        d_x += self._mix(d_mixed, self._stacked(self._attention).swapaxes(1, 2))
-        d_x += self._mix(self._queries, self._stacked(d_scores).swapaxes(1, 2))
+        d_queries = self._mix(x, d_scores)
+        at_keys = self._spread(self._queries * _LN_2, d_scores)
+        at_keys += self._spread(d_mixed, self._attention)
+        d_x = (w["query"].T * _LN_2) @ d_queries
+        d_x += d_attended
+        d_x += at_keys.T
         tokens, d_embedding = _sums_by_token(self._inputs, d_x, len(w["embedding"]))
         by_places = np.ones(len(classes), x.dtype) @ d_scores.reshape(self._length, *classes.shape)
-        by_distance = np.bincount(_distances(self._length).ravel(), by_places.ravel())
+        by_distance = np.bincount(_distances(self._length).ravel(), by_places.ravel() * _LN_2)
         gradients = {
             "embedding": d_embedding,
             "distance_bias": by_distance[: self._length].astype(x.dtype),
-            "query": d_queries @ x.T,
+            "query": d_queries @ x.T * _LN_2,
             "value": d_attended @ self._context.T,
             "expand": d_hidden @ self._attended.T,
             "contract": d_final @ self._hidden.T,
-            "output": d_logits @ self._final.T,
-            "output_bias": d_logits @ np.ones_like(shares),
+            "output": d_output,
         }
         return gradients, tokens
 
+    def _output_gradients(self, classes: np.ndarray, scored: np.ndarray) -> list[np.ndarray]:
+        """The odds are lowered at the true classes for a moment, which spares a copy of them."""
+        places, odds = _places_of(classes), self._odds
+        scale = scored.ravel() / self._total_odds * (_LN_2 / int(scored.sum()))
+        true_odds = odds.take(places)
+        odds.reshape(-1)[places] = true_odds - self._total_odds
+        d_final = self._weights["output"][:, :-1].T @ odds * scale
+        d_output = odds @ (self._final * scale).T
+        odds.reshape(-1)[places] = true_odds
+        return [d_final, d_output]
+
     def _stacked(self, rows: np.ndarray) -> np.ndarray:
         """A view with one matrix per window."""
         return rows.reshape(len(rows), -1, self._length).swapaxes(0, 1)
@@ -155,12 +174,17 @@ class Forward:
         np.matmul(transposed, self._stacked(queries), out=self._stacked(products))
         return products
 
-    def _mix(self, values: np.ndarray, by_window: np.ndarray) -> np.ndarray:
-        """Each window's values times its own square matrix."""
+    def _mix(self, values: np.ndarray, shares: np.ndarray) -> np.ndarray:
+        """For each query, the values of its window in these shares."""
         mixed = np.empty_like(values)
-        np.matmul(self._stacked(values), by_window, out=self._stacked(mixed))
+        np.matmul(self._stacked(values), self._stacked(shares), out=self._stacked(mixed))
         return mixed
 
+    def _spread(self, at_queries: np.ndarray, shares: np.ndarray) -> np.ndarray:
+        """The transpose of ``_mix``, with one row per token."""
+        by_window = self._stacked(shares) @ self._stacked(at_queries).swapaxes(1, 2).copy()
+        return by_window.reshape(-1, len(at_queries))
+
 
 class Adam:
     """Adam (Kingma and Ba, 2015) that touches only the embeddings of a batch's own tokens."""
@@ -168,20 +192,22 @@ class Adam:
     def __init__(self, weights: Weights):
         self.flat = flattened(weights)
         self.weights = shaped_like(self.flat, weights)
-        self._means, self._squares = np.zeros_like(self.flat), np.zeros_like(self.flat)
-        places = shaped_like(np.arange(len(self.flat)), weights)
-        self._token_places, self._other_places = places.pop("embedding"), flattened(places)
+        self._embedding = self.weights["embedding"]
+        self._others = self.flat[self._embedding.size :]
+        self._token_state = [self._embedding, *np.zeros((2, *self._embedding.shape), np.float32)]
+        self._other_state = [self._others, *np.zeros((2, len(self._others)), np.float32)]
         self._n_steps = 0
 
     def step(self, gradients: Weights, tokens: np.ndarray, rate: float) -> None:
         self._n_steps += 1
         # The mean is not corrected for its start at zero, which makes the first steps gentle.
         rate *= (1 - 0.99**self._n_steps) ** 0.5
-        places = np.append(self._token_places.take(tokens, axis=0), self._other_places)
-        gradient = flattened(gradients)
-        mean = self._means[places] = 0.9 * self._means[places] + 0.1 * gradient
-        square = self._squares[places] = 0.99 * self._squares[places] + 0.01 * gradient**2
-        self.flat[places] -= rate * mean / (np.sqrt(square) + 1e-8)
+        _descend(*self._other_state, flattened(gradients)[gradients["embedding"].size :], rate)
+        rows = [table.take(tokens, axis=0) for table in self._token_state]
+        _descend(*rows, gradients["embedding"], rate)
+        whole_row = f"V{self._embedding[0].nbytes}"
+        for table, updated in zip(self._token_state, rows):
+            table.view(whole_row).put(tokens, updated.view(whole_row))
 
 
 def flattened(weights: Weights) -> np.ndarray:
@@ -206,8 +232,37 @@ def _places_of(classes: np.ndarray) -> np.ndarray:
     return classes.ravel() * classes.size + np.arange(classes.size)
 
 
-def _exp(logits: np.ndarray) -> np.ndarray:
-    return np.exp(logits.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT, out=logits), out=logits)
+def _odds_and_totals(
+    logits: Callable[[], np.ndarray], factors: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """The powers of the logits, times the ``factors`` in each window, and each column's total.
+
+    Shifting a column by its maximum is seldom needed, so it is done only after a try without.
+    """
+
+    def powers(odds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        np.exp2(odds, out=odds)
+        if factors is not None:
+            by_window = odds.reshape(len(odds), -1, len(factors))
+            by_window *= factors[:, None]
+        return odds, np.ones(len(odds), odds.dtype) @ odds
+
+    with np.errstate(over="ignore", invalid="ignore"):
+        odds, totals = powers(logits())
+    if 1 / _SAFE_TOTAL < totals.min() and totals.max() < _SAFE_TOTAL:
+        return odds, totals
+    odds = logits()
+    if factors is not None:
+        odds[np.tile(factors == 0, odds.shape[1] // len(factors))] = -np.inf
+    return powers(odds - odds.max(axis=0))
+
+
+def _descend(
+    weights: np.ndarray, mean: np.ndarray, square: np.ndarray, gradient: np.ndarray, rate: float
+) -> None:
+    mean += 0.1 * (gradient - mean)
+    square += 0.01 * (gradient * gradient - square)
+    weights -= rate * mean / (np.sqrt(square) + 1e-8)
 
 
 def _sums_by_token(
@@ -218,4 +273,7 @@ def _sums_by_token(
     tokens = np.flatnonzero(present)
     numbers[tokens] = np.arange(len(tokens))
     rows = numbers[inputs]
-    return tokens, np.array([np.bincount(rows, feature) for feature in features], features.dtype).T
+    sums = np.zeros((len(tokens), len(features)), features.dtype)
+    for column, feature in zip(sums.T, features):
+        np.add.at(column, rows, feature)
+    return tokens, sums

@@ -35,7 +35,8 @@ from termweave.scaling import checkpoint, scratch_table
 # The one pass over the corpus has phases that take 1, 3, 12 and 48 of 64 parts of the texts, at
 # these learning rates. Early phases are short, so that tasks agree before they can drift apart.
 _RATES = (0.02, 0.015, 0.008, 0.004)
-_TOKENS_PER_BATCH = 2048
+_TOKENS_PER_STEP = 2048
+_TOKENS_PER_SCORING = 3072
 _LEAST_TOKENS_PER_TASK = 2**20
 # Added to every subword's count, so that unseen ones have a probability.
 _PSEUDO_COUNT = 0.05
@@ -86,7 +87,7 @@ class LanguageModel:
         self, tokens: Ragged, overlap: int, shuffle: np.random.Generator | None = None
     ) -> Iterator[Windows]:
         # An odd number, or all rows of an activation would compete for the same cache lines.
-        n_windows = _TOKENS_PER_BATCH // self.shape.window | 1
+        n_windows = (_TOKENS_PER_STEP if shuffle else _TOKENS_PER_SCORING) // self.shape.window | 1
         return windows(tokens, self.shape.window, overlap, n_windows, shuffle)
 
 

@@ -41,9 +41,12 @@ def test_gradients_against_differences():
         assert (gradients[name] * nudge).sum() == pytest.approx((up - down) / 2, rel=1e-4), name
 
 
-def test_the_probabilities_of_all_continuations_add_up_to_one():
+@pytest.mark.parametrize("scale", [1, 100])
+def test_the_probabilities_of_all_continuations_add_up_to_one(scale):
+    weights = random_weights(3, 5)
+    weights["embedding"] *= scale
     runs = np.array([(0, *rest) for rest in product(range(3), repeat=5)])
-    chances = Forward(random_weights(3, 5), runs[:, :-1]).probabilities(runs[:, 1:])
+    chances = Forward(weights, runs[:, :-1]).probabilities(runs[:, 1:])
     assert chances.prod(axis=1).sum() == pytest.approx(1)
 
 
