@@ -21,7 +21,7 @@ from termweave.sources.index_files import publish_index_text, read_index_lines
 from termweave.sources.runs import read_run
 from termweave.sources.store import Store
 from termweave.sources.stored_index import compact_index, save_index, update_index
-from termweave.sources.text_folder import read_corpus, write_files
+from termweave.sources.text_folder import files_packed_by_size, read_corpus, write_files
 
 _INDEX = "an index text or a stored index"
 _STORED_INDEX = "an index that was built with --tables"
@@ -93,7 +93,8 @@ def _parser() -> argparse.ArgumentParser:
 def _index(spark: SparkSession, arguments: Namespace) -> None:
     """Index a folder of text files."""
     if arguments.tables:
-        save_index(build_postings(read_corpus(spark, arguments.folder)), arguments.output)
+        with files_packed_by_size(spark):
+            save_index(build_postings(read_corpus(spark, arguments.folder)), arguments.output)
     else:
         print(jobs.index_folder(spark, arguments.folder, arguments.output))
 

@@ -121,13 +121,15 @@ class Index:
         listed = self.postings_for(wanted) if wanted.sql_test else wanted.apply(self.counts)
         return listed.drop("positions")
 
-    def entries_for(self, wanted: TermFilter, candidates: Callable[[], Sized]) -> DataFrame:
+    def entries_for(self, wanted: TermFilter, candidates: Callable[[], Sized] | None) -> DataFrame:
         """The same postings as ``entries``, one ``array<struct<term, positions>>`` per document.
 
-        Only the documents whose ``doc_id`` is in ``candidates()`` are needed. The postings of all
-        others are dropped before the shuffle, so a common word beside a rare one costs little.
+        Given ``candidates``, only the documents whose ``doc_id`` it returns are needed. The other
+        postings are dropped before the shuffle, so a common word beside a rare one costs little.
         """
-        needed = self.postings_for(wanted).join(candidates().join_side(), "doc_id", "left_semi")
+        needed = self.postings_for(wanted)
+        if candidates:
+            needed = needed.join(candidates().join_side(), "doc_id", "left_semi")
         return needed.groupBy("doc_id").agg(F.expr("collect_list(struct(term, positions)) entries"))
 
     def terms_for(self, wanted: TermFilter) -> Sized:
@@ -206,7 +208,7 @@ class TextIndex(Index):
             return build_postings(self.corpus, wanted.sql_test)
         return wanted.apply(self.postings)
 
-    def entries_for(self, wanted: TermFilter, candidates: Callable[[], Sized]) -> DataFrame:
+    def entries_for(self, wanted: TermFilter, candidates: Callable[[], Sized] | None) -> DataFrame:
         # Nothing is shuffled here, and finding the candidates would itself read every text.
         return invert_documents(self.corpus, wanted.sql_test)
 

@@ -59,7 +59,9 @@ class Matcher:
         )
         holders = cache(lambda: self._holders(queries))
         doc_ids = cache(lambda: holders().narrowed(holders().frame.select("doc_id")))
-        documents = self.index.entries_for(self.queries.term_filter, doc_ids)
+        # Where each document is a candidate many times over, there is next to none to leave out.
+        selective = self.weighed.totals["n_candidates"] < 4 * self.index.n_documents
+        documents = self.index.entries_for(self.queries.term_filter, doc_ids if selective else None)
         if with_lengths:
             measured = self.index.documents
             lengths = measured.narrowed(measured.frame.select("doc_id", "doc_length"))
