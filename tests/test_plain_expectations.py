@@ -206,7 +206,7 @@ def test_reformulations(rows_of):
 
 def test_spellings(rows_of):
     expected = [("barnn", 1, "barn", 1), ("rde", 1, "red", 4), ("tis", 1, "tis'", 1)]
-    assert rows_of(vocabulary.spelling_suggestions) == expected
+    assert rows_of(vocabulary.spelling_suggestions) == [("a", 1, None, None), *expected]
 
 
 def test_a_corrected_query_finds_what_it_promises_as_it_is_shown(rows_of):
