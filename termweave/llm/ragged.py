@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import numpy.typing as npt
@@ -21,6 +22,11 @@ class Ragged:
     def of_lengths(cls, values: np.ndarray, lengths: npt.ArrayLike) -> Ragged:
         return cls(values, np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)]))
 
+    @classmethod
+    def of_lists(cls, rows: Sequence[Sequence[int]], dtype: npt.DTypeLike) -> Ragged:
+        values = np.fromiter(chain.from_iterable(rows), dtype)
+        return cls.of_lengths(values, np.fromiter(map(len, rows), np.int64))
+
     @classmethod
     def of_binary(cls, column: pa.Array, dtype: npt.DTypeLike = np.uint8) -> Ragged:
         """A read-only view of a string or binary column; null counts as empty."""

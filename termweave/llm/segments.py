@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
 import numpy.typing as npt
@@ -14,8 +13,6 @@ import pyarrow.compute as pc
 from termweave.llm.ragged import Ragged
 
 _CACHE_BYTES = 32 * 2**20
-# Few enough that their lists are gone before the garbage collector looks at them.
-_SEGMENTS_PER_CALL = 512
 
 
 @dataclass(frozen=True)
@@ -49,6 +46,11 @@ def lower_case_words(texts: pa.Array) -> Segments:
     return Segments.cut(lowered, np.zeros(len(raw.values), bool), is_blank(raw.values))
 
 
+def as_strings(segments: pa.Array) -> list[str]:
+    """Binary segments as text; a byte that is not UTF-8 becomes U+FFFD."""
+    return [part.decode(errors="replace") for part in segments.to_numpy(zero_copy_only=False)]
+
+
 def is_between(data: np.ndarray, first: str, last: str) -> np.ndarray:
     return (data >= ord(first)) & (data <= ord(last))
 
@@ -64,12 +66,12 @@ def lower_where(data: np.ndarray, capitals: np.ndarray) -> np.ndarray:
 class SegmentCache:
     """Encodes texts segment by segment, and remembers a bounded number of segments.
 
-    ``encode`` gives the ids of each of some segments. Words repeat so much that only a few
-    hundredths of a corpus reach it.
+    ``encode`` gives the ids of each of at most ``per_call`` binary segments. Words repeat so much
+    that only a few hundredths of a corpus reach it.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], dtype: npt.DTypeLike):
-        self._encode, self._dtype = encode, dtype
+    def __init__(self, encode: Callable[[pa.Array], Ragged], dtype: npt.DTypeLike, per_call: int):
+        self._encode, self._dtype, self._per_call = encode, dtype, per_call
         self._forget()
 
     def ids(self, segments: Segments) -> Ragged:
@@ -88,11 +90,8 @@ class SegmentCache:
 
     def _learn(self, new: pa.Array) -> None:
         parts = [self._known_ids]
-        for start in range(0, len(new), _SEGMENTS_PER_CALL):
-            some = new.slice(start, _SEGMENTS_PER_CALL).to_numpy(zero_copy_only=False)
-            encoded = self._encode([segment.decode("utf-8", "replace") for segment in some])
-            ids = np.fromiter(chain.from_iterable(encoded), self._dtype)
-            parts.append(Ragged.of_lengths(ids, np.fromiter(map(len, encoded), int)).to_binary())
+        for start in range(0, len(new), self._per_call):
+            parts.append(self._encode(new.slice(start, self._per_call)).to_binary())
         self._known = pa.concat_arrays([self._known, new])
         self._known_ids = pa.concat_arrays(parts)
 

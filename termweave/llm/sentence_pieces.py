@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
 from termweave.llm.ragged import Ragged
-from termweave.llm.segments import SegmentCache, Segments
+from termweave.llm.segments import SegmentCache, Segments, as_strings
 from termweave.llm.tasks import Columns, map_column, per_worker
 
 _SPACE = "▁"
@@ -35,6 +35,8 @@ _PROBE = "Unbelievably, thirty-two  quizzical walruses transcontinentalised 1234
 
 _EACH_BAD_BYTE = "termweave.replace_each_byte"
 codecs.register_error(_EACH_BAD_BYTE, lambda error: ("�", error.start + 1))
+# Few enough that their lists are gone before the garbage collector looks at them.
+_SEGMENTS_PER_CALL = 512
 
 
 def encode_pieces(
@@ -141,7 +143,7 @@ class PieceCodec:
                 self._pieces.append(piece)
         self._automaton.make_automaton()
         self._verdicts: dict[int, bool] = {}
-        self._cache = SegmentCache(lambda texts: list(map(self._encode_segment, texts)), np.int32)
+        self._cache = SegmentCache(self._encode_segments, np.int32, _SEGMENTS_PER_CALL)
         may_cut = np.ones((256, 256), bool)
         may_cut[:, 0x80:0xC0] = False
         inside = {pair for name in map(str.encode, self._id_of) for pair in zip(name, name[1:])}
@@ -160,6 +162,9 @@ class PieceCodec:
         adds_space = self._trims_spaces or reader.normalize("a").startswith(_SPACE)
         self._opens_with_space = np.array([adds_space and name[0] == _SPACE for name in names])
 
+    def _encode_segments(self, segments: pa.Array) -> Ragged:
+        return Ragged.of_lists(list(map(self._encode_segment, as_strings(segments))), np.int32)
+
     def _encode_segment(self, text: str) -> list[int]:
         # ``last[i]`` is the last piece of ``text[:i + 1]``, or -1 after a character in no piece.
         # The extra slot, reached as ``last[-1]``, stands for the empty prefix.

@@ -17,13 +17,24 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import CharDelimiterSplit
 
 from termweave.llm.ragged import Ragged
-from termweave.llm.segments import SegmentCache, Segments, is_between, is_blank, lower_where
+from termweave.llm.segments import (
+    SegmentCache,
+    Segments,
+    as_strings,
+    is_between,
+    is_blank,
+    lower_where,
+)
 from termweave.llm.tasks import Columns, chunks, map_batches, map_column, per_worker
 
 ID_TYPE = np.dtype("<u4")
 
+# The code point after the Latin, Greek and Cyrillic letters.
+_LETTERS_END = 0x530
+_WORDS_PER_CALL = 2048
 # A made-up text with everything that cutting into words changes.
 _PROBE = " The Cat's hat, it's\tnew.\nA b.c,d  USA.,'s\r\n\x0b\x0cend. 12 x34 - - Über größe é. x\n"
 
@@ -42,36 +53,66 @@ class SubwordEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.dtype = narrowest_type(self._tokenizer.get_vocab_size())
-        self._letters = _prepared_letters(self._tokenizer)
-        self._is_plain = frozenset(map(chr, self._letters)).issuperset
-        self._cache = SegmentCache(self._word_ids, self.dtype)
+        self._plain = _PlainWords(self._tokenizer, self.dtype)
+        self._cache = SegmentCache(self._word_ids, self.dtype, _WORDS_PER_CALL)
         probe = _PROBE + " ".join(map(str, self._tokenizer.get_added_tokens_decoder().values()))
-        by_words = self._cache.ids(_words(pa.array([probe]))).values.tolist()
-        self.goes_by_words = [by_words] == self._library_ids([probe])
+        by_words = self._cache.ids(_words(pa.array([probe])))
+        self.goes_by_words = np.array_equal(by_words.values, self._library_ids([probe]).values)
 
     def encode(self, texts: pa.Array, end_id: int) -> Ragged:
         """The ids of each text, null counting as empty, followed by ``end_id``."""
         if self.goes_by_words:
             ids = self._cache.ids(_words(texts))
         else:
-            lists = self._library_ids(texts.fill_null("").to_pylist())
-            flat = np.array([token for tokens in lists for token in tokens], self.dtype)
-            ids = Ragged.of_lengths(flat, [len(tokens) for tokens in lists])
+            ids = self._library_ids(texts.fill_null("").to_pylist())
         return Ragged.of_lengths(np.insert(ids.values, ids.offsets[1:], end_id), ids.lengths + 1)
 
-    def _word_ids(self, words: list[str]) -> list[list[int]]:
-        """Words of common letters are prepared letter by letter, and go straight to the model."""
-        split, letters = self._tokenizer.model.tokenize, self._letters
-        plain = list(map(self._is_plain, words))
-        others = iter(self._library_ids([word for word, easy in zip(words, plain) if not easy]))
-        return [
-            [token.id for token in split(word.translate(letters))] if easy else next(others)
-            for word, easy in zip(words, plain)
-        ]
-
-    def _library_ids(self, texts: list[str]) -> list[list[int]]:
+    def _word_ids(self, words: pa.Array) -> Ragged:
+        is_plain, plain = self._plain.encode(words)
+        others = self._library_ids(as_strings(words.filter(~is_plain)))
+        places = np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1
+        both = pa.concat_arrays([plain.to_binary(), others.to_binary()])
+        return Ragged.of_binary(both.take(places), self.dtype)
+
+    def _library_ids(self, texts: list[str]) -> Ragged:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [encoding.ids for encoding in encodings]
+        return Ragged.of_lists([encoding.ids for encoding in encodings], self.dtype)
+
+
+class _PlainWords:
+    """Sends words of common letters straight to a tokenizer's model, many in one call.
+
+    The ids are told apart again by the subwords that close a word, so a letter counts as common
+    only if it is such a subword itself. A model that marks no word ends accepts no word.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, dtype: np.dtype):
+        mark = getattr(tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = tokenizer.get_vocab(with_added_tokens=False)
+        closing = {token: n for token, n in vocabulary.items() if mark and token.endswith(mark)}
+        self._closes = np.isin(np.arange(max(vocabulary.values()) + 1), list(closing.values()))
+        spellings = [""] * (_LETTERS_END + 1)
+        for point, prepared in _prepared_letters(tokenizer).items():
+            if f"{prepared[-1:]}{mark}" in closing:
+                spellings[point] = prepared
+        spellings[ord(" ")] = " "
+        self._spellings = pa.array(spellings, pa.large_binary())
+        self._is_rare = np.array(spellings) == ""
+        self._dtype, self._bare = dtype, Tokenizer(tokenizer.model)
+        self._bare.pre_tokenizer = CharDelimiterSplit(" ")
+
+    def encode(self, words: pa.Array) -> tuple[np.ndarray, Ragged]:
+        """Which of some binary words without spaces are plain, and the ids of those."""
+        raw = Ragged.of_binary(words)
+        text = np.insert(raw.values, raw.offsets[1:], ord(" ")).tobytes().decode(errors="replace")
+        points = np.frombuffer(text.encode("utf-32-le"), "<u4").clip(max=_LETTERS_END)
+        rare = Ragged(self._is_rare.take(points), _offsets_after(points == ord(" ")))
+        is_plain = ~rare.sums()
+        spelt = self._spellings.take(points[np.repeat(is_plain, rare.lengths)])
+        prepared = Ragged.of_binary(spelt).values.tobytes().decode()
+        (encoding,) = self._bare.encode_batch_fast([prepared], add_special_tokens=False)
+        ids = np.array(encoding.ids, self._dtype)
+        return is_plain, Ragged(ids, _offsets_after(self._closes.take(ids)))
 
 
 @dataclass(frozen=True)
@@ -128,7 +169,7 @@ def _prepared_letters(tokenizer: Tokenizer) -> dict[int, str]:
     if tokenizer.normalizer is None or tokenizer.pre_tokenizer is None:
         return {}
     letters = {}
-    for point in range(0x530):
+    for point in range(_LETTERS_END):
         if unicodedata.category(chr(point)) in ("Ll", "Lu"):
             normalised = tokenizer.normalizer.normalize_str(f"a{chr(point)}a")
             parts = [part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normalised)]
@@ -137,6 +178,10 @@ def _prepared_letters(tokenizer: Tokenizer) -> dict[int, str]:
     return letters
 
 
+def _offsets_after(is_last: np.ndarray) -> np.ndarray:
+    return np.append(0, np.flatnonzero(is_last) + 1)
+
+
 def _words(texts: pa.Array) -> Segments:
     """Words without their opening capital, apart from the punctuation or digits that follow."""
     raw = Ragged.of_binary(texts)

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models, normalizers, pre_tokenizers
 
 from termweave.llm import segments
 from termweave.llm.subwords import SubwordEncoder
@@ -36,6 +36,19 @@ def test_any_texts(encoder, tokenizer, some):
     assert_like_library(encoder, tokenizer, some)
 
 
+def test_every_common_letter_at_each_place_of_a_word(encoder, tokenizer):
+    words = [f"{c} {c}ab a{c}b ab{c} {c}{c}" for c in map(chr, range(1, 0x560))]
+    assert_like_library(encoder, tokenizer, words)
+
+
+def test_a_model_that_marks_no_word_ends():
+    vocabulary = {"?": 0, "end": 1, "a": 2, "##b": 3}
+    tokenizer = Tokenizer(models.WordPiece(vocabulary, unk_token="?"))
+    tokenizer.normalizer = normalizers.BertNormalizer()
+    tokenizer.pre_tokenizer = pre_tokenizers.BertPreTokenizer()
+    assert_like_library(SubwordEncoder(tokenizer.to_str()), tokenizer, ["Abb a, c", None, "ab"])
+
+
 def test_a_full_cache_starts_afresh(encoder, tokenizer, monkeypatch):
     monkeypatch.setattr(segments, "_CACHE_BYTES", 100)
     for _, text in ODD_DOCUMENTS:
