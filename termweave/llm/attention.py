@@ -57,15 +57,15 @@ def windows(
     order = shuffle.permutation(len(numbers.values)) if shuffle else slice(None)
     rows, starts = numbers.owners()[order], numbers.values[order] * stride
     places = tokens.offsets[rows] + starts
-    runs = sliding_window_view(np.pad(tokens.values, (1, length), "wrap"), length)
+    runs = sliding_window_view(np.pad(tokens.values, (1, length), "wrap"), length + 1)
     # By a window's number of context tokens and of real tokens, which of its places are scored.
     steps, counts = np.arange(length), np.arange(length + 1)[:, None]
     masks = np.concatenate([steps < counts, (steps < counts) & (steps >= overlap)])
     kinds = np.minimum(tokens.lengths[rows] - starts, length) + (starts > 0) * (length + 1)
     for first in range(0, len(rows), batch):
         some = slice(first, first + batch)
-        inputs, targets = runs[places[some]], runs[places[some] + 1]
-        yield Windows(rows[some], inputs, targets, masks.take(kinds[some], axis=0))
+        ids = runs[places[some]].astype(np.intp)
+        yield Windows(rows[some], ids[:, :-1], ids[:, 1:], masks.take(kinds[some], axis=0))
 
 
 def initial_weights(
@@ -92,14 +92,15 @@ class Forward:
 
     def __init__(self, weights: Weights, inputs: np.ndarray):
         self._weights, self._length = weights, inputs.shape[1]
-        self._inputs = inputs.ravel().astype(np.intp)
-        self._x = x = np.ascontiguousarray(weights["embedding"].take(self._inputs, axis=0).T)
-        self._queries = weights["query"] @ x
+        self._inputs = inputs.ravel()
+        self._embedded = weights["embedding"].take(self._inputs, axis=0)
+        self._x = x = np.ascontiguousarray(self._embedded.T)
+        queries = weights["query"] @ x
         bias = weights["distance_bias"]
         by_distance = np.concatenate([np.exp2(bias - bias[0]), np.zeros(1, x.dtype)])
         # One row per place in the window that a token may attend to; not yet divided by the total.
         self._attention, totals = _odds_and_totals(
-            lambda: self._compare(x, self._queries), by_distance.take(_distances(self._length))
+            lambda: self._compare(x, queries), by_distance.take(_distances(self._length))
         )
         self._attention_scale = 1 / totals
         self._context = self._mix(x, self._attention)
@@ -126,16 +127,18 @@ class Forward:
         d_hidden *= self._hidden > 0
         d_attended = w["expand"].T @ d_hidden
         d_attended += d_final
-        d_mixed = w["value"].T @ d_attended
-        d_mixed *= self._attention_scale
+        d_scaled = d_attended * self._attention_scale
+        d_mixed = w["value"].T @ d_scaled
         # These two leave out the factor ln 2, which is cheaper to apply to what follows from them.
         d_scores = self._compare(x, d_mixed)
         d_scores -= np.einsum("ij,ij->j", d_mixed, self._context)
         d_scores *= self._attention
         d_queries = self._mix(x, d_scores)
-        at_keys = self._spread(self._queries * _LN_2, d_scores)
-        at_keys += self._spread(d_mixed, self._attention)
-        d_x = (w["query"].T * _LN_2) @ d_queries
+        # Multiplying again gives the transposed queries and ``d_mixed`` sooner than copying does.
+        to_queries = w["query"].T * _LN_2
+        at_keys = self._spread(self._embedded @ to_queries, d_scores)
+        at_keys += self._spread(d_scaled.T @ w["value"], self._attention)
+        d_x = to_queries @ d_queries
         d_x += d_attended
         d_x += at_keys.T
         tokens, d_embedding = _sums_by_token(self._inputs, d_x, len(w["embedding"]))
@@ -181,9 +184,9 @@ class Forward:
         return mixed
 
     def _spread(self, at_queries: np.ndarray, shares: np.ndarray) -> np.ndarray:
-        """The transpose of ``_mix``, with one row per token."""
-        by_window = self._stacked(shares) @ self._stacked(at_queries).swapaxes(1, 2).copy()
-        return by_window.reshape(-1, len(at_queries))
+        """The transpose of ``_mix``, from and to one row per token."""
+        by_window = at_queries.reshape(-1, self._length, at_queries.shape[1])
+        return (self._stacked(shares) @ by_window).reshape(at_queries.shape)
 
 
 class Adam:
@@ -243,8 +246,7 @@ def _odds_and_totals(
     def powers(odds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         np.exp2(odds, out=odds)
         if factors is not None:
-            by_window = odds.reshape(len(odds), -1, len(factors))
-            by_window *= factors[:, None]
+            odds *= factors.repeat(odds.shape[1] // len(factors), axis=0).reshape(odds.shape)
         return odds, np.ones(len(odds), odds.dtype) @ odds
 
     with np.errstate(over="ignore", invalid="ignore"):
@@ -268,12 +270,11 @@ def _descend(
 def _sums_by_token(
     inputs: np.ndarray, features: np.ndarray, n_tokens: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    present, numbers = np.zeros(n_tokens, bool), np.empty(n_tokens, np.intp)
-    present[inputs] = True
-    tokens = np.flatnonzero(present)
-    numbers[tokens] = np.arange(len(tokens))
-    rows = numbers[inputs]
-    sums = np.zeros((len(tokens), len(features)), features.dtype)
-    for column, feature in zip(sums.T, features):
-        np.add.at(column, rows, feature)
-    return tokens, sums
+    """The distinct inputs and each one's sums, at a cost that the vocabulary does not raise."""
+    places, numbers, width = np.arange(len(inputs)), np.empty(n_tokens, np.intp), len(features)
+    numbers[inputs] = places
+    tokens = np.sort(inputs.compress(numbers[inputs] == places))
+    numbers[tokens] = places[: len(tokens)] * width
+    cells = numbers[inputs] + np.arange(width)[:, None]
+    sums = np.bincount(cells.ravel(), features.ravel())
+    return tokens, sums.astype(features.dtype).reshape(-1, width)
