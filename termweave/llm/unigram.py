@@ -49,7 +49,7 @@ def unigram_scores(
     through. Other columns are ignored, and an empty table gives an empty one.
     """
     least = _least_frequent_count(counts.frame, frequent_bytes)
-    is_frequent = F.expr(f"n >= {least} OR length(word) = 0")
+    is_frequent = f"(n >= {least} OR length(word) = 0)"
     table = counts.frame.where(is_frequent).toArrow().combine_chunks()
     frequent = shared(docs.sparkSession, table)
     rows = checkpoint(
@@ -63,7 +63,7 @@ def unigram_scores(
     )
     of_rare_words = (
         rows.selectExpr("row_number", "explode(rare) AS word")
-        .join(counts.frame.where(~is_frequent).hint("merge"), "word")
+        .join(counts.where(f"NOT {is_frequent}").join_side(), "word")
         .groupBy("row_number")
         .agg(F.expr("count(1) n_rare"), F.expr(f"sum(log10(1 + n / {pseudo_count}D)) rare_gain"))
     )
