@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 
 from termweave.errors import ConfigurationError
 from termweave.llm.embedding_dedup import embedding_groups
+from termweave.llm.fill_in_middle import fill_in_middle, restored_text
+from termweave.llm.html_extraction import extract_main_text
 from termweave.llm.language_model import train_and_score
 from termweave.llm.packing import pack_documents
 from termweave.llm.passage_dedup import repeated_passages
+from termweave.llm.periodic_runs import periodic_runs
 from termweave.llm.row_keys import ROW_KEY, keyed_rows
 from termweave.llm.sentence_pieces import encode_pieces
 from termweave.llm.simhash import simhash_groups
@@ -153,6 +156,54 @@ def sentencepiece_digests(
     )
 
 
+def periodic_run_report(docs: DataFrame) -> DataFrame:
+    """Each document's number of loops, the one with most turns, and digests of loops and rest.
+
+    Of loops with equally many turns, the first by start and then period is shown.
+    """
+    more_turns = "run.length * best.period > best.length * run.period"
+    best = f"aggregate(runs, get(runs, 0), (best, run) -> if({more_turns}, run, best))"
+    line = "concat_ws(',', run.start, run.length, run.period) || char(10)"
+    return (
+        periodic_runs(docs, min_words=6, min_turns=4)
+        .withColumn("best", F.expr(best))
+        .selectExpr(
+            "doc_id",
+            "bigint(size(runs)) AS n_runs",
+            "best.*",
+            "1000 * best.length DIV best.period AS exponent_milli",
+            f"sha2(array_join(transform(runs, run -> {line}), ''), 256) AS runs_sha256",
+            "sha2(collapsed, 256) AS collapsed_sha256",
+        )
+    )
+
+
+def fill_in_middle_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is cut for infilling, with digests of the output and the text restored."""
+    return fill_in_middle(read_documents(spark, data_dir)).select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored_text(), 256).alias("restored_sha256"),
+    )
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's main text, and how many of its blocks went as repeats or for their markup."""
+    return extract_main_text(read_table(spark, data_dir, "pages")).selectExpr(
+        "page_id",
+        "url",
+        "text",
+        "bigint(length(text)) AS n_chars",
+        "n_blocks",
+        "n_repeated",
+        "n_declared",
+    )
+
+
 def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
     """The path of a tokenizer's file."""
     folder = tokenizer_dir or os.environ.get("TOKENIZER_DIR")

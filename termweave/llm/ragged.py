@@ -85,6 +85,18 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return first
 
 
+def true_runs(marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The start and the exclusive end of each run of true values."""
+    edges = np.flatnonzero(np.diff(marks, prepend=False, append=False))
+    return edges[::2], edges[1::2]
+
+
+def covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+    """Marks which of ``size`` places lie in one of some ranges, which may overlap."""
+    opened, closed = (np.bincount(edges, minlength=size)[:size] for edges in (starts, ends))
+    return np.cumsum(opened - closed) > 0
+
+
 def words_at_every_byte(data: np.ndarray, dtype: npt.DTypeLike) -> np.ndarray:
     """The integer that starts at each byte of ``data``, with zero bytes beyond the end."""
     padded = np.concatenate([data, np.zeros(np.dtype(dtype).itemsize, np.uint8)])

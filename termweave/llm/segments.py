@@ -39,11 +39,15 @@ class Segments:
         return cls(encoded.dictionary, codes)
 
 
+def split_words(texts: Ragged) -> Segments:
+    """The runs between ASCII white space."""
+    return Segments.cut(texts, np.zeros(len(texts.values), bool), is_blank(texts.values))
+
+
 def lower_case_words(texts: pa.Array) -> Segments:
     """The runs between ASCII white space, with A-Z in lower case."""
     raw = Ragged.of_binary(texts)
-    lowered = raw.with_values(lower_where(raw.values, is_between(raw.values, "A", "Z")))
-    return Segments.cut(lowered, np.zeros(len(raw.values), bool), is_blank(raw.values))
+    return split_words(raw.with_values(lower_where(raw.values, is_between(raw.values, "A", "Z"))))
 
 
 def as_strings(segments: pa.Array) -> list[str]:

@@ -2,27 +2,20 @@
 
 from __future__ import annotations
 
-import io
-import weakref
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from copy import copy
 from functools import cached_property, partial
-from pathlib import Path
 from typing import Any, Generic, TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-import termweave
-from termweave.scaling import scratch_folder
-from termweave.sources.filesystem import SharedPath
+from termweave.scaling.shipping import ship_package
 
 T = TypeVar("T")
 Columns = Sequence[Any]
@@ -30,8 +23,6 @@ Columns = Sequence[Any]
 # Working arrays are some tens of times as large as the text they are made from.
 CHUNK_BYTES = 2 * 2**20
 
-_shipped_to: weakref.WeakSet[SparkContext] = weakref.WeakSet()
-
 
 def map_batches(
     rows: DataFrame,
@@ -39,18 +30,31 @@ def map_batches(
     schema: str | StructType,
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields plain lists, numpy or Arrow arrays as columns."""
-    spark = rows.sparkSession
-    _ship_package(spark)
-    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    large = spark.conf.get("spark.sql.execution.arrow.useLargeVarTypes") == "true"
-    fields = to_arrow_schema(schema, prefers_large_types=large)
+    ship_package(rows.sparkSession)
+    fields = _arrow_schema(rows.sparkSession, schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in compute(batches):
-            arrays = [_as_array(column, field.type) for column, field in zip(columns, fields)]
-            yield pa.RecordBatch.from_arrays(arrays, schema=fields)
+        return (_as_batch(columns, fields) for columns in compute(batches))
+
+    # PySpark looks the input columns up by name, and would read a dot as a field of a struct.
+    plain_names = (name.replace(".", "_").replace("`", "_") for name in rows.columns)
+    return rows.toDF(*plain_names).mapInArrow(run, schema)
+
+
+def map_groups(
+    key: str, sides: Sequence[DataFrame], compute: Callable[..., Columns], schema: str | StructType
+) -> DataFrame:
+    """``applyInArrow`` on the groups of one or two tables. A group must be of bounded size."""
+    ship_package(sides[0].sparkSession)
+    fields = _arrow_schema(sides[0].sparkSession, schema)
+
+    def run(*groups: pa.Table) -> pa.Table:
+        return pa.Table.from_batches([_as_batch(compute(*groups), fields)])
 
-    return rows.mapInArrow(run, schema)
+    first, *others = (side.groupBy(key) for side in sides)
+    if not others:
+        return first.applyInArrow(lambda group: run(group), schema)
+    return first.cogroup(*others).applyInArrow(lambda left, right: run(left, right), schema)
 
 
 def map_column(
@@ -103,7 +107,7 @@ def per_worker(spark: SparkSession, build: Callable[[], T]) -> Callable[[], T]:
     ``build`` is broadcast, so it must be picklable and of bounded size. A worker lets go of the
     result when it turns to other work.
     """
-    _ship_package(spark)
+    ship_package(spark)
     shared = spark.sparkContext.broadcast(_Lazy(build))
     return lambda: shared.value.result
 
@@ -132,20 +136,18 @@ class _Lazy(Generic[T]):
         return self._build()
 
 
-def _as_array(column: Any, data_type: pa.DataType) -> pa.Array:
-    return column.cast(data_type) if isinstance(column, pa.Array) else pa.array(column, data_type)
+def _arrow_schema(spark: SparkSession, schema: str | StructType) -> pa.Schema:
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    large = spark.conf.get("spark.sql.execution.arrow.useLargeVarTypes") == "true"
+    return to_arrow_schema(schema, prefers_large_types=large)
 
 
-def _ship_package(spark: SparkSession) -> None:
-    """Make this package importable on the executors, unless it came as an archive already."""
-    context, root = spark.sparkContext, Path(termweave.__file__).parent
-    if context in _shipped_to or not root.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
-        for module in root.rglob("*.py"):
-            archive.writestr(module.relative_to(root.parent).as_posix(), module.read_bytes())
-    target = SharedPath(spark, scratch_folder(spark, root.name) + ".zip")
-    target.write_bytes(content.getvalue())
-    context.addPyFile(str(target))
-    _shipped_to.add(context)
+def _as_batch(columns: Columns, fields: pa.Schema) -> pa.RecordBatch:
+    arrays = [_as_array(column, field.type) for column, field in zip(columns, fields)]
+    return pa.RecordBatch.from_arrays(arrays, schema=fields)
+
+
+def _as_array(column: Any, data_type: pa.DataType) -> pa.Array:
+    if isinstance(column, pa.ChunkedArray):
+        column = column.combine_chunks()
+    return column.cast(data_type) if isinstance(column, pa.Array) else pa.array(column, data_type)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 from collections import Counter
 from collections.abc import Iterable, Sequence
@@ -49,6 +50,10 @@ def counted(rows: DataFrame, *columns: str) -> Counter:
     return Counter(tuple(row) for row in rows.select(*(columns or ["*"])).collect())
 
 
+def sha256(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
 def smallest_reachable(ids: Sequence[int | None], links: Iterable[tuple[int, int]]) -> list:
     """For each row, the smallest id among the rows that links between row numbers lead to."""
     groups = [{row} for row in range(len(ids))]

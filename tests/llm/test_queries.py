@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-import hashlib
+import html
+import re
 import zlib
 from itertools import accumulate
 
@@ -13,6 +14,7 @@ from sentencepiece import SentencePieceProcessor
 
 from termweave.llm import queries, queries_sql
 from termweave.llm.subwords import ID_TYPE
+from tests.llm.support import sha256
 from tests.support import assert_same_table, run_sql, tuples
 
 
@@ -22,18 +24,15 @@ def texts(sample_dir) -> dict[int, str]:
     return dict(zip(table["doc_id"].to_pylist(), table["text"].to_pylist()))
 
 
-def sha256(text: str) -> str:
-    return hashlib.sha256(text.encode()).hexdigest()
-
-
 @pytest.mark.parametrize(
     ("query", "sql"),
     [
         (queries.url_verdicts, queries_sql.URL_VERDICTS),
         (queries.best_inner_products, queries_sql.BEST_INNER_PRODUCTS),
         (queries.embedding_components, queries_sql.EMBEDDING_COMPONENTS),
+        (queries.fill_in_middle_digests, queries_sql.FILL_IN_MIDDLE_DIGESTS),
     ],
-    ids=["urls", "inner_products", "embeddings"],
+    ids=["urls", "inner_products", "embeddings", "fill_in_middle"],
 )
 def test_against_sql(spark, sample_dir, query, sql):
     assert_same_table(query(spark, sample_dir), run_sql(sql, sample_dir))
@@ -71,3 +70,14 @@ def test_sentencepiece_digests(spark, sample_dir, texts, piece_model_path):
         (doc_id, len(ids), sha256(",".join(map(str, ids))), sha256(library.decode(ids)))
         for doc_id, ids in zip(texts, library.encode(list(texts.values())))
     ]
+
+
+def test_main_texts_are_the_articles_of_the_sample_pages(spark, sample_dir):
+    expected = []
+    for page in pq.read_table(f"{sample_dir}/pages.parquet").to_pylist():
+        article = re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1]
+        blocks = [" ".join(html.unescape(part).split()) for part in re.split("<[^>]*>", article)]
+        text = "\n\n".join(filter(None, blocks))
+        expected.append((page["page_id"], page["url"], text, len(text)))
+    found = queries.main_texts(spark, sample_dir)
+    assert tuples(found, "page_id", "url", "text", "n_chars") == sorted(expected)
