@@ -15,6 +15,7 @@ from termweave.functions.arrays import term_counts, term_positions
 from termweave.functions.index_format import breaks_index_line
 from termweave.functions.names import has_document_ending, is_document, is_hidden
 from termweave.functions.text import terms, tokens
+from termweave.operators.term_filter import TermFilter
 from termweave.scaling import checkpoint, sized, top_rows
 
 
@@ -57,19 +58,29 @@ def count_terms(corpus: DataFrame) -> DataFrame:
     return _expand(corpus, F.inline(term_counts("words")))
 
 
-def build_postings(corpus: DataFrame, term_test: str | None = None) -> DataFrame:
+def build_postings(corpus: DataFrame, wanted: TermFilter | None = None) -> DataFrame:
     """One row per document and ``term``, with its ascending ``positions`` and their count ``tf``.
 
-    ``term_test`` keeps only some terms; see ``term_positions``.
+    Given ``wanted``, most other terms are left out before a document's words are sorted.
     """
-    postings = _expand(corpus, F.inline(term_positions("words", term_test)))
+    documents, term_test = split_into_words(corpus), None
+    if wanted:
+        documents, term_test = wanted.within_words(documents)
+    postings = documents.select("*", F.inline(term_positions("words", term_test))).drop("words")
     return postings.withColumn("tf", F.expr("bigint(size(positions))"))
 
 
-def invert_documents(corpus: DataFrame, term_test: str | None = None) -> DataFrame:
-    """The rows of ``build_postings`` as ``entries``, one array of them per ``doc_id``."""
-    entries = term_positions("words", term_test).alias("entries")
-    return split_into_words(corpus).select("doc_id", entries)
+def invert_documents(
+    corpus: DataFrame, wanted: TermFilter, anchors: TermFilter | None
+) -> DataFrame:
+    """The rows of ``build_postings`` as ``entries``, one array of them per ``doc_id``.
+
+    Given ``anchors``, some of the wanted terms, most documents without any of these give no row.
+    """
+    documents, term_test = wanted.within_words(split_into_words(corpus.select("doc_id", "text")))
+    if anchors:
+        documents = anchors.holders(documents)
+    return documents.select("doc_id", term_positions("words", term_test).alias("entries"))
 
 
 def document_frequencies(corpus: DataFrame, *by: str) -> DataFrame:

@@ -2,54 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termweave.functions import weights as W
-from termweave.functions.text import has_token, sql_string, tokens
+from termweave.functions.text import has_token, tokens
 from termweave.operators.corpus import (
     build_postings,
     count_terms,
     document_frequencies,
     invert_documents,
 )
+from termweave.operators.term_filter import TermFilter
 from termweave.scaling import Sized, join_by_frequency, side_by_side, sized
 
-# Up to this many terms become a literal list in the plan, which a Parquet scan can skip pages by.
-MAX_LISTED_TERMS = 1000
 _MEAN_TOKENS = "coalesce(avg(n_tokens), 1)"
 
 
-class TermFilter:
-    """Drops most rows of unwanted terms without a shuffle.
-
-    It is a literal list for few terms and a broadcast for more. Beyond that it drops nothing, so
-    it saves work ahead of a join on ``term`` but never replaces that join.
-    """
-
-    def __init__(self, wanted: DataFrame):
-        """``wanted`` has the terms in its column ``term``, and should be cheap to read."""
-        self._wanted = wanted.select("term").where("term IS NOT NULL").distinct()
-        few = self._wanted.take(MAX_LISTED_TERMS + 1)
-        literals = ", ".join(sql_string(row.term) for row in few)
-        self.sql_test = f"IN ({literals or 'NULL'})" if len(few) <= MAX_LISTED_TERMS else None
-
-    def apply(self, rows: DataFrame) -> DataFrame:
-        """At least the rows whose ``term`` is wanted."""
-        if self.sql_test:
-            return rows.where(f"term {self.sql_test}")
-        if self._table.is_small:
-            return rows.join(F.broadcast(self._table.frame), "term", "left_semi")
-        return rows
-
-    @cached_property
-    def _table(self) -> Sized:
-        return sized(self._wanted)
-
-
 class Index:
     """An index over a table of postings.
 
@@ -76,9 +47,7 @@ class Index:
     def terms(self) -> Sized:
         """``term``, its number of documents ``df`` and its ``idf``."""
         frequencies, n_documents = side_by_side(
-            self.spark,
-            lambda: sized(self.postings.groupBy("term").agg(F.expr("count(1) AS df"))),
-            lambda: self.doc_ids.n_rows,
+            self.spark, lambda: sized(self._count_holders()), lambda: self.doc_ids.n_rows
         )
         return _with_idf(frequencies, n_documents)
 
@@ -118,18 +87,15 @@ class Index:
 
     def counts_for(self, wanted: TermFilter) -> DataFrame:
         """The same without their positions."""
-        listed = self.postings_for(wanted) if wanted.sql_test else wanted.apply(self.counts)
-        return listed.drop("positions")
+        return self.postings_for(wanted).drop("positions")
 
-    def entries_for(self, wanted: TermFilter, candidates: Callable[[], Sized] | None) -> DataFrame:
+    def entries_for(self, wanted: TermFilter, anchors: TermFilter | None) -> DataFrame:
         """The same postings as ``entries``, one ``array<struct<term, positions>>`` per document.
 
-        Given ``candidates``, only the documents whose ``doc_id`` it returns are needed. The other
-        postings are dropped before the shuffle, so a common word beside a rare one costs little.
+        Given ``anchors``, some of the wanted terms, only the documents with one of these are
+        needed. The others are left out early, so a common word beside a rare one costs little.
         """
-        needed = self.postings_for(wanted)
-        if candidates:
-            needed = needed.join(candidates().join_side(), "doc_id", "left_semi")
+        needed = self._postings_near(wanted, anchors) if anchors else wanted.apply(self.postings)
         return needed.groupBy("doc_id").agg(F.expr("collect_list(struct(term, positions)) entries"))
 
     def terms_for(self, wanted: TermFilter) -> Sized:
@@ -143,6 +109,13 @@ class Index:
             return self.documents
         return sized(_only_documents(self.documents.frame, rows))
 
+    def _postings_near(self, wanted: TermFilter, anchors: TermFilter) -> DataFrame:
+        candidates = sized(self.counts_for(anchors).select("doc_id").distinct())
+        return self.postings_for(wanted).join(candidates.join_side(), "doc_id", "left_semi")
+
+    def _count_holders(self) -> DataFrame:
+        return self.postings.groupBy("term").agg(F.expr("count(1) AS df"))
+
     def _count_tokens(self) -> DataFrame:
         return self.postings.groupBy("doc_id").agg(F.expr("sum(tf) AS n_tokens"))
 
@@ -204,13 +177,10 @@ class TextIndex(Index):
         return measured.withColumn("weight", W.ratio("tf_idf", "doc_length"))
 
     def postings_for(self, wanted: TermFilter) -> DataFrame:
-        if wanted.sql_test:
-            return build_postings(self.corpus, wanted.sql_test)
-        return wanted.apply(self.postings)
+        return build_postings(self.corpus, wanted)
 
-    def entries_for(self, wanted: TermFilter, candidates: Callable[[], Sized] | None) -> DataFrame:
-        # Nothing is shuffled here, and finding the candidates would itself read every text.
-        return invert_documents(self.corpus, wanted.sql_test)
+    def entries_for(self, wanted: TermFilter, anchors: TermFilter | None) -> DataFrame:
+        return invert_documents(self.corpus, wanted, anchors)
 
     def documents_for(self, rows: Sized) -> Sized:
         if not rows.is_small:

@@ -3,7 +3,9 @@
 All queries are matched in one pass over the documents. Each document is one row that lists its
 terms with their positions. It meets only the queries whose rarest term it holds, and each meeting
 is decided within that row. The work lies where the documents lie, so neither a common term nor a
-broad query lands in one task, and nothing is shuffled as long as the queries can be broadcast.
+broad query lands in one task, and nothing is shuffled as long as the queries and the documents'
+lengths can be broadcast. Beyond that, only the wanted entries of candidate documents move, and on a
+stored index not even those.
 """
 
 from __future__ import annotations
@@ -19,9 +21,10 @@ from termweave.functions.positions import (
     phrase_starts,
     shortest_stretch,
 )
-from termweave.operators.index import Index, TermFilter
+from termweave.operators.index import Index
 from termweave.operators.queries import Queries, clause_rows, weigh_queries
-from termweave.scaling import Sized, salted_join, sized
+from termweave.operators.term_filter import TermFilter
+from termweave.scaling import Sized, checkpoint, salted_join, sized
 
 # Queries with up to this many distinct terms look each of them up; see ``_wanted_entries``.
 _SHORT_QUERY = 8
@@ -57,13 +60,14 @@ class Matcher:
         queries = self.weighed.frame.where(f"n_candidates > 0 AND ({condition})").selectExpr(
             "*", "get(vector, 0).term AS rarest", "array_distinct(flatten(clauses.terms)) AS wanted"
         )
-        holders = cache(lambda: self._holders(queries))
-        doc_ids = cache(lambda: holders().narrowed(holders().frame.select("doc_id")))
-        # Where each document is a candidate many times over, there is next to none to leave out.
-        selective = self.weighed.totals["n_candidates"] < 4 * self.index.n_documents
-        documents = self.index.entries_for(self.queries.term_filter, doc_ids if selective else None)
-        if with_lengths:
-            measured = self.index.documents
+        anchors = cache(lambda: TermFilter(queries.selectExpr("rarest AS term")))
+        measured = self.index.documents if with_lengths else None
+        in_place = self.weighed.is_small and (not measured or measured.joins_in_place)
+        # Where each document is a candidate many times over and none moves, all may as well stay.
+        broad = self.weighed.totals["n_candidates"] >= 4 * self.index.n_documents
+        wanted = self.queries.term_filter
+        documents = self.index.entries_for(wanted, None if broad and in_place else anchors())
+        if measured:
             lengths = measured.narrowed(measured.frame.select("doc_id", "doc_length"))
             documents = documents.join(lengths.join_side(), "doc_id")
         documents = documents.selectExpr(
@@ -72,7 +76,7 @@ class Matcher:
         if self.weighed.is_small:
             held = documents.selectExpr("*", "explode(entries.term) AS rarest")
             return held.join(F.broadcast(queries), "rarest")
-        meetings = salted_join(holders().frame, queries, ["rarest"])
+        meetings = salted_join(self._holders(anchors()), queries, ["rarest"])
         return meetings.join(documents.hint("merge"), "doc_id")
 
     def with_all_terms(self, candidates: DataFrame | None = None) -> DataFrame:
@@ -95,12 +99,11 @@ class Matcher:
         """``n_matches`` for each ``query_key`` that has a match."""
         return self.matches(candidates).groupBy("query_key").agg(F.expr("count(1) AS n_matches"))
 
-    def _holders(self, queries: DataFrame) -> Sized:
+    def _holders(self, anchors: TermFilter) -> DataFrame:
         """Each ``rarest`` term of the queries with the ``doc_id`` of every document holding it."""
-        rarest = TermFilter(queries.selectExpr("rarest AS term"))
         # Both columns are named anew, or Spark cannot tell them from the index's own in a join.
-        held = self.index.counts_for(rarest).selectExpr("term AS rarest", "doc_id AS doc_id")
-        return sized(held)
+        held = self.index.counts_for(anchors).selectExpr("term AS rarest", "doc_id AS doc_id")
+        return checkpoint(held)
 
 
 def match_all_terms(index: Index, requests: DataFrame) -> DataFrame:

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from termweave.functions import weights as W
 from termweave.functions.arrays import term_counts
 from termweave.functions.clauses import is_exit, literal_phrase, positive_terms, query_clauses
-from termweave.operators.index import Index, TermFilter
+from termweave.operators.index import Index
+from termweave.operators.term_filter import TermFilter
 from termweave.scaling import Sized, lookup, side_by_side, sized
 
 # With no more requests than this, copying results to equal requests cannot overload a task.

@@ -1,5 +1,6 @@
 """Joins, numbering and checkpoints that stay balanced when one key holds much of the data."""
 
+from termweave.scaling.bloom import BloomFilter
 from termweave.scaling.concurrency import side_by_side
 from termweave.scaling.joins import join_by_frequency, lookup, salted_join
 from termweave.scaling.large_rows import row_limit_errors, within_row_limit
@@ -8,6 +9,7 @@ from termweave.scaling.scratch import checkpoint, scratch_folder, scratch_table
 from termweave.scaling.sizing import Sized, sized
 
 __all__ = [
+    "BloomFilter",
     "Sized",
     "checkpoint",
     "join_by_frequency",

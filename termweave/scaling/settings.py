@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 BROADCAST_BYTES = "spark.termweave.broadcastBytes"
 ROWS_PER_TASK = "spark.termweave.rowsPerTask"
 MAX_ROW_BYTES = "spark.termweave.maxRowBytes"
+FILTER_BYTES = "spark.termweave.filterBytes"
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
@@ -21,6 +22,16 @@ def broadcast_bytes(spark: SparkSession) -> int:
     return int(named) if named else min(128 * 2**20, _heap_bytes(spark.sparkContext) // 16)
 
 
+def filter_bytes(spark: SparkSession) -> int:
+    """The largest size of a Bloom filter, of which every task holds a copy."""
+    return int(spark.conf.get(FILTER_BYTES, str(16 * 2**20)))
+
+
+def split_bytes(spark: SparkSession) -> int:
+    """How much of some files one task should read: ``spark.sql.files.maxPartitionBytes``."""
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
 def max_row_bytes(spark: SparkSession) -> int:
     """The size beyond which a job refuses to build a row; by default close to Spark's limit."""
     return int(spark.conf.get(MAX_ROW_BYTES, str(2000 * 2**20)))

@@ -35,6 +35,11 @@ class Sized:
         """Whether the table may be broadcast."""
         return self.n_bytes <= broadcast_bytes(self.frame.sparkSession)
 
+    @property
+    def joins_in_place(self) -> bool:
+        """Whether ``join_side`` spares the other side a shuffle."""
+        return self.n_bytes <= broadcast_bytes(self.frame.sparkSession) * _EVEN_KEYS_SHARE
+
     def narrowed(self, frame: DataFrame) -> Sized:
         """A selection of this table's rows or columns, for which its size is an upper bound."""
         return replace(self, frame=frame)
@@ -49,7 +54,7 @@ class Sized:
         Meant for evenly spread keys; ``lookup`` is for keys that may be hot.
         """
         spark = self.frame.sparkSession
-        if self.n_bytes <= broadcast_bytes(spark) * _EVEN_KEYS_SHARE:
+        if self.joins_in_place:
             return F.broadcast(self.frame)
         bytes_per_task = self.n_bytes / int(spark.conf.get("spark.sql.shuffle.partitions"))
         fits_a_task = bytes_per_task <= broadcast_bytes(spark) * _EVEN_KEYS_SHARE

@@ -49,6 +49,47 @@ def physical_plan(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def executed_nodes(rows: DataFrame) -> list:
+    """Runs ``rows``, and gives the JVM's nodes of the plan that ran."""
+    rows.collect()
+    nodes, pending = [], [rows._jdf.queryExecution().executedPlan()]
+    while pending:
+        nodes.append(node := pending.pop())
+        if node.nodeName() == "AdaptiveSparkPlan":
+            pending.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            pending.append(node.plan())
+        else:
+            pending += map(node.children().apply, range(node.children().size()))
+    return nodes
+
+
+def rows_shuffled(rows: DataFrame, field: str) -> int:
+    """How many rows that hold a column or field of this name are shuffled when ``rows`` runs."""
+    return sum(
+        node.metrics().apply("shuffleRecordsWritten").value()
+        for node in executed_nodes(rows)
+        if node.nodeName() == "Exchange" and f"{field}:" in node.schema().catalogString()
+    )
+
+
+def files_read(rows: DataFrame) -> int:
+    scans = (node for node in executed_nodes(rows) if node.nodeName().startswith("Scan parquet"))
+    return sum(scan.metrics().apply("numFiles").value() for scan in scans)
+
+
+def record_results(monkeypatch, owner: object, name: str) -> list:
+    """A list that collects what a function or method returns from now on."""
+    method, results = getattr(owner, name), []
+
+    def recording(*arguments: object) -> object:
+        results.append(result := method(*arguments))
+        return result
+
+    monkeypatch.setattr(owner, name, recording)
+    return results
+
+
 def stored_rows(store: Store, table: str) -> list[dict]:
     """The rows of a table of one segment, in the order of its files."""
     (segment,) = store.tables[table].segments

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termweave.errors import ConfigurationError
-from termweave.scaling import join_by_frequency, lookup, number_rows, sized, top_rows
+from termweave.scaling import join_by_frequency, lookup, number_rows, running_sums, sized, top_rows
 from termweave.scaling.scratch import CHECKPOINT_DIR, scratch_folder
 from termweave.scaling.settings import BROADCAST_BYTES
-from tests.support import assert_same_table, physical_plan, settings
+from tests.support import assert_same_table, physical_plan, settings, tuples
 
 
 @pytest.fixture
@@ -91,3 +91,13 @@ def test_scratch_folders_lie_in_the_shared_folder():
     assert folder.startswith("hdfs:///ck/x-")
     with pytest.raises(ConfigurationError):
         scratch_folder(on_cluster({}), "x")
+
+
+@pytest.mark.parametrize("group", [[], ["g"]])
+def test_running_sums_equal_a_window_with_ties_nulls_and_a_hot_group(spark, as_if_large, group):
+    rows = spark.range(600).selectExpr(
+        "id", "least(id % 9, 3) AS g", "id * 7 % 101 AS at", "nullif(id % 5, 3) - 1 AS value"
+    )
+    window = f"OVER ({'PARTITION BY g' if group else ''} ORDER BY at)"
+    expected = rows.selectExpr("id", f"sum(coalesce(value, 0)) {window} AS value")
+    assert tuples(running_sums(rows, group, ["at"], ["value"]), "id", "value") == tuples(expected)

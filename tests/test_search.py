@@ -16,7 +16,7 @@ from termweave import (
 )
 from termweave.operators.presentation import explain_scores
 from termweave.scaling.settings import BROADCAST_BYTES
-from tests.support import corpus_of, queries_of, settings, tuples
+from tests.support import corpus_of, queries_of, record_results, settings, tuples
 
 PLAYS = {
     "1.txt": "antony brutus caeser cleopatra mercy worser",
@@ -96,18 +96,6 @@ def rankings(index: Index, queries: list[str]) -> dict[str, list[tuple[int, floa
     return found
 
 
-def record_results(monkeypatch, owner: type, name: str) -> list:
-    """A list that collects what a method returns from now on."""
-    method, results = getattr(owner, name), []
-
-    def recording(*arguments: object) -> object:
-        results.append(result := method(*arguments))
-        return result
-
-    monkeypatch.setattr(owner, name, recording)
-    return results
-
-
 def test_rankings(plays):
     assert rankings(plays, list(PLAY_RANKINGS)) == PLAY_RANKINGS
 
