@@ -10,8 +10,8 @@ from __future__ import annotations
 
 import json
 import uuid
-from dataclasses import asdict, dataclass, field
-from functools import reduce
+from dataclasses import asdict, dataclass, field, replace
+from functools import partial, reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from termweave.errors import ConcurrentWriteError, DamagedIndexError, MissingInputError
-from termweave.scaling import lookup, sized
+from termweave.scaling import sized
+from termweave.sources.buckets import Buckets
 from termweave.sources.filesystem import SharedPath
 
 MAX_SEGMENTS = 8
@@ -42,6 +43,7 @@ class Table:
     schema: dict[str, Any]
     segments: list[Segment]
     key: list[str] = field(default_factory=list)
+    buckets: Buckets | None = None
 
 
 class Store:
@@ -78,7 +80,8 @@ class Store:
             self.properties = manifest["properties"]
             for name, table in manifest["tables"].items():
                 segments = [Segment(**segment) for segment in table["segments"]]
-                self.tables[name] = Table(table["schema"], segments, table["key"])
+                buckets = table.get("buckets") and Buckets(**table["buckets"])
+                self.tables[name] = Table(table["schema"], segments, table["key"], buckets)
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a table; raises ``DamagedIndexError`` if files of it are gone."""
@@ -86,9 +89,10 @@ class Store:
             raise MissingInputError(f"there is no table {name!r} at {self.root}")
         return self._live_rows(self.tables[name], self.tables[name].segments)
 
-    def replace(self, name: str, rows: DataFrame) -> None:
-        """Make ``rows`` the whole of a table."""
-        self.tables[name] = Table(rows.schema.jsonValue(), [self._write(name, rows)])
+    def replace(self, name: str, rows: DataFrame, buckets: Buckets | None = None) -> None:
+        """Make ``rows`` the whole of a table, which from now on is kept and read in ``buckets``."""
+        segment = self._write(name, rows, None, buckets)
+        self.tables[name] = Table(rows.schema.jsonValue(), [segment], buckets=buckets)
 
     def add(self, name: str, rows: DataFrame, replacing: DataFrame | None = None) -> None:
         """Add ``rows`` to a table, after dropping its rows that have a key in ``replacing``.
@@ -100,29 +104,32 @@ class Store:
             return
         old = self.tables[name]
         key = old.key if replacing is None else replacing.columns
-        table = Table(old.schema, [*old.segments, self._write(name, rows, replacing)], key)
-        self.tables[name] = table
-        if len(table.segments) > MAX_SEGMENTS:
-            self.compact(name, _first_worth_merging(table.segments))
+        segments = [*old.segments, self._write(name, rows, replacing, old.buckets)]
+        self.tables[name] = replace(old, segments=segments, key=key)
+        if len(segments) > MAX_SEGMENTS:
+            self.compact(name, _first_worth_merging(segments))
 
     def compact(self, name: str, first: int = 0) -> None:
         """Merge a table's segments from ``first`` on into one, leaving out retired rows."""
         table = self.tables[name]
         merged = table.segments[first:]
-        rows = self._live_rows(table, merged)
-        ordered = rows.hint("rebalance").sortWithinPartitions(rows.columns[0])
+        rows = self._live_rows(table, merged).select(*StructType.fromJson(table.schema).names)
+        if not table.buckets:
+            rows = rows.hint("rebalance").sortWithinPartitions(rows.columns[0])
         retired = self._retired_keys(table, merged) if first else None
         keys = None if retired is None else retired.select(*table.key)
-        segments = [*table.segments[:first], self._write(name, ordered, keys)]
-        self.tables[name] = Table(table.schema, segments, table.key)
+        segments = [*table.segments[:first], self._write(name, rows, keys, table.buckets)]
+        self.tables[name] = replace(table, segments=segments)
 
     def commit(self) -> None:
         """Publish the tables and properties as the next version."""
         tables = {name: asdict(table) for name, table in self.tables.items()}
         draft = self.root / f"{_VERSIONS}/{uuid.uuid4().hex}.draft"
         draft.write_text(json.dumps({"tables": tables, "properties": self.properties}, indent=1))
-        if not draft.rename_to(self._manifest(self.version + 1)):
-            raise ConcurrentWriteError(f"another job has published to {self.root} in the meantime")
+        target = self._manifest(self.version + 1)
+        with target.claim() as is_ours:
+            if not (is_ours and draft.rename_to(target)):
+                raise ConcurrentWriteError(f"another job has published or claimed {target}")
         self.version += 1
 
     def new_folder(self, name: str) -> str:
@@ -149,9 +156,14 @@ class Store:
     def _manifest(self, version: int) -> SharedPath:
         return self.root / f"{_VERSIONS}/{version:010d}.json"
 
-    def _write(self, name: str, rows: DataFrame, retired: DataFrame | None = None) -> Segment:
+    def _write(
+        self, name: str, rows: DataFrame, retired: DataFrame | None, buckets: Buckets | None
+    ) -> Segment:
         folder = self.new_folder(name)
-        rows.write.parquet(f"{self.root}/{folder}")
+        if buckets:
+            buckets.write(rows, f"{self.root}/{folder}")
+        else:
+            rows.write.parquet(f"{self.root}/{folder}")
         if retired is None:
             return Segment(folder, (self.root / folder).n_bytes())
         retired.write.parquet(f"{self.root}/{folder}-retires")
@@ -160,12 +172,12 @@ class Store:
     def _live_rows(self, table: Table, segments: list[Segment]) -> DataFrame:
         schema = StructType.fromJson(table.schema)
         folders = {n: self.intact_folder(s.rows, s.n_bytes) for n, s in enumerate(segments)}
-        rows = self._read_numbered(schema, folders, "_written")
-        retired = self._retired_keys(table, segments)
+        rows = self._read_numbered(schema, folders, "_written", table.buckets)
+        columns, retired = rows.columns[:-1], self._retired_keys(table, segments)
         if retired is not None:
-            rows = lookup(rows, sized(retired), table.key, "left")
+            rows = rows.join(sized(retired).join_side(), table.key, "left")
             rows = rows.where("_written >= coalesce(_retired, 0)")
-        return rows.select(*schema.names)
+        return rows.select(*columns)
 
     def _retired_keys(self, table: Table, segments: list[Segment]) -> DataFrame | None:
         """Each retired key with the last segment that retires it; None if no segment does."""
@@ -173,14 +185,15 @@ class Store:
         if not folders:
             return None
         schema = StructType([f for f in StructType.fromJson(table.schema) if f.name in table.key])
-        keys = self._read_numbered(schema, folders, "_retired")
+        keys = self._read_numbered(schema, folders, "_retired", None)
         return keys.groupBy(*table.key).agg(F.expr("max(_retired) AS _retired"))
 
-    def _read_numbered(self, schema: StructType, folders: dict[int, str], column: str) -> DataFrame:
-        parts = (
-            self.spark.read.schema(schema).parquet(folder).selectExpr("*", f"{n} AS {column}")
-            for n, folder in folders.items()
-        )
+    def _read_numbered(
+        self, schema: StructType, folders: dict[int, str], column: str, buckets: Buckets | None
+    ) -> DataFrame:
+        plain = self.spark.read.schema(schema).parquet
+        read = partial(buckets.read, self.spark, schema) if buckets else plain
+        parts = (read(folder).selectExpr("*", f"{n} AS {column}") for n, folder in folders.items())
         return reduce(DataFrame.union, parts)
 
 
