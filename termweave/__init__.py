@@ -7,7 +7,7 @@ from termweave.operators.ranking import search, search_bm25, search_one
 from termweave.session import build_session
 from termweave.sources.index_files import load_index_text, publish_index_text
 from termweave.sources.stored_index import open_index, save_index, update_index
-from termweave.sources.text_folder import read_corpus
+from termweave.sources.text_folder import list_files, read_corpus
 
 __all__ = [
     "Index",
@@ -15,6 +15,7 @@ __all__ = [
     "TextIndex",
     "build_postings",
     "build_session",
+    "list_files",
     "load_index_text",
     "open_index",
     "publish_index_text",

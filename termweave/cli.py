@@ -21,7 +21,7 @@ from termweave.sources.index_files import publish_index_text, read_index_lines
 from termweave.sources.runs import read_run
 from termweave.sources.store import Store
 from termweave.sources.stored_index import compact_index, save_index, update_index
-from termweave.sources.text_folder import files_packed_by_size, read_corpus, write_files
+from termweave.sources.text_folder import list_files, read_corpus, write_files
 
 _INDEX = "an index text or a stored index"
 _STORED_INDEX = "an index that was built with --tables"
@@ -54,6 +54,9 @@ def _parser() -> argparse.ArgumentParser:
 
     index = command(_index, folder="a folder of .txt files", output=_OUTPUT)
     index.add_argument("--tables", action="store_true", help="store Parquet tables, not text")
+    index.add_argument("--buckets", type=int, help="how many buckets the tables get")
+    index.add_argument("--manifest", help="Parquet of file_name and n_bytes, in place of a listing")
+    command(_manifest, folder="a folder of files", output="a new folder for the list, as Parquet")
 
     search = command(_search, index=_INDEX)
     search.add_argument("words", nargs="+", help="joined by spaces, these are the query")
@@ -67,6 +70,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_answer, index=_STORED_INDEX, queries=_QUERIES, responses="where responses are kept")
     command(_report, index=_INDEX, output=_OUTPUT)
+    command(_reconcile, index=_INDEX, folder="a folder of .txt files", output=_OUTPUT)
     command(_merge, index=_INDEX, output=_OUTPUT)
     command(_rejects, index="an index text", output=_OUTPUT)
     command(_restore, index=_INDEX, folder="a new folder for the files")
@@ -92,11 +96,22 @@ def _parser() -> argparse.ArgumentParser:
 
 def _index(spark: SparkSession, arguments: Namespace) -> None:
     """Index a folder of text files."""
+    manifest = spark.read.parquet(arguments.manifest) if arguments.manifest else None
     if arguments.tables:
-        with files_packed_by_size(spark):
-            save_index(build_postings(read_corpus(spark, arguments.folder)), arguments.output)
+        postings = build_postings(read_corpus(spark, arguments.folder, manifest))
+        save_index(postings, arguments.output, n_buckets=arguments.buckets)
     else:
-        print(jobs.index_folder(spark, arguments.folder, arguments.output))
+        print(jobs.index_folder(spark, arguments.folder, arguments.output, manifest))
+
+
+def _manifest(spark: SparkSession, arguments: Namespace) -> None:
+    """List the names and sizes of a folder's files, so that later jobs see the same ones."""
+    list_files(spark, arguments.folder).write.parquet(arguments.output)
+
+
+def _reconcile(spark: SparkSession, arguments: Namespace) -> None:
+    """Publish which documents of a folder are current, stale or missing in an index, or gone."""
+    _print_tables(jobs.reconcile_index(spark, arguments.index, arguments.folder, arguments.output))
 
 
 def _search(spark: SparkSession, arguments: Namespace) -> None:

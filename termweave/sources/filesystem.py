@@ -13,7 +13,7 @@ class SharedPath:
     """A path as the session's Hadoop configuration resolves it: local, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: object):
-        self._spark = spark
+        self.spark = spark
         self._path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -21,7 +21,7 @@ class SharedPath:
         return self._fs.makeQualified(self._path).toString()
 
     def __truediv__(self, name: str) -> SharedPath:
-        return SharedPath(self._spark, f"{self}/{name}")
+        return SharedPath(self.spark, f"{self}/{name}")
 
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
@@ -41,13 +41,6 @@ class SharedPath:
             return []
         return [status.getPath().getName() for status in self._fs.listStatus(self._path)]
 
-    def file_names(self) -> Iterator[str]:
-        """The names of the files in this folder, listed only as far as they are asked for."""
-        statuses = self._fs.listStatusIterator(self._path)
-        while statuses.hasNext():
-            if (status := statuses.next()).isFile():
-                yield status.getPath().getName()
-
     def n_bytes(self) -> int:
         """The size of this file, or of all files below this folder."""
         return self._fs.getContentSummary(self._path).getLength()
@@ -99,7 +92,7 @@ class SharedPath:
         """
         # Spark would take a name with '=' for a partition, hidden or not.
         name = self._path.getName().replace("=", "-")
-        marker = SharedPath(self._spark, f"{self._path.getParent()}/_claim-{name}")
+        marker = SharedPath(self.spark, f"{self._path.getParent()}/_claim-{name}")
         won = marker._create_once()
         try:
             yield won and not self.exists()

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import random
+import time
 from datetime import timedelta
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -34,6 +36,7 @@ from termweave.operators.presentation import ranked_label_lists
 from termweave.plans import index_texts, inputs, log_analysis
 from termweave.scaling import row_limit_errors, side_by_side
 from termweave.scaling.settings import MAX_ROW_BYTES
+from termweave.sources import index_files
 from termweave.sources.filesystem import SharedPath
 from termweave.sources.index_files import read_index_lines, read_whole_text
 from termweave.sources.runs import read_runs, write_run
@@ -118,7 +121,8 @@ def test_a_term_that_spans_many_pieces_has_one_ordered_line(spark, as_if_large):
     assert lines[1:] == [f"<w{name} : {name}: 2>" for name in names]
 
 
-def test_a_line_beyond_the_row_limit_publishes_nothing(spark, tmp_path):
+def test_lists_that_must_be_one_row_stop_at_the_row_limit(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(index_files, "tasks_can_open", lambda path: False)
     corpus = corpus_of(spark, {f"{n}.txt": f"all w{n}" for n in range(200)})
     with settings(spark, {MAX_ROW_BYTES: "500"}):
         with pytest.raises(RowTooLargeError, match="the index line of 'all'"):
@@ -256,6 +260,23 @@ def test_the_second_of_two_writers_is_refused(spark, tmp_path):
         second.commit()
 
 
+def test_one_of_many_racing_writers_wins_where_a_rename_overwrites(spark, tmp_path, monkeypatch):
+    def overwrite_slowly(draft: SharedPath, target: SharedPath) -> bool:
+        time.sleep(0.2)
+        return bool(Path(str(draft)[len("file:") :]).replace(str(target)[len("file:") :]))
+
+    def publish(store: Store) -> bool:
+        try:
+            store.commit()
+        except ConcurrentWriteError:
+            return False
+        return True
+
+    monkeypatch.setattr(SharedPath, "rename_to", overwrite_slowly)
+    writers = [partial(publish, Store(spark, str(tmp_path))) for _ in range(5)]
+    assert sum(side_by_side(spark, *writers)) == 1
+
+
 def test_runs_take_the_lowest_free_number(spark, tmp_path):
     folder = str(tmp_path)
     (tmp_path / "run_no=1").mkdir()
@@ -275,12 +296,6 @@ def test_runs_that_finish_together_get_their_own_numbers(spark, tmp_path):
     assert tuples(read_runs(spark, folder, "t"), "run_no") == [(n,) for n in range(6)]
 
 
-def test_the_files_of_a_stored_index_cover_ranges_of_terms(spark, odd_dir, as_if_large, tmp_path):
-    save_index(inputs.index(spark, odd_dir).postings, str(tmp_path), with_statistics=False)
-    terms = [row["term"] for row in stored_rows(Store(spark, str(tmp_path)), "postings")]
-    assert len(list(tmp_path.glob("postings-*/part-*"))) > 1 and terms == sorted(terms)
-
-
 def test_the_report_is_written_by_term_and_natural_order(spark, odd_dir, as_if_large, tmp_path):
     index_texts.index_statistics_report(spark, odd_dir, str(tmp_path))
     report = Store(spark, str(tmp_path))
