@@ -14,7 +14,11 @@ def utc_hour(instant: Column | str) -> Column:
     return F.timestamp_seconds(F.floor(F.unix_seconds(instant) / _HOUR) * _HOUR)
 
 
+def utc_day(instant: Column | str) -> Column:
+    """The UTC date of ``instant``."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _DAY).cast("int"))
+
+
 def utc_month(instant: Column | str) -> Column:
     """The first day of the UTC month that holds ``instant``."""
-    day = F.floor(F.unix_seconds(instant) / _DAY).cast("int")
-    return F.trunc(F.date_from_unix_date(day), "month")
+    return F.trunc(utc_day(instant), "month")

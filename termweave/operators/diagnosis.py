@@ -119,18 +119,43 @@ def _short_parts(phrases: DataFrame, texts: DataFrame) -> DataFrame:
 def _long_parts(phrases: DataFrame, texts: DataFrame) -> DataFrame:
     """The longest stretches that a phrase shares with a document, from runs of shared seeds.
 
-    Only the ``df`` of a phrase's very longest stretches is complete, as no run can contain those.
+    A phrase and a document's places are both written as seed numbers, and compared within one row.
+    A shared run that ends at some seed is at most one longer than the best before it, so each seed
+    takes one substring test. Only the ``df`` of a phrase's very longest stretches is complete.
     """
-    seeds = sized(_parts(phrases, "phrase_id", _SEED_TERMS, _SEED_TERMS))
-    places = _parts(texts, "doc_id", _SEED_TERMS, _SEED_TERMS)
-    held = places.selectExpr("doc_id", "part", "start_no AS at")
-    in_step = "PARTITION BY phrase_id, doc_id, shift ORDER BY start_no"
+    seeds = checkpoint(
+        _parts(phrases, "phrase_id", _SEED_TERMS, _SEED_TERMS).selectExpr(
+            "*", "min(start_no) OVER (PARTITION BY phrase_id, part) AS seed_no"
+        )
+    )
+    in_order = "sort_array(collect_list(struct(start_no, string(seed_no) AS code))).code"
+    coded = sized(seeds.groupBy("phrase_id").agg(F.expr(f"{in_order} AS codes")))
+    after_gap = "if(place.at = get(places, i - 1).at + 1, '', '| ') || place.seed_no"
+    trails = checkpoint(
+        _seed_places(seeds, texts)
+        .groupBy("phrase_id", "doc_id")
+        .agg(F.expr("sort_array(collect_list(struct(at, seed_no))) AS places"))
+        .selectExpr("phrase_id", "doc_id", f"transform(places, (place, i) -> {after_gap}) AS trail")
+        .withColumn("trail", F.expr("' ' || array_join(trail, ' ') || ' '"))
+    )
+
+    def is_held(start_no: str, n_seeds: str) -> str:
+        run = f"array_join(slice(codes, {start_no}, {n_seeds}), ' ')"
+        return f"contains(trail, ' ' || {run} || ' ')"
+
+    grown = f"best + int({is_held('last - best', 'best + 1')})"
+    starts = f"filter(sequence(1, size(codes) - n_seeds + 1), no -> {is_held('no', 'n_seeds')})"
     return (
-        lookup(held, seeds, ["part"])
-        .selectExpr("phrase_id", "doc_id", "start_no", "at - start_no AS shift")
-        .selectExpr("*", f"start_no - row_number() OVER ({in_step}) AS run")
-        .groupBy("phrase_id", "doc_id", "shift", "run")
-        .agg(F.expr("min(start_no) start_no"), F.expr(f"int(count(1) + {_SEED_TERMS - 1}) n_terms"))
+        lookup(trails, coded, ["phrase_id"])
+        .selectExpr("*", f"aggregate(sequence(1, size(codes)), 0, (best, last) -> {grown}) n_seeds")
+        .selectExpr("*", f"explode({starts}) AS start_no", f"n_seeds + {_SEED_TERMS - 1} n_terms")
         .groupBy("phrase_id", "start_no", "n_terms")
-        .agg(F.expr("count(DISTINCT doc_id) AS df"))
+        .agg(F.expr("count(1) AS df"))
     )
+
+
+def _seed_places(seeds: DataFrame, texts: DataFrame) -> DataFrame:
+    """Where documents hold seeds: one row per phrase and place, however often a seed recurs."""
+    distinct = sized(seeds.where("start_no = seed_no").select("part", "phrase_id", "seed_no"))
+    places = _parts(texts, "doc_id", _SEED_TERMS, _SEED_TERMS)
+    return lookup(places.selectExpr("doc_id", "part", "start_no AS at"), distinct, ["part"])

@@ -4,6 +4,7 @@ from termweave.plans.inputs_sql import (
     CHANGED_FILES,
     DOCUMENTS,
     HITS_IN_POSTINGS,
+    IS_DOCUMENT,
     LABEL,
     WEIGHTS,
     documents_in,
@@ -62,6 +63,26 @@ INDEX_AND_SEARCH_FOLDER = f"""
 WITH {search_of("saved_queries", f"{_READ_BACK}, {WEIGHTS}", HITS_IN_POSTINGS)}
 SELECT saved_id, file_name, score, rank FROM ranked JOIN saved_queries USING (query)"""
 
+FOLDER_MANIFEST = f"""
+SELECT file_name, strlen(coalesce(content, '')) AS n_bytes, {IS_DOCUMENT} AS is_document
+FROM corpus_files"""
+
+RECONCILE_INDEX_WITH_FOLDER = f"""
+WITH was AS (WITH {_READ_BACK} SELECT * FROM postings),
+    now AS (WITH {documents_in(CHANGED_FILES)} SELECT * FROM postings),
+    counted AS (
+        SELECT file_name, count(*) FILTER (was.tf IS NULL) AS n_added,
+               count(*) FILTER (now.tf IS NULL) AS n_removed,
+               count(*) FILTER (was.positions != now.positions) AS n_moved,
+               count(*) FILTER (was.positions = now.positions) AS n_equal
+        FROM was FULL JOIN now USING (term, file_name) GROUP BY ALL)
+SELECT file_name,
+       CASE WHEN n_removed + n_moved + n_equal = 0 THEN 'missing'
+            WHEN n_added + n_moved + n_equal = 0 THEN 'orphaned'
+            WHEN n_added + n_removed + n_moved > 0 THEN 'stale' ELSE 'current' END AS status,
+       n_added, n_removed, n_moved, n_equal
+FROM counted"""
+
 LOAD_INDEX_FILES = f"WITH {_ARCHIVE} SELECT term, file_name, positions, tf FROM postings"
 
 INDEX_STATISTICS_REPORT = f"""

@@ -125,3 +125,25 @@ SELECT query_id, count(is_live) AS n_matches, count(is_live) FILTER (is_old IS N
        count(is_old) FILTER (is_live IS NULL) AS n_stale
 FROM logged LEFT JOIN (FROM live FULL JOIN old USING (query_id, file_name)) USING (query_id)
 GROUP BY query_id"""
+
+TRENDING_PHRASES = f"""
+WITH {LOG_SEARCH},
+    dated AS (SELECT *, make_timestamp(epoch_us(typed_at))::DATE AS day FROM logged),
+    days AS (SELECT day, count(DISTINCT session_id) AS n FROM dated GROUP BY day),
+    asked AS (
+        SELECT day, terms, count(DISTINCT session_id) AS n_sessions
+        FROM dated JOIN clauses USING (query) WHERE NOT negated AND len(terms) > 0 GROUP BY ALL),
+    compared AS (
+        SELECT *, array_to_string(terms, ' ') AS phrase,
+               (SELECT coalesce(sum(b.n_sessions), 0) FROM asked b
+                WHERE b.terms = a.terms AND a.day - b.day BETWEEN 1 AND 7) AS n_before,
+               (SELECT sum(b.n) FROM days b WHERE a.day - b.day BETWEEN 1 AND 7) AS all_before
+        FROM asked a JOIN days USING (day) WHERE n_sessions >= 2),
+    surges AS (
+        SELECT *, n * (n_before + 1) / (all_before + 1) AS expected,
+               (n_sessions - expected) / sqrt(expected) AS surge
+        FROM compared)
+SELECT day, row_number() OVER (PARTITION BY day ORDER BY round(surge, 9) DESC, phrase) AS rank,
+       phrase, n_sessions, expected, surge,
+       (SELECT count(*) FROM phrase_hits h WHERE h.terms = surges.terms) AS df
+FROM surges WHERE round(surge, 9) > 0 QUALIFY rank <= 10"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from termweave import jobs
-from termweave.operators import matching, presentation, ranking
+from termweave.operators import matching, narrowing, presentation, ranking
 from termweave.operators.diversity import diversify
 from termweave.operators.index import TextIndex
 from termweave.operators.per_collection import search_collections
@@ -146,3 +146,11 @@ def diversify_results(
     index, queries = index_and_saved_queries(spark, data_dir)
     pages = diversify(index, queries, n_picks, score_weight, redundancy_weight)
     return by_file(pages, "saved_id", "place", "file_name", "rank", "score", "redundancy")
+
+
+def narrowing_terms(
+    spark: SparkSession, data_dir: str, min_matches: int = 2, limit: int = 10
+) -> DataFrame:
+    """Find the words that set each query's matches apart, to offer as a further AND or AND NOT."""
+    found = narrowing.narrowing_terms(*index_and_saved_queries(spark, data_dir), min_matches, limit)
+    return found.select("saved_id", "rank", "term", "n_matches", "n_with", "df", "association")

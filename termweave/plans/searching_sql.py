@@ -189,3 +189,19 @@ SELECT saved_id, coalesce(rank, 0) AS rank, file_name, score, query_length
 FROM saved_queries
 LEFT JOIN (FROM ranked JOIN (SELECT DISTINCT query, query_length FROM vectors) USING (query))
     USING (query)"""
+
+NARROWING_TERMS = f"""
+WITH {SAVED_SEARCH},
+    counted AS (
+        SELECT query, term, n_matches, count(*) AS n_with, (SELECT count(*) FROM docs) AS n
+        FROM (SELECT *, count(*) OVER (PARTITION BY query) AS n_matches FROM matches)
+        JOIN postings USING (file_name) GROUP BY query, term, n_matches),
+    associated AS (
+        SELECT *, (n * n_with - n_matches * df)
+                  / sqrt(n_matches::DOUBLE * (n - n_matches) * df * (n - df)) AS association
+        FROM counted JOIN vocabulary USING (term)
+        WHERE n_with >= 2 AND n_with < n_matches AND n * n_with > n_matches * df)
+SELECT saved_id,
+       row_number() OVER (PARTITION BY saved_id ORDER BY round(association, 9) DESC, term) AS rank,
+       term, n_matches, n_with, df, association
+FROM associated JOIN saved_queries USING (query) QUALIFY rank <= 10"""

@@ -17,6 +17,10 @@ WITH {DOCUMENTS}
 SELECT watch_id, file_name, term, positions
 FROM watch_terms JOIN postings ON term = lower({trimmed("word")})"""
 
+LOOKUP_LOGGED_TERMS = f"""
+WITH {LOG_SEARCH}
+SELECT term, file_name, positions FROM postings WHERE term IN (SELECT unnest(terms) FROM clauses)"""
+
 WILDCARD_LOOKUP = rf"""
 WITH {INDEX},
     patterns AS (

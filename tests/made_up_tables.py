@@ -158,4 +158,9 @@ def _log(dice: random.Random) -> list[tuple]:
         query = dice.choice(["ol ve", *dice.choices(QUERIES + endings, k=2)])
         user_id = dice.choice([1, 1, 2, 3, None])
         rows.append((query_id, session_id, user_id, typed_at, typed_at, query))
-    return rows + dice.sample(rows, 30)
+    # On later days, a few sessions take up the same phrases.
+    fads = []
+    for n, query in enumerate(["mol bune", "'Bar dol' AND ka", "zzz"] * 6):
+        typed_at = START + timedelta(days=2 + 6 * (n // 9), hours=22)
+        fads.append((1000 + n, 20 + n % 4, None, typed_at, typed_at, query))
+    return rows + dice.sample(rows, 30) + fads

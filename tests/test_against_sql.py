@@ -19,6 +19,7 @@ NEED_A_DOCUMENT = (
     index_texts.build_index_file,
     index_texts.rebuild_index_file,
     index_texts.index_and_search_folder,
+    index_texts.reconcile_index_with_folder,
 )
 
 
