@@ -8,12 +8,13 @@ One suffix array over a whole corpus cannot be built or held, and most text repe
 3. Each task sorts the suffixes of a few anchors' stretches at a time, and reads the repeated
    windows off that suffix array.
 
-Hashes only decide where a window goes. Whether it repeats is decided on its bytes.
+Hashes only decide where a window goes. Whether it repeats is decided on its content. Windows of
+bytes and windows of words, told apart by their ``kind``, go through these steps together.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial, reduce
 
 import numpy as np
@@ -22,15 +23,19 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termweave.functions.arrays import let
 from termweave.llm.ragged import Ragged, counting, run_starts
 from termweave.llm.row_keys import ROW_KEY, keyed_rows
 from termweave.llm.stretches import Stretches
 from termweave.llm.suffix_sort import SuffixArray
 from termweave.llm.tasks import Columns, chunks, map_batches
+from termweave.llm.windows import Bytes, Window, Words
 from termweave.scaling import Sized, checkpoint, lookup, scratch_table, sized
 
-_WINDOWS = "id_hash long, text_hash long, start int, n_windows int"
-_WINDOW_COLUMNS = (*ROW_KEY, "start", "n_windows")
+# The bytes that some consecutive windows of one kind cover.
+_RANGES = "id_hash long, text_hash long, kind int, start int, end int"
+_RANGE_COLUMNS = (*ROW_KEY, "kind", "start", "end")
+_BYTES = "binary(coalesce(row.text, ''))"
 # Suffix arrays of about this many bytes stay in the processor's cache.
 _SHARD_BYTES = 2**17
 # Each thinning of a crowded anchor leaves one in this many identical stretches.
@@ -38,7 +43,7 @@ _STRETCHES_PER_PART = 1024
 
 
 def repeated_passages(
-    docs: DataFrame, min_bytes: int = 400, anchor_bytes: int = 2**21
+    docs: DataFrame, min_bytes: int = 400, anchor_bytes: int = 2**21, min_words: int | None = None
 ) -> DataFrame:
     """Per row: ``doc_id``, ``n_bytes``, the repeated ``spans``, and the binary rest ``kept``.
 
@@ -48,24 +53,42 @@ def repeated_passages(
     that share an anchor are split further if they exceed ``anchor_bytes``, which bounds a task's
     memory and changes no result.
 
+    Given ``min_words``, the further column ``passages`` holds the byte ranges of repeated passages
+    of that many words, in the same way. Words lie between ASCII white space, whose kind and amount
+    do not matter. Passages have no effect on ``kept``.
+
     A null text counts as empty. Ids may be null. Repeated rows each get their own result, and
-    repeat each other. Other columns are ignored, and an empty table gives an empty one.
+    repeat each other. A very long text is worked on whole, in time that is linear in its length.
+    Other columns are ignored, and an empty table gives an empty one.
     """
-    return _with_spans(docs.select("doc_id", "text"), min_bytes, anchor_bytes).selectExpr(
-        "row.doc_id",
-        "bigint(length(bytes)) AS n_bytes",
-        "spans",
-        f"binary({_outside('spans')}) AS kept",
+
+    def of_kind(kind: int) -> str:
+        return f"transform(filter(spans, s -> s.kind = {kind}), s -> struct(s.start, s.end))"
+
+    rows = keyed_rows(docs.select("doc_id", "text"))
+    ranges = _repeated_ranges(rows, min_bytes, min_words, anchor_bytes)
+    return (
+        _with_spans(rows, ranges)
+        .selectExpr("row", f"{of_kind(0)} AS spans", f"{of_kind(1)} AS passages")
+        .selectExpr(
+            "row.doc_id",
+            "bigint(coalesce(octet_length(row.text), 0)) AS n_bytes",
+            "spans",
+            f"binary({let('bytes', _BYTES, _outside('spans'))}) AS kept",
+            *["passages"] * bool(min_words),
+        )
     )
 
 
 def remove_repeated_passages(
-    docs: DataFrame, min_bytes: int = 400, anchor_bytes: int = 2**21
+    docs: DataFrame, min_bytes: int = 400, anchor_bytes: int = 2**21, min_words: int | None = None
 ) -> DataFrame:
     """``docs`` with all its columns, and the spans of ``repeated_passages`` cut out of ``text``.
 
-    A character goes if any of its bytes does, so texts stay valid UTF-8. A row that loses all of
-    its text goes too. Rows without a repeat, null and empty texts among them, stay as they are.
+    Given ``min_words``, its passages are cut out too. A character goes if any of its bytes does, so
+    texts stay valid UTF-8. A row that loses all but white space goes too, as repeated rows do once
+    they are long enough. Rows without a repeat, null and empty texts among them, stay as they are.
+    Long texts, ids and empty tables are as there, and no column name can clash.
     """
 
     def to_boundary(position: str, sign: str) -> str:
@@ -77,27 +100,33 @@ def remove_repeated_passages(
         return f"CASE {' '.join(cases)} ELSE {position} {sign} 3 END"
 
     widened = f"struct({to_boundary('s.start', '-')} AS start, {to_boundary('s.end', '+')} AS end)"
-    rest = F.expr(f"if(size(spans) = 0, row.text, {_outside('characters')})")
+    cut = let("characters", f"transform(spans, s -> {widened})", _outside("characters"))
+    rest = F.expr(f"if(size(spans) = 0, row.text, {let('bytes', _BYTES, cut)})")
+    rows = keyed_rows(docs)
+    ranges = _repeated_ranges(rows, min_bytes, min_words, anchor_bytes)
     return (
-        _with_spans(docs, min_bytes, anchor_bytes)
-        .selectExpr("*", f"transform(spans, s -> {widened}) AS characters")
+        _with_spans(rows, ranges.withColumn("kind", F.lit(0)))
         .select("row", "spans", F.explode(F.array(rest)).alias("rest"))
-        .where("size(spans) = 0 OR rest != ''")
+        .where(r"size(spans) = 0 OR rest RLIKE r'\S'")
         .select(F.col("row").withField("text", F.col("rest")).alias("row"))
         .select("row.*")
     )
 
 
-def _with_spans(docs: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
-    """Each ``row`` with the ``bytes`` of its text and their repeated ``spans``."""
-    if window < 1:
-        raise ValueError("min_bytes must be positive")
-    rows = keyed_rows(docs)
-    stretches = _suspect_stretches(rows.select(*ROW_KEY, "text"), window)
-    spans = _merged(_repeated_windows(stretches, window, anchor_bytes), reach=window - 1)
-    return lookup(rows.select(*ROW_KEY, "row"), spans, ROW_KEY, "left").selectExpr(
-        "row", "binary(coalesce(row.text, '')) AS bytes", "coalesce(spans, array()) AS spans"
-    )
+def _repeated_ranges(
+    rows: DataFrame, min_bytes: int, min_words: int | None, anchor_bytes: int
+) -> DataFrame:
+    windows = [Window(min_bytes, Bytes)]
+    if min_words is not None:
+        windows.append(Window(min_words, Words))
+    passages, crowded = _suspect_passages(rows.select(*ROW_KEY, "text"), windows, anchor_bytes)
+    return _repeated_windows(passages, crowded, windows, anchor_bytes)
+
+
+def _with_spans(rows: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Each ``row`` with the merged ranges of its text as ``spans``."""
+    joined = lookup(rows.select(*ROW_KEY, "row"), _merged(ranges), ROW_KEY, "left")
+    return joined.selectExpr("row", "coalesce(spans, array()) AS spans")
 
 
 def _outside(spans: str) -> str:
@@ -109,57 +138,55 @@ def _outside(spans: str) -> str:
     return f"concat_ws('', {gaps})"
 
 
-def _gram_lengths(window: int) -> list[int]:
-    """Ever longer grams. Long ones tell more windows apart, but make many short stretches."""
-    return sorted({max(1, window // 6), window - window // 8, window - window // 64, window})
-
+def _suspect_passages(
+    texts: DataFrame, windows: Sequence[Window], anchor_bytes: int
+) -> tuple[DataFrame, Sized]:
+    """The text under the stretches whose anchor occurs more than once, and the crowded anchors.
 
-def _suspect_stretches(texts: DataFrame, window: int) -> DataFrame:
-    """The stretches, with their bytes, whose anchor occurs more than once."""
-    gram = _gram_lengths(window)[0]
+    Stretches overlap threefold, so this text is what is stored, and they are cut from it on demand.
+    """
     whole = texts.selectExpr(*ROW_KEY, "0 AS start", "text AS bytes")
-    schema = f"{_WINDOWS}, anchor long, may_repeat boolean"
-    with scratch_table(map_batches(whole, partial(_cut, window, gram, False), schema)) as anchors:
-        shared = sized(
-            anchors.groupBy("anchor")
-            .agg(F.expr("sum(1 + int(may_repeat)) AS n"))
-            .where("n > 1")
-            .select("anchor")
-        )
-        suspects = _merged(lookup(anchors, shared, ["anchor"], "left_semi"), reach=0)
-    passages = (
-        lookup(texts, suspects, ROW_KEY)
-        .selectExpr(*ROW_KEY, "binary(text) AS text", "inline(spans)")
-        .selectExpr("*", f"substring(text, start + 1, end - start + {window - 1}) AS bytes")
-        .select(*ROW_KEY, "start", "bytes")
-    )
-    return _stretches_of(passages, window, gram)
+    schema = f"{_RANGES}, anchor long, may_repeat boolean"
+    with scratch_table(map_batches(whole, partial(_cut, windows, 0), schema)) as anchors:
+        shared = sized(_shared_anchors(anchors, "sum(1 + int(may_repeat)) > 1", anchor_bytes))
+        suspects = _merged(lookup(anchors, shared, ["anchor"], "left_semi"))
+    passage = "struct(s.kind, s.start, substring(whole, s.start + 1, s.end - s.start) AS bytes)"
+    passages = let("whole", "binary(text)", f"transform(spans, s -> {passage})")
+    cut_out = lookup(texts, suspects, ROW_KEY).selectExpr(*ROW_KEY, f"inline({passages})")
+    return checkpoint(cut_out), sized(shared.frame.where("n_parts > 0"))
 
 
-def _stretches_of(passages: DataFrame, window: int, gram: int) -> DataFrame:
-    schema = f"{_WINDOWS}, anchor long, bytes binary"
-    return map_batches(passages, partial(_cut, window, gram, True), schema)
+def _shared_anchors(stretches: DataFrame, is_shared: str, anchor_bytes: int) -> DataFrame:
+    """Each ``anchor`` that meets a condition, with ``n_parts`` to thin it in if it is crowded."""
+    is_crowded = f"sum(end - start) > {anchor_bytes} AND count(1) > 1"
+    n_parts = f"if({is_crowded}, ceil(count(1) / {_STRETCHES_PER_PART}), 0) AS n_parts"
+    counted = stretches.groupBy("anchor").agg(F.expr(f"{is_shared} AS is_shared"), F.expr(n_parts))
+    return counted.where("is_shared").drop("is_shared")
 
 
-def _repeated_windows(stretches: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
-    """Runs of repeated windows, which may overlap."""
-    sortable, settled = [], []
-    for gram in [*_gram_lengths(window)[1:], window]:
-        stretches = checkpoint(stretches)
-        crowded = sized(
-            stretches.groupBy("anchor")
-            .agg(F.expr("count(1) AS n"), F.expr("sum(length(bytes)) AS n_bytes"))
-            .where(f"n_bytes > {anchor_bytes} AND n > 1")
-            .selectExpr("anchor", f"ceil(n / {_STRETCHES_PER_PART}) AS n_parts")
-        )
+def _stretches_of(passages: DataFrame, windows: Sequence[Window], level: int) -> DataFrame:
+    schema = f"{_RANGES}, anchor long, bytes binary"
+    return map_batches(passages, partial(_cut, windows, level), schema)
+
+
+def _repeated_windows(
+    passages: DataFrame, crowded: Sized, windows: Sequence[Window], anchor_bytes: int
+) -> DataFrame:
+    """The ranges of runs of repeated windows, which may overlap."""
+    stretches, sortable, settled = _stretches_of(passages, windows, 0), [], []
+    for level in range(1, len(windows[0].grams)):
+        if level > 1:
+            stretches = checkpoint(stretches)
+            crowded = sized(_shared_anchors(stretches, "true", anchor_bytes).where("n_parts > 0"))
         if not crowded.n_rows:
             break
         sortable.append(lookup(stretches, crowded, ["anchor"], "left_anti"))
         thinned = _mark_twins(lookup(stretches, crowded, ["anchor"]))
-        settled.append(thinned.where("has_twin").select(*_WINDOW_COLUMNS))
-        stretches = _stretches_of(thinned.where("is_first"), window, gram)
+        settled.append(thinned.where("has_twin").select(*_RANGE_COLUMNS))
+        stretches = _stretches_of(thinned.where("is_first"), windows, level)
     shards = reduce(DataFrame.unionByName, sortable, stretches).repartition("anchor")
-    found = map_batches(shards.sortWithinPartitions("anchor"), partial(_search, window), _WINDOWS)
+    in_order = shards.sortWithinPartitions("anchor")
+    found = map_batches(in_order, partial(_search, windows), _RANGES)
     return reduce(DataFrame.unionByName, settled, found)
 
 
@@ -168,12 +195,12 @@ def _mark_twins(stretches: DataFrame) -> DataFrame:
 
     They repeat as a whole, and only the first of them needs to meet the other stretches.
     """
-    twins = "(PARTITION BY anchor, part, bytes ORDER BY id_hash, text_hash, start)"
+    twins = "(PARTITION BY anchor, part, kind, bytes ORDER BY id_hash, text_hash, start)"
     return checkpoint(
         stretches.selectExpr("*", "pmod(xxhash64(id_hash, text_hash, start), n_parts) AS part")
         .selectExpr("*", f"row_number() OVER {twins} = 1 is_first", f"lead(1) OVER {twins} AS next")
         .selectExpr(
-            *_WINDOW_COLUMNS,
+            *_RANGE_COLUMNS,
             "is_first",
             "NOT is_first OR next IS NOT NULL AS has_twin",
             "if(is_first, bytes, NULL) AS bytes",
@@ -181,56 +208,70 @@ def _mark_twins(stretches: DataFrame) -> DataFrame:
     )
 
 
-def _merged(windows: DataFrame, reach: int) -> Sized:
-    """Per row key, the maximal ``spans`` of window starts, each extended by ``reach`` bytes."""
-    key = ", ".join(ROW_KEY)
-    in_order = f"PARTITION BY {key} ORDER BY start"
+def _merged(ranges: DataFrame) -> Sized:
+    """Per row key, the maximal ``spans`` of each kind."""
+    in_order = f"PARTITION BY {', '.join(ROW_KEY)}, kind ORDER BY start"
     earlier_end = f"max(end) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     return sized(
-        windows.groupBy(*ROW_KEY, "start")
-        .agg(F.expr(f"start + max(n_windows) + {reach} AS end"))
+        ranges.groupBy(*ROW_KEY, "kind", "start")
+        .agg(F.expr("max(end) AS end"))
+        .repartition(*ROW_KEY)
         .selectExpr("*", f"int(coalesce(start > {earlier_end}, true)) AS opens")
         .selectExpr("*", f"sum(opens) OVER ({in_order}) AS span")
-        .groupBy(*ROW_KEY, "span")
+        .groupBy(*ROW_KEY, "kind", "span")
         .agg(F.expr("min(start) AS start"), F.expr("max(end) AS end"))
         .groupBy(*ROW_KEY)
-        .agg(F.expr("sort_array(collect_list(struct(start, end))) AS spans"))
+        .agg(F.expr("sort_array(collect_list(struct(kind, start, end))) AS spans"))
     )
 
 
 def _cut(
-    window: int, gram: int, with_bytes: bool, batches: Iterator[pa.RecordBatch]
+    windows: Sequence[Window], level: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[Columns]:
-    """The stretches of passages, given as their ``bytes`` and their ``start`` in the document."""
+    """The stretches of passages, given as their ``bytes`` and their ``start`` in the document.
+
+    A passage with a ``kind`` gives stretches of that kind with their bytes. A whole text gives
+    those of all kinds, with ``may_repeat``.
+    """
     # A stretch may have one window only, and then is as long as that window.
-    n_bytes = 2**12 * (window - gram + 1)
+    n_bytes = 2**12 * max(window.size - window.grams[level] + 1 for window in windows)
     for chunk in chunks(batches, "bytes", n_bytes):
-        passages = Ragged.of_binary(chunk["bytes"])
-        found = Stretches.of(passages, window, gram)
-        yield (
-            *(chunk[name].take(found.row) for name in ROW_KEY),
-            chunk["start"].to_numpy()[found.row] + found.start,
-            found.n_windows,
-            found.anchor,
-            found.contents(passages, window) if with_bytes else found.may_repeat,
-        )
-
-
-def _search(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    for shard in _shards(batches):
-        encoded = shard["bytes"].combine_chunks().dictionary_encode()
-        codes = encoded.indices.to_numpy()
-        starts, n_windows = _repeated_runs(
-            Ragged.of_binary(encoded.dictionary), np.bincount(codes), window
-        )
-        runs_of_rows = counting(starts.lengths[codes])
-        rows = runs_of_rows.owners()
-        runs = starts.offsets[codes[rows]] + runs_of_rows.values
-        yield (
-            *(shard[name].to_numpy()[rows] for name in ROW_KEY),
-            shard["start"].to_numpy()[rows] + starts.values[runs],
-            n_windows[runs],
-        )
+        is_whole = "kind" not in chunk.column_names
+        for kind, window in enumerate(windows):
+            rows = chunk if is_whole else chunk.filter(pc.equal(chunk["kind"], kind))
+            passages = Ragged.of_binary(rows["bytes"])
+            units = window.units(passages)
+            found = Stretches.of(units.hashes, window.size, window.grams[level])
+            ranges = units.byte_ranges(found.row, found.start, found.n_windows + window.size - 1)
+            yield (
+                *_in_documents(rows, found.row, kind, *ranges),
+                found.anchor,
+                found.may_repeat if is_whole else passages.cut_out(found.row, *ranges),
+            )
+
+
+def _search(windows: Sequence[Window], batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for shard in _shards(batches, len(windows) * _SHARD_BYTES):
+        for kind in pc.unique(shard["kind"]).to_pylist():
+            stretches, window = shard.filter(pc.equal(shard["kind"], kind)), windows[kind]
+            encoded = stretches["bytes"].combine_chunks().dictionary_encode()
+            codes = encoded.indices.to_numpy()
+            units = window.units(Ragged.of_binary(encoded.dictionary))
+            starts, n_windows = _repeated_runs(units.symbols, np.bincount(codes), window.size)
+            ranges = units.byte_ranges(starts.owners(), starts.values, n_windows + window.size - 1)
+            runs_of_rows = counting(starts.lengths[codes])
+            rows = runs_of_rows.owners()
+            runs = starts.offsets[codes[rows]] + runs_of_rows.values
+            yield _in_documents(stretches, rows, kind, *(edges[runs] for edges in ranges))
+
+
+def _in_documents(
+    passages: pa.Table | pa.RecordBatch, row: np.ndarray, kind: int, *edges: np.ndarray
+) -> Columns:
+    """The columns of ranges, given their start and end within some passages."""
+    origin = passages["start"].to_numpy()[row]
+    keys = (passages[name].to_numpy()[row] for name in ROW_KEY)
+    return *keys, np.full(len(row), kind), *(origin + edge for edge in edges)
 
 
 def _repeated_runs(stretches: Ragged, copies: np.ndarray, window: int) -> tuple[Ragged, np.ndarray]:
@@ -245,10 +286,10 @@ def _repeated_runs(stretches: Ragged, copies: np.ndarray, window: int) -> tuple[
     return Ragged(within, np.searchsorted(starts, stretches.offsets)), lengths
 
 
-def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+def _shards(batches: Iterator[pa.RecordBatch], n_bytes: int) -> Iterator[pa.Table]:
     """Rows that are sorted by anchor, in small tables that each hold all rows of their anchors."""
     held: list[pa.RecordBatch] = []
-    for chunk in chunks(batches, "bytes", _SHARD_BYTES):
+    for chunk in chunks(batches, "bytes", n_bytes):
         last_anchor = chunk["anchor"][-1]
         last_begins = pc.index(chunk["anchor"], last_anchor).as_py()
         if last_begins or held and held[-1]["anchor"][-1] != last_anchor:

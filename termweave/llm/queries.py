@@ -35,6 +35,8 @@ SENTENCEPIECE_FILE = "piece_bpe_32k.model"
 END_ID = 1
 SEQUENCE_TOKENS = 2048
 TOXIC_FROM = 0.3
+REPEATED_BYTES = 400
+PASSAGE_WORDS = 51
 
 # The standing URL rules: verdict, host, path.
 URL_RULES = (
@@ -128,13 +130,19 @@ def best_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in repeated strings of 400 bytes, and a digest of the rest."""
-    return repeated_passages(read_documents(spark, data_dir), min_bytes=400).selectExpr(
+    """How much of each document lies in repeated strings of 400 bytes, and a digest of the rest.
+
+    Repeated passages of over 50 words are mostly shorter than that, so they are measured as well.
+    """
+    docs = read_documents(spark, data_dir)
+    return repeated_passages(docs, REPEATED_BYTES, min_words=PASSAGE_WORDS).selectExpr(
         "doc_id",
         "n_bytes",
         "n_bytes - length(kept) AS n_removed",
         "bigint(size(spans)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
+        "bigint(size(passages)) AS n_passages",
+        "aggregate(passages, 0L, (total, p) -> total + p.end - p.start) AS n_passage_bytes",
     )
 
 

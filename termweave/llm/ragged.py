@@ -64,6 +64,11 @@ class Ragged:
     def astype(self, dtype: npt.DTypeLike) -> Ragged:
         return self.with_values(self.values.astype(dtype))
 
+    def cut_out(self, row: np.ndarray, start: np.ndarray, end: np.ndarray) -> list[bytes]:
+        """For rows of bytes, the part of each named row from a start to an end."""
+        data, origin = self.values.tobytes(), self.offsets[row]
+        return [data[a:b] for a, b in zip((origin + start).tolist(), (origin + end).tolist())]
+
     def sums(self) -> np.ndarray:
         """The sum of each row; 0 for an empty one."""
         filled = self.lengths > 0

@@ -1,7 +1,7 @@
-"""Cutting texts into stretches, such that equal windows of bytes always get the same anchor.
+"""Cutting texts into stretches, such that equal windows of symbols always get the same anchor.
 
 The anchor of a window is its minimizer: the least hash among the grams inside it. It depends on the
-window's bytes alone and seldom changes from one window to the next. A stretch is a run of windows
+window's symbols alone and seldom changes from one window to the next. A stretch is a run of windows
 with one anchor, so dealing stretches by anchor brings all equal windows together.
 """
 
@@ -39,12 +39,6 @@ class Stretches:
         none = (*(np.empty(0, np.int64),) * 4, np.empty(0, bool))
         return cls(*map(np.concatenate, zip(none, *_cut(texts, window, gram))))
 
-    def contents(self, texts: Ragged, window: int) -> list[bytes]:
-        """The bytes that the windows of each stretch cover."""
-        starts = texts.offsets[self.row] + self.start
-        ends, data = starts + self.n_windows + window - 1, texts.values.tobytes()
-        return [data[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
-
 
 def _cut(texts: Ragged, window: int, gram: int) -> Iterator[tuple[np.ndarray, ...]]:
     """Windows are hashed across the joined texts; those that span two are left out afterwards."""

@@ -1,7 +1,7 @@
 """Suffix arrays by bucket-pointer refinement (Schürmann and Stoye, 2007).
 
 Suffixes are first put into buckets by their opening q-gram, and each has a pointer to its bucket.
-The suffixes of a bucket share some number of bytes, its depth. Sorting them by the pointers found
+The suffixes of a bucket share some number of symbols, its depth. Sorting them by the pointers found
 that far on splits the bucket. Pointers are updated at once, so every later sort that lands in a
 refined bucket gains all of its depth in one step.
 """
@@ -13,36 +13,39 @@ import numpy as np
 from termweave.llm.ragged import run_starts, words_at_every_byte
 from termweave.llm.tasks import slices
 
-# With a byte for its length, a q-gram of this many bytes fills a 64-bit sort key.
-_Q = 7
+# With a byte for its length, a q-gram of up to this many bytes fills a 64-bit sort key.
+_GRAM_BYTES = 7
 _SUFFIXES_PER_SORT = 4096
 
 
 class SuffixArray:
-    """The suffixes of ``text`` in ``order``, sorted by at least their first ``depth`` bytes.
+    """The suffixes of ``text`` in ``order``, sorted by at least their first ``depth`` symbols.
 
+    Symbols are unsigned integers of up to four bytes.
     ``pointer[i]`` is the place in the order at which the bucket of suffix i begins, and -1 for the
-    empty suffix. Suffixes that still share a bucket agree in ``depth`` bytes or more.
+    empty suffix. Suffixes that still share a bucket agree in ``depth`` symbols or more.
     """
 
     def __init__(self, text: np.ndarray, depth: int):
-        self._words, self._depth = words_at_every_byte(text, ">u8").astype(np.uint64), depth
-        lengths = np.minimum(np.arange(len(text), 0, -1), _Q).astype(np.uint64)
-        grams = self._words >> 8 << 8 | lengths
+        self._depth, self._bits, q = depth, 8 * text.itemsize, _GRAM_BYTES // text.itemsize
+        big_endian = text.astype(text.dtype.newbyteorder(">")).view(np.uint8)
+        self._words = words_at_every_byte(big_endian, ">u8")[:: text.itemsize].astype(np.uint64)
+        lengths = np.minimum(np.arange(len(text), 0, -1), q).astype(np.uint64)
+        grams = self._words >> (64 - q * self._bits) << 8 | lengths
         self.order = np.argsort(grams)
         starts = np.flatnonzero(run_starts(grams[self.order]))
         sizes = np.diff(starts, append=len(text))
         self.pointer = np.full(len(text) + 1, -1)
         self.pointer[self.order] = np.repeat(starts, sizes)
-        self._bucket_depth = np.full(len(text) + 1, _Q)
-        shared = (sizes > 1) & (depth > _Q)
+        self._bucket_depth = np.full(len(text) + 1, q)
+        shared = (sizes > 1) & (depth > q)
         places = np.flatnonzero(np.repeat(shared, sizes))
         ends = np.concatenate([[0], np.cumsum(sizes[shared])])
         for first, last in slices(sizes[shared], _SUFFIXES_PER_SORT):
             self._refine(places[ends[first] : ends[last]])
 
     def repeats(self, eligible: np.ndarray) -> np.ndarray:
-        """Marks the eligible suffixes that agree with another eligible one in ``depth`` bytes.
+        """Marks the eligible suffixes that agree with another eligible one in ``depth`` symbols.
 
         Such suffixes are neighbours in the order. All eligible ones must be that long.
         """
@@ -51,8 +54,8 @@ class SuffixArray:
         equal = self.pointer[a] == self.pointer[b]
         # Refinement may have gone deeper than asked, and parted suffixes that agree far enough.
         parted = np.flatnonzero(~equal)
-        for offset in range(0, self._depth, 8):
-            surplus_bits = 8 * max(0, offset + 8 - self._depth)
+        for offset in range(0, self._depth, 64 // self._bits):
+            surplus_bits = max(0, 64 - self._bits * (self._depth - offset))
             difference = self._words[a[parted] + offset] ^ self._words[b[parted] + offset]
             parted = parted[difference >> surplus_bits == 0]
         equal[parted] = True

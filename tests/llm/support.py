@@ -50,8 +50,8 @@ def counted(rows: DataFrame, *columns: str) -> Counter:
     return Counter(tuple(row) for row in rows.select(*(columns or ["*"])).collect())
 
 
-def sha256(text: str) -> str:
-    return hashlib.sha256(text.encode()).hexdigest()
+def sha256(text: str | bytes) -> str:
+    return hashlib.sha256(text.encode() if isinstance(text, str) else text).hexdigest()
 
 
 def smallest_reachable(ids: Sequence[int | None], links: Iterable[tuple[int, int]]) -> list:

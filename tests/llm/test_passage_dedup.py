@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -42,10 +43,10 @@ def by_spark(spark, rows: list[tuple], window: int, **options) -> Counter:
     return Counter((*r[:2], tuple(map(tuple, r.spans)), bytes(r.kept)) for r in found.collect())
 
 
-@given(repetitive, st.integers(1, 40), st.sampled_from([2, 4096]))
+@given(repetitive, st.integers(1, 40), st.sampled_from([2, 4096]), st.sampled_from([1, 257, 65539]))
 @settings(max_examples=300, deadline=None)
-def test_suffix_arrays(text, depth, suffixes_per_sort):
-    data = np.frombuffer(text, np.uint8)
+def test_suffix_arrays(text, depth, suffixes_per_sort, spread):
+    data = np.frombuffer(text, np.uint8).astype(np.min_scalar_type(255 * spread)) * spread
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(suffix_sort, "_SUFFIXES_PER_SORT", suffixes_per_sort)
         whole, shallow = SuffixArray(data, len(text)), SuffixArray(data, depth)
@@ -60,8 +61,8 @@ def test_suffix_arrays(text, depth, suffixes_per_sort):
 def test_stretches_hold_each_window_once_and_equal_ones_under_one_anchor(texts, gram, more):
     window, rows = gram + more, Ragged.of_binary(pa.array(texts, pa.binary()))
     found = Stretches.of(rows, window, gram)
-    held, anchors = [], defaultdict(set)
-    for n, content in enumerate(found.contents(rows, window)):
+    held, anchors, ends = [], defaultdict(set), found.start + found.n_windows + window - 1
+    for n, content in enumerate(rows.cut_out(found.row, found.start, ends)):
         windows = [content[i : i + window] for i in range(found.n_windows[n])]
         assert found.may_repeat[n] or len(set(windows)) == len(windows)
         held += [(found.row[n], found.start[n] + i, w) for i, w in enumerate(windows)]
@@ -109,5 +110,52 @@ def test_removal_keeps_whole_characters_and_all_columns(spark):
     )
 
 
+def passages_by_counting(rows: list[tuple], n_words: int) -> Counter:
+    def windows(text: str | None) -> list[tuple]:
+        words = list(re.finditer(rb"\S+", (text or "").encode()))
+        runs = zip(*(words[n:] for n in range(n_words)))
+        return [(tuple(word[0] for word in run), run[0].start(), run[-1].end()) for run in runs]
+
+    of_rows = [windows(text) for _, text in rows]
+    seen, results = Counter(words for of_row in of_rows for words, _, _ in of_row), Counter()
+    for (doc_id, _), of_row in zip(rows, of_rows):
+        spans = []
+        for start, end in (edges for words, *edges in of_row if seen[words] > 1):
+            spans.append((spans.pop()[0] if spans and start <= spans[-1][1] else start, end))
+        results[doc_id, tuple(spans)] += 1
+    return results
+
+
+def test_passages_of_words_beside_strings_of_bytes(spark, monkeypatch):
+    just, short = (" ".join(map(str, range(n, n + size))) for n, size in ((100, 51), (200, 50)))
+    spaced = just.replace(" ", "\n ", 9)
+    rows = [
+        *ODD_DOCUMENTS[:-1],
+        *enumerate([f"a {just} b {short} c", f" {short}\t{spaced} ", f"x{just}", "la " * 52], 10),
+        *((20 + n, f"{prose(n, 30)} {prose(-99, 60)} {prose(50 + n, 30)}") for n in range(25)),
+    ]
+    monkeypatch.setattr(passage_dedup, "_STRETCHES_PER_PART", 20)
+    found = repeated_passages(documents(spark, rows, "kind"), 400, 14_000, min_words=51).collect()
+    assert Counter((r.doc_id, tuple(map(tuple, r.passages))) for r in found) == (
+        passages_by_counting(rows, 51)
+    )
+    assert Counter((*r[:2], tuple(map(tuple, r.spans)), bytes(r.kept)) for r in found) == (
+        by_counting(rows, 400)
+    )
+
+
+def test_a_text_of_many_megabytes_with_thousands_of_spans(spark):
+    noise = np.random.default_rng(0).bytes(6_000_000).hex()
+    own = [f"{n:05}{noise[600 * n : 600 * (n + 1)]}{n:05}" for n in range(20_000)]
+    shared = f" {'-' * 7} the very same seven words {'=' * 7} "
+    docs = documents(spark, [(1, shared.join(own))])
+    cleaned = remove_repeated_passages(docs, min_words=7)
+    started = time.perf_counter()
+    assert cleaned.first().text == "  ".join(own)
+    # One copy of the text per span would move 250 GB.
+    assert time.perf_counter() - started < 20
+
+
 def test_an_empty_table(spark):
+    assert remove_repeated_passages(documents(spark, []), min_words=51).count() == 0
     assert repeated_passages(documents(spark, [])).count() == 0

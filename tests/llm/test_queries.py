@@ -5,16 +5,20 @@ from __future__ import annotations
 import html
 import re
 import zlib
+from collections import defaultdict
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from sentencepiece import SentencePieceProcessor
+from xxhash import xxh64_intdigest
 
 from termweave.llm import queries, queries_sql
 from termweave.llm.subwords import ID_TYPE
 from tests.llm.support import sha256
+from tests.llm.test_passage_dedup import by_counting, passages_by_counting
 from tests.support import assert_same_table, run_sql, tuples
 
 
@@ -81,3 +85,53 @@ def test_main_texts_are_the_articles_of_the_sample_pages(spark, sample_dir):
         expected.append((page["page_id"], page["url"], text, len(text)))
     found = queries.main_texts(spark, sample_dir)
     assert tuples(found, "page_id", "url", "text", "n_chars") == sorted(expected)
+
+
+def test_embedding_components_with_links(spark, tmp_path):
+    random = np.random.default_rng(5)
+    matrix = random.normal(size=(30, 16)).repeat(4, axis=0) + random.normal(0, 0.35, (120, 16))
+    table = pa.table({"vec_id": np.arange(120), "embedding": list(matrix.astype(np.float32))})
+    pq.write_table(table, tmp_path / "embeddings.parquet")
+    expected = run_sql(queries_sql.EMBEDDING_COMPONENTS, str(tmp_path))
+    assert {0, 1, 2, 3} <= set(expected["n_links"].to_pylist())
+    assert_same_table(queries.embedding_components(spark, str(tmp_path)), expected)
+
+
+def test_simhash_fingerprints_in_hex(spark, sample_dir, texts):
+    def fingerprint(text: str) -> str:
+        words = text.encode().lower().split()
+        shingles = [b" ".join(words[at : at + 3]) for at in range(max(len(words) - 2, 1))]
+        hashes = np.array([xxh64_intdigest(shingle, 42) for shingle in shingles], ">u8")
+        votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0)
+        return np.packbits(2 * votes * bool(words) > len(shingles)).tobytes().hex()
+
+    found = tuples(queries.simhash_components(spark, sample_dir), "doc_id", "fingerprint")
+    assert found == [(doc_id, fingerprint(text)) for doc_id, text in texts.items()]
+
+
+def test_packed_pieces_cover_each_document_with_the_right_checksums(
+    spark, sample_dir, texts, tokenizer
+):
+    encoded = tokenizer.encode_batch(list(texts.values()), add_special_tokens=False)
+    ids = {doc_id: np.array([*e.ids, 1], ID_TYPE) for doc_id, e in zip(texts, encoded)}
+    reached = defaultdict(int)
+    for piece in queries.packed_pieces(spark, sample_dir).orderBy("start").collect():
+        assert piece.start == reached[piece.doc_id]
+        reached[piece.doc_id] += piece.length
+        assert piece.ids_crc32 == zlib.crc32(ids[piece.doc_id][piece.start :][: piece.length])
+    assert reached == {doc_id: len(of_text) for doc_id, of_text in ids.items()}
+
+
+def test_repeated_passage_report(spark, texts, tmp_path):
+    # In the order of their texts, copies and near copies lie side by side.
+    rows = sorted(texts.items(), key=lambda row: row[1])[:150]
+    table = pa.table(list(zip(*rows)), names=["doc_id", "text"])
+    pq.write_table(table, tmp_path / "documents.parquet")
+    passages = dict(passages_by_counting(rows, 51).keys())
+    expected = sorted(
+        (doc_id, n, n - len(kept), len(spans), sha256(kept))
+        + (len(passages[doc_id]), sum(end - start for start, end in passages[doc_id]))
+        for doc_id, n, spans, kept in by_counting(rows, 400)
+    )
+    assert any(row[2] for row in expected)
+    assert tuples(queries.repeated_passage_report(spark, str(tmp_path))) == expected
