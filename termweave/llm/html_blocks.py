@@ -53,7 +53,7 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"?|'[^']*'?|\S*))?""")
 # Where the elements end whose content is no markup.
 _RAW_TEXT_END = {
-    tag: re.compile(rf"</{tag}\b", re.IGNORECASE) for tag in ("script", "style", "textarea", "title")
+    tag: re.compile(rf"(?i)</{tag}\b") for tag in ("script", "style", "textarea", "title")
 }
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _GENERATED_NAME = re.compile(r"[0-9][A-Za-z]")
