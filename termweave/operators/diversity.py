@@ -1,49 +1,147 @@
-"""First pages whose documents differ from each other."""
+"""First pages whose documents differ from each other.
+
+A match's redundancy only grows, so the merit that it last had bounds all its later ones. Each query
+therefore picks from a pool of its best bounds, for as long as the pick beats every bound outside.
+When it no longer does, just the outsiders whose bound can still win are compared with the picks,
+and a new pool is drawn. Every pool yields a pick, and most yield a whole page.
+"""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termweave.functions.weights import comparable
+from termweave.functions.weights import COMPARED_DECIMALS, comparable
 from termweave.operators.index import Index
 from termweave.operators.matching import Matcher
 from termweave.operators.queries import Queries
 from termweave.operators.ranking import ranked_matches
-from termweave.operators.similarity import document_vectors, dot_product
-from termweave.scaling import lookup, sized, top_rows
+from termweave.operators.similarity import document_vectors
+from termweave.scaling import Sized, checkpoint, lookup, sized, top_rows
+from termweave.scaling.settings import task_count
+from termweave.scaling.shipping import ship_package
+
+POOL_SIZE = 256
+_MATCH = ("query_key", "doc_id", "rank", "score", "redundancy", "place")
+
+
+@dataclass(frozen=True)
+class _Rule:
+    n_picks: int
+    score_weight: float
+    redundancy_weight: float
+    pool_size: int
+
+    def merit(self, score: Column | np.ndarray, redundancy: Column | np.ndarray):
+        return self.score_weight * score - self.redundancy_weight * redundancy
+
+    @property
+    def bound(self) -> Column:
+        return comparable(self.merit(F.col("score"), F.col("redundancy")))
 
 
 def diversify(
-    index: Index, queries: Queries, n_picks: int, score_weight: float, redundancy_weight: float
+    index: Index,
+    queries: Queries,
+    n_picks: int,
+    score_weight: float,
+    redundancy_weight: float,
+    pool_size: int = POOL_SIZE,
 ) -> DataFrame:
     """Pick from all matches by maximal marginal relevance (Carbonell and Goldstein, 1998).
 
     Each request gets up to ``n_picks`` rows of ``place``, ``doc_id``, ``rank``, ``score`` and
-    ``redundancy``, the highest cosine to an earlier pick. All queries pick together, and each pass
-    compares a match with its query's latest pick only.
+    ``redundancy``, the highest cosine to an earlier pick. A task holds the vectors of ``pool_size``
+    matches at a time, which changes no result.
     """
+    if redundancy_weight < 0 or pool_size < 1:
+        raise ValueError("redundancy_weight must not be negative, and pool_size must be positive")
+    rule = _Rule(n_picks, score_weight, redundancy_weight, pool_size)
     ranking = ranked_matches(Matcher(index, queries))
-    unpicked = sized(ranking.withColumn("redundancy", F.lit(0.0)))
-    vectors = sized(document_vectors(index.weights, unpicked))
-    merit = comparable(score_weight * F.col("score") - redundancy_weight * F.col("redundancy"))
-    pages = []
-    for place in range(1, n_picks + 1):
-        picks = sized(top_rows(unpicked.frame, ["query_key"], [-merit, "rank"], 1, "place"))
-        pages.append(picks.frame.withColumn("place", F.lit(place).cast("long")))
-        if place == n_picks or picks.n_rows == unpicked.n_rows:
-            break
-        latest = sized(
-            lookup(vectors.frame, picks, ["doc_id"]).selectExpr(
-                "query_key", "rank AS picked_rank", "vector AS picked"
-            )
+    matches = sized(ranking.selectExpr(*_MATCH[:4], "0D AS redundancy", "0L AS place"))
+    vectors = checkpoint(
+        document_vectors(index.weights, matches).selectExpr(
+            "doc_id", "map_keys(vector) AS terms", "map_values(vector) AS weights"
         )
-        unpicked = sized(
-            lookup(lookup(vectors.frame, unpicked, ["doc_id"]), latest, ["query_key"])
-            .where("rank != picked_rank")
-            .withColumn("redundancy", F.greatest("redundancy", dot_product("vector", "picked")))
-            .select(*unpicked.frame.columns)
+    )
+    pages = []
+    while True:
+        unpicked, picked = (matches.frame.where(test) for test in ("place = 0", "place > 0"))
+        best = top_rows(unpicked, ["query_key"], [-rule.bound, "rank"], pool_size, "standing")
+        pools = best.drop("standing").unionByName(picked).withColumn("part", F.lit(0))
+        pools = sized(_compare(pools, vectors, rule, may_pick=True), n_open="count_if(is_open)")
+        pages.append(pools.frame.where("place > 0 AND NOT is_open").select(*_MATCH))
+        if not pools.totals["n_open"]:
+            return queries.for_requests(reduce(DataFrame.union, pages))
+        matches = sized(_with_fresh_contenders(unpicked, pools.where("is_open"), vectors, rule))
+
+
+def _with_fresh_contenders(
+    unpicked: DataFrame, pools: Sized, vectors: DataFrame, rule: _Rule
+) -> DataFrame:
+    """The matches of the open ``pools``, with true redundancies for all that may be picked next."""
+    best_left = F.coalesce(F.max(F.when(F.col("place") == 0, rule.bound)), F.lit(float("-inf")))
+    bars = sized(
+        pools.frame.groupBy("query_key").agg(
+            best_left.alias("bar"), F.collect_list("rank").alias("pooled")
         )
-    return queries.for_requests(reduce(DataFrame.union, pages))
+    )
+    outsiders = lookup(unpicked, bars, ["query_key"]).where("NOT array_contains(pooled, rank)")
+    can_win = rule.bound >= F.col("bar")
+    contenders = outsiders.where(can_win).selectExpr(*_MATCH, f"rank DIV {rule.pool_size} AS part")
+    parts = contenders.select("query_key", "part").distinct()
+    picks = lookup(parts, pools.where("place > 0"), ["query_key"]).select(*_MATCH, "part")
+    fresh = _compare(contenders.union(picks), vectors, rule, may_pick=False).where("place = 0")
+    tables = pools.frame, fresh, outsiders.where(~can_win)
+    united = reduce(DataFrame.union, (table.select(*_MATCH) for table in tables))
+    return united.repartition("query_key", "rank")
+
+
+def _compare(matches: DataFrame, vectors: DataFrame, rule: _Rule, may_pick: bool) -> DataFrame:
+    """Bring each query's and ``part``'s matches up to date with the picks that are among them."""
+    ship_package(matches.sparkSession)
+    schema = matches.selectExpr(*_MATCH, "true AS is_open").schema.toNullable()
+    return (
+        lookup(vectors, sized(matches), ["doc_id"])
+        .repartition(task_count(matches.sparkSession), "query_key", "part")
+        .groupBy("query_key", "part")
+        .applyInArrow(lambda group: _advance(group, rule, may_pick), schema)
+    )
+
+
+def _advance(group: pa.Table, rule: _Rule, may_pick: bool) -> pa.Table:
+    rank, score, redundancy, place = (group[name].to_numpy().copy() for name in _MATCH[2:])
+    terms = group["terms"].combine_chunks()
+    owners, encoded = pc.list_parent_indices(terms).to_numpy(), terms.flatten().dictionary_encode()
+    codes, weights = encoded.indices.to_numpy(), pc.list_flatten(group["weights"]).to_numpy()
+
+    def standings() -> list[tuple[float, int, int]]:
+        left = np.flatnonzero(place == 0)
+        merits = np.rint(rule.merit(score[left], redundancy[left]) * 10.0**COMPARED_DECIMALS)
+        return list(zip((-merits).tolist(), rank[left].tolist(), left.tolist()))
+
+    def compare_with(pick: int) -> None:
+        dense = np.zeros(len(encoded.dictionary))
+        dense[codes[owners == pick]] = weights[owners == pick]
+        cosines = np.bincount(owners, weights * dense[codes], len(group))
+        np.maximum(redundancy, cosines, out=redundancy, where=place == 0)
+
+    # Every match outside a full pool stands behind the pool's last.
+    last = max(standings()) if np.count_nonzero(place == 0) == rule.pool_size else None
+    for pick in np.flatnonzero(place):
+        compare_with(pick)
+    while may_pick and place.max() < rule.n_picks and not place.all():
+        first = min(standings())
+        if last and first > last:
+            break
+        place[first[-1]] = place.max() + 1
+        compare_with(first[-1])
+    is_open = np.full(len(group), last is not None and place.max() < rule.n_picks)
+    columns = [*group.select(_MATCH[:4]).columns, redundancy, place, is_open]
+    return pa.table(columns, names=[*_MATCH, "is_open"])

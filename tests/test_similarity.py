@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from termweave import Queries, TextIndex
+from termweave.operators.diversity import diversify
 from termweave.operators.neighbours import related_documents
 from termweave.operators.similarity import similar_pairs
 from termweave.operators.vector_search import search_any_term, search_any_term_pruned
@@ -137,3 +138,7 @@ def test_diverse_pages_are_picked_from_all_matches(spark, odd_dir):
             left["redundancy"] = np.maximum(left.redundancy, cosines)
     found = tuples(searching.diversify_results(spark, odd_dir))
     assert found == [pytest.approx(row) for row in expected]
+    index, queries = inputs.index_and_saved_queries(spark, odd_dir)
+    from_small_pools = diversify(index, queries, 4, 0.7, 0.3, pool_size=3)
+    found = tuples(from_small_pools, "saved_id", "place", "doc_id", "rank", "score", "redundancy")
+    assert found == [pytest.approx(row) for row in expected if row[1] <= 4]
