@@ -142,11 +142,12 @@ def _host_sizes(rows: DataFrame, part_bytes: int, part_pages: int) -> Sized:
 
 
 def _in_parts(rows: DataFrame, hosts: Sized) -> DataFrame:
-    """Add each host's ``n_parts`` and each page's random ``part``."""
+    """Add each host's ``n_parts`` and each page's random ``part``, which also spreads copies."""
+    identity = F.struct(*rows.drop("html").columns).cast("string")
     return (
         lookup(rows, hosts, ["host"], "left")
         .fillna({"n_parts": 1})
-        .withColumn("part", F.pmod(F.xxhash64("url", "html"), "n_parts"))
+        .withColumn("part", F.pmod(F.xxhash64(identity, "html"), "n_parts"))
     )
 
 
