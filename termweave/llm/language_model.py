@@ -102,8 +102,9 @@ def train_and_score(
     """Train on every token of the rows where ``is_training`` holds, then ``score_texts`` of all.
 
     Texts are tokenized once for both. In each phase every task trains on its own texts from the
-    common weights, and their changes are averaged. Without training rows, all tokens are about
-    equally likely.
+    common weights, and their changes are averaged, so scores depend a little on the partitioning.
+    Without training rows, all tokens are about equally likely. A very long text is held whole as
+    ids, and its windows are worked on in batches of bounded size.
     """
     subwords = Subwords.load(docs.sparkSession, tokenizer_path)
     with _token_table(docs, subwords, is_training, without(keep, ["score"])) as table:

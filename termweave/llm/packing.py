@@ -69,6 +69,10 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = 2048) ->
 
     A sequence is padded to ``capacity``, unless its length is a power of two and so can be batched
     with its like. ``piece_offsets`` tells a trainer where attention must start afresh.
+
+    ``pieces`` must come from ``pack_documents``, which gives no nulls, no repeated places and no
+    more than ``capacity`` ids to a sequence. Other columns are ignored, and an empty table gives an
+    empty one.
     """
     padding = F.lit(np.array(pad_id, ID_TYPE).tobytes())
     n_bytes = F.expr(f"int(if(bit_count(n_tokens) = 1, n_tokens, {capacity}) * {ID_TYPE.itemsize})")

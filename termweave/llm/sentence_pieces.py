@@ -48,7 +48,8 @@ def encode_pieces(
     ``decode_pieces``, in the same pass. The model must be of type BPE with byte fallback.
 
     Null and empty texts have no ids. Rows are independent, so null ids and repeats pass through.
-    Other columns are ignored, and an empty table gives an empty one.
+    A very long text is encoded whole, in memory that grows with its length. Other columns are
+    ignored, and an empty table gives an empty one.
     """
     codec = per_worker(docs.sparkSession, partial(PieceCodec, Path(model_path).read_bytes()))
 

@@ -39,7 +39,8 @@ def simhash_groups(
 
     Null and blank texts have fingerprint 0 and link like any other. Repeated rows each get their
     own result. A null id is never a ``component_id``, which is null only if all ids of the
-    component are. Other columns are ignored, and an empty table gives an empty one.
+    component are. A very long text is hashed whole, in memory that grows with its length. Other
+    columns are ignored, and an empty table gives an empty one.
     """
     groups = _groups(docs, ["doc_id"], shingle_words, max_distance, segment_bits)
     return groups.selectExpr("doc_id", "node AS fingerprint", "component_id", "component_size")
@@ -50,7 +51,9 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """``docs`` with all its columns, and only one row of each group of ``simhash_groups``.
 
-    The row with the smallest id stays; among rows with that id, the one with the smallest text.
+    The row with the smallest id stays; among rows with that id, the one with the smallest text. Of
+    repeated rows one stays. Null, blank and long texts are as there, so all texts without a word
+    form one group. No column name can clash, and an empty table gives an empty one.
     """
     rows = keyed_rows(docs)
     members = sized(

@@ -86,6 +86,11 @@ def score_toxicity(
 
 
 def drop_toxic(docs: DataFrame, model: SubwordClassifier, threshold: float) -> DataFrame:
-    """The rows of ``docs`` that score below ``threshold``, with all their columns."""
+    """The rows of ``docs`` that score below ``threshold``, with all their columns.
+
+    A score at the threshold goes. A null text is scored as an empty one, and a very long one whole.
+    Ids may be null, and repeated rows stay or go together. No column name can clash, and an empty
+    table gives an empty one.
+    """
     rows = docs.select("text", F.struct("*").alias("row"))
     return score_toxicity(rows, model, ["row"]).where(F.col("score") < threshold).select("row.*")

@@ -26,6 +26,20 @@ def random_weights(n_tokens: int, window: int) -> dict:
     return {name: normal(0, 0.6, array.shape) for name, array in weights.items()}
 
 
+def test_batched_attention_against_one_token_at_a_time():
+    w = random_weights(5, 6)
+    inputs, targets = np.random.default_rng(2).integers(0, 5, (2, 3, 6))
+    expected = np.zeros(inputs.shape)
+    for row, place in np.ndindex(inputs.shape):
+        seen = w["embedding"][inputs[row, : place + 1]]
+        odds = np.exp2(seen @ w["query"] @ seen[-1] + w["distance_bias"][place::-1])
+        attended = seen[-1] + w["value"] @ (odds @ seen) / odds.sum()
+        final = attended + w["contract"] @ np.maximum(w["expand"] @ attended, 0)
+        odds = np.exp2(w["output"] @ np.append(final, 1))
+        expected[row, place] = odds[targets[row, place]] / odds.sum()
+    assert Forward(w, inputs).probabilities(targets) == pytest.approx(expected)
+
+
 def test_gradients_against_differences():
     weights, draw = random_weights(5, 6), np.random.default_rng(1)
     inputs, targets = draw.integers(0, 5, (2, 3, 6))

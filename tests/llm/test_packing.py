@@ -67,6 +67,8 @@ def test_sequences_are_padded_except_at_a_power_of_two(spark):
     placed = [(0, 1, [8, 9]), (0, 0, [7]), (1, 0, [3, 4, 5, 6])]
     rows = [(s, offset, len(ids), np.array(ids, ID_TYPE).tobytes()) for s, offset, ids in placed]
     pieces = frame(spark, rows, "sequence_id long, offset long, length long, ids binary")
+    pieces = pieces.selectExpr("*", "NULL AS parts", "'extra' AS n_tokens")
+    assert assemble_sequences(pieces.limit(0), pad_id=300).count() == 0
     sequences = sorted(assemble_sequences(pieces, pad_id=300, capacity=6).collect())
     assert [(*row[:3], np.frombuffer(row.ids, ID_TYPE).tolist()) for row in sequences] == [
         (0, 3, [0, 1], [7, 8, 9, 300, 300, 300]),

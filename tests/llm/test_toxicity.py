@@ -72,6 +72,30 @@ def test_without_toxic_examples_nothing_is_toxic(spark, labels):
     assert score < 0.3
 
 
+def test_the_classifier_and_its_gradient_against_one_word_at_a_time():
+    texts, classes = ["Some words, some MORE words", "", "wörds", prose(1, 30)], [0, 1, 1, 0]
+    normal, buckets = np.random.default_rng(0).normal, np.arange(0, 64, 2)
+    model = SubwordClassifier(6, buckets, normal(size=(32, 3)), normal(size=(3, 2)), normal(size=2))
+
+    def plainly(embeddings: np.ndarray) -> np.ndarray:
+        table = np.zeros((64, 3))
+        table[buckets] = embeddings
+        rows = []
+        for text in texts:
+            words = text.replace(",", " ").lower().split()
+            subwords = (Bags.of(pa.array([word]), 6).words.members.values for word in words)
+            total = sum((table[ids].mean(axis=0) for ids in subwords), np.zeros(3))
+            rows.append(np.exp(total / (len(words) + 16) @ model.output + model.bias))
+        return rows / np.sum(rows, axis=1, keepdims=True)
+
+    found = model.probabilities(pa.array(texts))
+    assert found == pytest.approx(plainly(model.embeddings))
+    by_bucket = Bags.of(pa.array(texts), 6).restricted(buckets).spread(found - np.eye(2)[classes])
+    step = 1e-6 * normal(size=(32, 3))
+    up, down = (-np.log(plainly(model.embeddings + s)[range(4), classes]) for s in (step, -step))
+    assert (up - down).sum() / 2 == pytest.approx((by_bucket @ model.output.T * step).sum(), 1e-4)
+
+
 def test_spreading_is_the_transpose_of_averaging():
     bags = Bags.of(pa.array([text for _, text in ODD_DOCUMENTS]), bucket_bits=10)
     normal = np.random.default_rng(0).normal
