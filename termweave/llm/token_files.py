@@ -17,13 +17,12 @@ suffix, and also its atomic commit on every file system that Spark can write to.
 from __future__ import annotations
 
 import struct
-from bisect import bisect_right
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termweave.errors import MissingInputError
@@ -31,8 +30,8 @@ from termweave.llm import stream_vbyte
 from termweave.llm.ragged import Ragged, counting
 from termweave.llm.stream_vbyte import GROUP
 from termweave.llm.subwords import ID_TYPE, Subwords
-from termweave.llm.tasks import Columns, chunks, map_batches, shared, slices
-from termweave.scaling import scratch_table
+from termweave.llm.tasks import Columns, chunks, map_batches, slices
+from termweave.scaling import running_sums, scratch_table, sized
 from termweave.scaling.settings import task_count
 from termweave.sources.filesystem import SharedPath
 
@@ -44,7 +43,7 @@ _DOCUMENT = struct.Struct("<?qII")
 
 _RANKING, _SHARDS = "ranking.bin", "shards"
 _ORDER = ("has_id", "id", "checksum", "row_number")
-_DRAWS_PER_SHARD = 32
+_SHARDS_PER_TASK = 4
 _IDS_PER_DECODING = 2**19
 
 
@@ -54,12 +53,12 @@ def write_token_files(
     tokenizer_path: str,
     end_id: int,
     shard_tokens: int = 2**22,
-    max_shards: int = 250_000,
 ) -> None:
     """Write each document's ids and ``end_id`` to a new folder, about ``shard_tokens`` to a file.
 
-    Texts are tokenized once, and only their coded form is shuffled. A document is never split.
-    Files grow beyond ``shard_tokens`` where there would be more than ``max_shards`` of them.
+    Texts are tokenized once, and only their coded form is shuffled. Shard n holds the documents
+    that start within the n-th ``shard_tokens`` ids. A document is never split, so at any scale a
+    file exceeds that size by less than its last document, and a very long one skips shard numbers.
 
     A null or empty text is the end id alone. Rows with a null id come first, and rows that share
     an id are all written, in the order of a checksum of their ids. Other columns are ignored. An
@@ -78,17 +77,17 @@ def write_token_files(
     with scratch_table(tokenized) as table:
         counts = subwords.count_ids(table)
         ranking = np.argsort(-counts, kind="stable")
-        cuts = _shard_cuts(table, max(shard_tokens, int(counts.sum()) // max_shards))
-        shared_cuts = shared(spark, cuts)
-        records = map_batches(
-            table,
-            partial(_records, subwords.dtype, np.argsort(ranking).astype(ID_TYPE), shared_cuts),
-            "shard long, has_id boolean, id long, checksum long, row_number long, record binary",
-        )
+        starts = sized(_starts(table))
+        shard = F.expr(f"start DIV {shard_tokens}")
+        code = partial(_records, subwords.dtype, np.argsort(ranking).astype(ID_TYPE))
+        records = map_batches(table, code, "row_number long, record binary")
+        n_tasks = max(task_count(spark), int(counts.sum()) // (_SHARDS_PER_TASK * shard_tokens))
         (
-            records.unionByName(_shard_headers(table, shared_cuts), allowMissingColumns=True)
-            .repartition(max(task_count(spark), len(cuts) // 4), "shard")
-            .sortWithinPartitions("shard", *_ORDER)
+            records.join(starts.join_side(), "row_number")
+            .select(shard.alias("shard"), "start", "record")
+            .unionByName(_shard_headers(starts.frame, shard), allowMissingColumns=True)
+            .repartitionById(n_tasks, (F.col("shard") % n_tasks).cast("int"))
+            .sortWithinPartitions("shard", "start")
             .selectExpr("shard", "string(record)")
             .write.partitionBy("shard")
             .text(f"{path}/{_SHARDS}", compression="none", lineSep="\n")
@@ -145,38 +144,17 @@ def read_shard(
         start += len(ranks)
 
 
-def _shard_cuts(table: DataFrame, shard_tokens: int) -> list[tuple]:
-    """The sort key at which each shard but the first begins.
-
-    Documents are drawn in proportion to their length, so that shards are even in ids and not in
-    rows. The draws only place the cuts; there are some tens of them per file.
-    """
-    step = max(1, shard_tokens // _DRAWS_PER_SHARD)
-    cuts = (
-        table.where(f"pmod(xxhash64(id, row_number), {step}) < n_tokens")
-        .selectExpr(*_ORDER, f"greatest(n_tokens, {step}) AS weight")
-        .selectExpr("*", f"sum(weight) OVER (ORDER BY {', '.join(_ORDER)}) AS reach")
-        .where(f"reach div {shard_tokens} > (reach - weight) div {shard_tokens}")
-    )
-    return sorted(map(tuple, cuts.select(*_ORDER).collect()))
-
-
-def _shards_of(rows: pa.RecordBatch, cuts: list[tuple]) -> list[int]:
-    keys = zip(*(rows[name].to_pylist() for name in _ORDER))
-    return [bisect_right(cuts, key) for key in keys]
-
-
-def _shard_headers(table: DataFrame, cuts: Callable[[], list[tuple]]) -> DataFrame:
-    """One record per shard, from the documents' lengths alone. It has no key, so it sorts first."""
+def _starts(table: DataFrame) -> DataFrame:
+    """Each document's ``row_number`` and ``start``, from the lengths alone."""
+    lengths = table.selectExpr(*_ORDER, "n_tokens", "bigint(n_tokens) AS reach")
+    summed = running_sums(lengths, [], _ORDER, ["reach"])
+    return summed.selectExpr("row_number", "reach - n_tokens AS start")
 
-    def lengths(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        return ((_shards_of(batch, cuts()), batch["n_tokens"]) for batch in batches)
 
-    totals = (
-        map_batches(table.drop("tokens"), lengths, "shard long, n_tokens long")
-        .groupBy("shard")
-        .agg(F.expr("sum(n_tokens) AS n_tokens"), F.expr("count(1) AS n_docs"))
-        .selectExpr("*", "sum(n_tokens) OVER (ORDER BY shard) - n_tokens AS start")
+def _shard_headers(starts: DataFrame, shard: Column) -> DataFrame:
+    """One record per shard. It is given no ``start``, so it sorts first."""
+    totals = starts.groupBy(shard.alias("shard")).agg(
+        F.expr("min(start) AS start"), F.expr("count(1) AS n_docs")
     )
     return map_batches(totals, _header_records, "shard long, record binary")
 
@@ -188,10 +166,7 @@ def _header_records(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
 
 
 def _records(
-    dtype: np.dtype,
-    rank_of: np.ndarray,
-    cuts: Callable[[], list[tuple]],
-    batches: Iterator[pa.RecordBatch],
+    dtype: np.dtype, rank_of: np.ndarray, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[Columns]:
     for chunk in chunks(batches, "tokens"):
         ids = Ragged.of_binary(chunk["tokens"], dtype)
@@ -207,7 +182,7 @@ def _records(
             n_bytes.tolist(),
         )
         records = list(map(b"".join, zip(headers, controls, Ragged.of_lengths(data, n_bytes))))
-        yield _shards_of(chunk, cuts()), *(chunk[name] for name in _ORDER), records
+        yield chunk["row_number"], records
 
 
 def _padding_places(lengths: np.ndarray) -> np.ndarray:

@@ -61,6 +61,14 @@ def test_shards_are_even_compact_and_ranked_by_frequency(folder):
     assert sorted(map(len, shards))[-2] < 6000
 
 
+def test_a_shard_holds_the_documents_that_start_in_its_range(folder):
+    ranking = np.fromfile(folder / "ranking.bin", ID_TYPE)
+    for shard in folder.glob("shards/shard=*"):
+        (file,) = shard.glob("part-*")
+        for _, start, ids in read_shard(file.read_bytes(), ranking):
+            assert {f"shard={at // 4000}" for at in start + ids.offsets[:-1]} == {shard.name}
+
+
 def test_a_cut_file_is_refused(folder):
     content = next(folder.glob("shards/shard=*/part-*")).read_bytes()
     with pytest.raises(ValueError, match="cut off"):
