@@ -2,8 +2,9 @@
 
 A rule is a host and a path prefix, listed in canonical form as the two written together. Each URL
 gives the few canonical forms under which a rule for it could be listed. A blocked Bloom filter
-discards nearly all of them where they arise, and only possible hits reach the exact join with the
-list. So a list far too large to broadcast costs a shuffle of the hits, not of all forms.
+discards nearly all of them within the URL's row. A row without a possible hit is settled there, and
+the others take their longest form to the exact join with the list. So a short list costs no shuffle
+at all, and one that is too large to broadcast a shuffle of the hits only.
 """
 
 from __future__ import annotations
@@ -16,11 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termweave.llm.tasks import quoted, without
-from termweave.scaling import Sized, lookup, sized
+from termweave.scaling import Sized, checkpoint, lookup, sized
 
 # A block is a cache line of eight 64-bit words, and a key sets one bit in each.
 _BLOCK_WORDS = 8
 _BLOCK_BYTES = 8 * _BLOCK_WORDS
+_BLOCKS_PER_PAGE = 1024
 _VERDICTS = ("allow", "block")
 
 
@@ -51,55 +53,77 @@ def judge_urls(
     A null URL, or one without ``://``, has an empty host and path and fits no rule. Repeated rows
     each get their own result. A rule listed with both verdicts blocks, a null rule path is empty,
     and a rule is ignored if it lacks a host or a known verdict, or its path does not start with a
-    slash. Other columns are ignored, and an empty table gives an empty one.
+    slash. A very long URL is judged whole, and gives no more forms than a short one. Other columns
+    are ignored, and an empty table gives an empty one.
     """
     if default not in _VERDICTS:
         raise ValueError(f"default must be one of {_VERDICTS}")
-    kept = quoted(without(keep, ["host", "path", "rule", "verdict"]))
+    result = ["host", "path", "rule", "verdict"]
+    kept = without(keep, result)
+    # Under numbers for names, kept columns cannot clash with working columns.
+    carried = [f"kept_{n}" for n in range(len(kept))]
     urls = pages.selectExpr(
-        *kept,
-        _lower_case("coalesce(regexp_extract(url, '://([^/?#]*)'), '')") + " AS host",
-        "coalesce(regexp_extract(url, '://[^/?#]*([^?#]*)'), '') AS path",
-    )
+        *quoted(kept),
+        _lower_case("coalesce(regexp_extract(url, '://([^/?#]*)'), '')"),
+        "coalesce(regexp_extract(url, '://[^/?#]*([^?#]*)'), '')",
+    ).toDF(*carried, "host", "path")
     listed = _canonical_rules(rules)
     n_bytes = min(listed.n_rows * bits_per_rule / 8, max_filter_bytes)
     n_blocks = max(1, math.floor(n_bytes / _BLOCK_BYTES))
-    possible = possible_hits(_canonical_forms(urls, listed), listed.frame, n_blocks)
+    possible = possible_hits(_with_canonical_forms(urls, listed), listed.frame, n_blocks)
     verdicts = listed.narrowed(listed.frame.select("rule", "verdict"))
-    decided = sized(
-        lookup(possible, verdicts, ["rule"], strategy="shuffle_hash")
-        .groupBy("host", "path")
-        .agg(F.expr("max(struct(length(rule), length(domain), rule, verdict)) AS best"))
-        .select("host", "path", "best.rule", "best.verdict")
-    )
-    return lookup(urls, decided, ["host", "path"], "left").selectExpr(
-        *kept, "host", "path", "rule", f"coalesce(verdict, '{default}') AS verdict"
+    judged = _longest_listed(possible.where("size(forms) > 0"), verdicts).unionByName(
+        possible.where("size(forms) = 0"), allowMissingColumns=True
     )
+    return judged.fillna({"verdict": default}).select(*carried, *result).toDF(*kept, *result)
+
 
+def possible_hits(urls: DataFrame, listed: DataFrame, n_blocks: int) -> DataFrame:
+    """``urls`` with only the ``forms`` that pass a blocked Bloom filter of the listed rules."""
 
-def possible_hits(forms: DataFrame, listed: DataFrame, n_blocks: int) -> DataFrame:
-    """The rows of ``forms`` whose ``rule`` passes a blocked Bloom filter of those in ``listed``."""
+    def block(key: str) -> str:
+        return f"int(pmod(xxhash64({key}), {n_blocks}))"
 
-    def hashed(keys: DataFrame) -> DataFrame:
-        return keys.selectExpr(
-            "*", f"pmod(xxhash64(rule), {n_blocks}) AS block", "xxhash64(rule, 1) AS bits"
-        )
+    def bit(key: str, word: int | str) -> str:
+        return f"shiftleft(1L, hash({word}, {key}))"
 
-    masks = {
-        f"word_{n}": f"shiftleft(1L, int(shiftrightunsigned(bits, {6 * n}) & 63))"
-        for n in range(_BLOCK_WORDS)
-    }
-    blocks = (
-        hashed(listed)
+    numbers = range(_BLOCK_WORDS)
+    words = (f"{bit('rule', n)} AS w{n}" for n in numbers)
+    marks = listed.selectExpr(f"{block('rule')} AS block", *words)
+    blanks = listed.sparkSession.range(n_blocks).selectExpr("int(id)", *("0L" for _ in numbers))
+    blocks = checkpoint(
+        marks.union(blanks)
         .groupBy("block")
-        .agg(*(F.expr(f"bit_or({mask}) AS {word}") for word, mask in masks.items()))
+        .agg(F.array(*(F.bit_or(f"w{n}") for n in numbers)).alias("words"))
+        .groupBy(F.expr(f"block DIV {_BLOCKS_PER_PAGE} AS page"))
+        .agg(F.expr("sort_array(collect_list(struct(block, words))).words AS blocks"))
+        .agg(F.expr("flatten(sort_array(collect_list(struct(page, blocks))).blocks)"))
     )
-    return (
-        hashed(forms)
-        .join(F.broadcast(blocks), "block")
-        .where(" AND ".join(f"({word} & {mask}) != 0" for word, mask in masks.items()))
-        .select(*forms.columns)
+    # The filter is named once, so Spark reads it in place and does not copy it into each row.
+    unset = f"filter(blocks[{block('form')}], (word, n) -> (word & {bit('form', 'n')}) = 0)"
+    passing = F.expr(f"filter(forms, form -> size({unset}) = 0)")
+    return urls.withColumn("blocks", blocks.scalar()).withColumn("forms", passing).drop("blocks")
+
+
+def _longest_listed(hits: DataFrame, verdicts: Sized) -> DataFrame:
+    """Add the first of each row's ``forms`` that is listed, as ``rule``, with its ``verdict``.
+
+    That is nearly always the very first. Only rows where it was a false positive are stored.
+    """
+    first = hits.withColumn("rule", F.get("forms", 0))
+    tried = lookup(first, verdicts, ["rule"], "left", "shuffle_hash")
+    confirmed = tried.where("verdict IS NOT NULL")
+    doubtful = sized(tried.where("verdict IS NULL").select(*hits.columns))
+    if not doubtful.n_rows:
+        return confirmed
+    forms = doubtful.frame.select("host", "path", F.posexplode("forms").alias("nth", "rule"))
+    decided = sized(
+        lookup(forms.distinct(), verdicts, ["rule"], strategy="shuffle_hash")
+        .groupBy("host", "path")
+        .agg(F.expr("min(struct(nth, rule, verdict)) AS best"))
+        .select("host", "path", "best.rule", "best.verdict")
     )
+    return confirmed.unionByName(lookup(doubtful.frame, decided, ["host", "path"], "left"))
 
 
 def _canonical_rules(rules: DataFrame) -> Sized:
@@ -118,26 +142,19 @@ def _canonical_rules(rules: DataFrame) -> Sized:
     )
 
 
-def _canonical_forms(urls: DataFrame, listed: Sized) -> DataFrame:
-    """Each URL with those of its parent domains and path prefixes that have a listed shape.
+def _with_canonical_forms(urls: DataFrame, listed: Sized) -> DataFrame:
+    """Add as ``forms`` the parent domains with path prefixes of a listed shape, best first."""
 
-    ``row_hash`` lets a salted join spread the rows of one very common URL.
-    """
+    def up_to(numbers: str, most: str) -> str:
+        occurring = f"CAST(array({listed.totals[numbers] or ''}) AS array<int>)"
+        return f"filter({occurring}, n -> n <= {most})"
 
-    def each_of(numbers: str) -> str:
-        return f"explode(CAST(array({listed.totals[numbers] or ''}) AS array<int>))"
-
-    return (
-        urls.selectExpr("host", "path", "xxhash64(string(struct(*))) AS row_hash")
-        .selectExpr("*", f"{each_of('label_counts')} AS n_labels")
-        .where("n_labels <= length(host) - length(replace(host, '.', '')) + 1")
-        .selectExpr("*", "substring_index(host, '.', -n_labels) AS domain")
-        .selectExpr("*", f"{each_of('path_lengths')} AS path_length")
-        .where("path_length <= length(path)")
-        .selectExpr(
-            "host", "path", "row_hash", "domain", "concat(domain, left(path, path_length)) AS rule"
-        )
-    )
+    counts = up_to("label_counts", "length(host) - length(replace(host, '.', '')) + 1")
+    domains = f"transform({counts}, n -> substring_index(host, '.', -n))"
+    form = "struct(length(domain) + n, length(domain), domain || left(path, n) AS form)"
+    of_domain = f"transform({up_to('path_lengths', 'length(path)')}, n -> {form})"
+    forms = f"flatten(transform({domains}, domain -> {of_domain}))"
+    return urls.withColumn("forms", F.expr(f"sort_array({forms}, false).form"))
 
 
 def _lower_case(text: str) -> str:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from termweave.llm.queries import URL_RULES
 from termweave.llm.url_filter import judge_urls, possible_hits, url_rules
 from tests.llm.support import counted
-from tests.support import frame, physical_plan
+from tests.support import frame, physical_plan, rows_shuffled
 
 SCHEMA = "page_id long, url string"
 # Made-up URLs with their host, path, rule and verdict.
@@ -64,7 +65,8 @@ def test_odd_rules_and_ties(spark):
 
 def test_the_filter_passes_all_listed_keys_and_few_others(spark):
     keys = spark.range(22_000).selectExpr("id", "concat('host', id, '.test/') AS rule")
-    passed = [row.id for row in possible_hits(keys, keys.where("id < 2000"), n_blocks=62).collect()]
+    urls = possible_hits(keys.selectExpr("id", "array(rule) AS forms"), keys.where("id < 2000"), 62)
+    passed = [row.id for row in urls.collect() if row.forms]
     assert set(passed) >= set(range(2000))
     assert 2000 < len(passed) < 2100
 
@@ -76,6 +78,33 @@ def test_the_join_removes_false_positives_of_a_long_list(spark, as_if_large):
     assert sorted(row.page_id for row in blocked.collect()) == [*range(0, 600, 3), *range(600, 900)]
 
 
+def test_a_short_list_shuffles_no_page_however_many_hit(spark, as_if_large):
+    pages = spark.range(5000).selectExpr("id page_id", "'s://w' || id || '.org/' || id url")
+    judged = judge_urls(pages, url_rules(spark, URL_RULES))
+    assert rows_shuffled(judged, "host") == 0
+    assert "blocks#" not in physical_plan(judged)
+    assert counted(judged, "rule") == {("org/",): 5000}
+
+
+def test_random_rules_under_a_full_filter_against_trying_each_rule(spark):
+    pick = random.Random(4)
+
+    def place(depth: int) -> tuple[str, str]:
+        host = ".".join(pick.choices(["a", "b", "ab"], k=pick.randint(2, depth)))
+        return host, "/" + "".join(pick.choices("xy/", k=pick.randrange(1, depth)))
+
+    rules = {place(3): pick.choice(["allow", "block"]) for _ in range(150)}
+    urls, expected = [place(5) for _ in range(500)], Counter()
+    for page_id, (host, path) in enumerate(urls):
+        fitting = [r for r in rules if f".{host}".endswith(f".{r[0]}") and path.startswith(r[1])]
+        best = max(fitting, key=lambda rule: (len("".join(rule)), len(rule[0])), default=None)
+        expected[page_id, host, path, best and "".join(best), rules.get(best, "allow")] += 1
+    pages = frame(spark, enumerate(f"s://{host}{path}" for host, path in urls), SCHEMA)
+    rows = [(verdict, *rule) for rule, verdict in rules.items()]
+    listed = frame(spark, rows, "verdict string, host string, path string")
+    assert counted(judge_urls(pages, listed, max_filter_bytes=64)) == expected
+
+
 def test_empty_tables(spark):
     assert judge_urls(frame(spark, [], SCHEMA), url_rules(spark, URL_RULES)).count() == 0
     unruled = judge_urls(frame(spark, [(1, "s://a.org/")], SCHEMA), url_rules(spark, []))
