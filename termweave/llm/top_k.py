@@ -2,8 +2,9 @@
 
 A shard of the vectors is kept as one sorted list per dimension. A query reads each list in order
 from the end that adds most to its score. What a vector has not yet shown lies between the list's
-current and last value, which bounds its score from both sides. Reading stops once no vector outside
-the k best lower bounds can overtake them, and only those k scores are then worked out in full.
+current and last value, which bounds its score from both sides. Each stretch that is read moves the
+bounds by what it showed, and vectors that can no longer qualify are dropped. Reading stops once
+just k are left, and only their scores are then worked out in full.
 """
 
 from __future__ import annotations
@@ -21,9 +22,11 @@ from termweave.llm.tasks import Columns
 from termweave.llm.vector_tiles import FINITE, Block, map_tiles, pack_blocks
 from termweave.scaling import top_rows
 
-# The shares of each list after which the bounds are compared. Dense vectors settle late.
-_DEPTHS = (1 / 16, 1 / 2, 7 / 8, 31 / 32, 1)
-_BOUNDS_PER_STEP = 2**19
+_BOUNDS_PER_STEP = 2**20
+# Below this, bounds are exact as doubles. Beyond, Python's integers are slow but right.
+_EXACT_IN_DOUBLES = 2**51
+# Vectors with larger components get blocks of their own, so that they slow down no others.
+_LARGE_COMPONENT = 2**14
 
 
 def top_k_search(
@@ -40,70 +43,88 @@ def top_k_search(
     with its own id. Both sides are dealt to blocks of about ``block_components`` numbers; each
     block of queries searches each shard of vectors, and the best k of the shards are merged.
 
-    A row takes no part if its id or vector is null, a component is null or not finite, or its
-    squared length is 2^63 or more, so that scores might not fit a long. Vectors of different
-    lengths do not meet. Repeated vectors are each found; repeated queries are answered once, and
-    different queries under one id each get their own ranks. Other columns are ignored, and an empty
-    table gives an empty result.
+    A row takes no part if its id or vector is null, or a component is null or not finite. Scores
+    are exact however large the components; the job fails if one that is to be returned does not fit
+    a long, or if scale * x does not fit a double. Vectors of different lengths do not meet.
+    Repeated vectors are each found; repeated queries are answered once, and different queries under
+    one id each get their own ranks. Other columns are ignored, and an empty table gives no rows.
     """
     if k < 1:
         raise ValueError("k must be positive")
-    vectors, queries = _integer_vectors(vectors, scale), _integer_vectors(queries, scale).distinct()
-    n_shards, n_blocks = (_n_blocks(side, block_components) for side in (vectors, queries))
+    vectors, queries = _scaled_vectors(vectors, scale), _scaled_vectors(queries, scale).distinct()
+    shard_counts, block_counts = (_n_blocks(side, block_components) for side in (vectors, queries))
     n_cores = vectors.sparkSession.sparkContext.defaultParallelism
-    n_blocks = max(n_blocks, math.ceil(n_cores / n_shards))
+    block_counts[0] = max(block_counts[0], math.ceil(n_cores / shard_counts[0]))
+    n_shards, n_blocks = sum(shard_counts), sum(block_counts)
     # More than k copies of a row can never be among the best k.
     vectors = top_rows(vectors, ["vec_id", "vector"], ["vec_id"], k).drop("rank")
 
-    def blocks(side: DataFrame, count: int) -> DataFrame:
+    def blocks(side: DataFrame, n_usual: int, n_large: int) -> DataFrame:
+        number = f"if(is_large, {n_usual} + pmod(key, {n_large or 1}), pmod(key, {n_usual}))"
         keyed = side.selectExpr("*", "xxhash64(vec_id, vector) AS key")
-        return keyed.selectExpr("*", f"pmod(key, {count}) AS block")
+        return keyed.selectExpr("*", f"{number} AS block")
 
-    shards = pack_blocks(blocks(vectors, n_shards), _prepare_shard).selectExpr(
+    shards = pack_blocks(blocks(vectors, *shard_counts), _prepare_shard).selectExpr(
         "*", f"explode(sequence(block * {n_blocks}, (block + 1) * {n_blocks} - 1)) AS tile"
     )
-    asking = pack_blocks(blocks(queries, n_blocks), _prepare_queries).selectExpr(
+    asking = pack_blocks(blocks(queries, *block_counts), _prepare_queries).selectExpr(
         "*", f"explode(sequence(block, {n_shards * n_blocks - 1}L, {n_blocks}L)) AS tile"
     )
-    schema = "query_id long, key long, vec_id long, score long"
+    schema = "query_id long, key long, vec_id long, score long, overflow int"
     found = map_tiles(asking, shards, partial(_search_tile, k), schema)
-    best = top_rows(found, ["query_id", "key"], [-F.col("score"), "vec_id"], k)
-    return best.selectExpr("query_id", "int(rank) AS rank", "vec_id", "score")
+    order = [-F.col("overflow"), F.bitwise_not("score"), "vec_id"]
+    error = "raise_error(format_string('query %d scores %d beyond a long', query_id, vec_id))"
+    return top_rows(found, ["query_id", "key"], order, k).selectExpr(
+        "query_id", "int(rank) AS rank", "vec_id", f"if(overflow = 0, score, {error}) AS score"
+    )
 
 
 def sorted_lists(matrix: np.ndarray) -> Block:
     """Per dimension, the ``values`` in descending order and the ``rows`` they belong to."""
     rows = np.argsort(-matrix.T, axis=1, kind="stable")
     values = np.take_along_axis(matrix.T, rows, axis=1)
-    narrow = np.min_scalar_type(-1 - int(np.abs(values).max(initial=0)))
+    largest = _largest(values)
+    narrow = np.min_scalar_type(-1 - largest) if largest < _EXACT_IN_DOUBLES else values.dtype
     return {"rows": rows.astype(np.min_scalar_type(len(matrix))), "values": values.astype(narrow)}
 
 
 class ListReader:
-    """Reads sorted lists from both ends, for many queries at once, and bounds their scores.
+    """Reads sorted lists from both ends, and tells how each stretch moves the bounds of some rows.
 
     A positive weight reads a list downwards. A negative one reads it upwards, which is reading its
     negation downwards, so there are twice as many lists as dimensions and all weights are positive.
     """
 
     def __init__(self, lists: Block, dtype: type):
-        values = lists["values"].astype(np.int64).astype(dtype)
+        values = _as_numbers(lists["values"], dtype)
         self._rows = np.vstack([lists["rows"], lists["rows"][:, ::-1]])
         self._values = np.vstack([values, -values[:, ::-1]])
-        self._seen = np.zeros(self._values.shape, bool)
-        self.depth = 0
-        # By list and row: the least that the row can hold there.
-        self.lower = np.repeat(self._values[:, -1:], self._values.shape[1], axis=1)
-
-    def read_to(self, depth: int) -> None:
-        rows, values = self._rows[:, self.depth : depth], self._values[:, self.depth : depth]
-        np.put_along_axis(self.lower, rows, values, axis=1)
-        np.put_along_axis(self._seen, rows, True, axis=1)
-        self.depth = depth
-
-    def upper(self) -> np.ndarray:
-        """By list and row: the most that the row can hold there."""
-        return np.where(self._seen, self.lower, self._values[:, self.depth - 1, None])
+        self.first, self.last = self._values[:, :1], self._values[:, -1:]
+        self.rewind()
+
+    def rewind(self) -> None:
+        self.depth, self.followed = 0, np.arange(self._values.shape[1])
+        self._unseen = np.ones(self._values.shape, bool)
+
+    def follow_only(self, kept: np.ndarray) -> None:
+        self.followed, self._unseen = self.followed[kept], self._unseen[:, kept]
+
+    def read_to(self, depth: int) -> tuple[np.ndarray, np.ndarray]:
+        """By list and followed row: how much its lower bound rises, and its upper bound falls."""
+        column_of = np.full(self._values.shape[1], -1)
+        column_of[self.followed] = np.arange(len(self.followed))
+        columns = column_of[self._rows[:, self.depth : depth]]
+        is_followed = columns >= 0
+        lists = np.repeat(np.arange(len(columns)), np.count_nonzero(is_followed, axis=1))
+        cells = lists, columns[is_followed]
+        values = self._values[:, self.depth : depth][is_followed]
+
+        ceiling = self._values[:, max(self.depth - 1, 0)]
+        fall = self._unseen * (ceiling - self._values[:, depth - 1])[:, None]
+        rise = np.zeros_like(fall)
+        rise[cells], fall[cells] = values - self.last[lists, 0], ceiling[lists] - values
+        self._unseen[cells], self.depth = False, depth
+        return rise, fall
 
 
 def best_rows(lists: Block, queries: np.ndarray, barred: np.ndarray, k: int) -> Block:
@@ -114,70 +135,97 @@ def best_rows(lists: Block, queries: np.ndarray, barred: np.ndarray, k: int) ->
     """
     n_rows = lists["rows"].shape[1]
     k = min(k, n_rows)
-    largest = np.abs(lists["values"].astype(float)).max(axis=1)
-    reach = (int((np.abs(queries) @ largest).max()) + 2) * n_rows
-    # Doubles are exact up to 2^53. Beyond that, Python's integers are slow but right.
-    dtype = np.float64 if reach < 2**51 else object
+    reach = (_largest(queries) * _largest(lists["values"]) * queries.shape[1] + 2) * n_rows
+    dtype = np.float64 if reach < _EXACT_IN_DOUBLES else object
     # A score counts n_rows times, so that the row number can break ties below it.
-    weights = np.hstack([queries, -queries]).clip(min=0).astype(dtype) * n_rows
-    precedence = np.arange(n_rows)[::-1].astype(dtype)
-
-    def bounds(some: np.ndarray, table: np.ndarray) -> np.ndarray:
-        keys = weights[some] @ table
-        keys += precedence
-        for row in np.flatnonzero(barred[some, 0] < barred[some, 1]):
-            keys[row, slice(*barred[some[row]])] = precedence[slice(*barred[some[row]])] - 2 * reach
-        return keys
-
+    weights = _as_numbers(np.hstack([queries, -queries]).clip(min=0), dtype) * n_rows
     reader = ListReader(lists, dtype)
     rows, depths = np.zeros((len(queries), k), np.int64), np.zeros(len(queries), np.int64)
     step = max(1, _BOUNDS_PER_STEP // n_rows)
-    for share in _DEPTHS:
-        unsettled = np.flatnonzero(depths == 0)
-        if not len(unsettled):
-            break
-        reader.read_to(math.ceil(share * n_rows))
-        upper = reader.upper()
-        for start in range(0, len(unsettled), step):
-            some = unsettled[start : start + step]
-            worst_inside = np.partition(bounds(some, reader.lower), -k, axis=1)[:, -k]
-            contenders = bounds(some, upper) >= worst_inside[:, None]
+    for start in range(0, len(queries), step):
+        asking = np.arange(start, min(start + step, len(queries)))
+        precedence = np.tile(np.arange(n_rows)[::-1].astype(dtype), (len(asking), 1))
+        for query, (first, last) in enumerate(barred[asking]):
+            precedence[query, first:last] -= 2 * reach
+        lower, upper = (precedence + weights[asking] @ end for end in (reader.last, reader.first))
+        reader.rewind()
+        for depth in _depths(n_rows):
+            rise, fall = reader.read_to(depth)
+            lower += weights[asking] @ rise
+            upper -= weights[asking] @ fall
+            contenders = upper >= np.partition(lower, -k, axis=1)[:, -k, None]
             settled = np.count_nonzero(contenders, axis=1) == k
-            rows[some[settled]] = np.flatnonzero(contenders[settled]).reshape(-1, k) % n_rows
-            depths[some[settled]] = reader.depth
+            rows[asking[settled]] = reader.followed[contenders[settled].nonzero()[1]].reshape(-1, k)
+            depths[asking[settled]] = depth
+            if settled.all():
+                break
+            wanted = contenders[~settled].any(axis=0)
+            if settled.any() or not wanted.all():
+                asking = asking[~settled]
+                lower, upper = (side[~settled].compress(wanted, axis=1) for side in (lower, upper))
+                reader.follow_only(wanted)
     return {"rows": rows, "depth": depths}
 
 
+def _depths(n_rows: int) -> list[int]:
+    """Where the bounds are compared: ever more often near the end, where dense vectors settle."""
+    unread = {n_rows * 15 // 16, n_rows // 2, n_rows // 8, 0, min(1, n_rows - 1)}
+    unread |= {n_rows >> shift for shift in range(5, n_rows.bit_length())}
+    return sorted(n_rows - n for n in unread)
+
+
+def _largest(values: np.ndarray) -> int:
+    return max(int(values.max(initial=1)), -int(values.min(initial=0)))
+
+
+def _as_numbers(values: np.ndarray, dtype: type) -> np.ndarray:
+    return np.frompyfunc(int, 1, 1)(values) if dtype is object else values.astype(dtype)
+
+
 def _search_tile(k: int, queries: Block, shard: Block) -> Iterator[Columns]:
     ids = shard["ids"]
     own = np.stack([np.searchsorted(ids, queries["ids"], side) for side in ("left", "right")], 1)
     winners = best_rows(shard, queries["vectors"], own, k)["rows"]
-    matrix = np.zeros(shard["rows"].shape[::-1], np.int64)
-    np.put_along_axis(matrix, shard["rows"].T, shard["values"].T, axis=0)
+    reach = _largest(queries["vectors"]) * _largest(shard["values"]) * len(shard["values"])
+    dtype = np.int64 if reach < 2**63 else object
+    asking, matrix = _as_numbers(queries["vectors"], dtype), np.zeros(shard["rows"].T.shape, dtype)
+    np.put_along_axis(matrix, shard["rows"].T, _as_numbers(shard["values"].T, dtype), axis=0)
     for rows in winners.T:
-        scores = np.einsum("ij,ij->i", queries["vectors"], matrix[rows])
-        other = ids[rows] != queries["ids"]
-        yield queries["ids"][other], queries["keys"][other], ids[rows][other], scores[other]
+        scores = (asking * matrix[rows]).sum(axis=1)
+        overflow = (scores >= 2**63).astype(np.int32) - (scores < -(2**63))
+        scores = np.where(overflow, 0, scores).astype(np.int64)
+        columns = queries["ids"], queries["keys"], ids[rows], scores, overflow
+        yield [column[ids[rows] != queries["ids"]] for column in columns]
 
 
 def _prepare_shard(rows: pa.Table, matrix: np.ndarray) -> Block:
     ids = rows["vec_id"].to_numpy()
     order = np.argsort(ids, kind="stable")
-    return {"ids": ids[order], **sorted_lists(matrix[order])}
+    return {"ids": ids[order], **sorted_lists(_whole(matrix)[order])}
 
 
 def _prepare_queries(rows: pa.Table, matrix: np.ndarray) -> Block:
-    return {"ids": rows["vec_id"].to_numpy(), "keys": rows["key"].to_numpy(), "vectors": matrix}
+    ids, keys = rows["vec_id"].to_numpy(), rows["key"].to_numpy()
+    return {"ids": ids, "keys": keys, "vectors": _whole(matrix)}
 
 
-def _integer_vectors(rows: DataFrame, scale: float) -> DataFrame:
-    whole = f"floor({float(scale)!r}D * double(x))"
-    squared_length = f"aggregate(embedding, 0D, (total, x) -> total + pow({whole}, 2))"
-    return rows.where(
-        f"vec_id IS NOT NULL AND {FINITE} AND {squared_length} < pow(2, 63)"
-    ).selectExpr("bigint(vec_id) AS vec_id", f"transform(embedding, x -> {whole}) AS vector")
+def _whole(matrix: np.ndarray) -> np.ndarray:
+    """Spark's ``floor`` would cut off what exceeds a long, so components stay doubles."""
+    if not np.isfinite(matrix).all():
+        raise OverflowError("a component times the scale does not fit a double")
+    return np.floor(matrix)
+
+
+def _scaled_vectors(rows: DataFrame, scale: float) -> DataFrame:
+    scaled = f"transform(embedding, x -> {float(scale)!r}D * double(x))"
+    return (
+        rows.where(f"vec_id IS NOT NULL AND {FINITE}")
+        .selectExpr("bigint(vec_id) AS vec_id", f"{scaled} AS vector")
+        .selectExpr("*", f"exists(vector, x -> abs(x) > {_LARGE_COMPONENT}) AS is_large")
+    )
 
 
-def _n_blocks(rows: DataFrame, block_components: int) -> int:
-    n_components = rows.selectExpr("sum(size(vector) + 1L)").first()[0] or 1
-    return math.ceil(n_components / block_components)
+def _n_blocks(rows: DataFrame, block_components: int) -> list[int]:
+    """How many blocks the usual vectors need, and how many the large ones."""
+    sizes = dict(rows.groupBy("is_large").agg(F.expr("sum(size(vector) + 1L)")).collect())
+    return [math.ceil(n / block_components) for n in (sizes.get(False, 1), sizes.get(True, 0))]

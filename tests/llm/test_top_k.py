@@ -6,6 +6,8 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -35,11 +37,33 @@ def test_reading_stops_once_outsiders_cannot_qualify():
     assert found["depth"].tolist() == [100]
 
 
+def test_most_queries_stop_before_the_end_on_the_sample_embeddings(sample_dir):
+    embeddings = pq.read_table(f"{sample_dir}/embeddings.parquet")["embedding"].to_pylist()
+    matrix = np.floor(64 * np.array(embeddings))
+    asking = np.arange(0, len(matrix), 20)
+    found = best_rows(sorted_lists(matrix), matrix[asking], np.c_[asking, asking + 1], 20)
+    scores = matrix[asking] @ matrix.T
+    scores[np.arange(len(asking)), asking] = -np.inf
+    expected = np.argsort(-scores, axis=1, kind="stable")[:, :20]
+    assert np.sort(found["rows"]).tolist() == np.sort(expected).tolist()
+    # A near tie at the cut can take a query to the very last entry.
+    assert np.mean(found["depth"] < len(matrix)) > 0.75
+
+
+def test_large_vectors_take_part_and_only_a_returned_overflow_fails(spark):
+    rows = [(0, [1.0, 0.0]), (1, [5e7, 0.0]), (2, [1.0, 1e300]), (3, [-1e300, 0.0])]
+    table = frame(spark, rows, SCHEMA)
+    found = top_k_search(table, table.where("vec_id = 0"), k=2)
+    assert set(counted(found)) == {(0, 1, 1, 204_800_000_000), (0, 2, 2, 4096)}
+    with pytest.raises(Exception, match="query 0 scores 3 beyond a long"):
+        top_k_search(table, table.where("vec_id = 0"), k=3).collect()
+
+
 def test_odd_rows_over_several_shards(spark):
     vectors = np.random.default_rng(2).normal(0, 0.05, (150, 4)).tolist()
     usable = [*enumerate(vectors), *((200 + n, vectors[0]) for n in range(40))]
     usable += [*[(10, vectors[10])] * 9, (20, vectors[21]), (300, [1.0]), (301, [-0.01]), (310, [])]
-    broken = [None, [None, 1.0], [math.nan] * 4, [math.inf] * 4, [1e300] * 4]
+    broken = [None, [None, 1.0], [math.nan] * 4, [math.inf] * 4]
     rows = [*usable, (None, [1.0] * 4), *((400 + 10 * n, v) for n, v in enumerate(broken))]
 
     whole = [(vec_id, tuple(math.floor(64 * x) for x in vector)) for vec_id, vector in usable]
