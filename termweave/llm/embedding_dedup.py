@@ -6,7 +6,8 @@ Cauchy-Schwarz inequality, the cosine of u and v is at most
     s_u s_v (c_u . c_v) + e_u + e_v + e_u e_v.
 
 Only pairs whose bound reaches the threshold are computed again in double precision, so no link is
-lost and none is false.
+lost and none is false. Only codes, scales and errors go to all tiles; a full vector goes to just
+the tiles in which it has such a pair.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from termweave.llm.components import label_components, unite
 from termweave.llm.tasks import Columns
-from termweave.llm.vector_tiles import FINITE, Block, map_tiles, pack_blocks
+from termweave.llm.vector_tiles import FINITE, Block, map_blocks, map_tiles, pack_blocks
 from termweave.scaling import checkpoint, lookup, sized
 
 _LARGEST_CODE = 127
@@ -113,9 +114,7 @@ def _compare_blocks(classes: DataFrame, n_blocks: int, threshold: float) -> Data
     """Per tile and linked ``node``: the rows it links with there, and its ``root`` there."""
     blocks = checkpoint(
         pack_blocks(
-            classes.selectExpr(
-                "node", "copies", "vector", f"pmod(xxhash64(digest), {n_blocks}) AS block"
-            ),
+            classes.selectExpr("node", "vector", f"pmod(xxhash64(digest), {n_blocks}) AS block"),
             _prepare,
         )
     )
@@ -123,28 +122,42 @@ def _compare_blocks(classes: DataFrame, n_blocks: int, threshold: float) -> Data
     others = blocks.selectExpr("*", f"explode(sequence(0L, {n_blocks - 1})) AS other")
     left = others.where("other <= block").selectExpr("*", "block * (block + 1) div 2 + other tile")
     right = others.where("other >= block").selectExpr("*", "other * (other + 1) div 2 + block tile")
-    schema = "node long, n_links long, root long"
-    return map_tiles(left, right, partial(_link_tile, threshold), schema)
+    find = partial(_suspects, threshold)
+    suspects = checkpoint(map_tiles(left, right, find, "node long, block long, is_left boolean"))
+    exact = suspects.join(classes.select("node", "copies", "vector").hint("merge"), "node")
+    return map_blocks(exact, partial(_link_tile, threshold), "node long, n_links long, root long")
 
 
 def _prepare(rows: pa.Table, matrix: np.ndarray) -> Block:
-    nodes, copies = rows["node"].to_numpy(), rows["copies"].to_numpy()
-    return {"nodes": nodes, "copies": copies, "vectors": matrix, **quantise(matrix)}
+    nodes, number = rows["node"].to_numpy(), rows["block"][0].as_py()
+    return {"nodes": nodes, "number": number, **quantise(matrix)}
 
 
-def _link_tile(threshold: float, left: Block, right: Block) -> Iterator[Columns]:
-    same_block = left["nodes"][0] == right["nodes"][0]
-    sides = [left] if same_block else [left, right]
-    nodes, copies, vectors = (
-        np.concatenate([side[name] for side in sides]) for name in ("nodes", "copies", "vectors")
-    )
-    vectors = _rescaled(vectors)
+def _suspects(threshold: float, left: Block, right: Block) -> Iterator[Columns]:
+    """The nodes that have a possible pair in a tile, with the tile's number and their side."""
+    i, j = int(left["number"]), int(right["number"])
+    in_left, in_right = (np.zeros(len(side["nodes"]), bool) for side in (left, right))
+    for rows, columns in possible_pairs(left, right, threshold):
+        if i == j:
+            in_left[rows[rows != columns]] = in_left[columns[rows != columns]] = True
+        else:
+            in_left[rows] = in_right[columns] = True
+    nodes = np.concatenate([left["nodes"][in_left], right["nodes"][in_right]])
+    yield nodes, np.full(len(nodes), i * (i + 1) // 2 + j), np.arange(len(nodes)) < in_left.sum()
+
+
+def _link_tile(threshold: float, suspects: pa.Table, matrix: np.ndarray) -> Iterator[Columns]:
+    nodes, copies, is_left = (suspects[name].to_numpy() for name in ("node", "copies", "is_left"))
+    # The tile of a block with itself has one side only.
+    left = np.flatnonzero(is_left)
+    right = left if is_left.all() else np.flatnonzero(~is_left)
+    vectors = _rescaled(matrix)
     squares = np.einsum("ij,ij->i", vectors, vectors)
     n_links, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
     step = max(1, _PRODUCTS_PER_STEP // vectors.shape[1])
-    for rows, columns in possible_pairs(left, right, threshold):
-        columns += len(nodes) - len(right["nodes"])
-        rows, columns = rows[rows < columns], columns[rows < columns]
+    for rows, columns in possible_pairs(quantise(matrix[left]), quantise(matrix[right]), threshold):
+        once = rows < columns if right is left else slice(None)
+        rows, columns = left[rows[once]], right[columns[once]]
         for start in range(0, len(rows), step):
             a, b = rows[start : start + step], columns[start : start + step]
             products = np.einsum("ij,ij->i", vectors[a], vectors[b])

@@ -27,15 +27,26 @@ def pack_blocks(rows: DataFrame, prepare: Callable[[pa.Table, np.ndarray], Block
     is made once, however many tiles the block takes part in.
     """
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for (dimensions, number), block in _runs(batches, "block"):
+    def pack(block: pa.Table, matrix: np.ndarray) -> Iterator[Columns]:
+        packed = io.BytesIO()
+        np.savez(packed, **prepare(block, matrix))
+        yield [matrix.shape[1]], block["block"][:1], [packed.getvalue()]
+
+    return map_blocks(rows, pack, "dimensions int, block long, arrays binary")
+
+
+def map_blocks(
+    rows: DataFrame, compute: Callable[[pa.Table, np.ndarray], Iterable[Columns]], schema: str
+) -> DataFrame:
+    """Run ``compute`` on the rows and the matrix of each ``block`` number and ``vector`` length."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for (dimensions, _), block in _runs(batches, "block"):
             components = block["vector"].combine_chunks().flatten().to_numpy()
-            packed = io.BytesIO()
-            np.savez(packed, **prepare(block, components.reshape(len(block), dimensions)))
-            yield [dimensions], [number], [packed.getvalue()]
+            yield from compute(block, components.reshape(len(block), dimensions))
 
     dealt = _deal(rows.selectExpr("*", "size(vector) AS dimensions"), "block")
-    return map_batches(dealt, pack, "dimensions int, block long, arrays binary")
+    return map_batches(dealt, run, schema)
 
 
 def map_tiles(
