@@ -3,6 +3,9 @@
 Toxic documents go, then all but one of each group of near copies, then the passages that still
 repeat, and what is left is packed. Each stage takes the session, the documents that the stage
 before it kept, and the data folder.
+
+In every stage, ids and texts may be null, a very long text is worked on whole, and an empty table
+gives an empty one. The first three carry all other columns along, whatever their names.
 """
 
 from __future__ import annotations
@@ -12,7 +15,15 @@ from pyspark.sql import functions as F
 
 from termweave.llm.packing import pack_documents
 from termweave.llm.passage_dedup import remove_repeated_passages
-from termweave.llm.queries import END_ID, SEQUENCE_TOKENS, SUBWORD_FILE, TOXIC_FROM, tokenizer_file
+from termweave.llm.queries import (
+    END_ID,
+    PASSAGE_WORDS,
+    REPEATED_BYTES,
+    SEQUENCE_TOKENS,
+    SUBWORD_FILE,
+    TOXIC_FROM,
+    tokenizer_file,
+)
 from termweave.llm.simhash import drop_near_duplicates
 from termweave.llm.tables import read_documents, read_table
 from termweave.llm.toxicity import drop_toxic, train_toxicity
@@ -20,26 +31,42 @@ from termweave.scaling import scratch_folder
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model of the folder's labelled documents finds toxic."""
+    """Drop what a model of the folder's labelled documents finds toxic.
+
+    A score at the threshold is toxic. A null text is scored as an empty one, and repeated rows stay
+    or go together.
+    """
     labelled = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
     return drop_toxic(docs, train_toxicity(*labelled), TOXIC_FROM)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of close SimHash fingerprints."""
+    """Keep the document with the smallest id of each group of close SimHash fingerprints.
+
+    Texts without a word, null ones among them, form one group. Of repeated rows, and of rows that
+    tie in their id, one stays.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every repeated string of 400 bytes, and bring ``n_chars`` up to date."""
-    cleaned = remove_repeated_passages(docs, min_bytes=400)
+    """Cut out every repeat of over 50 words or of 400 bytes, and bring ``n_chars`` up to date.
+
+    No occurrence is spared, so there are no ties, and repeated rows cut each other. A document that
+    loses all its words goes. Null and empty texts stay as they are.
+    """
+    cleaned = remove_repeated_passages(docs, REPEATED_BYTES, min_words=PASSAGE_WORDS)
     if "n_chars" not in docs.columns:
         return cleaned
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids and its place in a sequence."""
+    """One row per piece of a document, with its token ids and its place in a sequence.
+
+    A null or empty text is the end id alone, and a long one is cut into pieces. Repeated rows are
+    each packed, pieces of equal length go in a fixed order, and other columns are left behind.
+    """
     pieces = pack_documents(docs, tokenizer_file(SUBWORD_FILE), END_ID, SEQUENCE_TOKENS)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
