@@ -26,12 +26,17 @@ def test_each_stage_takes_effect(spark, tokenizer, tmp_path):
     toxic = [(200 + n, f"{prose(200 + n, 60)} grubworm") for n in range(40)]
     copies = [clean[0], (300, clean[1][1]), (502, f"{clean[-1][1]} more"), (503, "")]
     sharing = [(400, f"first{passage}one"), (401, f"second{passage}two")]
+    # Both are far shorter than 400 bytes, but only the first has over 50 words.
+    wordy, brief = (" ".join(map(str, range(n, n + size))) for n, size in ((100, 51), (200, 50)))
+    sharing += [(n, f"{prose(n, 40)} {wordy} end{n}") for n in (402, 403)]
+    clean[:0] = [(n, f"{prose(n, 40)} {brief} end{n}") for n in (404, 405)]
     labels = [(n, 0) for n in range(100)] + [(200 + n, 1) for n in range(30)]
     folder = write_tables(spark, tmp_path, clean + toxic + copies + sharing, labels)
 
     pieces = corpus_pipeline.run(spark, folder, f"{folder}/out").collect()
 
     final = [*clean, (400, "firstone"), (401, "secondtwo")]
+    final += [(n, f"{prose(n, 40)}  end{n}") for n in (402, 403)]
     by_stage = [clean + copies + sharing, clean + sharing, final]
     for (name, _), rows in zip(corpus_pipeline.STAGES, by_stage):
         kept = spark.read.parquet(f"{folder}/out/{name}")
