@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from copy import copy
-from functools import cached_property, partial
+from functools import cached_property, lru_cache, partial
 from typing import Any, Generic, TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -34,6 +37,7 @@ def map_batches(
     fields = _arrow_schema(rows.sparkSession, schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _release_memory(TaskContext.get().stageId())
         return (_as_batch(columns, fields) for columns in compute(batches))
 
     # PySpark looks the input columns up by name, and would read a dot as a field of a struct.
@@ -136,6 +140,14 @@ class _Lazy(Generic[T]):
         return self._build()
 
 
+@lru_cache(maxsize=1)
+def _release_memory(stage_id: int) -> None:
+    """Hand freed memory back once a stage, or a worker would keep the peaks of all earlier ones."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def _arrow_schema(spark: SparkSession, schema: str | StructType) -> pa.Schema:
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     large = spark.conf.get("spark.sql.execution.arrow.useLargeVarTypes") == "true"
