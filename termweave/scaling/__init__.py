@@ -2,7 +2,7 @@
 
 from termweave.scaling.bloom import BloomFilter
 from termweave.scaling.concurrency import side_by_side
-from termweave.scaling.joins import join_by_frequency, lookup, salted_join
+from termweave.scaling.joins import WideRows, join_by_frequency, lookup, salted_join
 from termweave.scaling.large_rows import row_limit_errors, within_row_limit
 from termweave.scaling.ordering import number_rows, number_runs, running_sums, sort_rows, top_rows
 from termweave.scaling.scratch import checkpoint, scratch_folder, scratch_table
@@ -11,6 +11,7 @@ from termweave.scaling.sizing import Sized, sized
 __all__ = [
     "BloomFilter",
     "Sized",
+    "WideRows",
     "checkpoint",
     "join_by_frequency",
     "lookup",

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, DataType, StructType
 
+from termweave.scaling.scratch import checkpoint_by
 from termweave.scaling.settings import broadcast_bytes, rows_per_task, task_count
 from termweave.scaling.sizing import Sized, row_bytes, sized
 
@@ -24,6 +26,40 @@ def lookup(
     return salted_join(rows, table.frame, on, how, strategy)
 
 
+class WideRows:
+    """Rows that are costly to move and meet several tables on one key, so they move at most once.
+
+    Small tables are broadcast. For the first large one the rows are dealt by key and stored, and
+    then every table comes to them. Only the rows of hot keys stay out of that, and are salted.
+    """
+
+    def __init__(self, frame: DataFrame, on: Sequence[str]):
+        self.frame, self._on = frame, list(on)
+
+    def lookup(self, table: Sized, how: str = "inner") -> DataFrame:
+        """Join to a ``table`` with one row per key."""
+        if table.is_small:
+            return lookup(self.frame, table, self._on, how)
+        joined = self._dealt.join(table.frame.hint("merge"), self._on, how)
+        if not self._hot_keys.n_rows:
+            return joined
+        hot, partners = (self._by_heat(side, "left_semi") for side in (self.frame, table.frame))
+        return joined.unionByName(lookup(hot, sized(partners), self._on, how))
+
+    @cached_property
+    def _hot_keys(self) -> Sized:
+        is_hot = F.count("*") > rows_per_task(self.frame.sparkSession)
+        counted = self.frame.groupBy(*self._on).agg(is_hot.alias("_is_hot"))
+        return sized(counted.where("_is_hot").select(*self._on))
+
+    @cached_property
+    def _dealt(self) -> DataFrame:
+        return checkpoint_by(self._by_heat(self.frame, "left_anti"), *self._on)
+
+    def _by_heat(self, rows: DataFrame, how: str) -> DataFrame:
+        return lookup(rows, self._hot_keys, self._on, how)
+
+
 def salted_join(
     left: DataFrame,
     right: DataFrame,

@@ -11,8 +11,10 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from termweave.errors import ConfigurationError
+from termweave.scaling.settings import task_count
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+_ADAPTIVE = "spark.sql.adaptive.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,6 +42,20 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def checkpoint_by(frame: DataFrame, *keys: str) -> DataFrame:
+    """A checkpoint dealt and sorted by ``keys``, so that no later join on them moves it again.
+
+    The keys must not be hot. Spark forgets the layout of an adaptive plan, so this one is fixed.
+    """
+    spark = frame.sparkSession
+    adaptive = spark.conf.get(_ADAPTIVE)
+    spark.conf.set(_ADAPTIVE, "false")
+    try:
+        return checkpoint(frame.repartition(task_count(spark), *keys).sortWithinPartitions(*keys))
+    finally:
+        spark.conf.set(_ADAPTIVE, adaptive)
+
+
 @contextmanager
 def scratch_table(frame: DataFrame, *partition_by: str) -> Iterator[DataFrame]:
     """``frame`` as a compressed Parquet table that lasts for the ``with`` block.
