@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termweave.errors import NotSettledError
 from termweave.learning.matrix import random_projection, term_sums, to_documents
 from termweave.scaling import Sized, checkpoint, sized, top_rows
 
@@ -30,14 +31,18 @@ _NOISE = 1e-10
 
 
 def topic_mixes(
-    weights: DataFrame, n_topics: int, n_main_terms: int = 10, n_passes: int = 4
+    weights: DataFrame,
+    n_topics: int,
+    n_main_terms: int = 10,
+    tolerance: float = 0.001,
+    max_passes: int = 100,
 ) -> DataFrame:
     """One row per indexed document and ``topic_no``: its ``share``, and the topic's ``main_terms``.
 
     A document's shares sum to 1. If no topic has any of its weighted terms, they are all equal.
+    The topics have settled once a pass changes the squared residual by at most ``tolerance`` of
+    what they explain. If ``max_passes`` do not get there, the job fails.
     """
-    if n_passes < 1:
-        raise ValueError("n_passes must be positive")
     matrix = checkpoint(weights.select("doc_id", "term", "weight"))
 
     def alternate(documents: Sized, solver: Callable[[np.ndarray], RowMap]) -> tuple[Sized, Sized]:
@@ -50,8 +55,14 @@ def topic_mixes(
     for _ in range(_FREE_PASSES):
         _, documents = alternate(documents, _free_solver)
     documents = _in_terms_of_anchors(documents, n_topics)
-    for _ in range(n_passes):
+    explained = 0.0
+    for _ in range(max_passes):
         terms, documents = alternate(documents, _non_negative_solver)
+        before, explained = explained, _explained(terms, documents, n_topics)
+        if abs(explained - before) <= tolerance * explained:
+            break
+    else:
+        raise NotSettledError(f"the topics still change after {max_passes} passes")
     topic_lengths = F.lit(np.sqrt(np.diag(_gram(terms, n_topics))).tolist())
     main_terms = F.lit(_main_terms(terms.frame, n_topics, n_main_terms))
     return (
@@ -80,6 +91,14 @@ def _gram(factor: Sized, width: int) -> np.ndarray:
     return upper + np.triu(upper, 1).T
 
 
+def _explained(terms: Sized, documents: Sized, width: int) -> float:
+    """The squared length of W H, from the two square matrices alone.
+
+    A least-squares fit is orthogonal to its residual, whose square falls as much as this grows.
+    """
+    return float((_gram(terms, width) * _gram(documents, width)).sum())
+
+
 def _in_terms_of_anchors(documents: Sized, width: int) -> Sized:
     """Each document as a mix of extreme and unlike ones, chosen by successive projection."""
     values, vectors = np.linalg.eigh(_gram(documents, width))

@@ -9,6 +9,7 @@ import pytest
 
 from termweave import TextIndex
 from termweave.errors import NotSettledError
+from termweave.learning import topics
 from termweave.learning.classification import classify_documents
 from termweave.learning.clustering import cluster_documents
 from termweave.learning.latent import latent_coordinates
@@ -20,7 +21,7 @@ from termweave.plans.relevance_sql import GRADES
 from termweave.plans.searching_sql import ANY_TERM_SCORES
 from tests import made_up_tables
 from tests.brute_force import read_rows, texts_on_subjects
-from tests.support import assert_same_table, corpus_of, frame, run_sql, tuples
+from tests.support import assert_same_table, corpus_of, frame, record_results, run_sql, tuples
 
 GRADED_COSINES = f"""
 WITH {SAVED_SEARCH}, {GRADES}, {ANY_TERM_SCORES}
@@ -121,12 +122,32 @@ def test_a_topic_of_words_that_thousands_of_others_outnumber(spark):
     assert main.share > 0.9 and sorted(main.main_terms) == texts[100].split()
 
 
+def test_topics_stop_at_the_first_pass_that_hardly_lowers_the_residual(spark, monkeypatch):
+    explained = record_results(monkeypatch, topics, "_explained")
+    factors = record_results(monkeypatch, topics, "_with_gram")
+    weights = TextIndex(corpus_of(spark, texts_on_subjects(4, 60))).weights
+    topic_mixes(weights, n_topics=6, tolerance=0.002)
+    changes = np.abs(np.diff(explained, prepend=0)) / explained
+    assert (changes[:-1] > 0.002).all() and changes[-1] <= 0.002
+
+    terms = tuples(factors[-2].frame, "term", "v")
+    documents = tuples(factors[-1].frame, "doc_id", "v")
+    row, column = ({key: n for n, (key, _) in enumerate(side)} for side in (documents, terms))
+    matrix = np.zeros((len(row), len(column)))
+    for doc_id, term, weight in tuples(weights.where("weight > 0"), "doc_id", "term", "weight"):
+        matrix[row[doc_id], column[term]] = weight
+    fit = np.array([v for _, v in documents]) @ np.array([v for _, v in terms]).T
+    assert (matrix**2).sum() - ((matrix - fit) ** 2).sum() == pytest.approx(explained[-1], rel=1e-4)
+
+
 def test_unsettled_results_are_errors(spark):
     weights = TextIndex(corpus_of(spark, texts_on_subjects(4, 60))).weights
     with pytest.raises(NotSettledError):
         cluster_documents(weights, 12, tolerance=-1, max_passes=1)
     with pytest.raises(NotSettledError):
         latent_coordinates(weights, 10, max_passes=1)
+    with pytest.raises(NotSettledError):
+        topic_mixes(weights, 4, max_passes=1)
 
 
 def test_related_terms_are_the_best_by_all_their_contexts(spark, as_if_large):
