@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Hashable, Iterator
 from functools import partial
 
 import numpy as np
@@ -18,6 +18,7 @@ from termweave.llm.subwords import ID_TYPE, Subwords
 from termweave.llm.tasks import Columns, chunks, map_batches
 
 _PIECE = "doc_id long, start long, length long, doc_tokens long"
+_REMEMBERED_ROWS = 2**13
 
 
 def pack_documents(
@@ -125,17 +126,30 @@ class FirstFit:
             room[node] = max(room[2 * node], room[2 * node + 1])
 
 
+class RepeatCounter:
+    """Numbers the repeats of each key in bounded memory, by forgetting the least frequent keys."""
+
+    def __init__(self, n_remembered: int):
+        self._n_remembered = n_remembered
+        self.counts: Counter[Hashable] = Counter()
+
+    def number(self, key: Hashable) -> int:
+        """How often the key is remembered to have come before."""
+        if len(self.counts) >= 2 * self._n_remembered:
+            self.counts = Counter(dict(self.counts.most_common(self._n_remembered)))
+        self.counts[key] += 1
+        return self.counts[key] - 1
+
+
 def _cut(
     subwords: Subwords, end_id: int, capacity: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[Columns]:
     """The pieces of each document. ``variant`` sets apart rows that share an id, to spread them."""
-    seen: Counter[tuple[int | None, int]] = Counter()
+    repeats = RepeatCounter(_REMEMBERED_ROWS)
     for chunk in chunks(batches, "text"):
         ids = subwords.encoder().encode(chunk["text"], end_id)
-        variants = []
-        for doc_id, checksum in zip(chunk["doc_id"].to_pylist(), map(zlib.crc32, ids)):
-            variants.append(seen[doc_id, checksum] << 32 | checksum)
-            seen[doc_id, checksum] += 1
+        keys = zip(chunk["doc_id"].to_pylist(), map(zlib.crc32, ids))
+        variants = [repeats.number((doc_id, crc)) << 32 | crc for doc_id, crc in keys]
         numbers = counting(-(-ids.lengths // capacity))
         doc, start = numbers.owners(), numbers.values * capacity
         pieces = Ragged(ids.values, np.append(ids.offsets[doc] + start, len(ids.values)))

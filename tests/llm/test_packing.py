@@ -8,7 +8,7 @@ import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
 
-from termweave.llm.packing import FirstFit, assemble_sequences, pack_documents
+from termweave.llm.packing import FirstFit, RepeatCounter, assemble_sequences, pack_documents
 from termweave.llm.subwords import ID_TYPE
 from tests.llm.support import ODD_DOCUMENTS, documents, prose
 from tests.support import frame
@@ -78,3 +78,12 @@ def test_sequences_are_padded_except_at_a_power_of_two(spark):
 
 def test_an_empty_table(spark, tokenizer_path):
     assert pack_documents(documents(spark, []), tokenizer_path, 1).count() == 0
+
+
+def test_a_frequent_row_keeps_its_count_while_the_others_are_forgotten():
+    repeats, numbers = RepeatCounter(n_remembered=8), []
+    for n in range(1000):
+        assert repeats.number(n) == repeats.number(-1 - n) == 0
+        numbers.append(repeats.number("frequent"))
+        assert len(repeats.counts) <= 16
+    assert numbers == list(range(1000))
