@@ -30,7 +30,7 @@ from termweave.llm.stretches import Stretches
 from termweave.llm.suffix_sort import SuffixArray
 from termweave.llm.tasks import Columns, chunks, map_batches
 from termweave.llm.windows import Bytes, Window, Words
-from termweave.scaling import Sized, checkpoint, lookup, scratch_table, sized
+from termweave.scaling import Sized, WideRows, checkpoint, lookup, scratch_table, sized
 
 # The bytes that some consecutive windows of one kind cover.
 _RANGES = "id_hash long, text_hash long, kind int, start int, end int"
@@ -65,7 +65,7 @@ def repeated_passages(
     def of_kind(kind: int) -> str:
         return f"transform(filter(spans, s -> s.kind = {kind}), s -> struct(s.start, s.end))"
 
-    rows = keyed_rows(docs.select("doc_id", "text"))
+    rows = _whole_rows(docs.select("doc_id", "text"))
     ranges = _repeated_ranges(rows, min_bytes, min_words, anchor_bytes)
     return (
         _with_spans(rows, ranges)
@@ -102,7 +102,7 @@ def remove_repeated_passages(
     widened = f"struct({to_boundary('s.start', '-')} AS start, {to_boundary('s.end', '+')} AS end)"
     cut = let("characters", f"transform(spans, s -> {widened})", _outside("characters"))
     rest = F.expr(f"if(size(spans) = 0, row.text, {let('bytes', _BYTES, cut)})")
-    rows = keyed_rows(docs)
+    rows = _whole_rows(docs)
     ranges = _repeated_ranges(rows, min_bytes, min_words, anchor_bytes)
     return (
         _with_spans(rows, ranges.withColumn("kind", F.lit(0)))
@@ -113,19 +113,24 @@ def remove_repeated_passages(
     )
 
 
+def _whole_rows(docs: DataFrame) -> WideRows:
+    """Each ``row`` under its key. It meets its suspect spans, and later its repeated ones."""
+    return WideRows(keyed_rows(docs).select(*ROW_KEY, "row"), ROW_KEY)
+
+
 def _repeated_ranges(
-    rows: DataFrame, min_bytes: int, min_words: int | None, anchor_bytes: int
+    rows: WideRows, min_bytes: int, min_words: int | None, anchor_bytes: int
 ) -> DataFrame:
     windows = [Window(min_bytes, Bytes)]
     if min_words is not None:
         windows.append(Window(min_words, Words))
-    passages, crowded = _suspect_passages(rows.select(*ROW_KEY, "text"), windows, anchor_bytes)
+    passages, crowded = _suspect_passages(rows, windows, anchor_bytes)
     return _repeated_windows(passages, crowded, windows, anchor_bytes)
 
 
-def _with_spans(rows: DataFrame, ranges: DataFrame) -> DataFrame:
+def _with_spans(rows: WideRows, ranges: DataFrame) -> DataFrame:
     """Each ``row`` with the merged ranges of its text as ``spans``."""
-    joined = lookup(rows.select(*ROW_KEY, "row"), _merged(ranges), ROW_KEY, "left")
+    joined = rows.lookup(_merged(ranges), "left")
     return joined.selectExpr("row", "coalesce(spans, array()) AS spans")
 
 
@@ -139,20 +144,20 @@ def _outside(spans: str) -> str:
 
 
 def _suspect_passages(
-    texts: DataFrame, windows: Sequence[Window], anchor_bytes: int
+    rows: WideRows, windows: Sequence[Window], anchor_bytes: int
 ) -> tuple[DataFrame, Sized]:
     """The text under the stretches whose anchor occurs more than once, and the crowded anchors.
 
     Stretches overlap threefold, so this text is what is stored, and they are cut from it on demand.
     """
-    whole = texts.selectExpr(*ROW_KEY, "0 AS start", "text AS bytes")
+    whole = rows.frame.selectExpr(*ROW_KEY, "0 AS start", "row.text AS bytes")
     schema = f"{_RANGES}, anchor long, may_repeat boolean"
     with scratch_table(map_batches(whole, partial(_cut, windows, 0), schema)) as anchors:
         shared = sized(_shared_anchors(anchors, "sum(1 + int(may_repeat)) > 1", anchor_bytes))
         suspects = _merged(lookup(anchors, shared, ["anchor"], "left_semi"))
     passage = "struct(s.kind, s.start, substring(whole, s.start + 1, s.end - s.start) AS bytes)"
-    passages = let("whole", "binary(text)", f"transform(spans, s -> {passage})")
-    cut_out = lookup(texts, suspects, ROW_KEY).selectExpr(*ROW_KEY, f"inline({passages})")
+    passages = let("whole", "binary(row.text)", f"transform(spans, s -> {passage})")
+    cut_out = rows.lookup(suspects).selectExpr(*ROW_KEY, f"inline({passages})")
     return checkpoint(cut_out), sized(shared.frame.where("n_parts > 0"))
 
 

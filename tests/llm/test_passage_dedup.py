@@ -17,7 +17,9 @@ from termweave.llm.passage_dedup import remove_repeated_passages, repeated_passa
 from termweave.llm.ragged import Ragged
 from termweave.llm.stretches import Stretches
 from termweave.llm.suffix_sort import SuffixArray
+from termweave.scaling import checkpoint, joins
 from tests.llm.support import ODD_DOCUMENTS, counted, documents, prose
+from tests.support import record_results, rows_shuffled
 
 PARTS = [b"\0", b"a", b"ab", b"\xff", b"abcabcabd", b"a" * 20]
 repetitive = st.lists(st.sampled_from(PARTS), max_size=40).map(b"".join)
@@ -99,6 +101,16 @@ def test_crowded_anchors_are_split_without_loss(spark, monkeypatch):
     assert by_spark(spark, rows, 128, anchor_bytes=1000) == by_counting(rows, 128)
 
 
+def test_texts_are_shuffled_once_where_no_spans_can_be_broadcast(spark, as_if_large, monkeypatch):
+    dealt = record_results(monkeypatch, joins, "checkpoint_by")
+    rows = [(n, f"{prose(n, 20)} {prose(500 + n // 2, 20)}") for n in range(40)]
+    rows += [(None, prose(900, 20))] * 21 + [(41, None), (42, "")]
+    found = repeated_passages(checkpoint(documents(spark, rows)), 64)
+    assert rows_shuffled(found, "text") == 0 and len(dealt) == 1
+    results = Counter((*r[:2], tuple(map(tuple, r.spans)), bytes(r.kept)) for r in found.collect())
+    assert results == by_counting(rows, 64)
+
+
 def test_removal_keeps_whole_characters_and_all_columns(spark):
     # The shared bytes begin and end inside a character: ä and Ĥ end alike, é and è begin alike.
     rows = [(1, "Aä shared words é!"), (2, "BĤ shared words è?"), (3, " shared words ")]
