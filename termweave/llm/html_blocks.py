@@ -96,7 +96,7 @@ def page_blocks(html: str) -> list[Block]:
             reader.end_tag(tag)
         elif tag:
             reader.start_tag(tag, markup["attributes"])
-            if markup["attributes"].endswith("/") and tag not in _INLINE:
+            if tag not in _INLINE and _closes_itself(markup["attributes"]):
                 reader.end_tag(tag)
             elif tag in _RAW_TEXT_END:
                 closing = _RAW_TEXT_END[tag].search(html, at)
@@ -169,6 +169,13 @@ class _BlockReader:
             self._n_open[closed] -= 1
 
 
+def _closes_itself(attributes: str) -> bool:
+    """Whether a tag ends in a slash of its own, unlike ``<form action=/search/>``."""
+    return attributes.endswith("/") and all(
+        attribute.end() < len(attributes) for attribute in _ATTRIBUTE.finditer(attributes)
+    )
+
+
 def _is_block(tag: str) -> bool:
     return tag not in _INLINE and tag not in _UNSEEN
 
