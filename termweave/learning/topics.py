@@ -40,8 +40,8 @@ def topic_mixes(
     """One row per indexed document and ``topic_no``: its ``share``, and the topic's ``main_terms``.
 
     A document's shares sum to 1. If no topic has any of its weighted terms, they are all equal.
-    The topics have settled once a pass changes the squared residual by at most ``tolerance`` of
-    what they explain. If ``max_passes`` do not get there, the job fails.
+    The topics have settled once a pass fails to lower the squared residual by over ``tolerance``
+    of what they explain. If ``max_passes`` do not get there, the job fails.
     """
     matrix = checkpoint(weights.select("doc_id", "term", "weight"))
 
@@ -59,7 +59,7 @@ def topic_mixes(
     for _ in range(max_passes):
         terms, documents = alternate(documents, _non_negative_solver)
         before, explained = explained, _explained(terms, documents, n_topics)
-        if abs(explained - before) <= tolerance * explained:
+        if explained - before <= tolerance * explained:
             break
     else:
         raise NotSettledError(f"the topics still change after {max_passes} passes")
@@ -95,6 +95,7 @@ def _explained(terms: Sized, documents: Sized, width: int) -> float:
     """The squared length of W H, from the two square matrices alone.
 
     A least-squares fit is orthogonal to its residual, whose square falls as much as this grows.
+    The solver is not exact, so where topics nearly coincide this may also shrink a little.
     """
     return float((_gram(terms, width) * _gram(documents, width)).sum())
 

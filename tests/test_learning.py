@@ -127,7 +127,7 @@ def test_topics_stop_at_the_first_pass_that_hardly_lowers_the_residual(spark, mo
     factors = record_results(monkeypatch, topics, "_with_gram")
     weights = TextIndex(corpus_of(spark, texts_on_subjects(4, 60))).weights
     topic_mixes(weights, n_topics=6, tolerance=0.002)
-    changes = np.abs(np.diff(explained, prepend=0)) / explained
+    changes = np.diff(explained, prepend=0) / explained
     assert (changes[:-1] > 0.002).all() and changes[-1] <= 0.002
 
     terms = tuples(factors[-2].frame, "term", "v")
