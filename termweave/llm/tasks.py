@@ -25,6 +25,7 @@ Columns = Sequence[Any]
 
 # Working arrays are some tens of times as large as the text they are made from.
 CHUNK_BYTES = 2 * 2**20
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def map_batches(
@@ -34,6 +35,7 @@ def map_batches(
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields plain lists, numpy or Arrow arrays as columns."""
     ship_package(rows.sparkSession)
+    _bound_batches(rows.sparkSession)
     fields = _arrow_schema(rows.sparkSession, schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,6 +142,16 @@ class _Lazy(Generic[T]):
         return self._build()
 
 
+def _bound_batches(spark: SparkSession) -> None:
+    """Have Spark send about a chunk at a time, unless the session names a size of its own.
+
+    A batch is held outside the JVM's heap and again in Python, by default up to 64 MB each. Spark
+    reads the setting when a plan runs, so it stays set. The margin is for the row that ends a batch.
+    """
+    if spark.conf.get(BATCH_BYTES, None) is None:
+        spark.conf.set(BATCH_BYTES, CHUNK_BYTES - CHUNK_BYTES // 16)
+
+
 @lru_cache(maxsize=1)
 def _release_memory(stage_id: int) -> None:
     """Hand freed memory back once a stage, or a worker would keep the peaks of all earlier ones."""
