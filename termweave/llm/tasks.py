@@ -154,8 +154,12 @@ def _bound_batches(spark: SparkSession) -> None:
 
 @lru_cache(maxsize=1)
 def _release_memory(stage_id: int) -> None:
-    """Hand freed memory back once a stage, or a worker would keep the peaks of all earlier ones."""
+    """Hand freed memory back once a stage, or a worker would keep the peaks of all earlier ones.
+
+    Arrow then shares numpy's allocator, so that each can reuse what the other has freed.
+    """
     pa.default_memory_pool().release_unused()
+    pa.set_memory_pool(pa.system_memory_pool())
     if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
         trim(0)
 
