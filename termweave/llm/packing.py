@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 
 from termweave.llm.ragged import Ragged, counting
 from termweave.llm.subwords import ID_TYPE, Subwords
-from termweave.llm.tasks import Columns, chunks, map_batches
+from termweave.llm.tasks import CHUNK_BYTES, Columns, chunks, map_batches
 
 _PIECE = "doc_id long, start long, length long, doc_tokens long"
 _REMEMBERED_ROWS = 2**13
+# A worker also holds the tokenizer and its cache of words, so it takes less text at a time.
+_TEXT_BYTES = CHUNK_BYTES // 2
 
 
 def pack_documents(
@@ -146,7 +148,7 @@ def _cut(
 ) -> Iterator[Columns]:
     """The pieces of each document. ``variant`` sets apart rows that share an id, to spread them."""
     repeats = RepeatCounter(_REMEMBERED_ROWS)
-    for chunk in chunks(batches, "text"):
+    for chunk in chunks(batches, "text", _TEXT_BYTES):
         ids = subwords.encoder().encode(chunk["text"], end_id)
         keys = zip(chunk["doc_id"].to_pylist(), map(zlib.crc32, ids))
         variants = [repeats.number((doc_id, crc)) << 32 | crc for doc_id, crc in keys]
