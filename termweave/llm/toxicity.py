@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termweave.llm.subword_bags import SubwordClassifier
-from termweave.llm.tasks import Columns, map_column, shared
+from termweave.llm.tasks import Columns, chunks, map_batches, map_column, shared
 from termweave.scaling import sized
 
 # Where there are no labels at all, a text is taken to be clean at these odds.
@@ -92,5 +92,12 @@ def drop_toxic(docs: DataFrame, model: SubwordClassifier, threshold: float) -> D
     Ids may be null, and repeated rows stay or go together. No column name can clash, and an empty
     table gives an empty one.
     """
-    rows = docs.select("text", F.struct("*").alias("row"))
-    return score_toxicity(rows, model, ["row"]).where(F.col("score") < threshold).select("row.*")
+    sent = shared(docs.sparkSession, model)
+    rows = docs.toDF(*(f"column_{n}" for n in range(len(docs.columns))))
+    text = rows.columns[[name.lower() for name in docs.columns].index("text")]
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for chunk in chunks(batches, text):
+            yield chunk.filter(sent().probabilities(chunk[text])[:, 1] < threshold).columns
+
+    return map_batches(rows, clean, rows.schema).toDF(*docs.columns)
