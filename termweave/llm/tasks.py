@@ -146,7 +146,7 @@ def _bound_batches(spark: SparkSession) -> None:
     """Have Spark send about a chunk at a time, unless the session names a size of its own.
 
     A batch is held outside the JVM's heap and again in Python, by default up to 64 MB each. Spark
-    reads the setting when a plan runs, so it stays set. The margin is for the row that ends a batch.
+    reads the setting when a plan runs, so it stays set. The margin is for a batch's last row.
     """
     if spark.conf.get(BATCH_BYTES, None) is None:
         spark.conf.set(BATCH_BYTES, CHUNK_BYTES - CHUNK_BYTES // 16)
