@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import io
 import math
-from collections.abc import Iterable, Iterator, Mapping
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
@@ -73,6 +74,27 @@ def rows_shuffled(rows: DataFrame, field: str) -> int:
     )
 
 
+def shuffle_totals(spark: SparkSession, job: Callable[[], DataFrame]) -> tuple[pa.Table, int, int]:
+    """A job's result, and the rows and bytes that all its stages shuffle, stored ones included."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        result = job().toArrow()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    return result, *shuffled_by_group(spark, group)
+
+
+def shuffled_by_group(spark: SparkSession, group: str) -> tuple[int, int]:
+    """The rows and bytes that a group of jobs has shuffled; a stream's group is its run id."""
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    context.listenerBus().waitUntilEmpty()
+    ids = {n for job in tracker.getJobIdsForGroup(group) for n in tracker.getJobInfo(job).stageIds}
+    stages = [context.statusStore().lastStageAttempt(n) for n in ids if tracker.getStageInfo(n)]
+    assert stages
+    return sum(s.shuffleWriteRecords() for s in stages), sum(s.shuffleWriteBytes() for s in stages)
+
+
 def files_read(rows: DataFrame) -> int:
     scans = (node for node in executed_nodes(rows) if node.nodeName().startswith("Scan parquet"))
     return sum(scan.metrics().apply("numFiles").value() for scan in scans)
