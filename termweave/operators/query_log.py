@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from termweave.functions.clauses import is_exit, query_text
 from termweave.functions.positions import has_all_phrases, is_excluded
+from termweave.operators import bulk
 from termweave.operators.dictionary import correct_queries
 from termweave.operators.index import Index
 from termweave.operators.matching import Matcher
@@ -24,12 +25,7 @@ _TYPING_ORDER = ["typed_at", "query_id"]
 def query_outcomes(index: Index, queries: Queries) -> DataFrame:
     """Every request with ``n_matches`` and its ``outcome``: the step at which it lost them all."""
     matcher = Matcher(index, queries)
-    funnel = (
-        matcher.with_all_terms()
-        .select("query_key", F.when(has_all_phrases(), is_excluded()).alias("excluded"))
-        .groupBy("query_key")
-        .agg(F.expr("count(excluded) AS n_adjacent"), F.expr("count_if(NOT excluded) AS n_matches"))
-    )
+    funnel = _funnel_of_many(matcher) if queries.are_many else _funnel(matcher)
     outcome = """
         CASE WHEN forall(clauses, c -> c.negated) THEN 'only_negated'
              WHEN exists(clauses, c -> NOT c.negated AND size(c.terms) = 0) THEN 'empty_phrase'
@@ -119,3 +115,23 @@ def document_exposure(index: Index, queries: Queries, page_size: int) -> DataFra
     )
     indexed = index.doc_ids.frame
     return indexed.join(shown.hint("merge"), "doc_id", "left").fillna(0, ["n_shown", "n_first"])
+
+
+def _funnel(matcher: Matcher) -> DataFrame:
+    """``n_adjacent`` and ``n_matches`` of each query whose terms some document holds together."""
+    return (
+        matcher.with_all_terms()
+        .select("query_key", F.when(has_all_phrases(), is_excluded()).alias("excluded"))
+        .groupBy("query_key")
+        .agg(F.expr("count(excluded) AS n_adjacent"), F.expr("count_if(NOT excluded) AS n_matches"))
+    )
+
+
+def _funnel_of_many(matcher: Matcher) -> DataFrame:
+    """The same for a large batch: only queries whose phrases fail are asked again word by word."""
+    packs, known = bulk.in_shards(matcher.index), matcher.weighed.frame.where("n_candidates > 0")
+    adjacent = checkpoint(bulk.match_counts(packs, known))
+    word_by_word = known.join(adjacent.hint("merge"), "query_key", "left_anti").selectExpr(
+        "query_key", "transform(vector, t -> struct(false negated, array(t.term) terms)) AS clauses"
+    )
+    return adjacent.union(bulk.with_a_match(packs, word_by_word).selectExpr("*", "0L", "0L"))
