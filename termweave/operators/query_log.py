@@ -42,7 +42,10 @@ def query_outcomes(index: Index, queries: Queries) -> DataFrame:
 
 def with_match_counts(index: Index, queries: Queries) -> DataFrame:
     """Every request with ``n_matches``, the number of documents it finds."""
-    counts = Matcher(index, queries).match_counts()
+    if queries.are_many:
+        counts = bulk.match_counts(bulk.in_shards(index), queries.distinct).drop("n_adjacent")
+    else:
+        counts = Matcher(index, queries).match_counts()
     return queries.for_requests(counts, keep_unanswered=True).fillna({"n_matches": 0})
 
 
