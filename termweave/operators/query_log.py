@@ -16,7 +16,7 @@ from termweave.operators.dictionary import correct_queries
 from termweave.operators.index import Index
 from termweave.operators.matching import Matcher
 from termweave.operators.queries import Queries, logged_queries
-from termweave.operators.ranking import best_document, cosine_scores, ranked_matches
+from termweave.operators.ranking import best_document, best_of_many, cosine_scores, ranked_matches
 from termweave.scaling import checkpoint, lookup, number_rows, sized
 
 _TYPING_ORDER = ["typed_at", "query_id"]
@@ -70,10 +70,15 @@ def replay_sessions(index: Index, log: DataFrame) -> DataFrame:
         F.isnull("exit") | (moment < F.col("exit"))
     )
     queries = Queries.parse(number_rows(live.drop("exit"), ["session_id"], _TYPING_ORDER, "turn"))
-    scores = cosine_scores(Matcher(index, queries), read_once=True)
-    answers = scores.groupBy("query_key").agg(
-        F.expr("count(1) AS n_matches"), best_document(scores).alias("best")
-    )
+    if queries.are_many:
+        answers = best_of_many(index, queries, 1).selectExpr(
+            "query_key", "n_matches", "struct(doc_id, score) AS best"
+        )
+    else:
+        scores = cosine_scores(Matcher(index, queries), read_once=True)
+        answers = scores.groupBy("query_key").agg(
+            F.expr("count(1) AS n_matches"), best_document(scores).alias("best")
+        )
     return queries.for_requests(answers, keep_unanswered=True).selectExpr(
         "query_id",
         "session_id",
