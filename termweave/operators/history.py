@@ -11,6 +11,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termweave.operators.bulk_history import counts_as_of
 from termweave.operators.corpus import build_postings, select_documents
 from termweave.operators.index import TextIndex
 from termweave.operators.matching import Matcher
@@ -83,6 +84,13 @@ def search_as_of(versions: DataFrame, queries: Queries) -> DataFrame:
     do. Every distinct query is matched once against all states. Their periods become steps up and
     down in time, and a request reads off the running sums, so it is never paired with its matches.
     """
+    counted = (counts_as_of if queries.are_many else _counts_of_few)(versions, queries)
+    return counted.selectExpr(
+        "*", "n_matches - n_kept AS n_missed", "n_at_first - n_kept AS n_stale"
+    ).drop("query_key", "n_kept", "n_at_first")
+
+
+def _counts_of_few(versions: DataFrame, queries: Queries) -> DataFrame:
     states = versions.selectExpr("struct(doc_id AS name, valid_from, valid_to) AS doc_id", "text")
     # Matches in documents that never change need only be counted.
     matches = sized(
@@ -113,6 +121,5 @@ def search_as_of(versions: DataFrame, queries: Queries) -> DataFrame:
     return (
         running_sums(checkpoint(timeline), ["query_key"], ["typed_at", "is_request"], counts)
         .where("is_request")
-        .selectExpr("*", "n_matches - n_kept AS n_missed", "n_at_first - n_kept AS n_stale")
-        .drop("query_key", "is_request", "n_kept", "n_at_first")
+        .drop("is_request")
     )
