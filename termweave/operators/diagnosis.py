@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from termweave.functions.clauses import query_clauses
 from termweave.functions.positions import clauses_passed
+from termweave.operators import bulk
 from termweave.operators.corpus import split_into_words
-from termweave.operators.index import Index
+from termweave.operators.index import Index, TextIndex
 from termweave.operators.matching import Matcher
-from termweave.operators.queries import Queries
+from termweave.operators.queries import Queries, are_many
 from termweave.scaling import checkpoint, lookup, sized, top_rows
 
 # Stretches shorter than this are common, and are counted once for all phrases that hold them.
@@ -60,7 +61,7 @@ def relax_failed_phrases(corpus: DataFrame, requests: DataFrame) -> DataFrame:
     ``n_terms`` and ``df``. ``n_queries`` counts the requests with the phrase as a positive clause.
     """
     positive = "array_distinct(filter(clauses, c -> NOT c.negated AND size(c.terms) > 1).terms)"
-    phrases = checkpoint(
+    asked = sized(
         requests.groupBy("query")
         .count()
         .select(query_clauses("query").alias("clauses"), "count")
@@ -69,8 +70,12 @@ def relax_failed_phrases(corpus: DataFrame, requests: DataFrame) -> DataFrame:
         .agg(F.expr("sum(count) AS n_queries"))
         .selectExpr("*", "monotonically_increasing_id() AS phrase_id")
     )
-    texts = split_into_words(corpus.select("doc_id", "text"))
-    found = _short_parts(phrases, texts).unionByName(_long_parts(phrases, texts))
+    phrases, texts = asked.frame, corpus.select("doc_id", "text")
+    if are_many(asked):
+        found = bulk.longest_parts(bulk.in_shards(TextIndex(texts.distinct())), asked)
+    else:
+        texts = split_into_words(texts)
+        found = _short_parts(phrases, texts).unionByName(_long_parts(phrases, texts))
     best = top_rows(found, ["phrase_id"], [-F.col("n_terms"), "start_no"], 1)
     with_best = phrases.join(best.hint("merge"), "phrase_id", "left")
     return with_best.where("n_terms IS DISTINCT FROM size(words)").selectExpr(
