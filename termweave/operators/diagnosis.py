@@ -25,25 +25,14 @@ def clause_funnel(index: Index, queries: Queries) -> DataFrame:
     the first phrase is tested against all steps within its row, so the funnel takes one pass.
     """
     steps = checkpoint(_in_step_order(index, queries))
-    # Flagging the later steps as negated makes only the first one choose the candidates.
-    flagged = "struct(i > 0 OR s.negated AS negated, s.terms, s.negated AS drops)"
-    clauses = F.expr(f"transform(steps, (s, i) -> {flagged})")
-    funnels = Queries(steps.toDF("asked", "steps"), clauses)
-    as_asked = F.expr("transform(clauses, c -> struct(c.drops AS negated, c.terms))")
-    reached = (
-        Matcher(index, funnels)
-        .with_all_terms()
-        .withColumn("clauses", as_asked)
-        .groupBy("query_key", clauses_passed().alias("n_passed"))
-        .count()
-        .groupBy("query_key")
-        .agg(F.expr("collect_list(struct(n_passed, count)) AS reached"))
-    )
+    if queries.are_many:
+        passed = _gathered(bulk.steps_passed(bulk.in_shards(index), steps))
+        reached = steps.join(passed.hint("merge"), "query_key", "left")
+    else:
+        reached = _reached_by_few(index, steps)
     remaining = "aggregate(reached, 0L, (total, r) -> total + if(r.n_passed > nth, r.count, 0))"
     return queries.for_requests(
-        funnels.for_requests(reached, keep_unanswered=True)
-        .selectExpr("asked AS query_key", "reached", "posexplode(steps) AS (nth, step)")
-        .selectExpr(
+        reached.selectExpr("query_key", "reached", "posexplode(steps) AS (nth, step)").selectExpr(
             "query_key",
             "step.clause_no",
             "step.negated",
@@ -102,6 +91,27 @@ def _in_step_order(index: Index, queries: Queries) -> DataFrame:
     )
 
 
+def _reached_by_few(index: Index, steps: DataFrame) -> DataFrame:
+    # Flagging the later steps as negated makes only the first one choose the candidates.
+    flagged = "struct(i > 0 OR s.negated AS negated, s.terms, s.negated AS drops)"
+    clauses = F.expr(f"transform(steps, (s, i) -> {flagged})")
+    funnels = Queries(steps.toDF("asked", "steps"), clauses)
+    as_asked = F.expr("transform(clauses, c -> struct(c.drops AS negated, c.terms))")
+    reached = _gathered(
+        Matcher(index, funnels)
+        .with_all_terms()
+        .withColumn("clauses", as_asked)
+        .groupBy("query_key", clauses_passed().alias("n_passed"))
+        .count()
+    )
+    answered = funnels.for_requests(reached, keep_unanswered=True)
+    return answered.withColumnRenamed("asked", "query_key")
+
+
+def _gathered(passed: DataFrame) -> DataFrame:
+    return passed.groupBy("query_key").agg(F.expr("collect_list(struct(n_passed, count)) reached"))
+
+
 def _parts(rows: DataFrame, key: str, least: int, most: int) -> DataFrame:
     """Every ``part`` of ``least`` to ``most`` consecutive ``words``, with its ``start_no``."""
     return (
