@@ -10,11 +10,12 @@ import pytest
 from pyspark.sql import DataFrame
 
 from termweave import TextIndex
+from termweave.learning.related_terms import related_terms
 from termweave.operators.similarity import pair_cosines
 from termweave.scaling import checkpoint
-from termweave.scaling.settings import BROADCAST_BYTES
+from termweave.scaling.settings import BROADCAST_BYTES, ROWS_PER_TASK
 from tests.brute_force import DenseIndex
-from tests.support import corpus_of, frame, settings, shuffle_totals
+from tests.support import assert_same_table, corpus_of, frame, settings, shuffle_totals
 
 N_DOCUMENTS, N_WORDS = 400, 120
 N_POSTINGS = N_DOCUMENTS * N_WORDS
@@ -48,3 +49,14 @@ def test_cosines_of_pairs_move_no_vector_per_pair(spark, texts, weights):
     dense = DenseIndex(texts)
     cosines = {(row["doc_a"], row["doc_b"]): row["cosine"] for row in found.to_pylist()}
     assert cosines == pytest.approx({pair: dense.cosine(*pair) for pair in listed})
+
+
+def test_related_terms_shuffle_no_more_for_having_many_tiles(spark, texts):
+    def job() -> DataFrame:
+        return related_terms(corpus_of(spark, texts), 3, min_lift=1).drop("similarity")
+
+    expected, n_with_few, _ = shuffle_totals(spark, job)
+    with settings(spark, {ROWS_PER_TASK: "400"}):
+        found, n_with_many, _ = shuffle_totals(spark, job)
+    assert n_with_many < 1.2 * n_with_few
+    assert_same_table(found, expected)
