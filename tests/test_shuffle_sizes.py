@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from termweave import TextIndex
 from termweave.learning.related_terms import related_terms
 from termweave.operators.similarity import pair_cosines
+from termweave.operators.unique_phrases import identifying_phrases
 from termweave.scaling import checkpoint
 from termweave.scaling.settings import BROADCAST_BYTES, ROWS_PER_TASK
 from tests.brute_force import DenseIndex
@@ -60,3 +61,10 @@ def test_related_terms_shuffle_no_more_for_having_many_tiles(spark, texts):
         found, n_with_many, _ = shuffle_totals(spark, job)
     assert n_with_many < 1.2 * n_with_few
     assert_same_table(found, expected)
+
+
+def test_texts_told_apart_by_two_words_try_no_longer_phrases(spark, texts):
+    corpus = corpus_of(spark, texts)
+    found, n_rows, _ = shuffle_totals(spark, lambda: identifying_phrases(corpus))
+    assert n_rows < 2 * N_POSTINGS
+    assert found["n_terms"].to_pylist() == [2] * N_DOCUMENTS
