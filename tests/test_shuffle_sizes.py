@@ -9,12 +9,14 @@ from itertools import combinations
 import pytest
 from pyspark.sql import DataFrame
 
-from termweave import TextIndex
+from termweave import TextIndex, build_postings
 from termweave.learning.related_terms import related_terms
+from termweave.operators.index_text import format_index, load_postings
+from termweave.operators.postings import compare_postings
 from termweave.operators.similarity import pair_cosines
 from termweave.operators.unique_phrases import identifying_phrases
 from termweave.scaling import checkpoint
-from termweave.scaling.settings import BROADCAST_BYTES, ROWS_PER_TASK
+from termweave.scaling.settings import BROADCAST_BYTES, ROWS_PER_TASK, task_count
 from tests.brute_force import DenseIndex
 from tests.support import assert_same_table, corpus_of, frame, settings, shuffle_totals
 
@@ -68,3 +70,14 @@ def test_texts_told_apart_by_two_words_try_no_longer_phrases(spark, texts):
     found, n_rows, _ = shuffle_totals(spark, lambda: identifying_phrases(corpus))
     assert n_rows < 2 * N_POSTINGS
     assert found["n_terms"].to_pylist() == [2] * N_DOCUMENTS
+
+
+def test_comparing_a_loaded_index_with_texts_moves_no_postings(spark, texts):
+    lines = format_index(build_postings(corpus_of(spark, texts)))
+    indexed = load_postings(lines.selectExpr("1 file_no", "xxhash64(line) line_no", "line"))
+    edited = corpus_of(spark, {**texts, "0.txt": f"new {texts['0.txt']}"})
+    current = build_postings(edited.repartition(task_count(spark), "doc_id"))
+    found, _, n_bytes = shuffle_totals(spark, lambda: compare_postings(indexed.postings, current))
+    assert n_bytes < 1.2 * sum(map(len, texts.values()))
+    differing = [tuple(row.values()) for row in found.to_pylist() if row["status"] != "current"]
+    assert differing == [("0.txt", "stale", 1, 0, N_WORDS, 0)] and len(found) == N_DOCUMENTS
