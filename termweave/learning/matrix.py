@@ -1,7 +1,8 @@
 """Products of a sparse document-term matrix with a few dense columns.
 
 The matrix is rows of ``doc_id``, ``term`` and ``weight``. A dense factor is a table with one
-array ``v`` per document or per term. Both kinds grow with the corpus and stay distributed.
+array ``v`` per document or per term. Both kinds grow with the corpus and stay distributed. A matrix
+that is stored by document stays in place, and the factors come to it.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ def term_sums(matrix: DataFrame, documents: Sized, width: int, factor: Column) -
     return (
         matrix.join(documents.join_side(), "doc_id")
         .withColumn("v", factor)
+        # Each task gives out a row for every term it has seen, so there are no more than cores.
+        .coalesce(matrix.sparkSession.sparkContext.defaultParallelism)
         .groupBy("term")
         .agg(_weighted_sums(width), F.expr("count(1) AS n_entries"))
     )

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from termweave.errors import NotSettledError
 from termweave.learning.matrix import random_projection, term_sums, to_documents
-from termweave.scaling import Sized, checkpoint, sized, top_rows
+from termweave.scaling import Sized, sized, top_rows
+from termweave.scaling.scratch import checkpoint_by
 
 RowMap = Callable[[np.ndarray], np.ndarray]
 
@@ -43,7 +44,7 @@ def topic_mixes(
     The topics have settled once a pass fails to lower the squared residual by over ``tolerance``
     of what they explain. If ``max_passes`` do not get there, the job fails.
     """
-    matrix = checkpoint(weights.select("doc_id", "term", "weight"))
+    matrix = checkpoint_by(weights.select("doc_id", "term", "weight"), "doc_id")
 
     def alternate(documents: Sized, solver: Callable[[np.ndarray], RowMap]) -> tuple[Sized, Sized]:
         products = term_sums(matrix, documents, n_topics, F.col("v"))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from termweave import TextIndex, build_postings
 from termweave.learning.related_terms import related_terms
+from termweave.learning.topics import topic_mixes
 from termweave.operators.index_text import format_index, load_postings
 from termweave.operators.postings import compare_postings
 from termweave.operators.similarity import pair_cosines
@@ -81,3 +82,8 @@ def test_comparing_a_loaded_index_with_texts_moves_no_postings(spark, texts):
     assert n_bytes < 1.2 * sum(map(len, texts.values()))
     differing = [tuple(row.values()) for row in found.to_pylist() if row["status"] != "current"]
     assert differing == [("0.txt", "stale", 1, 0, N_WORDS, 0)] and len(found) == N_DOCUMENTS
+
+
+def test_topics_move_the_matrix_once(spark, weights):
+    found, n_rows, _ = shuffle_totals(spark, lambda: topic_mixes(weights, 3))
+    assert n_rows < 2 * N_POSTINGS and len(found) == 3 * N_DOCUMENTS
