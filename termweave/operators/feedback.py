@@ -10,9 +10,9 @@ from termweave.operators.evaluation import graded_pairs
 from termweave.operators.index import Index
 from termweave.operators.matching import Matcher
 from termweave.operators.queries import Queries, query_vectors
-from termweave.operators.ranking import rank_documents, ranked_matches
+from termweave.operators.ranking import ranked_matches
 from termweave.operators.statistics import heaviest_terms
-from termweave.operators.vector_search import dot_products
+from termweave.operators.vector_search import CosineSearch
 from termweave.scaling import checkpoint, lookup, sized
 
 # The customary shares of the mean relevant and the mean irrelevant vector.
@@ -55,12 +55,14 @@ def blind_feedback_search(
     matcher = Matcher(index, queries)
     best = ranked_matches(matcher, n_documents)
     original = matcher.weighed.frame.selectExpr("query_key", "inline(vector)")
-    weights = checkpoint(index.weights.where("weight > 0").select("doc_id", "term", "weight"))
+    documents = CosineSearch(index)
     # Both windows see at most n_documents or n_terms rows per query.
     pull = f"{RELEVANT_SHARE}D / count(1) OVER (PARTITION BY query_key)"
     unit_weight = "weight / sqrt(sum(weight * weight) OVER (PARTITION BY query_key))"
     for _ in range(n_passes):
         pulls = sized(best.selectExpr("query_key", "doc_id", f"{pull} AS pull"))
+        chosen = index.counts.join(pulls.join_side(), "doc_id", "left_semi")
+        weights = index.weigh(checkpoint(chosen)).where("weight > 0")
         from_documents = lookup(weights, pulls, ["doc_id"]).selectExpr(
             "query_key", "term", "pull * weight AS weight"
         )
@@ -68,7 +70,8 @@ def blind_feedback_search(
         moved = _add_vectors(from_documents, from_queries, "query_key").where("weight > 0")
         shortened = heaviest_terms(moved, "query_key", n_terms)
         vectors = sized(shortened.withColumn("weight", F.expr(unit_weight)))
-        best = rank_documents(dot_products(vectors, weights), limit=n_documents)
+        asked = lookup(index.terms.frame, vectors, ["term"])
+        best = documents.best(asked.withColumn("weight", F.expr("weight * idf")), n_documents)
     return queries.for_requests(best.select("query_key", "doc_id", "score", "rank"))
 
 

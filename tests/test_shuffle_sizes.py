@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from termweave import TextIndex, build_postings
 from termweave.learning.related_terms import related_terms
 from termweave.learning.topics import topic_mixes
+from termweave.operators.feedback import blind_feedback_search
 from termweave.operators.index_text import format_index, load_postings
 from termweave.operators.postings import compare_postings
 from termweave.operators.similarity import pair_cosines
@@ -19,7 +20,7 @@ from termweave.operators.unique_phrases import identifying_phrases
 from termweave.scaling import checkpoint
 from termweave.scaling.settings import BROADCAST_BYTES, ROWS_PER_TASK, task_count
 from tests.brute_force import DenseIndex
-from tests.support import assert_same_table, corpus_of, frame, settings, shuffle_totals
+from tests.support import assert_same_table, corpus_of, frame, queries_of, settings, shuffle_totals
 
 N_DOCUMENTS, N_WORDS = 400, 120
 N_POSTINGS = N_DOCUMENTS * N_WORDS
@@ -87,3 +88,10 @@ def test_comparing_a_loaded_index_with_texts_moves_no_postings(spark, texts):
 def test_topics_move_the_matrix_once(spark, weights):
     found, n_rows, _ = shuffle_totals(spark, lambda: topic_mixes(weights, 3))
     assert n_rows < 2 * N_POSTINGS and len(found) == 3 * N_DOCUMENTS
+
+
+def test_feedback_shuffles_no_score_per_query_and_document(spark, texts):
+    index, asked = TextIndex(corpus_of(spark, texts)), [f"w{n}" for n in range(100)]
+    queries = queries_of(spark, asked)
+    found, n_rows, _ = shuffle_totals(spark, lambda: blind_feedback_search(index, queries, 2, 1, 9))
+    assert n_rows < len(asked) * N_DOCUMENTS and len(found) == len(asked)
