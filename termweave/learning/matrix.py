@@ -10,12 +10,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termweave.scaling import Sized, checkpoint, join_by_frequency, sized
+from termweave.scaling import Sized, join_by_frequency, sized
+from termweave.scaling.scratch import checkpoint_by
 
 
 def stored_matrix(weights: DataFrame) -> DataFrame:
-    """The entries that are not 0, checkpointed for repeated products."""
-    return checkpoint(weights.where("weight > 0").select("doc_id", "term", "weight"))
+    """The entries that are not 0, checkpointed by document for repeated products."""
+    return checkpoint_by(weights.where("weight > 0").select("doc_id", "term", "weight"), "doc_id")
 
 
 def term_sums(matrix: DataFrame, documents: Sized, width: int, factor: Column) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from termweave import TextIndex, build_postings
+from termweave.learning.clustering import cluster_documents
 from termweave.learning.related_terms import related_terms
 from termweave.learning.topics import topic_mixes
 from termweave.operators.feedback import blind_feedback_search
@@ -95,3 +96,8 @@ def test_feedback_shuffles_no_score_per_query_and_document(spark, texts):
     queries = queries_of(spark, asked)
     found, n_rows, _ = shuffle_totals(spark, lambda: blind_feedback_search(index, queries, 2, 1, 9))
     assert n_rows < len(asked) * N_DOCUMENTS and len(found) == len(asked)
+
+
+def test_clustering_moves_the_matrix_once(spark, weights):
+    found, n_rows, _ = shuffle_totals(spark, lambda: cluster_documents(weights, 3))
+    assert n_rows < 2 * N_POSTINGS and len(found) == N_DOCUMENTS
