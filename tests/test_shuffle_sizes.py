@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from termweave import TextIndex, build_postings
 from termweave.learning.clustering import cluster_documents
+from termweave.learning.latent import latent_coordinates
 from termweave.learning.related_terms import related_terms
 from termweave.learning.topics import topic_mixes
 from termweave.operators.feedback import blind_feedback_search
@@ -101,3 +102,8 @@ def test_feedback_shuffles_no_score_per_query_and_document(spark, texts):
 def test_clustering_moves_the_matrix_once(spark, weights):
     found, n_rows, _ = shuffle_totals(spark, lambda: cluster_documents(weights, 3))
     assert n_rows < 2 * N_POSTINGS and len(found) == N_DOCUMENTS
+
+
+def test_latent_dimensions_move_the_matrix_once(spark, weights):
+    found, n_rows, _ = shuffle_totals(spark, lambda: latent_coordinates(weights, 3))
+    assert n_rows < 2 * N_POSTINGS and len(found) == 3 * N_DOCUMENTS
