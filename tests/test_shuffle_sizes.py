@@ -17,7 +17,7 @@ from termweave.learning.topics import topic_mixes
 from termweave.operators.feedback import blind_feedback_search
 from termweave.operators.index_text import format_index, load_postings
 from termweave.operators.postings import compare_postings
-from termweave.operators.similarity import pair_cosines
+from termweave.operators.similarity import group_twins, pair_cosines
 from termweave.operators.unique_phrases import identifying_phrases
 from termweave.scaling import checkpoint
 from termweave.scaling.settings import BROADCAST_BYTES, ROWS_PER_TASK, task_count
@@ -107,3 +107,9 @@ def test_clustering_moves_the_matrix_once(spark, weights):
 def test_latent_dimensions_move_the_matrix_once(spark, weights):
     found, n_rows, _ = shuffle_totals(spark, lambda: latent_coordinates(weights, 3))
     assert n_rows < 2 * N_POSTINGS and len(found) == 3 * N_DOCUMENTS
+
+
+def test_the_leaders_vectors_are_chosen_without_moving_them(spark, weights):
+    vectors = group_twins(weights).vectors
+    found, n_rows, _ = shuffle_totals(spark, lambda: vectors)
+    assert n_rows <= N_DOCUMENTS and len(found) == N_POSTINGS
