@@ -11,16 +11,25 @@ from pyspark.sql import DataFrame
 
 from termweave.functions.text import has_token, terms
 
+# The working arrays take some hundred bytes a token.
+TOKENS_AT_ONCE = 2**16
+
 
 def term_centrality(corpus: DataFrame, n_iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Each document's terms with ``n_neighbours`` and their ``centrality``.
 
     A graph never reaches beyond its document, so all iterations run where the document lies,
-    on one Arrow batch of documents at a time, and nothing is shuffled.
+    on documents of about ``TOKENS_AT_ONCE`` together, and nothing is shuffled.
     """
 
-    def rank_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def in_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            piece = np.cumsum(pc.list_value_length(batch["terms"]).to_numpy()) // TOKENS_AT_ONCE
+            _, starts, n_rows = np.unique(piece, return_index=True, return_counts=True)
+            yield from map(batch.slice, starts, n_rows)
+
+    def rank_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_pieces(batches):
             words = batch["terms"].flatten().dictionary_encode()
             n_words = len(words.dictionary)
             document = pc.list_parent_indices(batch["terms"]).to_numpy()

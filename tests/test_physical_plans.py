@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import re
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 
 from termweave import TextIndex, build_postings, open_index, save_index, select_documents
+from termweave.operators.centrality import term_centrality
 from termweave.operators.matching import Matcher
 from tests.support import physical_plan, queries_of
 
@@ -34,3 +37,16 @@ def test_a_search_pushes_its_terms_into_the_scan_of_a_stored_index(spark, corpus
     save_index(build_postings(corpus), str(tmp_path))
     matcher = Matcher(open_index(spark, str(tmp_path)), queries_of(spark, ["ol ve"]))
     assert re.search(r"PushedFilters: \[In\(term, \[ol,ve\]\)", physical_plan(matcher.matches()))
+
+
+def test_centrality_needs_little_memory_however_large_a_batch_is(corpus, monkeypatch):
+    monkeypatch.setattr(type(corpus), "mapInArrow", lambda rows, work, schema: work)
+    words = [f"w{n}" for n in range(500)]
+    batch = pa.record_batch({"doc_id": range(2000), "terms": [words] * 2000})
+    tracemalloc.start()
+    try:
+        n_rows = sum(map(len, term_centrality(corpus)(iter([batch]))))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert n_rows == 2000 * 500 and peak < 20 * 2**20
