@@ -19,6 +19,7 @@ from termweave.operators.index_text import format_index, load_postings
 from termweave.operators.postings import compare_postings
 from termweave.operators.similarity import group_twins, pair_cosines
 from termweave.operators.unique_phrases import identifying_phrases
+from termweave.operators.vector_search import search_any_term
 from termweave.scaling import checkpoint
 from termweave.scaling.settings import BROADCAST_BYTES, ROWS_PER_TASK, task_count
 from tests.brute_force import DenseIndex
@@ -113,3 +114,13 @@ def test_the_leaders_vectors_are_chosen_without_moving_them(spark, weights):
     vectors = group_twins(weights).vectors
     found, n_rows, _ = shuffle_totals(spark, lambda: vectors)
     assert n_rows <= N_DOCUMENTS and len(found) == N_POSTINGS
+
+
+def test_searching_any_term_keeps_no_score_per_query_and_document(spark, texts):
+    index, asked = TextIndex(corpus_of(spark, texts)), [f"w{n} w{n + 150}" for n in range(100)]
+    queries = queries_of(spark, asked)
+    found, n_rows, _ = shuffle_totals(spark, lambda: search_any_term(index, queries, 1))
+    assert n_rows < len(asked) * N_DOCUMENTS / 4
+    dense = DenseIndex(texts)
+    best = {row["query"]: row["score"] for row in found.to_pylist()}
+    assert best == pytest.approx({query: dense.scores(query.split()).max() for query in asked})
