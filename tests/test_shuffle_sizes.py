@@ -16,7 +16,7 @@ from termweave.learning.related_terms import related_terms
 from termweave.learning.topics import topic_mixes
 from termweave.operators.feedback import blind_feedback_search
 from termweave.operators.index_text import format_index, load_postings
-from termweave.operators.postings import compare_postings
+from termweave.operators.postings import compare_postings, posting_blocks
 from termweave.operators.similarity import group_twins, pair_cosines
 from termweave.operators.unique_phrases import identifying_phrases
 from termweave.operators.vector_search import search_any_term
@@ -124,3 +124,9 @@ def test_searching_any_term_keeps_no_score_per_query_and_document(spark, texts):
     dense = DenseIndex(texts)
     best = {row["query"]: row["score"] for row in found.to_pylist()}
     assert best == pytest.approx({query: dense.scores(query.split()).max() for query in asked})
+
+
+def test_blocks_move_texts_and_no_postings(spark, texts):
+    found, n_rows, _ = shuffle_totals(spark, lambda: posting_blocks(corpus_of(spark, texts), 10))
+    assert n_rows < 5 * N_DOCUMENTS
+    assert sum(map(len, found["docs"].to_pylist())) == N_POSTINGS
