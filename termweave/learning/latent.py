@@ -18,6 +18,7 @@ from termweave.errors import NotSettledError
 from termweave.learning.matrix import random_projection, to_documents, to_terms
 from termweave.scaling import Sized, checkpoint, sized
 from termweave.scaling.scratch import checkpoint_by
+from termweave.scaling.sizing import joins_in_place
 
 _SPARE_DIRECTIONS = 6
 # Directions whose squared length is this small next to the longest are rounding noise.
@@ -25,16 +26,23 @@ _NOISE = 1e-10
 
 
 def latent_coordinates(
-    weights: DataFrame, n_dimensions: int, tolerance: float = 0.025, max_passes: int = 50
+    weights: DataFrame,
+    n_dimensions: int,
+    tolerance: float = 0.025,
+    max_passes: int = 50,
+    n_documents: int | None = None,
 ) -> DataFrame:
     """Each document's ``coordinate`` in each ``dimension`` from 1, at most the matrix's rank.
 
     A dimension's coordinates are a left singular vector times its singular value. It stops once
     every wanted eigenvector of G has a relative residual of at most ``tolerance``, and raises
-    ``NotSettledError`` if that takes over ``max_passes``.
+    ``NotSettledError`` if that takes over ``max_passes``. The matrix is stored by document, so
+    that it never moves, unless ``n_documents`` shows that a block of columns can be broadcast.
     """
-    matrix = checkpoint_by(weights.select("doc_id", "term", "weight"), "doc_id")
+    matrix = weights.select("doc_id", "term", "weight")
     block = n_fresh = n_dimensions + _SPARE_DIRECTIONS
+    few = n_documents is not None and joins_in_place(matrix.sparkSession, 16 * block * n_documents)
+    matrix = checkpoint(matrix) if few else checkpoint_by(matrix, "doc_id")
     none = "cast(array() AS array<double>)"
     start = random_projection(matrix, block)
     rows = sized(start.selectExpr("doc_id", f"{none} AS basis", f"{none} AS image", "v AS fresh"))

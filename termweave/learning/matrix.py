@@ -21,14 +21,11 @@ def stored_matrix(weights: DataFrame) -> DataFrame:
 
 def term_sums(matrix: DataFrame, documents: Sized, width: int, factor: Column) -> DataFrame:
     """The transposed matrix times ``factor``, an array computed from a row of ``documents``."""
-    return (
-        matrix.join(documents.join_side(), "doc_id")
-        .withColumn("v", factor)
+    entries = matrix.join(documents.join_side(), "doc_id").withColumn("v", factor)
+    if not documents.joins_in_place:
         # Each task gives out a row for every term it has seen, so there are no more than cores.
-        .coalesce(matrix.sparkSession.sparkContext.defaultParallelism)
-        .groupBy("term")
-        .agg(_weighted_sums(width), F.expr("count(1) AS n_entries"))
-    )
+        entries = entries.coalesce(matrix.sparkSession.sparkContext.defaultParallelism)
+    return entries.groupBy("term").agg(_weighted_sums(width), F.expr("count(1) AS n_entries"))
 
 
 def to_terms(matrix: DataFrame, documents: Sized, width: int, factor: Column) -> Sized:
