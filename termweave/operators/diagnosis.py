@@ -57,10 +57,12 @@ def relax_failed_phrases(corpus: DataFrame, requests: DataFrame) -> DataFrame:
         .selectExpr(f"explode({positive}) AS words", "count")
         .groupBy("words")
         .agg(F.expr("sum(count) AS n_queries"))
-        .selectExpr("*", "monotonically_increasing_id() AS phrase_id")
+        .selectExpr("*", "monotonically_increasing_id() AS phrase_id"),
+        n_words="coalesce(sum(size(words)), 0)",
     )
     phrases, texts = asked.frame, corpus.select("doc_id", "text")
-    if are_many(asked):
+    # A stretch may start at any word, so each word is a search.
+    if are_many(corpus.sparkSession, asked.totals["n_words"]):
         found = bulk.longest_parts(bulk.in_shards(TextIndex(texts.distinct())), asked)
     else:
         texts = split_into_words(texts)
