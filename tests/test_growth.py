@@ -8,8 +8,10 @@ import pytest
 
 from termweave import build_postings
 from termweave.functions.text import WHITE_SPACE
-from termweave.operators.corpus import count_terms
-from termweave.plans import log_analysis, log_analysis_sql
+from termweave.operators.corpus import all_postings, count_terms
+from termweave.plans import log_analysis, log_analysis_sql, streams, streams_sql
+from termweave.scaling.settings import task_count
+from termweave.sources.store import Store
 from tests.made_up_tables import START, write_rows
 from tests.support import assert_same_table, corpus_of, run_sql, shuffle_totals
 
@@ -61,3 +63,14 @@ def awkward(spark):
 
 def test_counts_of_a_batch_of_texts_are_those_of_their_postings(awkward):
     assert_same_table(count_terms(awkward), build_postings(awkward).drop("positions"))
+
+
+def test_a_batch_of_texts_is_inverted_like_each_of_them(awkward):
+    assert_same_table(all_postings(awkward, 3), build_postings(awkward))
+
+
+def test_the_buckets_of_a_streams_index_follow_its_size(spark, split_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("termweave.scaling.settings._SORTED_ROWS", N_POSTINGS // 12)
+    answers = streams.stream_search(spark, split_dir, str(tmp_path))
+    assert Store.open(spark, f"{tmp_path}/index").tables["postings"].buckets.n > task_count(spark)
+    assert_same_table(answers, run_sql(streams_sql.STREAM_SEARCH, split_dir))
