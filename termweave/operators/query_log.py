@@ -49,6 +49,19 @@ def with_match_counts(index: Index, queries: Queries) -> DataFrame:
     return queries.for_requests(counts, keep_unanswered=True).fillna({"n_matches": 0})
 
 
+def with_answered(index: Index, queries: Queries) -> DataFrame:
+    """Every request with ``is_answered``: whether it finds any document.
+
+    In a large batch a task drops a query at its first match, instead of counting all the others.
+    """
+    if queries.are_many:
+        found = bulk.with_a_match(bulk.in_shards(index), queries.distinct)
+    else:
+        found = Matcher(index, queries).match_counts()
+    answered = found.selectExpr("query_key", "true AS is_answered")
+    return queries.for_requests(answered, keep_unanswered=True).fillna({"is_answered": False})
+
+
 def did_you_mean(index: Index, requests: DataFrame) -> DataFrame:
     """The requests with a misspelt word, with a ``corrected_query`` and its ``n_matches``."""
     corrected = correct_queries(index, checkpoint(requests))

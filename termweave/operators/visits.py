@@ -12,7 +12,7 @@ _MICROS_PER_MINUTE = 60_000_000
 
 
 def visit_pieces(searches: DataFrame, gap_minutes: int) -> DataFrame:
-    """Sum searches with ``n_matches`` per user and slot of ``gap_minutes``, shaped like visits.
+    """Sum searches with ``is_answered`` per user and slot of ``gap_minutes``, shaped like visits.
 
     No pause within a slot can end a visit. So this loses nothing, and it leaves even the busiest
     user with no more rows than there are slots.
@@ -22,7 +22,7 @@ def visit_pieces(searches: DataFrame, gap_minutes: int) -> DataFrame:
         "typed_at AS started_at",
         "typed_at AS ended_at",
         "1L AS n_queries",
-        "bigint(n_matches = 0) AS n_unanswered",
+        "bigint(NOT is_answered) AS n_unanswered",
     )
     return _sum_up(singles, F.expr(f"floor(unix_seconds(started_at) / {60 * gap_minutes})"))
 

@@ -8,12 +8,13 @@ import pytest
 
 from termweave import build_postings
 from termweave.functions.text import WHITE_SPACE
+from termweave.operators import bulk
 from termweave.operators.corpus import all_postings, count_terms
 from termweave.plans import log_analysis, log_analysis_sql, streams, streams_sql
 from termweave.scaling.settings import task_count
 from termweave.sources.store import Store
 from tests.made_up_tables import START, write_rows
-from tests.support import assert_same_table, corpus_of, run_sql, shuffle_totals
+from tests.support import assert_same_table, corpus_of, record_results, run_sql, shuffle_totals
 
 N_DOCUMENTS, N_WORDS = 400, 120
 N_POSTINGS = N_DOCUMENTS * N_WORDS
@@ -74,3 +75,11 @@ def test_the_buckets_of_a_streams_index_follow_its_size(spark, split_dir, tmp_pa
     answers = streams.stream_search(spark, split_dir, str(tmp_path))
     assert Store.open(spark, f"{tmp_path}/index").tables["postings"].buckets.n > task_count(spark)
     assert_same_table(answers, run_sql(streams_sql.STREAM_SEARCH, split_dir))
+
+
+def test_visits_ask_for_one_match_and_count_none(spark, split_dir, monkeypatch):
+    counted = record_results(monkeypatch, bulk, "match_counts")
+    monkeypatch.setattr("termweave.operators.queries._FEW_REQUESTS", 2)
+    visits = streams.stream_search_visits(spark, split_dir)
+    assert not counted
+    assert_same_table(visits, run_sql(streams_sql.STREAM_SEARCH_VISITS, split_dir))
