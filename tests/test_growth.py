@@ -6,13 +6,15 @@ import random
 
 import pytest
 
-from termweave import build_postings
+from termweave import TextIndex, build_postings
 from termweave.functions.text import WHITE_SPACE
 from termweave.operators import bulk
 from termweave.operators.corpus import all_postings, count_terms
+from termweave.operators.similarity import similar_pairs
 from termweave.plans import log_analysis, log_analysis_sql, streams, streams_sql
 from termweave.scaling.settings import task_count
 from termweave.sources.store import Store
+from tests.brute_force import DenseIndex
 from tests.made_up_tables import START, write_rows
 from tests.support import assert_same_table, corpus_of, record_results, run_sql, shuffle_totals
 
@@ -83,3 +85,12 @@ def test_visits_ask_for_one_match_and_count_none(spark, split_dir, monkeypatch):
     visits = streams.stream_search_visits(spark, split_dir)
     assert not counted
     assert_same_table(visits, run_sql(streams_sql.STREAM_SEARCH_VISITS, split_dir))
+
+
+def test_documents_that_merely_share_a_term_are_not_shuffled_as_pairs(spark, texts):
+    with_copy = {**texts, "copy.txt": texts["7.txt"].split(maxsplit=9)[-1]}
+    index = TextIndex(corpus_of(spark, with_copy))
+    found, n_rows, _ = shuffle_totals(spark, lambda: similar_pairs(index.weights, 0.8))
+    assert n_rows < N_POSTINGS / 4
+    cosine = pytest.approx(DenseIndex(with_copy).cosine("7.txt", "copy.txt"))
+    assert found.to_pylist() == [{"doc_a": "7.txt", "doc_b": "copy.txt", "cosine": cosine}]
