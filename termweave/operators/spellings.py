@@ -28,9 +28,11 @@ def term_spellings(index: Index) -> DataFrame:
     )
     spellings = sized(join_by_frequency(based, shared, ["base"], "n_spellings"))
     holders = sized(
-        join_by_frequency(index.counts.select("term", "doc_id"), spellings, ["term"], "df")
+        index.counts_with(spellings)
+        .select("doc_id", "base", "n_spellings")
+        .distinct()
         .groupBy("base", "n_spellings")
-        .agg(F.expr("count(DISTINCT doc_id) AS n_holders"))
+        .agg(F.expr("count(doc_id) AS n_holders"))
     )
     counted = join_by_frequency(spellings.frame, holders, ["base", "n_spellings"], "n_spellings")
     return counted.selectExpr("term", "base", "n_spellings", "df", "n_holders - df AS n_missed")

@@ -11,6 +11,7 @@ from termweave.functions.text import WHITE_SPACE
 from termweave.operators import bulk
 from termweave.operators.corpus import all_postings, count_terms
 from termweave.operators.similarity import similar_pairs
+from termweave.operators.spellings import term_spellings
 from termweave.plans import log_analysis, log_analysis_sql, streams, streams_sql
 from termweave.scaling.settings import task_count
 from termweave.sources.store import Store
@@ -94,3 +95,11 @@ def test_documents_that_merely_share_a_term_are_not_shuffled_as_pairs(spark, tex
     assert n_rows < N_POSTINGS / 4
     cosine = pytest.approx(DenseIndex(with_copy).cosine("7.txt", "copy.txt"))
     assert found.to_pylist() == [{"doc_a": "7.txt", "doc_b": "copy.txt", "cosine": cosine}]
+
+
+def test_the_holders_of_a_base_are_counted_where_they_lie(spark, texts):
+    index = TextIndex(corpus_of(spark, texts))
+    found, n_rows, _ = shuffle_totals(spark, lambda: term_spellings(index))
+    assert n_rows < N_POSTINGS / 4
+    n_missed = sum({"w1", "w1,"} & set(text.split()) == {"w1,"} for text in texts.values())
+    assert [row["n_missed"] for row in found.to_pylist() if row["term"] == "w1"] == [n_missed]
