@@ -6,14 +6,16 @@ import random
 
 import pytest
 
-from termweave import TextIndex, build_postings
+from termweave import TextIndex, build_postings, jobs
 from termweave.functions.text import WHITE_SPACE
 from termweave.operators import bulk
 from termweave.operators.corpus import all_postings, count_terms
+from termweave.operators.index_text import format_index
 from termweave.operators.similarity import similar_pairs
 from termweave.operators.spellings import term_spellings
 from termweave.plans import log_analysis, log_analysis_sql, streams, streams_sql
 from termweave.scaling.settings import task_count
+from termweave.sources.index_files import read_whole_text
 from termweave.sources.store import Store
 from tests.brute_force import DenseIndex
 from tests.made_up_tables import START, write_rows
@@ -103,3 +105,16 @@ def test_the_holders_of_a_base_are_counted_where_they_lie(spark, texts):
     assert n_rows < N_POSTINGS / 4
     n_missed = sum({"w1", "w1,"} & set(text.split()) == {"w1,"} for text in texts.values())
     assert [row["n_missed"] for row in found.to_pylist() if row["term"] == "w1"] == [n_missed]
+
+
+def test_indexing_a_folder_shuffles_pieces_and_no_entries(spark, texts, tmp_path):
+    for name, text in texts.items():
+        (tmp_path / name).write_text(text)
+
+    def job():
+        jobs.index_folder(spark, str(tmp_path), f"{tmp_path}/index")
+        return read_whole_text(spark, f"{tmp_path}/index").select("line")
+
+    found, _, n_bytes = shuffle_totals(spark, job)
+    assert n_bytes < 0.75 * found["line"].nbytes
+    assert_same_table(found, format_index(build_postings(corpus_of(spark, texts))))
