@@ -13,13 +13,27 @@ from termweave.operators.corpus import all_postings, count_terms
 from termweave.operators.index_text import format_index
 from termweave.operators.similarity import similar_pairs
 from termweave.operators.spellings import term_spellings
-from termweave.plans import log_analysis, log_analysis_sql, streams, streams_sql
+from termweave.plans import (
+    indexing,
+    indexing_sql,
+    log_analysis,
+    log_analysis_sql,
+    streams,
+    streams_sql,
+)
 from termweave.scaling.settings import task_count
 from termweave.sources.index_files import read_whole_text
 from termweave.sources.store import Store
 from tests.brute_force import DenseIndex
 from tests.made_up_tables import START, write_rows
-from tests.support import assert_same_table, corpus_of, record_results, run_sql, shuffle_totals
+from tests.support import (
+    assert_same_table,
+    corpus_of,
+    record_results,
+    run_sql,
+    settings,
+    shuffle_totals,
+)
 
 N_DOCUMENTS, N_WORDS = 400, 120
 N_POSTINGS = N_DOCUMENTS * N_WORDS
@@ -118,3 +132,11 @@ def test_indexing_a_folder_shuffles_pieces_and_no_entries(spark, texts, tmp_path
     found, _, n_bytes = shuffle_totals(spark, job)
     assert n_bytes < 0.75 * found["line"].nbytes
     assert_same_table(found, format_index(build_postings(corpus_of(spark, texts))))
+
+
+def test_saving_and_reopening_shuffles_no_row_per_posting(spark, split_dir):
+    job = indexing.save_and_reopen_index
+    with settings(spark, {"spark.sql.shuffle.partitions": "6"}):
+        found, n_rows, _ = shuffle_totals(spark, lambda: job(spark, split_dir))
+    assert n_rows < N_POSTINGS / 4
+    assert_same_table(found, run_sql(indexing_sql.SAVE_AND_REOPEN_INDEX, split_dir))
