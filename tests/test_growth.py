@@ -14,6 +14,8 @@ from termweave.operators.index_text import format_index
 from termweave.operators.similarity import similar_pairs
 from termweave.operators.spellings import term_spellings
 from termweave.plans import (
+    index_texts,
+    index_texts_sql,
     indexing,
     indexing_sql,
     log_analysis,
@@ -140,3 +142,10 @@ def test_saving_and_reopening_shuffles_no_row_per_posting(spark, split_dir):
         found, n_rows, _ = shuffle_totals(spark, lambda: job(spark, split_dir))
     assert n_rows < N_POSTINGS / 4
     assert_same_table(found, run_sql(indexing_sql.SAVE_AND_REOPEN_INDEX, split_dir))
+
+
+def test_rebuilding_shuffles_less_than_the_two_index_texts(spark, split_dir):
+    job = index_texts.rebuild_index_file
+    found, _, n_bytes = shuffle_totals(spark, lambda: job(spark, split_dir))
+    assert n_bytes < 1.5 * found["line"].nbytes
+    assert_same_table(found, run_sql(index_texts_sql.REBUILD_INDEX_FILE, split_dir))
