@@ -1,22 +1,26 @@
 """The corpus over time: versions of documents, postings with periods, and searches in the past.
 
 A period runs from ``valid_from`` up to but excluding ``valid_to``; null means without that end. One
-file may take a large share of all changes, so its versions are never gathered in one task.
+file may take a large share of all changes, so versions are gathered in one task only if small.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termweave.operators.bulk_history import counts_as_of
-from termweave.operators.corpus import build_postings, select_documents
+from termweave.operators.corpus import BYTES_PER_POSTING, build_postings, select_documents
 from termweave.operators.index import TextIndex
 from termweave.operators.matching import Matcher
 from termweave.operators.queries import Queries
 from termweave.scaling import checkpoint, lookup, number_rows, running_sums, sized, top_rows
+from termweave.scaling.settings import part_count, rows_per_task
+
+_OF_POSTING = ["term", "doc_id", "opens"]
 
 
 def document_versions(files: DataFrame, changes: DataFrame) -> DataFrame:
@@ -45,27 +49,32 @@ def posting_history(versions: DataFrame) -> DataFrame:
 
     ``version_no`` counts these periods from 1.
     """
-    never_changed = F.expr("state = 0 AND valid_to IS NULL")
-    lasting = build_postings(versions.where(never_changed)).selectExpr("*", "1L AS version_no")
-    # A posting opens with its state and closes with the next. Where one closes just as the same
-    # positions open, nothing happens; the n-th opening that is left pairs with the n-th closing.
-    ends = "stack(2, true, state, valid_from, false, state + 1, valid_to) AS (opens, state, at)"
-    events = checkpoint(
-        build_postings(versions.where(~never_changed))
-        .selectExpr("term", "doc_id", "positions", ends)
-        .groupBy("term", "doc_id", "state", "positions")
-        .agg(F.expr("count(1) AS n"), F.expr("max(opens) AS opens"), F.expr("max(at) AS at"))
-        .where("n = 1 AND (opens OR at IS NOT NULL)")
+    spark, never_changed = versions.sparkSession, "state = 0 AND valid_to IS NULL"
+    states = sized(versions, n_changing=f"sum(if({never_changed}, 0, octet_length(text)))")
+    n_parts = part_count(spark, states.n_bytes // BYTES_PER_POSTING)
+    lasting = build_postings(states.frame.where(never_changed).repartition(n_parts, "doc_id"))
+    changing = states.frame.where(f"NOT ({never_changed})")
+    busy = sized(
+        changing.groupBy("doc_id")
+        .agg(F.expr(f"sum(octet_length(text)) / {BYTES_PER_POSTING} AS n_postings"))
+        .where(f"n_postings > {rows_per_task(spark)}")
+        .select("doc_id")
     )
-    periods = (
-        number_rows(events, ["term", "doc_id", "opens"], ["state"], "version_no")
-        .groupBy("term", "doc_id", "version_no", "positions")
-        .agg(
-            F.expr("max(if(opens, at, NULL)) AS valid_from"),
-            F.expr("max(if(opens, NULL, at)) AS valid_to"),
-        )
+    # The texts of all other documents are dealt by document, and then no posting of theirs moves.
+    calm = lookup(changing, busy, ["doc_id"], "left_anti")
+    n_events = 2 * (states.totals["n_changing"] or 0) // BYTES_PER_POSTING
+    nth = F.row_number().over(Window.partitionBy(*_OF_POSTING).orderBy("state")).cast("long")
+    periods = _periods(
+        build_postings(calm.repartition(part_count(spark, n_events), "doc_id")),
+        lambda events: events.withColumn("version_no", nth),
     )
-    return periods.union(lasting.select(*periods.columns))
+    if busy.n_rows:
+        spread_out = _periods(
+            build_postings(lookup(changing, busy, ["doc_id"], "left_semi")),
+            lambda events: number_rows(checkpoint(events), _OF_POSTING, ["state"], "version_no"),
+        )
+        periods = periods.union(spread_out)
+    return periods.union(lasting.selectExpr("*", "1L AS version_no").select(*periods.columns))
 
 
 def postings_at(history: DataFrame, instant: datetime) -> DataFrame:
@@ -90,6 +99,27 @@ def search_as_of(versions: DataFrame, queries: Queries) -> DataFrame:
     ).drop("query_key", "n_kept", "n_at_first")
 
 
+def _periods(postings: DataFrame, numbered: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    # A posting opens with its state and closes with the next. Where one closes just as the same
+    # positions open, nothing happens; the n-th opening that is left pairs with the n-th closing.
+    ends = "stack(2, true, state, valid_from, false, state + 1, valid_to) AS (opens, state, at)"
+    events = (
+        postings.selectExpr("term", "doc_id", "positions", ends)
+        .where("opens OR at IS NOT NULL")
+        .groupBy("term", "doc_id", "state", "positions")
+        .agg(F.expr("count(1) AS n"), F.expr("max(opens) AS opens"), F.expr("max(at) AS at"))
+        .where("n = 1")
+    )
+    return (
+        numbered(events)
+        .groupBy("term", "doc_id", "version_no", "positions")
+        .agg(
+            F.expr("max(if(opens, at, NULL)) AS valid_from"),
+            F.expr("max(if(opens, NULL, at)) AS valid_to"),
+        )
+    )
+
+
 def _counts_of_few(versions: DataFrame, queries: Queries) -> DataFrame:
     states = versions.selectExpr("struct(doc_id AS name, valid_from, valid_to) AS doc_id", "text")
     # Matches in documents that never change need only be counted.

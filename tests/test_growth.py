@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from datetime import timedelta
 
 import pytest
 
@@ -10,6 +11,7 @@ from termweave import TextIndex, build_postings, jobs
 from termweave.functions.text import WHITE_SPACE
 from termweave.operators import bulk
 from termweave.operators.corpus import all_postings, count_terms
+from termweave.operators.history import document_versions, posting_history
 from termweave.operators.index_text import format_index
 from termweave.operators.similarity import similar_pairs
 from termweave.operators.spellings import term_spellings
@@ -18,14 +20,16 @@ from termweave.plans import (
     index_texts_sql,
     indexing,
     indexing_sql,
+    inputs,
     log_analysis,
     log_analysis_sql,
     streams,
     streams_sql,
 )
-from termweave.scaling.settings import task_count
+from termweave.scaling.settings import ROWS_PER_TASK, task_count
 from termweave.sources.index_files import read_whole_text
 from termweave.sources.store import Store
+from tests import made_up_tables
 from tests.brute_force import DenseIndex
 from tests.made_up_tables import START, write_rows
 from tests.support import (
@@ -149,3 +153,21 @@ def test_rebuilding_shuffles_less_than_the_two_index_texts(spark, split_dir):
     found, _, n_bytes = shuffle_totals(spark, lambda: job(spark, split_dir))
     assert n_bytes < 1.5 * found["line"].nbytes
     assert_same_table(found, run_sql(index_texts_sql.REBUILD_INDEX_FILE, split_dir))
+
+
+@pytest.mark.parametrize("with_busy_file", [False, True])
+def test_a_history_moves_only_the_postings_of_busy_files(spark, texts, tmp_path, with_busy_file):
+    names = [*texts, *["0.txt"] * 12 * with_busy_file]
+    changes = [
+        (n, name, "put", None, START + timedelta(hours=n), START, f"v{n % 3} {texts[name]}")
+        for n, name in enumerate(names)
+    ]
+    files = [(name, None, START, f"v0 {text}") for name, text in texts.items()]
+    folder = made_up_tables.write(tmp_path, {"corpus_files": files, "file_changes": changes})
+    versions = document_versions(inputs.files(spark, folder), inputs.changes(spark, folder))
+    with settings(spark, {ROWS_PER_TASK: "500"}):
+        found, n_rows, _ = shuffle_totals(
+            spark, lambda: inputs.by_file(posting_history(versions), "*")
+        )
+    assert n_rows < N_POSTINGS / 4
+    assert_same_table(found, run_sql(indexing_sql.INDEX_HISTORY, folder))
