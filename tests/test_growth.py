@@ -26,7 +26,7 @@ from termweave.plans import (
     streams,
     streams_sql,
 )
-from termweave.scaling.settings import ROWS_PER_TASK, task_count
+from termweave.scaling.settings import BROADCAST_BYTES, ROWS_PER_TASK, task_count
 from termweave.sources.index_files import read_whole_text
 from termweave.sources.store import Store
 from tests import made_up_tables
@@ -171,3 +171,14 @@ def test_a_history_moves_only_the_postings_of_busy_files(spark, texts, tmp_path,
         )
     assert n_rows < N_POSTINGS / 4
     assert_same_table(found, run_sql(indexing_sql.INDEX_HISTORY, folder))
+
+
+def test_weights_move_only_rare_terms_if_the_vocabulary_is_large(spark, texts):
+    corpus = corpus_of(spark, {name: f"{text} {name} ({name})" for name, text in texts.items()})
+    expected = TextIndex(corpus).weights.toArrow()
+    with settings(spark, {BROADCAST_BYTES: "20000", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        index = TextIndex(corpus)
+        found, n_rows, _ = shuffle_totals(spark, lambda: index.weights)
+        assert not index.terms.is_small
+    assert n_rows < N_POSTINGS / 4
+    assert_same_table(found, expected)
