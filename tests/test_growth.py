@@ -182,3 +182,11 @@ def test_weights_move_only_rare_terms_if_the_vocabulary_is_large(spark, texts):
         assert not index.terms.is_small
     assert n_rows < N_POSTINGS / 4
     assert_same_table(found, expected)
+
+
+def test_merging_changes_shuffles_no_row_per_posting(spark, split_dir):
+    job = indexing.upsert_index_changes
+    with settings(spark, {"spark.sql.shuffle.partitions": "6"}):
+        found, n_rows, _ = shuffle_totals(spark, lambda: job(spark, split_dir))
+    assert n_rows < N_POSTINGS / 4
+    assert_same_table(found, run_sql(indexing_sql.UPSERT_INDEX_CHANGES, split_dir))
