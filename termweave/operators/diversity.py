@@ -8,6 +8,7 @@ and a new pool is drawn. Every pool yields a pick, and most yield a whole page.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -24,6 +25,7 @@ from termweave.operators.queries import Queries
 from termweave.operators.ranking import ranked_matches
 from termweave.operators.similarity import document_vectors
 from termweave.scaling import Sized, checkpoint, lookup, sized, top_rows
+from termweave.scaling.scratch import checkpoint_by
 from termweave.scaling.settings import task_count
 from termweave.scaling.shipping import ship_package
 
@@ -65,10 +67,12 @@ def diversify(
     rule = _Rule(n_picks, score_weight, redundancy_weight, pool_size)
     ranking = ranked_matches(Matcher(index, queries))
     matches = sized(ranking.selectExpr(*_MATCH[:4], "0D AS redundancy", "0L AS place"))
-    vectors = checkpoint(
+    vectors = checkpoint_by(
         document_vectors(index.weights, matches).selectExpr(
             "doc_id", "map_keys(vector) AS terms", "map_values(vector) AS weights"
-        )
+        ),
+        "doc_id",
+        n_parts=index.n_parts,
     )
     pages = []
     while True:
@@ -94,21 +98,50 @@ def _with_fresh_contenders(
     )
     outsiders = lookup(unpicked, bars, ["query_key"]).where("NOT array_contains(pooled, rank)")
     can_win = rule.bound >= F.col("bar")
-    contenders = outsiders.where(can_win).selectExpr(*_MATCH, f"rank DIV {rule.pool_size} AS part")
-    parts = contenders.select("query_key", "part").distinct()
-    picks = lookup(parts, pools.where("place > 0"), ["query_key"]).select(*_MATCH, "part")
-    fresh = _compare(contenders.union(picks), vectors, rule, may_pick=False).where("place = 0")
+    contenders = outsiders.where(can_win).select(*_MATCH)
+    picks = pools.narrowed(pools.frame.where("place > 0").select(*_MATCH))
+    fresh = _compare_with_picks(contenders, picks, vectors, rule).where("place = 0")
     tables = pools.frame, fresh, outsiders.where(~can_win)
     united = reduce(DataFrame.union, (table.select(*_MATCH) for table in tables))
     return united.repartition("query_key", "rank")
 
 
+def _compare_with_picks(
+    contenders: DataFrame, picks: Sized, vectors: DataFrame, rule: _Rule
+) -> DataFrame:
+    """Bring contenders up to date. The picks come to their vectors, unless they are too many."""
+    picked = sized(_with_vectors(picks, vectors))
+    if not picked.is_small:
+        in_parts = contenders.selectExpr("*", f"rank DIV {rule.pool_size} AS part")
+        copies = lookup(in_parts.select("query_key", "part").distinct(), picks, ["query_key"])
+        return _compare(in_parts.unionByName(copies), vectors, rule, may_pick=False)
+    shared = contenders.sparkSession.sparkContext.broadcast(picked.frame.toArrow())
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            asked = pc.is_in(shared.value["query_key"], batch["query_key"])
+            tables = [pa.table(batch), shared.value.filter(asked).cast(batch.schema)]
+            rows = pa.concat_tables(tables).sort_by("query_key")
+            ends = pc.run_end_encode(rows["query_key"].combine_chunks()).run_ends.to_pylist()
+            for start, stop in zip([0, *ends], ends):
+                yield from _advance(rows[start:stop], rule, may_pick=False).to_batches()
+
+    schema = contenders.selectExpr("*", "true AS is_open").schema.toNullable()
+    return _with_vectors(sized(contenders), vectors).mapInArrow(compare, schema)
+
+
+def _with_vectors(matches: Sized, vectors: DataFrame) -> DataFrame:
+    """The matches with ``terms`` and ``weights``. The vectors lie by document, and stay there."""
+    joined = vectors.join(matches.join_side(), "doc_id")
+    return joined.select(*matches.frame.columns, "terms", "weights")
+
+
 def _compare(matches: DataFrame, vectors: DataFrame, rule: _Rule, may_pick: bool) -> DataFrame:
     """Bring each query's and ``part``'s matches up to date with the picks that are among them."""
     ship_package(matches.sparkSession)
     schema = matches.selectExpr(*_MATCH, "true AS is_open").schema.toNullable()
     return (
-        lookup(vectors, sized(matches), ["doc_id"])
+        _with_vectors(sized(matches), vectors)
         .repartition(task_count(matches.sparkSession), "query_key", "part")
         .groupBy("query_key", "part")
         .applyInArrow(lambda group: _advance(group, rule, may_pick), schema)

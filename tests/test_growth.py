@@ -11,6 +11,7 @@ from termweave import TextIndex, build_postings, jobs
 from termweave.functions.text import WHITE_SPACE
 from termweave.operators import bulk
 from termweave.operators.corpus import all_postings, count_terms
+from termweave.operators.diversity import diversify
 from termweave.operators.history import document_versions, posting_history
 from termweave.operators.index_text import format_index
 from termweave.operators.similarity import similar_pairs
@@ -35,6 +36,7 @@ from tests.made_up_tables import START, write_rows
 from tests.support import (
     assert_same_table,
     corpus_of,
+    queries_of,
     record_results,
     run_sql,
     settings,
@@ -190,3 +192,11 @@ def test_merging_changes_shuffles_no_row_per_posting(spark, split_dir):
         found, n_rows, _ = shuffle_totals(spark, lambda: job(spark, split_dir))
     assert n_rows < N_POSTINGS / 4
     assert_same_table(found, run_sql(indexing_sql.UPSERT_INDEX_CHANGES, split_dir))
+
+
+def test_contenders_are_compared_where_their_vectors_lie(spark, texts):
+    index, asked = TextIndex(corpus_of(spark, texts)), [f"w{n}" for n in range(12)]
+    queries = queries_of(spark, asked)
+    found, _, n_bytes = shuffle_totals(spark, lambda: diversify(index, queries, 2, 0.7, 0.3, 2))
+    assert n_bytes < 30 * N_POSTINGS
+    assert_same_table(found, diversify(index, queries, 2, 0.7, 0.3, N_DOCUMENTS))
