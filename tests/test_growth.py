@@ -9,7 +9,7 @@ import pytest
 
 from termweave import TextIndex, build_postings, jobs
 from termweave.functions.text import WHITE_SPACE
-from termweave.operators import bulk
+from termweave.operators import bulk, evaluation
 from termweave.operators.corpus import all_postings, count_terms
 from termweave.operators.diversity import diversify
 from termweave.operators.history import document_versions, posting_history
@@ -200,3 +200,19 @@ def test_contenders_are_compared_where_their_vectors_lie(spark, texts):
     found, _, n_bytes = shuffle_totals(spark, lambda: diversify(index, queries, 2, 0.7, 0.3, 2))
     assert n_bytes < 30 * N_POSTINGS
     assert_same_table(found, diversify(index, queries, 2, 0.7, 0.3, N_DOCUMENTS))
+
+
+def test_matches_behind_all_listed_documents_are_not_ranked(spark):
+    def index(step: int) -> TextIndex:
+        # Made up: the more often its filler is repeated, the lower a text scores.
+        texts = {n: f"{' '.join(asked)} {'filler ' * (n + step * (n % 2))}" for n in range(200)}
+        return TextIndex(corpus_of(spark, {**texts, -1: "other"}))
+
+    asked = [f"w{n}" for n in range(30)]
+    queries = queries_of(spark, asked)
+    found, n_rows, _ = shuffle_totals(
+        spark, lambda: evaluation.ranking_changes(index(0), index(4), queries, 2)
+    )
+    assert n_rows < 200 * len(asked)
+    moves = {(row["doc_id"], row["rank_before"], row["rank_after"]) for row in found.to_pylist()}
+    assert moves == {(0, 1, 1), (1, 2, 4), (2, 3, 2)} and len(found) == 3 * len(asked)
