@@ -24,6 +24,8 @@ from termweave.plans import (
     inputs,
     log_analysis,
     log_analysis_sql,
+    searching,
+    searching_sql,
     streams,
     streams_sql,
 )
@@ -216,3 +218,10 @@ def test_matches_behind_all_listed_documents_are_not_ranked(spark):
     assert n_rows < 200 * len(asked)
     moves = {(row["doc_id"], row["rank_before"], row["rank_after"]) for row in found.to_pylist()}
     assert moves == {(0, 1, 1), (1, 2, 4), (2, 3, 2)} and len(found) == 3 * len(asked)
+
+
+def test_numbered_runs_shuffle_no_text_of_a_split_corpus(spark, split_dir, texts):
+    job = searching.write_numbered_runs
+    found, _, n_bytes = shuffle_totals(spark, lambda: job(spark, split_dir))
+    assert n_bytes < sum(map(len, texts.values()))
+    assert_same_table(found, run_sql(searching_sql.WRITE_NUMBERED_RUNS, split_dir))
