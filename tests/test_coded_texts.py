@@ -1,4 +1,4 @@
-"""Statistics over a whole corpus read its texts once, however large its vocabulary is."""
+"""Statistics and broad searches read the texts of a corpus once, however large it is."""
 
 from __future__ import annotations
 
@@ -9,9 +9,12 @@ from pyspark import Accumulator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termweave import Index, TextIndex, build_postings
+from termweave import Index, TextIndex, build_postings, jobs
 from termweave.functions.text import WHITE_SPACE
-from tests.support import AS_IF_LARGE, assert_same_table, corpus_of, frame, settings
+from termweave.operators.matching import Matcher
+from termweave.operators.ranking import cosine_scores
+from termweave.sources.runs import read_runs
+from tests.support import AS_IF_LARGE, assert_same_table, corpus_of, frame, queries_of, settings
 
 N_DOCUMENTS = 60
 in_both_plans = pytest.mark.parametrize("options", [{}, AS_IF_LARGE], ids=["small", "large"])
@@ -31,7 +34,7 @@ def awkward(spark, corpus) -> DataFrame:
     rows = [
         *[("1.txt", "w1 w2 again"), (None, "w1 w2"), (None, "w1 nameless")],
         *[("null.txt", None), ("blank.txt", " "), ("spaces.txt", "w1".join(WHITE_SPACE))],
-        ("case.txt", "İ ΟΔΟΣ W1 w2 a​b \0"),
+        ("case.txt", "İ ΟΔΟΣ W1 w2 a\u200bb \0"),
     ]
     broken = spark.sql("SELECT 'broken.txt' AS doc_id, string(X'61FF206120C3') AS text")
     return corpus.union(frame(spark, rows, "doc_id string, text string")).union(broken)
@@ -81,3 +84,24 @@ def test_statistics_are_those_of_the_postings(spark, awkward, options):
 def test_a_corpus_without_tokens_has_no_weights(spark, texts):
     index = TextIndex(corpus_of(spark, texts))
     assert (index.n_documents, index.documents.n_rows, index.weights.count()) == (0, 0, 0)
+
+
+@in_both_plans
+def test_a_run_of_broad_queries_reads_each_text_once(spark, corpus, tmp_path, options):
+    counted, n_read = counting_reads(corpus)
+    asked = ["w1", "w2 w3", "w4"]
+    with settings(spark, options):
+        jobs.search_to_run(TextIndex(counted), queries_of(spark, asked), str(tmp_path))
+    n_matches = sum(f" {query} " in f" {row.text} " for row in corpus.collect() for query in asked)
+    assert read_runs(spark, str(tmp_path), "ranking").count() == n_matches
+    assert n_read.value == N_DOCUMENTS
+
+
+@in_both_plans
+def test_packs_match_and_score_like_single_documents(spark, awkward, options):
+    asked = ["w1", "w2", "w1 w2", "w3 w3", "w4 AND w4 AND NOT w1 w2", "w5 AND NOT ''"]
+    queries = queries_of(spark, [*asked, "ΟΔΟΣ w1", "w1 AND unknown", "w1 AND ", "NOT w1", None])
+    one_by_one = cosine_scores(Matcher(TextIndex(awkward), queries), F.col("positions"))
+    with settings(spark, options):
+        found = cosine_scores(Matcher(TextIndex(awkward), queries))
+    assert_same_table(found, one_by_one.drop("positions"))
